@@ -1,0 +1,173 @@
+"""A small attention network for multi-step forecasts, trained data-parallel.
+
+Every future step attends, with several heads, over the encoded past rows, and a gate decides how
+much of the result to use. These are parts of the Temporal Fusion Transformer (Lim et al., 2021);
+learned position codes stand in for its recurrent layers, and there is no variable selection.
+
+A stage is one epoch and one Spark job. Each task runs Adam over its own windows from the shared
+weights, and the results are averaged (iterative parameter mixing, McDonald et al., 2010).
+"""
+
+import itertools
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark import TaskContext
+
+from stationcast.models.stages import Stages, Weights
+from stationcast.models.window_set import SQUARED, Roles, Windows, WindowSet
+
+# Adam's decay rates for the mean and the square of the gradient.
+_MOMENTUM, _SMOOTHING = 0.9, 0.999
+
+
+@dataclass(frozen=True)
+class AttentionForecaster:
+    """The network's sizes and its optimiser's settings.
+
+    The learning rate drops tenfold once more than ``plateau`` stages in a row have not improved.
+    """
+
+    hidden: int = 64
+    heads: int = 4
+    dropout: float = 0.2
+    learning_rate: float = 3e-4
+    batch_size: int = 128
+    max_gradient_norm: float | None = 0.1
+    plateau: int | None = 3
+    seed: int = 42
+
+    def predict(self, weights: Weights, windows: Windows) -> np.ndarray:
+        """Predict the scaled change at every future step."""
+        return self.forward(weights, windows)[0]
+
+    def stages(self, training: WindowSet, validation: WindowSet, loss: str) -> dict[str, Stages]:
+        """Give, per target, an endless run of stages: weights and their validation loss."""
+        return {t: self._stages(training, validation, t, loss) for t in training.roles.targets}
+
+    def initial_weights(self, roles: Roles) -> Weights:
+        """Draw small random weights. The output layer is zero, which is the no-change forecast."""
+        n_past, n_future, n_static = len(roles.past), len(roles.future), len(roles.static)
+        heights = {
+            "encode": n_past + n_static,
+            "past_position": roles.span.past,
+            "decode": n_future + n_past + n_static,
+            "future_position": roles.span.future,
+            **dict.fromkeys(("query", "key", "value", "gate", "mix"), self.hidden),
+        }
+        rng = np.random.default_rng(self.seed)
+        weights = {name: rng.normal(0, n**-0.5, (n, self.hidden)) for name, n in heights.items()}
+        return weights | {"output": np.zeros((roles.span.future, self.hidden))}
+
+    def forward(
+        self, w: Weights, windows: Windows, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+        """Predict, with dropout if ``rng`` is given, and return the backward pass as well."""
+        roles, dtype = windows.roles, w["output"].dtype
+        past = _beside(windows.past(), windows.at_origin(*roles.static)).astype(dtype)
+        future = _beside(windows.future(), windows.at_origin(*roles.past, *roles.static)).astype(dtype)
+        encoded = np.maximum(_dense(past, w["encode"]) + w["past_position"], 0)
+        decoded = np.maximum(_dense(future, w["decode"]) + w["future_position"], 0)
+
+        scale = (self.hidden // self.heads) ** -0.5
+        query = self._by_head(_dense(decoded, w["query"])) * scale
+        key, value = (self._by_head(_dense(encoded, w[name])) for name in ("key", "value"))
+        scores = query @ key.mT
+        attention = np.exp(scores - scores.max(-1, keepdims=True))
+        attention /= attention.sum(-1, keepdims=True)
+        kept = np.ones_like(decoded)
+        if rng:
+            kept *= (rng.random(kept.shape) >= self.dropout) / (1 - self.dropout)
+        context = _joined(attention @ value) * kept
+        gate, mixed = (1 + np.tanh(_dense(context, w["gate"]) / 2)) / 2, _dense(context, w["mix"])
+        state = decoded + gate * mixed
+
+        def backward(d_output: np.ndarray) -> Weights:
+            d_output = d_output.astype(dtype)[:, :, None]
+            d_state = d_output * w["output"]
+            d_gate, d_mixed = d_state * mixed * gate * (1 - gate), d_state * gate
+            d_context = _dense(d_gate, w["gate"].T) + _dense(d_mixed, w["mix"].T)
+            d_context = self._by_head(d_context * kept)
+            d_scores = attention * (d_context @ value.mT)
+            d_scores -= attention * d_scores.sum(-1, keepdims=True)
+            d_query, d_key = _joined(d_scores @ key) * scale, _joined(d_scores.mT @ query)
+            d_value = _joined(attention.mT @ d_context)
+            d_decoded = (d_state + _dense(d_query, w["query"].T)) * (decoded > 0)
+            d_encoded = (_dense(d_key, w["key"].T) + _dense(d_value, w["value"].T)) * (encoded > 0)
+            return {
+                "encode": _outer(past, d_encoded),
+                "past_position": d_encoded.sum(0),
+                "decode": _outer(future, d_decoded),
+                "future_position": d_decoded.sum(0),
+                "query": _outer(decoded, d_query),
+                "key": _outer(encoded, d_key),
+                "value": _outer(encoded, d_value),
+                "gate": _outer(context, d_gate),
+                "mix": _outer(context, d_mixed),
+                "output": (d_output * state).sum(0),
+            }
+
+        return (state * w["output"]).sum(-1), backward
+
+    def _stages(self, training: WindowSet, validation: WindowSet, target: str, loss: str) -> Stages:
+        weights = self.initial_weights(training.roles)
+        rate, lowest, stalled = self.learning_rate, np.inf, 0
+        for stage in itertools.count():
+            total = training.add_up(partial(self._epoch, weights, target, loss, rate, stage))
+            weights = _unflatten(total / training.count, weights)
+            score = validation.loss(partial(self.predict, weights), target, loss)
+            yield weights, score
+            lowest, stalled = (score, 0) if score < lowest else (lowest, stalled + 1)
+            if self.plateau is not None and stalled > self.plateau:
+                rate, stalled = rate / 10, 0
+
+    def _epoch(
+        self, start: Weights, target: str, loss: str, rate: float, stage: int, windows: Windows
+    ) -> np.ndarray:
+        """Train on one task's windows, and return the flat weights times their number."""
+        rng = np.random.default_rng([self.seed, stage, TaskContext.get().partitionId()])
+        flat = _flatten(start, start).astype(np.float32)
+        weights, mean, square = _unflatten(flat, start), np.zeros_like(flat), np.zeros_like(flat)
+        for step, batch in enumerate(windows.batches(self.batch_size, rng), 1):
+            predicted, backward = self.forward(weights, batch, rng)
+            errors = predicted - batch.change(target)
+            slopes = 2 * errors if loss == SQUARED else np.sign(errors)
+            gradient = _flatten(backward(slopes / errors.size), start)
+            if self.max_gradient_norm:
+                gradient /= max(1.0, np.linalg.norm(gradient) / self.max_gradient_norm)
+            mean += (1 - _MOMENTUM) * (gradient - mean)
+            square += (1 - _SMOOTHING) * (gradient**2 - square)
+            unbiased_rate = rate * (1 - _SMOOTHING**step) ** 0.5 / (1 - _MOMENTUM**step)
+            flat -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
+        return flat.astype(float) * len(windows)
+
+    def _by_head(self, x: np.ndarray) -> np.ndarray:
+        return x.reshape(*x.shape[:2], self.heads, -1).swapaxes(1, 2)
+
+
+def _joined(heads: np.ndarray) -> np.ndarray:
+    return heads.swapaxes(1, 2).reshape(len(heads), heads.shape[2], -1)
+
+
+def _beside(steps: np.ndarray, constants: np.ndarray) -> np.ndarray:
+    return np.concatenate([steps, constants[:, None].repeat(steps.shape[1], 1)], axis=2)
+
+
+def _dense(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.tensordot(x, matrix, 1)
+
+
+def _outer(x: np.ndarray, d_result: np.ndarray) -> np.ndarray:
+    return x.reshape(-1, x.shape[2]).T @ d_result.reshape(-1, d_result.shape[2])
+
+
+def _flatten(weights: Weights, like: Weights) -> np.ndarray:
+    return np.concatenate([weights[name].ravel() for name in like])
+
+
+def _unflatten(flat: np.ndarray, like: Weights) -> Weights:
+    """Give views of ``flat``, so that updating it in place updates the weights."""
+    parts = np.split(flat, np.cumsum([array.size for array in like.values()])[:-1])
+    return {name: part.reshape(like[name].shape) for name, part in zip(like, parts)}
