@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.clock import month_number
 from stationcast.operators import backfill, decoding
+from stationcast.operators.cleaning import with_series_key
+from stationcast.operators.decoding import REPORT_SERIES
 from stationcast.operators.loads import latest_versions
+from stationcast.operators.series import sort_by_time
 from stationcast.sources import csv_files
 from stationcast.sources.tables import SCHEMAS
 from stationcast.sources.versions import PartitionedTable, SnapshotTable, VersionedFolder
@@ -21,19 +24,29 @@ def land_raw_csv(reports: DataFrame, output: str) -> str:
     return folder.publish(csv_files.raw_csv_writer(spread(reports)))
 
 
-def write_clean_csv(reports: DataFrame, output: str) -> str:
-    """Decode raw reports into time-ordered CSV under ``<output>/clean``, replacing earlier runs."""
-    folder = VersionedFolder(reports.sparkSession, f"{output}/clean")
+def decode_to_csv(reports: DataFrame, output: str) -> DataFrame:
+    """Decode raw reports into time-ordered CSV under ``<output>/clean``, and read that back.
+
+    Each run replaces the output of the one before.
+    """
+    spark = reports.sparkSession
     decoded = decoding.decode_reports(spread(reports.select("report_id", "station", "raw_metar")))
     # A sort reads its input twice, the first time to choose its ranges.
     with cached(decoded):
-        return folder.publish(csv_files.clean_csv_writer(decoded, ["station", "datetime", "report_id"]))
+        writer = csv_files.clean_csv_writer(sort_by_time(decoded, REPORT_SERIES))
+        path = VersionedFolder(spark, f"{output}/clean").publish(writer)
+    return csv_files.read_clean_csv(spark, path, CLEAN_SCHEMA)
 
 
 def decode_csv(spark: SparkSession, raw_csv: str, output: str) -> DataFrame:
-    """Turn raw report CSV into clean observation CSV, and return the latter as read back."""
-    reports = csv_files.read_raw_csv(spark, raw_csv, SCHEMAS["raw_reports"])
-    return csv_files.read_clean_csv(spark, write_clean_csv(reports, output), CLEAN_SCHEMA)
+    """Run ``decode_to_csv`` on CSV files with the columns of ``raw_reports``."""
+    return decode_to_csv(csv_files.read_raw_csv(spark, raw_csv, SCHEMAS["raw_reports"]), output)
+
+
+def decode_station_csv(spark: SparkSession, raw_csv: str, station: str, output: str) -> DataFrame:
+    """Run ``decode_to_csv`` on one station's file of only ``date_range`` and ``raw_metar``."""
+    lines = csv_files.read_raw_csv(spark, raw_csv, line_end=None)
+    return decode_to_csv(with_series_key(lines, station, REPORT_SERIES), output)
 
 
 def quarantine_reports(reports: DataFrame, output: str) -> DataFrame:

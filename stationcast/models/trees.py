@@ -121,10 +121,13 @@ class Tree:
     def best_splits(
         self, first: int, totals: np.ndarray, lags: Sequence[int], settings: TreeSettings
     ) -> np.ndarray:
-        """Find in complete histograms the split that lowers each node's squared error most."""
+        """Find in complete histograms the split that lowers each node's squared error most.
+
+        Of equally good inputs the most recent wins, here as in ``grow``.
+        """
         _, n_nodes, width, _ = totals.shape
-        positions = (np.asarray(lags)[:, None] * width + np.arange(width)).ravel()
-        left = totals.cumsum(3).swapaxes(0, 1).reshape(n_nodes, -1)
+        positions = (np.asarray(lags)[:, None] * width + np.arange(width)).ravel()[::-1]
+        left = totals[::-1, :, ::-1].cumsum(3).swapaxes(0, 1).reshape(n_nodes, -1)
         whole = left[:, -1:]
         n_left, n_right = left.imag, whole.imag - left.imag
         surplus = left.real - n_left * _mean(whole)

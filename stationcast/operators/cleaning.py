@@ -42,6 +42,11 @@ def nullify_non_finite(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.withColumns({name: finite(name) for name in names})
 
 
+def drop_null_subset(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Keep the rows in which none of the named columns, of any type, is missing."""
+    return df.dropna(subset=list(names))
+
+
 def drop_incomplete(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep the rows in which all the named measurements are present and finite."""
     return df.where(all_finite(names))

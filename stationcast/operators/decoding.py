@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import metar
+from stationcast.operators.cleaning import drop_null_subset
+from stationcast.operators.series import Series
 
 MEASUREMENTS = ("wind_dir", "wind_speed", "visibility", "temp", "pressure")
 FIELDS = ("datetime", *MEASUREMENTS)
 
+REPORT_SERIES = Series(tiebreak="report_id")
+
 
 def decode_fields(reports: DataFrame, with_dew_point: bool = False) -> DataFrame:
     """Add every field that a line holds, and null for those that it lacks."""
@@ -31,13 +35,13 @@ def drop_nil(reports: DataFrame) -> DataFrame:
 
 def drop_undated(decoded: DataFrame) -> DataFrame:
     """Drop the rows whose time is missing or impossible."""
-    return decoded.where(F.isnotnull("datetime"))
+    return drop_null_subset(decoded, ["datetime"])
 
 
 def decode_reports(reports: DataFrame, with_dew_point: bool = False) -> DataFrame:
     """Replace each usable line by its fields and drop the others. Repeats stay."""
     decoded = drop_undated(decode_fields(drop_nil(reports), with_dew_point))
-    return decoded.dropna(subset=list(MEASUREMENTS)).drop("raw_metar")
+    return drop_null_subset(decoded, MEASUREMENTS).drop("raw_metar")
 
 
 def classify_reports(reports: DataFrame) -> DataFrame:

@@ -97,6 +97,6 @@ def horizon_features(readings: DataFrame, series: Series = TEXT_SERIES) -> DataF
         **clock.cyclic_encode("doy", F.dayofyear(time), 365),
         "is_weekend": clock.is_weekend(time),
     }
-    rows = fills.interpolate(layout, measured).rows().dropna(subset=measured).withColumns(calendar)
+    rows = fills.interpolate(layout, measured, drop_unfilled=True).rows().withColumns(calendar)
     identity = [series.tiebreak, *series.keys, series.time, "idx", "series_rows"]
     return rows.select(*identity, *HORIZON_FEATURES)

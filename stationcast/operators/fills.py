@@ -51,18 +51,24 @@ def fill_warm_up(layout: Layout, names: Sequence[str]) -> Layout:
     return layout.with_columns({n: F.coalesce(n, F.first(n, True).over(block)) for n in names})
 
 
-def interpolate(layout: Layout, names: Sequence[str]) -> Layout:
+def interpolate(layout: Layout, names: Sequence[str], drop_unfilled: bool = False) -> Layout:
     """Fill linearly by row position; the ends of a series take the nearest value.
 
     A filled value depends on a later row, so filling before a split can read across the split.
+    A column that a series never has stays null, or with ``drop_unfilled`` removes that series.
     """
+    anchored = with_anchors(layout, names, "idx")
+    if drop_unfilled:
+        anchors = (F.coalesce(name, f"{name}_earlier", f"{name}_later") for name in names)
+        anchored = replace(anchored, df=anchored.df.where(sum(anchors).isNotNull()))
     filled = {name: F.coalesce(name, on_line(name, F.col("idx"))) for name in names}
-    return _only_columns_of(layout, with_anchors(layout, names, "idx").with_columns(filled))
+    return _only_columns_of(layout, anchored.with_columns(filled))
 
 
 def with_anchors(layout: Layout, names: Sequence[str], position: str) -> Layout:
     """Add the nearest values on both sides, and their positions as those of ``<name>_at``."""
-    positions = {f"{name}_at": F.when(F.isnotnull(name), F.col(position)) for name in names}
+    place = F.col(position).cast("double")
+    positions = {f"{name}_at": F.when(F.isnotnull(name), place) for name in names}
     both = [*names, *positions]
     return with_nearest(layout.with_columns(positions), both, both)
 

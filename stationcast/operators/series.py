@@ -118,9 +118,9 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
         routes = Lookup(_routes(cells, series, block_rows, before, after), [*series.keys, _CELL])
         blocks = routes.attach(rows, "left").drop(_CELL).repartition(tasks, *series.keys, BLOCK)
         columns = {
-            "idx": F.coalesce("idx", F.lit(0)) + position,
-            "series_rows": F.coalesce("series_rows", length),
-            "series_start": F.coalesce("series_start", start),
+            "idx": F.coalesce("_offset", F.lit(0)) + position,
+            "series_rows": F.coalesce("_length", length),
+            "series_start": F.coalesce("_start", start),
             _IS_COPY: F.coalesce(_IS_COPY, F.lit(False)),
         }
     else:
@@ -131,7 +131,8 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
             "series_start": start,
             _IS_COPY: F.lit(False),
         }
-    return Layout(blocks.withColumns(columns), series, is_cut, before, after)
+    indexed = blocks.withColumns(columns).drop("_offset", "_length", "_start")
+    return Layout(indexed, series, is_cut, before, after)
 
 
 def whole_partition(window: WindowSpec) -> WindowSpec:
@@ -167,8 +168,12 @@ def clock_index(
 
 
 def sort_by_time(df: DataFrame, series: Series = Series()) -> DataFrame:
-    """Sort by series and time. Range partitioning spreads a long series over many tasks."""
-    return df.orderBy(*series.keys, *series.order)
+    """Sort by series and time, in ranges that spread a long series over many tasks.
+
+    Copies of a row are told apart by the partition they come from, so that they can spread too.
+    """
+    tagged = df.withColumn("_source", F.spark_partition_id())
+    return tagged.orderBy(*series.keys, *series.order, "_source").drop("_source")
 
 
 def first_rows(df: DataFrame, n: int, series: Series = Series()) -> DataFrame:
@@ -251,8 +256,8 @@ def _routes(cells: DataFrame, series: Series, block_rows: int, before: int, afte
         *series.keys,
         _CELL,
         BLOCK,
-        F.min("start").over(Window.partitionBy(*series.keys, BLOCK)).alias("idx"),
-        "series_rows",
-        "series_start",
+        F.min("start").over(Window.partitionBy(*series.keys, BLOCK)).alias("_offset"),
+        F.col("series_rows").alias("_length"),
+        F.col("series_start").alias("_start"),
         (F.col(BLOCK) != home).alias(_IS_COPY),
     )

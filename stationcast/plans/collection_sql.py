@@ -52,6 +52,10 @@ SELECT request_id, date_range, station, page_id, count(*) AS n_reports
 FROM {NEWEST_REPORTS} GROUP BY ALL
 """
 
+REPORT_LINES = f"""
+SELECT page_id, line_no, station, date_range, raw_metar, {_IS_REPORT} AS is_kept FROM {_LINES}
+"""
+
 FILTER_STATION_REPORTS = f"""
 SELECT page_id, line_no, code AS station, raw_metar, code = l.station AS own_page
 FROM {_LINES} l

@@ -17,8 +17,10 @@ from stationcast.models import catalog
 from stationcast.models.attention import AttentionForecaster
 from stationcast.models.ensembles import TreeLearner
 from stationcast.models.station_forests import predict_per_series
+from stationcast.operators.continuity import VISIBILITY_INPUTS, half_hour_grid
 from stationcast.operators.splits import TEST
 from stationcast.sources.tables import read_as_found, table_path
+from stationcast.sources.versions import SnapshotTable
 from stationcast.workspace import new_folder, side_by_side
 
 MODEL_SIZE_SETTING = "spark.stationcast.modelSize"
@@ -32,8 +34,15 @@ def tree_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return _benchmark(spark, data_dir).compare_models(_learners(spark)).drop("fit_seconds")
 
 
+def trained_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the benchmark, build the dashboard from its own forecasts, and return the summary."""
+    job = _benchmark(spark, data_dir)
+    job.compare_models(_learners(spark))
+    return job.dashboard()["summary"]
+
+
 def reports_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run that benchmark from raw report lines, by way of clean CSV."""
+    """Run the benchmark from raw report lines, by way of clean CSV."""
     locations = table_path(data_dir, "raw_reports"), new_folder(spark, "benchmark")
     return benchmark.reports_to_leaderboard(spark, *locations, _learners(spark)).drop("fit_seconds")
 
@@ -84,6 +93,17 @@ def visibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visibility(spark, data_dir).drop("rmse")
 
 
+def repaired_visibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same job after repairing every series, so that irregular stations are served too.
+
+    Interpolated steps are smoother than real ones, which flatters the scores of such stations.
+    """
+    grid = half_hour_grid(read_as_found(spark, data_dir, "observations"), VISIBILITY_INPUTS)
+    output = new_folder(spark, "visibility")
+    grid = SnapshotTable(spark, f"{output}/grid").replace(grid)
+    return visibility.forecast_visibility(grid.withColumnRenamed("slot_time", "datetime"), output)
+
+
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and score each station's last three hours of all four targets."""
     return _four_targets(spark, data_dir).forecast_targets()

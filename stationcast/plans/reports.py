@@ -7,7 +7,6 @@ from stationcast.functions import metar
 from stationcast.jobs import clean
 from stationcast.operators import decoding, diagnostics, scoring
 from stationcast.operators.loads import split_into_loads
-from stationcast.operators.series import Series
 from stationcast.sources.tables import read_table, table_path
 from stationcast.workspace import new_folder, spread
 
@@ -59,5 +58,5 @@ def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_change_hourly_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw lines, show at which hours "as warm as twelve reports ago" is the worst guess."""
     decoded = decoding.decode_reports(spread(read_table(spark, data_dir, "raw_reports")))
-    forecasts = scoring.no_change_forecasts(decoded, series=Series(tiebreak="report_id"))
+    forecasts = scoring.no_change_forecasts(decoded, series=decoding.REPORT_SERIES)
     return diagnostics.hourly_mae(forecasts, ["station"], weight="weight")

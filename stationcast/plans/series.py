@@ -29,6 +29,12 @@ def find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return continuity.find_gaps(read_table(spark, data_dir, "observations"))
 
 
+def station_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell before training which stations' complete rows are regular enough for that model."""
+    observations = read_table(spark, data_dir, "observations")
+    return continuity.check_continuity(continuity.visibility_inputs(observations))
+
+
 def half_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample every station to one row per half hour, so that the visibility model accepts it."""
     observations = read_table(spark, data_dir, "observations")

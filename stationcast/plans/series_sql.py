@@ -1,6 +1,14 @@
 """The results of the ``series`` queries, stated in DuckDB SQL with one window per station."""
 
-from stationcast.plans.common_sql import FROM_HERE, IN_ORDER, INDEXED, SO_FAR, each, interpolated
+from stationcast.plans.common_sql import (
+    CLOCK_STEP,
+    FROM_HERE,
+    IN_ORDER,
+    INDEXED,
+    SO_FAR,
+    each,
+    interpolated,
+)
 from stationcast.plans.loading_sql import COERCE_OBSERVATIONS
 
 _FILLED = ("temp", "pressure", "wind_speed", "visibility", "humidity")
@@ -56,6 +64,14 @@ FROM {INDEXED} GROUP BY station, time_idx
 WINDOW w AS (PARTITION BY station ORDER BY time_idx) QUALIFY n_missing > 0
 """
 
+STATION_CONTINUITY = f"""
+SELECT station, min(datetime) AS series_start, count(*) AS series_rows,
+       bool_and(time_idx = idx) AS is_regular
+FROM (SELECT *, {CLOCK_STEP} AS time_idx, row_number() OVER ({IN_ORDER}) - 1 AS idx
+      FROM observations WHERE {each("isfinite({0})", _ON_GRID, " AND ")})
+GROUP BY station
+"""
+
 HALF_HOUR_GRID = f"""
 WITH grid AS (
     SELECT station, min(datetime) AS start, unnest(range(max(time_idx) + 1)) AS time_idx

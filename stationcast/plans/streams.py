@@ -10,44 +10,44 @@ from stationcast.workspace import new_folder
 
 def stream_collect_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landing page's report lines to a raw table, exactly once."""
-    return _catch_up(reports.CollectReports, spark, data_dir, "report_pages")
+    return _catch_up(reports.CollectReports, spark, data_dir)
 
 
 def stream_decode_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode arriving reports into a clean table, ignoring those that are delivered again."""
-    return _catch_up(reports.DecodeReports, spark, data_dir, "raw_reports")
+    return _catch_up(reports.DecodeReports, spark, data_dir)
 
 
 def stream_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow a running backfill by its line counts per station and chunk."""
-    return _catch_up(reports.ChunkCounts, spark, data_dir, "raw_reports")
+    return _catch_up(reports.ChunkCounts, spark, data_dir)
 
 
 def stream_merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current observation per station and time through repeats and corrections."""
-    return _catch_up(observations.MergeObservations, spark, data_dir, "observations")
+    return _catch_up(observations.MergeObservations, spark, data_dir)
 
 
 def stream_last_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's latest 72 complete observations, the input of its next forecast."""
-    return _catch_up(observations.LastWindow, spark, data_dir, "observations")
+    return _catch_up(observations.LastWindow, spark, data_dir)
 
 
 def stream_find_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of holes in each station's reporting; late rows close them."""
-    return _catch_up(observations.FindGaps, spark, data_dir, "observations")
+    return _catch_up(observations.FindGaps, spark, data_dir)
 
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranking of the models current as scored forecasts arrive."""
-    return _catch_up(forecasts.Leaderboard, spark, data_dir, "forecasts")
+    return _catch_up(forecasts.Leaderboard, spark, data_dir)
 
 
 def stream_hourly_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify each forecast once its observation is there, and keep the errors by hour of day."""
-    return _catch_up(forecasts.HourlyErrors, spark, data_dir, "forecasts", "observations")
+    return _catch_up(forecasts.HourlyErrors, spark, data_dir)
 
 
-def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    streams = [stream_table(spark, data_dir, name) for name in tables]
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    streams = [stream_table(spark, data_dir, name) for name in job.tables]
     return job(spark, new_folder(spark, "stream")).catch_up(*streams)

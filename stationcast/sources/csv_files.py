@@ -16,7 +16,7 @@ RAW_RECORDS_PER_FILE = 1_000_000
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": TIME_FORMAT}
 
 # Spark reads the quoted empty text as null unless another text, here a noncharacter, means null.
-_NEVER_A_LINE = "￿"
+_NEVER_A_LINE = "\uffff"
 
 
 def raw_csv_writer(lines: DataFrame) -> DataFrameWriter:
@@ -31,16 +31,22 @@ def raw_csv_writer(lines: DataFrame) -> DataFrameWriter:
 
 
 def read_raw_csv(
-    spark: SparkSession, path: str, schema: StructType | str = RAW_SCHEMA, line_end: str = "\n"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str = RAW_SCHEMA,
+    line_end: str | None = "\n",
 ) -> DataFrame:
-    """Read raw reports; a header that differs from ``schema`` or a broken record is an error."""
+    """Read raw reports; a header that differs from ``schema`` or a broken record is an error.
+
+    With ``line_end`` None it is detected, but carriage returns within lines may then be altered.
+    """
     reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, multiLine=True, lineSep=line_end, nullValue=_NEVER_A_LINE)
 
 
-def clean_csv_writer(observations: DataFrame, order: Sequence[str]) -> DataFrameWriter:
-    """Configure a writer whose part files, taken by name, list the rows in the given order."""
-    return observations.orderBy(*order).write.format("csv").options(**_DIALECT)
+def clean_csv_writer(observations: DataFrame) -> DataFrameWriter:
+    """Configure a writer whose part files, taken by name, keep the order of sorted rows."""
+    return observations.write.format("csv").options(**_DIALECT)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -16,8 +16,10 @@ class StreamJob(ABC):
 
     Spark's checkpoint makes it deliver an interrupted micro-batch again under the same number.
     Writes are labelled with that number, and a table skips a label that it has already finished.
+    ``tables`` names the standard tables whose streams the job takes, in order.
     """
 
+    tables: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):

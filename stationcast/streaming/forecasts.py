@@ -13,6 +13,7 @@ from stationcast.streaming.base import StreamJob
 class Leaderboard(StreamJob):
     """Keeps the ranking of the models. The state is one row of running sums per model."""
 
+    tables = ("forecasts",)
     SCHEMA = "model string, place int, n bigint, mae double, rmse double, r2 double, smape double"
     output_mode = "complete"
 
@@ -38,6 +39,7 @@ class HourlyErrors(StreamJob):
     completes: its forecasts with any observation, and its observations with earlier forecasts.
     """
 
+    tables = ("forecasts", "observations")
     ARRIVALS = "obs_id bigint, model string, y_pred double, hour int, temp double"
     TOTALS = "model string, hour int, n bigint, total_error double"
 

@@ -16,6 +16,7 @@ from stationcast.streaming.base import StreamJob
 class MergeObservations(StreamJob):
     """Keeps the observation with the highest id per station and time, and counts the versions."""
 
+    tables = ("observations",)
     SCHEMA = "station string, datetime timestamp_ntz, obs_id bigint, n_versions bigint, " + ", ".join(
         f"{name} double" for name in MEASUREMENTS
     )
@@ -43,6 +44,7 @@ class MergeObservations(StreamJob):
 class LastWindow(StreamJob):
     """Keeps each station's latest complete observations, ready to forecast from."""
 
+    tables = ("observations",)
     SCHEMA = "obs_id bigint, station string, datetime timestamp_ntz, " + ", ".join(
         f"{name} double" for name in TREE_INPUTS
     )
@@ -79,6 +81,7 @@ class FindGaps(StreamJob):
     an hour from the next, so their number is bounded by the calendar and not by the rows.
     """
 
+    tables = ("observations",)
     SCHEMA = "station string, first_time timestamp_ntz, last_time timestamp_ntz"
 
     def __init__(self, spark: SparkSession, path: str):
