@@ -13,6 +13,8 @@ from stationcast.operators.samples import Span
 # How many partial results are added up in one place.
 FAN_IN = 16
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def strip_columns(span: Span) -> list[Column]:
     """Select what ``unpack`` reads: the flat array ``x``, and which samples start in it."""
@@ -55,11 +57,11 @@ def add_up(df: DataFrame, n_tasks: int, partial: Callable[[pa.Table], np.ndarray
     The sum is taken in a tree, so that no step receives more than ``FAN_IN`` vectors.
     """
 
-    def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_level(batches: Batches) -> Batches:
         if batches := list(batches):
             yield _as_batch(partial(pa.Table.from_batches(batches)))
 
-    def next_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def next_level(batches: Batches) -> Batches:
         if batches := list(batches):
             yield _as_batch(sum_of(batches, "vector"))
 

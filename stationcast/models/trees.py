@@ -1,27 +1,18 @@
-"""Regression trees over sliding windows, grown from histograms that tasks can add up.
+"""One regression tree over sliding windows, with the samples and inputs that it draws."""
 
-Input ``lag * width + feature`` of the sample that starts at row ``s`` is simply that feature in row
-``s + lag``. A task therefore holds one byte per row and feature, and never builds a sample.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 
-BINS = 32
-
-# Histograms are made for this many nodes, and from this many samples, at a time.
-_NODES_AT_ONCE, _SAMPLES_AT_ONCE = 32, 4096
-
-# Residuals are rounded to this grain. Their sums are then exact, whatever the order of the tasks.
-_GRAIN = 2.0**-20
+from stationcast.models.histograms import BINS, GRAIN, Shard, Split, best_split
 
-NODE = np.dtype([("pos", "i8"), ("bin", "i8"), ("left", "i8"), ("value", "f8"), ("gain", "f8")])
-SPLIT = np.dtype(
-    [(name, "i8") for name in ("tree", "node", "pos", "bin")]
-    + [(name, "f8") for name in ("gain", "value", "left_value", "right_value")]
+# A leaf has ``left`` 0, and a right child follows its sibling.
+NODE = np.dtype(
+    [(name, "i8") for name in ("pos", "bin", "left", "depth")]
+    + [(name, "f8") for name in ("value", "gain")]
 )
+ROOT = 0
 
 
 @dataclass(frozen=True)
@@ -40,43 +31,21 @@ class TreeSettings:
     min_leaf_samples: int = 1
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.is_forest and (self.max_depth is None or self.max_leaves is not None):
+            raise ValueError("The trees of a forest are limited by max_depth alone")
 
-def to_bins(scaled: np.ndarray) -> np.ndarray:
-    """Bin robustly scaled values at the quantiles of Student's t with two degrees of freedom.
-
-    Every feature has median 0 and interquartile range 1, so fixed edges serve them all, need no
-    pass over the data and cannot leak from one series or split into another.
-    """
-    p = np.arange(1, BINS) / BINS
-    edges = (2 * p - 1) / np.sqrt(p * (1 - p)) * np.sqrt(3) / 4
-    return np.searchsorted(edges.astype(scaled.dtype), scaled).astype(np.uint8)
-
-
-@dataclass
-class Shard:
-    """The samples in one task: binned rows, and each sample's first row, lasting id and residual."""
-
-    bins: np.ndarray
-    starts: np.ndarray
-    ids: np.ndarray
-    residuals: np.ndarray
+    @property
+    def is_forest(self) -> bool:
+        return self.learning_rate is None
 
 
 @dataclass
 class Tree:
-    """Nodes in level order. A leaf has ``left`` 0, and a right child follows its sibling.
-
-    While the tree grows, the nodes from ``first_open`` on are the level that is being searched.
-    """
+    """A tree that predicts from binned rows. Its ``number`` seeds its random draws."""
 
     number: int
     nodes: np.ndarray = field(default_factory=lambda: np.zeros(1, NODE))
-    first_open: int = 0
-    depth: int = 0
-
-    @property
-    def is_growing(self) -> bool:
-        return self.first_open < len(self.nodes)
 
     def leaves(self, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Find the leaf of each sample."""
@@ -84,8 +53,8 @@ class Tree:
         left = np.where(is_leaf, np.arange(len(is_leaf)), self.nodes["left"])
         limit = np.where(is_leaf, BINS, self.nodes["bin"])
         flat, offsets, positions = bins.ravel(), starts * bins.shape[1], self.nodes["pos"].copy()
-        at = np.zeros(len(starts), np.intp)
-        while not is_leaf[at].all():
+        at = np.full(len(starts), ROOT)
+        for _ in range(self.nodes["depth"].max()):
             at = left[at] + (flat[offsets + positions[at]] > limit[at])
         return at
 
@@ -94,93 +63,77 @@ class Tree:
         return self.nodes["value"][self.leaves(bins, starts)]
 
     def histograms(
-        self, shard: Shard, lags: Sequence[int], settings: TreeSettings
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Yield the first node of each batch of open nodes, with its histograms.
-
-        They are indexed by lag, node, feature and bin. One complex number holds both the sum of the
-        residuals and the count, so that a single pass gathers both.
-        """
-        width = shard.bins.shape[1]
-        weights = _sample_weights(shard.ids, self.number, settings)
-        terms = weights * (np.rint(shard.residuals / _GRAIN) * _GRAIN + 1j)
+        self, shard: Shard, leaves: Iterable[int], settings: TreeSettings
+    ) -> Iterator[np.ndarray]:
+        """Gather a shard's samples in each of the given leaves."""
+        weights = self._sample_weights(shard.ids, settings)
         at = np.where(weights > 0, self.leaves(shard.bins, shard.starts), -1)
-        order = np.argsort(at, kind="stable")
-        for first in range(self.first_open, len(self.nodes), _NODES_AT_ONCE):
-            n_nodes = min(_NODES_AT_ONCE, len(self.nodes) - first)
-            totals = np.zeros((len(lags), n_nodes * width * BINS), complex)
-            begin, end = np.searchsorted(at, [first, first + n_nodes], sorter=order)
-            for i in range(begin, end, _SAMPLES_AT_ONCE):
-                chosen = order[i : min(i + _SAMPLES_AT_ONCE, end)]
-                slots = ((at[chosen, None] - first) * width + np.arange(width)) * BINS
-                starts, repeated = shard.starts[chosen], np.repeat(terms[chosen], width)
-                for total, lag in zip(totals, lags):
-                    np.add.at(total, (slots + shard.bins[lag:].take(starts, 0)).ravel(), repeated)
-            yield first, totals.reshape(len(lags), n_nodes, width, BINS)
-
-    def best_splits(
-        self, first: int, totals: np.ndarray, lags: Sequence[int], settings: TreeSettings
-    ) -> np.ndarray:
-        """Find in complete histograms the split that lowers each node's squared error most.
-
-        Of equally good inputs the most recent wins, here as in ``grow``.
-        """
-        _, n_nodes, width, _ = totals.shape
-        positions = (np.asarray(lags)[:, None] * width + np.arange(width)).ravel()[::-1]
-        left = totals[::-1, :, ::-1].cumsum(3).swapaxes(0, 1).reshape(n_nodes, -1)
-        whole = left[:, -1:]
-        n_left, n_right = left.imag, whole.imag - left.imag
-        surplus = left.real - n_left * _mean(whole)
-        gains = surplus**2 * whole.imag / np.maximum(n_left * n_right, 1)
-        gains *= np.minimum(n_left, n_right) >= settings.min_leaf_samples
-        if settings.input_share < 1:
-            gains *= np.repeat(_uniform(positions, self.number, settings) < settings.input_share, BINS)
-
-        each, best = np.arange(n_nodes), gains.argmax(1)
-        splits = np.zeros(n_nodes, SPLIT)
-        splits["tree"], splits["node"], splits["gain"] = self.number, first + each, gains[each, best]
-        splits["pos"], splits["bin"] = positions[best // BINS], best % BINS
-        splits["value"], splits["left_value"] = _mean(whole[:, 0]), _mean(left[each, best])
-        splits["right_value"] = _mean(whole[:, 0] - left[each, best])
-        return splits
-
-    def grow(self, candidates: np.ndarray, settings: TreeSettings) -> None:
-        """Add a level from the best candidate of each open node; the largest gains go first."""
-        ranked = candidates[np.lexsort((candidates["node"], -candidates["pos"], -candidates["gain"]))]
-        best = ranked[np.sort(np.unique(ranked["node"], return_index=True)[1])]
-        self.nodes["value"][best["node"]] = best["value"]
-        room = settings.max_leaves - (len(self.nodes) + 1) // 2 if settings.max_leaves else None
-        best = best[best["gain"] > _GRAIN][:room]
-
-        self.first_open = len(self.nodes)
-        self.nodes["left"][best["node"]] = self.first_open + 2 * np.arange(len(best))
-        for name in ("pos", "bin", "gain"):
-            self.nodes[name][best["node"]] = best[name]
-        children = np.zeros(2 * len(best), NODE)
-        children["value"][0::2], children["value"][1::2] = best["left_value"], best["right_value"]
+        return (shard.histogram(np.flatnonzero(at == leaf), weights) for leaf in leaves)
+
+    def search(self, histogram: np.ndarray, first_pos: int, settings: TreeSettings) -> Split:
+        """Find a complete histogram's best split among the inputs that this tree drew."""
+        positions = first_pos + np.arange(histogram.shape[-1])
+        allowed = self._uniform(positions, settings) < settings.input_share
+        return best_split(histogram, first_pos, allowed, settings.min_leaf_samples)
+
+    def split(self, leaf: int, found: Split, settings: TreeSettings) -> tuple[int, ...]:
+        """Split a leaf if that helps, and return its children, smaller first, if they may split."""
+        _, pos, limit, left_sum, n_left, right_sum, n_right = found
+        value = (left_sum + right_sum) / max(n_left + n_right, 1)
+        left, depth = len(self.nodes), self.nodes["depth"][leaf]
+        if found.gain <= GRAIN or self.is_full(settings):
+            self.nodes["value"][leaf] = value
+            return ()
+
+        children = np.zeros(2, NODE)
+        children["depth"], children["value"] = depth + 1, (left_sum / n_left, right_sum / n_right)
+        self.nodes[leaf] = pos, limit, left, depth, value, found.gain
         self.nodes = np.concatenate([self.nodes, children])
-        self.depth += 1
-        if self.depth == settings.max_depth or len(best) == room:
-            self.first_open = len(self.nodes)
-
-
-def _mean(total: np.ndarray) -> np.ndarray:
-    return total.real / np.maximum(total.imag, 1)
-
-
-def _sample_weights(ids: np.ndarray, tree: int, settings: TreeSettings) -> np.ndarray:
-    """Subsample for boosting. For a forest draw Poisson counts, the bootstrap of a large table."""
-    draws = _uniform(ids, tree, settings)
-    if settings.learning_rate is not None:
-        return draws < settings.sample_share
-    chances = np.cumprod([np.exp(-settings.sample_share), *settings.sample_share / np.arange(1, 10)])
-    return np.searchsorted(chances.cumsum(), draws)
-
-
-def _uniform(ids: np.ndarray, tree: int, settings: TreeSettings) -> np.ndarray:
-    """Hash ids into [0, 1), so that any task at any attempt draws the same for the same tree."""
-    offset, *factors = np.random.SeedSequence([settings.seed, tree]).generate_state(3, np.uint64)
-    mixed = ids.astype(np.uint64) + offset
-    for factor in factors:
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * (factor | np.uint64(1))
-    return (mixed >> np.uint64(11)) * 2.0**-53
+        if depth + 1 == settings.max_depth:
+            return ()
+        return (left, left + 1) if n_left <= n_right else (left + 1, left)
+
+    def is_full(self, settings: TreeSettings) -> bool:
+        """Tell whether the tree has all the leaves that it may have."""
+        return (len(self.nodes) + 1) // 2 == settings.max_leaves
+
+    def grow_on(self, shard: Shard, settings: TreeSettings) -> "Tree":
+        """Grow the whole tree of a forest, depth first, on a shard of all its samples and lags."""
+        weights, flat = self._sample_weights(shard.ids, settings), shard.bins.ravel()
+        offsets = shard.starts * shard.bins.shape[1]
+
+        def grow(leaf: int, chosen: np.ndarray, histogram: np.ndarray) -> None:
+            found = self.search(histogram, 0, settings)
+            if children := self.split(leaf, found, settings):
+                smaller, larger = children
+                in_smaller = (flat[offsets[chosen] + found.pos] > found.bin) == (smaller > larger)
+                part = shard.histogram(chosen[in_smaller], weights)
+                histogram -= part
+                grow(smaller, chosen[in_smaller], part)
+                grow(larger, chosen[~in_smaller], histogram)
+
+        drawn = np.flatnonzero(weights)
+        grow(ROOT, drawn, shard.histogram(drawn, weights))
+        return self
+
+    def _sample_weights(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        """Subsample for boosting. A forest draws Poisson counts, the bootstrap of a large table."""
+        draws, share = self._uniform(ids, settings), settings.sample_share
+        if not settings.is_forest:
+            return (draws < share).astype(int)
+        chances = np.cumprod([np.exp(-share), *share / np.arange(1, 10)])
+        return np.searchsorted(chances.cumsum(), draws)
+
+    def _uniform(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        """Hash ids into [0, 1), so that any task at any attempt draws the same for this tree."""
+        seeds = np.random.SeedSequence([settings.seed, self.number])
+        offset, *factors = seeds.generate_state(3, np.uint64)
+        mixed = ids.astype(np.uint64) + offset
+        for factor in factors:
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * (factor | np.uint64(1))
+        return (mixed >> np.uint64(11)) * 2.0**-53
+
+
+def sum_of_trees(trees: Sequence[Tree], bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Add up the predictions of trees, of which there may be none."""
+    return sum((tree.predict(bins, starts) for tree in trees), np.zeros(len(starts)))
