@@ -14,11 +14,13 @@ NIL_MARK = "NIL"
 
 # The report's groups: time, wind, visibility, temperature with dew point, and pressure.
 # Java searches a line a third faster for a pattern that does not start with a repeat count.
-TIME_GROUP = r"\d{12}"
-WIND_GROUP = r"\d\d\d\d\dKT"
-VISIBILITY_GROUP = r"\s\d{4}\s"
-TEMPERATURE_GROUP = r"\d\d/\d\d"
-PRESSURE_GROUP = r"Q\d{4}"
+GROUPS = {
+    "time_group": r"\d{12}",
+    "wind_group": r"\d\d\d\d\dKT",
+    "visibility_group": r"\s\d{4}\s",
+    "temperature_group": r"\d\d/\d\d",
+    "pressure_group": r"Q\d{4}",
+}
 
 # The whole years that tools with nanosecond timestamps can read back.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
@@ -39,43 +41,46 @@ def is_empty(line: Column) -> Column:
     return line.isNull() | (line == "")
 
 
-def extract_time(line: Column) -> Column:
-    """Read the first twelve digits as year, month, day, hour and minute, without a time zone."""
-    group = _find(line, TIME_GROUP)
-    year = _number(group, 1, 4)
-    month, day, hour, minute = (_number(group, start, 2) for start in (5, 7, 9, 11))
-    readable_year = F.when(year.between(FIRST_YEAR, LAST_YEAR), year)
-    return F.try_make_timestamp_ntz(readable_year, month, day, hour, minute, F.lit(0))
+def find_groups(line: Column) -> dict[str, Column]:
+    """Cut the text of each of ``GROUPS`` out of a line; null where the line has none.
 
+    Add these as columns before extracting fields from them, so that each pattern is matched once.
+    """
+    return {name: F.regexp_substr(line, F.lit(pattern)) for name, pattern in GROUPS.items()}
 
-def extract_wind(line: Column) -> dict[str, Column]:
+
+def extract_time(time_group: Column) -> Column:
+    """Read year, month, day, hour and minute, without a time zone; null if they are impossible."""
+    year = F.substring(time_group, 1, 4)
+    month, day, hour, minute = (F.substring(time_group, start, 2) for start in (5, 7, 9, 11))
+    # A cast is several times faster than make_timestamp_ntz(), which computes with decimals.
+    spelled = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute)
+    return F.when(year.between(str(FIRST_YEAR), str(LAST_YEAR)), spelled.try_cast("timestamp_ntz"))
+
+
+def extract_wind(wind_group: Column) -> dict[str, Column]:
     """Read ``wind_dir`` in degrees and ``wind_speed`` in knots."""
-    group = _find(line, WIND_GROUP)
-    return {"wind_dir": _number(group, 1, 3), "wind_speed": _number(group, 4, 2)}
+    return {"wind_dir": _number(wind_group, 1, 3), "wind_speed": _number(wind_group, 4, 2)}
 
 
-def extract_visibility(line: Column) -> Column:
+def extract_visibility(visibility_group: Column) -> Column:
     """Read the visibility in metres."""
-    return _number(_find(line, VISIBILITY_GROUP), 2, 4)
+    return _number(visibility_group, 2, 4)
 
 
-def extract_temperature(line: Column) -> Column:
+def extract_temperature(temperature_group: Column) -> Column:
     """Read the temperature in degrees Celsius."""
-    return _number(_find(line, TEMPERATURE_GROUP), 1, 2)
+    return _number(temperature_group, 1, 2)
 
 
-def extract_dew_point(line: Column) -> Column:
+def extract_dew_point(temperature_group: Column) -> Column:
     """Read the dew point in degrees Celsius."""
-    return _number(_find(line, TEMPERATURE_GROUP), 4, 2)
+    return _number(temperature_group, 4, 2)
 
 
-def extract_pressure(line: Column) -> Column:
+def extract_pressure(pressure_group: Column) -> Column:
     """Read the pressure in hectopascals."""
-    return _number(_find(line, PRESSURE_GROUP), 2, 4)
-
-
-def _find(line: Column, pattern: str) -> Column:
-    return F.regexp_substr(line, F.lit(pattern))
+    return _number(pressure_group, 2, 4)
 
 
 def _number(group: Column, start: int, length: int) -> Column:

@@ -21,7 +21,7 @@ CLEAN_SCHEMA = f"report_id bigint, station string, datetime timestamp_ntz, {_MEA
 def land_raw_csv(reports: DataFrame, output: str) -> str:
     """Write raw reports as CSV under ``<output>/raw`` and return the folder of the files."""
     folder = VersionedFolder(reports.sparkSession, f"{output}/raw")
-    return folder.publish(csv_files.raw_csv_writer(spread(reports)))
+    return folder.publish(csv_files.csv_writer(spread(reports)))
 
 
 def decode_to_csv(reports: DataFrame, output: str) -> DataFrame:
@@ -33,19 +33,19 @@ def decode_to_csv(reports: DataFrame, output: str) -> DataFrame:
     decoded = decoding.decode_reports(spread(reports.select("report_id", "station", "raw_metar")))
     # A sort reads its input twice, the first time to choose its ranges.
     with cached(decoded):
-        writer = csv_files.clean_csv_writer(sort_by_time(decoded, REPORT_SERIES))
+        writer = csv_files.csv_writer(sort_by_time(decoded, REPORT_SERIES))
         path = VersionedFolder(spark, f"{output}/clean").publish(writer)
-    return csv_files.read_clean_csv(spark, path, CLEAN_SCHEMA)
+    return csv_files.read_csv(spark, path, CLEAN_SCHEMA)
 
 
 def decode_csv(spark: SparkSession, raw_csv: str, output: str) -> DataFrame:
     """Run ``decode_to_csv`` on CSV files with the columns of ``raw_reports``."""
-    return decode_to_csv(csv_files.read_raw_csv(spark, raw_csv, SCHEMAS["raw_reports"]), output)
+    return decode_to_csv(csv_files.read_csv(spark, raw_csv, SCHEMAS["raw_reports"]), output)
 
 
 def decode_station_csv(spark: SparkSession, raw_csv: str, station: str, output: str) -> DataFrame:
     """Run ``decode_to_csv`` on one station's file of only ``date_range`` and ``raw_metar``."""
-    lines = csv_files.read_raw_csv(spark, raw_csv, line_end=None)
+    lines = csv_files.read_csv(spark, raw_csv, csv_files.RAW_SCHEMA, line_end=None)
     return decode_to_csv(with_series_key(lines, station, REPORT_SERIES), output)
 
 
@@ -88,7 +88,8 @@ class ObservationTable:
         def combine(stored: DataFrame, decoded: DataFrame) -> DataFrame:
             return latest_versions(stored.unionByName(decoded), ["station", "datetime"], "report_id")
 
-        lines = spread(reports.select("station", "report_id", "raw_metar"))
+        # A load is often a filter on a larger table, which leaves most of its partitions empty.
+        lines = spread(reports.select("station", "report_id", "raw_metar"), tasks_per_core=2)
         self.table.merge(decoding.decode_reports(lines), combine)
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from stationcast.operators import backfill
 from stationcast.operators.backfill import CHUNK_KEY
 from stationcast.operators.joins import Lookup
 from stationcast.operators.loads import split_into_loads
-from stationcast.sources.csv_files import raw_csv_writer, read_raw_csv
+from stationcast.sources.csv_files import csv_writer, read_csv
 from stationcast.sources.versions import AppendTable, SnapshotTable, VersionedFolder
 from stationcast.workspace import side_by_side
 
@@ -32,11 +32,13 @@ class ChunkStore:
         """Store the pages that are newer than their chunk's stored page, and return how many."""
         pages = backfill.landed(pages)
         offered, stored = (
-            rows.select(*CHUNK_KEY, backfill.page_age(F.lit(is_stored).alias("is_stored")).alias("age"))
+            rows.select(*CHUNK_KEY, "fetched_at", "page_id", F.lit(is_stored).alias("is_stored"))
             for rows, is_stored in ((pages, False), (self.table.read(), True))
         )
-        newest = offered.unionByName(stored).groupBy(*CHUNK_KEY).agg(F.max("age").alias("age"))
-        winners = Lookup(newest.where(~F.col("age.is_stored")).select("age.page_id"), ["page_id"])
+        age = F.max(backfill.page_age("is_stored")).alias("age")
+        newest = offered.unionByName(stored).groupBy(*CHUNK_KEY).agg(age)
+        new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id")
+        winners = Lookup(new_ids, ["page_id"], has_hot_keys=False)
         if winners.n_rows:
             chunks = winners.attach(pages, "left_semi").withColumn("lines", backfill.own_report_list())
             chunks = chunks.withColumn("n_reports", F.size("lines").cast("long"))
@@ -66,8 +68,8 @@ def collect_reports(requests: DataFrame, pages: DataFrame, output: str, loads: i
     written = side_by_side(
         spark,
         {
-            "reports": lambda: reports.publish(raw_csv_writer(lines)),
+            "reports": lambda: reports.publish(csv_writer(lines)),
             "counts": lambda: counts.replace(backfill.chunk_counts(requests, chunks)),
         },
     )
-    return read_raw_csv(spark, written["reports"], lines.schema)
+    return read_csv(spark, written["reports"], lines.schema)

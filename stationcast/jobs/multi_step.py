@@ -1,4 +1,4 @@
-"""What the multi-step jobs share: staged training, saving the best stage and scoring forecasts."""
+"""What the multi-step jobs share: staged training, saving a stage and scoring forecasts."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ Forecaster = LinearForecaster | AttentionForecaster
 
 @dataclass(frozen=True)
 class Trained:
-    """How one target's training went, and its best stage as reloaded from storage."""
+    """How one target's training went, and its kept stage as reloaded from storage."""
 
     fit: StagedFit
     predict: Predictor
@@ -36,7 +36,7 @@ def train_and_reload(
     stopping: EarlyStopping,
     output: str,
 ) -> dict[str, Trained]:
-    """Train a model per target, keep its best stage in ``<output>/models/<target>`` and reload it.
+    """Train a model per target, save it in ``<output>/models/<target>`` and reload it.
 
     Without training windows there are no stages, nothing is saved and nothing can be forecast.
     """

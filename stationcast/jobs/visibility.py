@@ -14,7 +14,8 @@ from stationcast.operators.samples import VISIBILITY_SPAN, Span
 from stationcast.operators.scaling import Scaler, scaled, standard_scale_fit
 from stationcast.sources.versions import SnapshotTable, replace_all
 
-STOPPING = EarlyStopping(max_stages=20, patience=5)
+# The held-out rows are also the ones scored, so they end the training but do not pick a stage.
+STOPPING = EarlyStopping(max_stages=20, patience=5, keep_best=False)
 
 # The attention network at the size that suits this job.
 ATTENTION = AttentionForecaster(
@@ -43,7 +44,7 @@ def forecast_visibility(
     """Hold out each station's last rows, train on all before them, then forecast and score them.
 
     ``status`` is ``scored``, or says that a station is ``irregular`` or too ``short``. The held-out
-    values are never learned from, but they do choose the stage, so the scores are a little kind.
+    values are never learned from; they only decide when the training stops.
     """
     features, stations = regular_features(observations, output)
     last_origin = F.col("series_rows") - 1 - span.future

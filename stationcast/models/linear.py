@@ -91,12 +91,12 @@ class _Moments:
         targets, steps = windows.roles.targets, windows.roles.span.future
 
         def products(batch: Windows) -> np.ndarray:
-            table = np.hstack([*(batch.change(target) for target in targets), _inputs(batch)])
+            table = _inputs(batch, *map(batch.change, targets))
             if in_units_of:
                 table *= batch.at_origin(f"{in_units_of}_spread")
             return (table.T @ table).ravel()
 
-        total = windows.add_up(lambda task: sum(map(products, task.batches())))
+        total = windows.add_up(lambda task: sum(map(products, task.batches(2048))))
         total = total.reshape(round(len(total) ** 0.5), -1)
         inputs = slice(len(targets) * steps, None)
         changes = {target: slice(i * steps, (i + 1) * steps) for i, target in enumerate(targets)}
@@ -110,21 +110,23 @@ class _Moments:
         return float(np.sqrt(max(self.squares[target] - explained, 0.0) / n_values))
 
 
-def _inputs(windows: Windows) -> np.ndarray:
-    parts = [windows.past(), windows.future(), windows.at_origin(*windows.roles.static)]
-    return np.hstack([*(part.reshape(len(windows), -1) for part in parts), np.ones((len(windows), 1))])
+def _inputs(windows: Windows, *leading: np.ndarray) -> np.ndarray:
+    """Flatten each window into one row, after any ``leading`` columns and before a constant."""
+    static, constant = windows.at_origin(*windows.roles.static), np.ones(len(windows))
+    parts = [*leading, windows.past(), windows.future(), static, constant]
+    return np.hstack([part.reshape(len(windows), -1) for part in parts])
 
 
 def _absolute_totals(trials: np.ndarray, target: str, windows: Windows) -> np.ndarray:
     """For each trial, sum the direction of steepest descent and, in a last row, the error."""
-    n_trials, n_inputs, n_steps = trials.shape
-    totals = np.zeros((n_trials, n_inputs + 1, n_steps))
+    side_by_side = np.hstack(trials)
+    totals = np.zeros((len(side_by_side) + 1, side_by_side.shape[1]))
     for batch in windows.batches():
         inputs = _inputs(batch)
-        errors = batch.change(target) - inputs @ trials
-        totals[:, :-1] += inputs.T @ np.sign(errors)
-        totals[:, -1] += np.abs(errors).sum(1)
-    return totals.ravel()
+        errors = np.tile(batch.change(target), len(trials)) - inputs @ side_by_side
+        totals[:-1] += inputs.T @ np.sign(errors)
+        totals[-1] += np.abs(errors).sum(0)
+    return np.stack(np.hsplit(totals, len(trials))).ravel()
 
 
 def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:

@@ -65,7 +65,8 @@ def page_age(*carried: Column | str) -> Column:
 def newest_pages(pages: DataFrame) -> DataFrame:
     """Keep the newest row of each chunk. It is chosen by ids alone, so no text is sorted."""
     newest = pages.groupBy(*CHUNK_KEY).agg(F.max(page_age())["page_id"].alias("page_id"))
-    return Lookup(newest.select("page_id"), ["page_id"]).attach(pages, "left_semi")
+    ids = Lookup(newest.select("page_id"), ["page_id"], has_hot_keys=False)
+    return ids.attach(pages, "left_semi")
 
 
 def landed(pages: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def union_chunks(parts: Iterable[DataFrame]) -> DataFrame:
 
 def count_page_reports(pages: DataFrame) -> DataFrame:
     """Count, as ``n_reports``, the own reports on the newest landed page of each chunk."""
-    counted = landed(pages).withColumn("n_reports", F.size(own_report_list()))
+    own = F.filter(F.split("body", "\n"), lambda line: metar.is_report_of(line, F.col("station")))
+    counted = landed(pages).withColumn("n_reports", F.size(own))
     newest = F.max(page_age("n_reports"))["n_reports"].alias("n_reports")
     return counted.groupBy(*CHUNK_KEY).agg(newest)
 

@@ -15,17 +15,19 @@ REPORT_SERIES = Series(tiebreak="report_id")
 
 def decode_fields(reports: DataFrame, with_dew_point: bool = False) -> DataFrame:
     """Add every field that a line holds, and null for those that it lacks."""
-    line = F.col("raw_metar")
+    groups = metar.find_groups(F.col("raw_metar"))
+    time, wind, visibility, temperature, pressure = map(F.col, groups)
     fields = {
-        "datetime": metar.extract_time(line),
-        **metar.extract_wind(line),
-        "visibility": metar.extract_visibility(line),
-        "temp": metar.extract_temperature(line),
-        **({"dew_point": metar.extract_dew_point(line)} if with_dew_point else {}),
-        "pressure": metar.extract_pressure(line),
+        "datetime": metar.extract_time(time),
+        **metar.extract_wind(wind),
+        "visibility": metar.extract_visibility(visibility),
+        "temp": metar.extract_temperature(temperature),
+        **({"dew_point": metar.extract_dew_point(temperature)} if with_dew_point else {}),
+        "pressure": metar.extract_pressure(pressure),
     }
     # Behind a generator, filters on the fields are not pushed down to match every pattern again.
-    return reports.withColumns(fields).select(*reports.columns, F.inline(F.array(F.struct(*fields))))
+    once = F.inline(F.array(F.struct(*fields)))
+    return reports.withColumns(groups).withColumns(fields).select(*reports.columns, once)
 
 
 def drop_nil(reports: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def decode_reports(reports: DataFrame, with_dew_point: bool = False) -> DataFram
 def classify_reports(reports: DataFrame) -> DataFrame:
     """Add the fields and the first ``reason`` for which ``decode_reports`` drops a line, if any."""
     line = F.col("raw_metar")
-    time_problem = F.when(line.rlike(metar.TIME_GROUP), "bad_time").otherwise("no_time")
+    time_problem = F.when(line.rlike(metar.GROUPS["time_group"]), "bad_time").otherwise("no_time")
     reason = (
         F.when(metar.is_empty(line), "empty")
         .when(metar.is_nil(line), "nil")

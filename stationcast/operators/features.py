@@ -1,11 +1,13 @@
 """The feature tables of the tree models and of the four-target forecast."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import clock, physics
 from stationcast.operators import cleaning, fills, windows
-from stationcast.operators.series import Series, lay_out, moving
+from stationcast.operators.series import Series, lay_out
 
 DEFAULT_HUMIDITY = 60.0
 
@@ -70,9 +72,7 @@ def tree_features(observations: DataFrame, series: Series = Series()) -> DataFra
 
 def coerce_observations(readings: DataFrame, series: Series = TEXT_SERIES) -> DataFrame:
     """Type untyped readings: undated rows are dropped and bad numbers become null."""
-    columns = [series.tiebreak, *series.keys, series.time, *HORIZON_INPUTS]
-    dated = cleaning.parse_time_lenient(cleaning.select_features(readings, columns), series.time)
-    return cleaning.coerce_numeric(dated, HORIZON_INPUTS)
+    return cleaning.coerce_numeric(_dated(readings, series), HORIZON_INPUTS)
 
 
 def horizon_features(readings: DataFrame, series: Series = TEXT_SERIES) -> DataFrame:
@@ -81,12 +81,14 @@ def horizon_features(readings: DataFrame, series: Series = TEXT_SERIES) -> DataF
     Features are derived first and then interpolated, each on its own. A series in which some
     feature never has a value is dropped.
     """
-    temp, humidity = F.col("temp"), F.col("humidity")
-    typed = coerce_observations(readings, series)
-    layout = moving(typed, {"temp_trend": windows.trend("temp")}, series).with_columns(
+    trend = windows.trend("temp")
+    layout = lay_out(_dated(readings, series), series, trend.before)
+    # Numbers are typed after the shuffle, where the rows are spread evenly however the files were.
+    layout = replace(layout, df=cleaning.coerce_numeric(layout.df, HORIZON_INPUTS))
+    layout = layout.with_moving({"temp_trend": trend}).with_columns(
         {
             **physics.wind_components(F.col("wind_speed"), F.col("wind_dir")),
-            "dewpoint_approx": physics.dewpoint_approx(temp, humidity),
+            "dewpoint_approx": physics.dewpoint_approx(F.col("temp"), F.col("humidity")),
         }
     )
     measured = [*TARGETS, *COVARIATES]
@@ -100,3 +102,8 @@ def horizon_features(readings: DataFrame, series: Series = TEXT_SERIES) -> DataF
     rows = fills.interpolate(layout, measured, drop_unfilled=True).rows().withColumns(calendar)
     identity = [series.tiebreak, *series.keys, series.time, "idx", "series_rows"]
     return rows.select(*identity, *HORIZON_FEATURES)
+
+
+def _dated(readings: DataFrame, series: Series) -> DataFrame:
+    columns = [series.tiebreak, *series.keys, series.time, *HORIZON_INPUTS]
+    return cleaning.parse_time_lenient(cleaning.select_features(readings, columns), series.time)

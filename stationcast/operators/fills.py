@@ -104,7 +104,7 @@ def _carried_values(layout: Layout, earlier: Sequence[str], later: Sequence[str]
             edges.append(edge(name, F.when(F.isnotnull(name), F.col("idx"))).alias(output))
             carried.append(nearest(output, blocks).alias(output))
     summary = layout.df.where(F.isnotnull(BLOCK)).groupBy(*block_keys).agg(*edges)
-    return Lookup(summary.select(*block_keys, *carried), block_keys)
+    return Lookup(summary.select(*block_keys, *carried), block_keys, has_hot_keys=False)
 
 
 def _only_columns_of(original: Layout, widened: Layout) -> Layout:

@@ -18,11 +18,12 @@ class Lookup:
     """A summary table of short values that is computed and measured once, then joined many times.
 
     A small table is broadcast, so the large side is not shuffled at all. A larger one is joined on
-    a salted key, which spreads a hot key and lets adaptive execution split it further.
+    a salted key, which spreads a hot key and lets adaptive execution split it further. Salting
+    copies the table, so say so with ``has_hot_keys`` if the rows of a key are known to be few.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(self, table: DataFrame, keys: Sequence[str], has_hot_keys: bool = True):
+        self.keys, self.has_hot_keys = list(keys), has_hot_keys
         self.table = materialize(table)
         self.n_rows = self.table.count()
 
@@ -30,6 +31,8 @@ class Lookup:
         """Join ``rows`` to the table; ``how`` is an inner or a left join of any kind."""
         if self.n_rows * len(self.table.columns) <= BROADCAST_CELLS:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if not self.has_hot_keys:
+            return rows.join(self.table, self.keys, how)
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)

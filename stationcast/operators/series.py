@@ -28,8 +28,8 @@ _IS_COPY = "_is_copy"
 class Series:
     """Which columns tell series apart and order their rows.
 
-    ``tiebreak`` is a numeric id that orders rows with equal times. ``block_rows`` fixes the size of
-    a block, which otherwise follows from the size of the table and of the cluster.
+    None of them may be null. ``tiebreak`` is a numeric id that orders rows with equal times.
+    ``block_rows`` fixes the size of a block, which otherwise follows from the table and the cluster.
     """
 
     keys: tuple[str, ...] = ("station",)
@@ -115,7 +115,8 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
     is_cut = longest > block_rows
     if is_cut:
         rows, cells = _cells(df, series, block_rows)
-        routes = Lookup(_routes(cells, series, block_rows, before, after), [*series.keys, _CELL])
+        routes = _routes(cells, series, block_rows, before, after)
+        routes = Lookup(routes, [*series.keys, _CELL], has_hot_keys=False)
         blocks = routes.attach(rows, "left").drop(_CELL).repartition(tasks, *series.keys, BLOCK)
         columns = {
             "idx": F.coalesce("_offset", F.lit(0)) + position,

@@ -1,7 +1,5 @@
 """CSV files of raw reports and clean observations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,53 +8,46 @@ from stationcast.functions.values import TIME_FORMAT
 
 RAW_SCHEMA = "date_range string, raw_metar string"
 
-# Raw lines may hold line ends, so their files cannot be split and have to stay small instead.
-RAW_RECORDS_PER_FILE = 1_000_000
+# Cells may hold line ends, so the files cannot be split and have to stay small instead.
+RECORDS_PER_FILE = 500_000
 
 _DIALECT = {"header": True, "escape": '"', "timestampNTZFormat": TIME_FORMAT}
 
 # Spark reads the quoted empty text as null unless another text, here a noncharacter, means null.
-_NEVER_A_LINE = "\uffff"
+_NEVER_A_CELL = "\uffff"
+
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """Configure a writer that keeps every character of every cell; finish with ``save(path)``.
 
-def raw_csv_writer(lines: DataFrame) -> DataFrameWriter:
-    """Configure a writer that keeps every character of every line; finish with ``save(path)``."""
-    return lines.write.format("csv").options(
+    Taken by name, its part files keep the order of sorted rows.
+    """
+    return rows.write.format("csv").options(
         **_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=RAW_RECORDS_PER_FILE,
+        maxRecordsPerFile=RECORDS_PER_FILE,
     )
 
 
-def read_raw_csv(
+def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType | str = RAW_SCHEMA,
+    schema: StructType | str | None = None,
     line_end: str | None = "\n",
 ) -> DataFrame:
-    """Read raw reports; a header that differs from ``schema`` or a broken record is an error.
+    """Read what ``csv_writer`` wrote; a header unlike ``schema`` or a broken record is an error.
 
-    With ``line_end`` None it is detected, but carriage returns within lines may then be altered.
+    Without a schema the header names text columns. With ``line_end`` None it is detected, which
+    suits files from elsewhere, but carriage returns within cells may then be altered.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, multiLine=True, lineSep=line_end, nullValue=_NEVER_A_LINE)
-
-
-def clean_csv_writer(observations: DataFrame) -> DataFrameWriter:
-    """Configure a writer whose part files, taken by name, keep the order of sorted rows."""
-    return observations.write.format("csv").options(**_DIALECT)
-
-
-def read_clean_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``clean_csv_writer`` wrote, with the types it had."""
-    reader = spark.read.schema(schema).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, schema, multiLine=True, lineSep=line_end, nullValue=_NEVER_A_CELL)
 
 
 def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files that share one header as text columns, to be typed by name afterwards."""
+    """Read files of any size that share one header as text, to be typed by name afterwards."""
     return spark.read.options(**_DIALECT, enforceSchema=False).csv(path)
 
 

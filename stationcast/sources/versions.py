@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from stationcast.workspace import cached, side_by_side
 
+# Each task writes a file to each partition. With more cores than this, those would be so many small
+# files that it pays to shuffle the rows by partition first; Spark splits the large ones again.
+MOST_UNSHUFFLED_WRITERS = 32
+
 _MARKER = "_SUCCESS"
 _PARTITION = "part"
 
@@ -149,8 +153,10 @@ class PartitionedTable(_ParquetFolder):
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows`` as the whole new content of the partitions that they fall in."""
-        writer = rows.select(*self.schema.names, self.partition.alias(_PARTITION)).write
-        self.publish(writer.format("parquet").partitionBy(_PARTITION), label)
+        rows = rows.select(*self.schema.names, self.partition.alias(_PARTITION))
+        if self.spark.sparkContext.defaultParallelism > MOST_UNSHUFFLED_WRITERS:
+            rows = rows.hint("rebalance", _PARTITION)
+        self.publish(rows.write.format("parquet").partitionBy(_PARTITION), label)
 
     def superseded(self) -> list[str]:
         """List the partition folders that are no longer read, for the owner to clear away."""

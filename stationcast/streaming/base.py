@@ -8,19 +8,16 @@ each micro-batch is merged in with ordinary batch operators.
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 class StreamJob(ABC):
-    """A stream that is applied to tables below ``path`` exactly once.
+    """A stream that reaches tables below ``path`` exactly once, however often it is restarted.
 
-    Spark's checkpoint makes it deliver an interrupted micro-batch again under the same number.
-    Writes are labelled with that number, and a table skips a label that it has already finished.
     ``tables`` names the standard tables whose streams the job takes, in order.
     """
 
     tables: tuple[str, ...]
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -28,12 +25,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if given."""
-        writer = (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
-        )
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -41,14 +33,32 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
         return self.result()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Derive the stream whose micro-batches are applied."""
-        return stream
-
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Store one micro-batch; doing so again must change nothing."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """Connect the streams to their sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """Read the current result, also while the job is running."""
+
+
+class MergingJob(StreamJob):
+    """A job whose micro-batches change what is already stored, or depend on it.
+
+    Spark's checkpoint makes it deliver an interrupted micro-batch again under the same number.
+    Writes are labelled with that number, and a table skips a label that it has already finished.
+    """
+
+    output_mode = "append"
+
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        batches = self.transform(*streams).writeStream.outputMode(self.output_mode)
+        return batches.foreachBatch(lambda batch, number: self.apply(batch, f"batch{number}"))
+
+    @abstractmethod
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """Derive the stream whose micro-batches are applied."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Store one micro-batch; doing so again must change nothing."""

@@ -7,10 +7,10 @@ from stationcast.functions.values import is_finite
 from stationcast.operators import scoring
 from stationcast.operators.joins import within_range_of
 from stationcast.sources.versions import AppendTable, SnapshotTable
-from stationcast.streaming.base import StreamJob
+from stationcast.streaming.base import MergingJob
 
 
-class Leaderboard(StreamJob):
+class Leaderboard(MergingJob):
     """Keeps the ranking of the models. The state is one row of running sums per model."""
 
     tables = ("forecasts",)
@@ -32,7 +32,7 @@ class Leaderboard(StreamJob):
         return self.ranking.read()
 
 
-class HourlyErrors(StreamJob):
+class HourlyErrors(MergingJob):
     """Matches forecasts with their observations and keeps each model's error by hour of day.
 
     Either side may come first. All arrivals are logged, and a batch adds the pairs that it

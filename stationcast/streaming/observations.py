@@ -10,10 +10,10 @@ from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.series import last_rows
 from stationcast.operators.uploads import MEASUREMENTS
 from stationcast.sources.versions import PartitionedTable, SnapshotTable
-from stationcast.streaming.base import StreamJob
+from stationcast.streaming.base import MergingJob
 
 
-class MergeObservations(StreamJob):
+class MergeObservations(MergingJob):
     """Keeps the observation with the highest id per station and time, and counts the versions."""
 
     tables = ("observations",)
@@ -41,7 +41,7 @@ class MergeObservations(StreamJob):
         return self.current.read()
 
 
-class LastWindow(StreamJob):
+class LastWindow(MergingJob):
     """Keeps each station's latest complete observations, ready to forecast from."""
 
     tables = ("observations",)
@@ -73,7 +73,7 @@ class LastWindow(StreamJob):
         )
 
 
-class FindGaps(StreamJob):
+class FindGaps(MergingJob):
     """Keeps the holes of more than half an hour in each station's reporting.
 
     It stores the unbroken stretches of each station and month. A late row extends or joins

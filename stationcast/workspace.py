@@ -63,10 +63,11 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, min(cores * waves, n_rows // fewest_rows))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly text work. A large scan is left as it is."""
+def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
+    """Deal a scan of so few tasks out to all cores before costly text work, and leave a larger one."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    is_small = scan.rdd.getNumPartitions() <= cores * tasks_per_core
+    return scan.repartition(cores) if is_small else scan
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -31,7 +31,7 @@ def test_raw_csv_round_trip_keeps_every_character(spark, tmp_path):
     lines += ["two\nlines", "two\r\nlines", "\ttab\t", "# comment", "café 😀", "null", "x" * 100_000]
     written = table(spark, "raw_reports", [(i, "ABCD", "day", line) for i, line in enumerate(lines)])
     path = clean.land_raw_csv(written, str(tmp_path))
-    assert tuples(csv_files.read_raw_csv(spark, path, SCHEMAS["raw_reports"])) == tuples(written)
+    assert tuples(csv_files.read_csv(spark, path, SCHEMAS["raw_reports"])) == tuples(written)
 
 
 def test_clean_csv_is_in_time_order_and_a_rerun_replaces_it(spark, tmp_path):
@@ -45,6 +45,13 @@ def test_clean_csv_is_in_time_order_and_a_rerun_replaces_it(spark, tmp_path):
     assert times == [f"2005-01-{day:02d} 00:00:00" for day in range(9, 29)]
 
 
+def test_clean_csv_keeps_odd_station_names(spark, tmp_path):
+    names = ["", " AB ", "A,B", 'A"B', "A\nB"]
+    one = reports(spark, [(1, "200501010000", 20)])
+    rows = one.withColumn("station", F.explode(F.lit(names)))
+    assert tuples(clean.decode_to_csv(rows, str(tmp_path)), "station") == list(zip(sorted(names)))
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
     numbers = SnapshotTable(spark, str(tmp_path), "id long")
     assert numbers.read().count() == 0
