@@ -51,7 +51,8 @@ class Jobs:
     def decode(self) -> DataFrame:
         """Decode raw reports into clean CSV."""
         if self.args.csv:
-            return clean.decode_station_csv(self.spark, self.args.csv, self.args.station, self.args.output)
+            args = self.args
+            return clean.decode_station_csv(self.spark, args.csv, args.station, args.output)
         return clean.decode_to_csv(self._read("raw_reports"), self.args.output)
 
     def observations(self) -> DataFrame:
@@ -107,8 +108,9 @@ class Jobs:
         if not self.args.csv:
             return self._read("observations")
         rows = cleaning.parse_time_strict(read_observations_csv(self.spark, self.args.csv))
-        rows = cleaning.coerce_numeric(rows, [name for name in MEASUREMENTS if name in rows.columns])
-        return cleaning.with_series_key(cleaning.drop_null_subset(rows, ["datetime"]), self.args.station)
+        present = [name for name in MEASUREMENTS if name in rows.columns]
+        rows = cleaning.drop_null_subset(cleaning.coerce_numeric(rows, present), ["datetime"])
+        return cleaning.with_series_key(rows, self.args.station)
 
     def _read(self, name: str) -> DataFrame:
         return read_as_found(self.spark, self._data_dir(), name)

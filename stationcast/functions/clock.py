@@ -16,7 +16,7 @@ MEAN_YEAR_DAYS = 365.25
 
 
 def calendar_parts(time: Column) -> dict[str, Column]:
-    """Return ``hour`` from 0, ``weekday`` with Monday 0, and ``day_of_year`` and ``month`` from 1."""
+    """Return ``hour`` and ``weekday`` (Monday) from 0, and ``day_of_year`` and ``month`` from 1."""
     return {
         "hour": F.hour(time),
         "weekday": F.weekday(time),

@@ -13,14 +13,11 @@ REPORT_MARK = "METAR"
 NIL_MARK = "NIL"
 
 # The report's groups: time, wind, visibility, temperature with dew point, and pressure.
-# Java searches a line a third faster for a pattern that does not start with a repeat count.
-GROUPS = {
-    "time_group": r"\d{12}",
-    "wind_group": r"\d\d\d\d\dKT",
-    "visibility_group": r"\s\d{4}\s",
-    "temperature_group": r"\d\d/\d\d",
-    "pressure_group": r"Q\d{4}",
-}
+TIME_GROUP = r"\d{12}"
+WIND_GROUP = r"\d{3}\d{2}KT"
+VISIBILITY_GROUP = r"\s\d{4}\s"
+TEMPERATURE_GROUP = r"\d{2}/\d{2}"
+PRESSURE_GROUP = r"Q\d{4}"
 
 # The whole years that tools with nanosecond timestamps can read back.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
@@ -42,11 +39,17 @@ def is_empty(line: Column) -> Column:
 
 
 def find_groups(line: Column) -> dict[str, Column]:
-    """Cut the text of each of ``GROUPS`` out of a line; null where the line has none.
+    """Cut the text of each group out of a line; null where the line has none.
 
     Add these as columns before extracting fields from them, so that each pattern is matched once.
     """
-    return {name: F.regexp_substr(line, F.lit(pattern)) for name, pattern in GROUPS.items()}
+    return {
+        "time_group": _find(line, TIME_GROUP),
+        "wind_group": _find(_from_before(line, "KT", 5), WIND_GROUP),
+        "visibility_group": _find(line, VISIBILITY_GROUP),
+        "temperature_group": _find(_from_before(line, "/", 2), TEMPERATURE_GROUP),
+        "pressure_group": _find(line, PRESSURE_GROUP),
+    }
 
 
 def extract_time(time_group: Column) -> Column:
@@ -54,7 +57,8 @@ def extract_time(time_group: Column) -> Column:
     year = F.substring(time_group, 1, 4)
     month, day, hour, minute = (F.substring(time_group, start, 2) for start in (5, 7, 9, 11))
     # A cast is several times faster than make_timestamp_ntz(), which computes with decimals.
-    spelled = F.concat(year, F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), minute)
+    dash = F.lit("-")
+    spelled = F.concat(year, dash, month, dash, day, F.lit(" "), hour, F.lit(":"), minute)
     return F.when(year.between(str(FIRST_YEAR), str(LAST_YEAR)), spelled.try_cast("timestamp_ntz"))
 
 
@@ -83,5 +87,14 @@ def extract_pressure(pressure_group: Column) -> Column:
     return _number(pressure_group, 2, 4)
 
 
+def _find(line: Column, pattern: str) -> Column:
+    return F.regexp_substr(line, F.lit(pattern))
+
+
+def _from_before(line: Column, landmark: str, characters: int) -> Column:
+    """Skip ahead to just before a landmark, which is quicker than trying a pattern on the way."""
+    return F.substr(line, F.greatest(F.instr(line, landmark) - characters, F.lit(1)))
+
+
 def _number(group: Column, start: int, length: int) -> Column:
     return F.substring(group, start, length).cast("int")

@@ -14,8 +14,13 @@ APPARENT_GAIN, APPARENT_OFFSET = 0.33, 4.0
 
 def vapor_pressure(temp: Column, humidity: Column) -> Column:
     """Return the water vapour pressure in hectopascals."""
-    exponent = F.try_divide(temp * MAGNUS_SLOPE, temp + MAGNUS_OFFSET)
-    return finite(humidity / 100 * MAGNUS_PRESSURE * F.exp(exponent))
+    return finite(humidity / 100 * MAGNUS_PRESSURE * F.exp(_magnus_exponent(temp)))
+
+
+def relative_humidity(temp: Column, dew_point: Column) -> Column:
+    """Return the humidity in percent; null for a dew point above the temperature, a misreading."""
+    ratio = F.exp(_magnus_exponent(dew_point) - _magnus_exponent(temp))
+    return finite(F.when(dew_point <= temp, ratio * 100))
 
 
 def apparent_temperature(temp: Column, humidity: Column) -> Column:
@@ -37,3 +42,7 @@ def dewpoint_approx(temp: Column, humidity: Column) -> Column:
 def dew_spread(temp: Column, dew_point: Column) -> Column:
     """Return how far the air is from saturation; fog forms near zero."""
     return finite(temp - dew_point)
+
+
+def _magnus_exponent(temp: Column) -> Column:
+    return F.try_divide(temp * MAGNUS_SLOPE, temp + MAGNUS_OFFSET)

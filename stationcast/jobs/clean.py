@@ -10,11 +10,11 @@ from stationcast.operators.decoding import REPORT_SERIES
 from stationcast.operators.loads import latest_versions
 from stationcast.operators.series import sort_by_time
 from stationcast.sources import csv_files
-from stationcast.sources.tables import SCHEMAS
+from stationcast.sources.tables import SCHEMAS, typed_as
 from stationcast.sources.versions import PartitionedTable, SnapshotTable, VersionedFolder
 from stationcast.workspace import cached, spread
 
-_MEASUREMENT_TYPES = ", ".join(f"{name} int" for name in decoding.MEASUREMENTS)
+_MEASUREMENT_TYPES = typed_as("int", decoding.MEASUREMENTS)
 CLEAN_SCHEMA = f"report_id bigint, station string, datetime timestamp_ntz, {_MEASUREMENT_TYPES}"
 
 
@@ -86,7 +86,8 @@ class ObservationTable:
         """Upsert a load of raw reports. Only the months that it touches are rewritten."""
 
         def combine(stored: DataFrame, decoded: DataFrame) -> DataFrame:
-            return latest_versions(stored.unionByName(decoded), ["station", "datetime"], "report_id")
+            both = stored.unionByName(decoded)
+            return latest_versions(both, ["station", "datetime"], "report_id")
 
         # A load is often a filter on a larger table, which leaves most of its partitions empty.
         lines = spread(reports.select("station", "report_id", "raw_metar"), tasks_per_core=2)

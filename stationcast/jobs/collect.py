@@ -40,8 +40,11 @@ class ChunkStore:
         new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id")
         winners = Lookup(new_ids, ["page_id"], has_hot_keys=False)
         if winners.n_rows:
-            chunks = winners.attach(pages, "left_semi").withColumn("lines", backfill.own_report_list())
-            chunks = chunks.withColumn("n_reports", F.size("lines").cast("long"))
+            chunks = (
+                winners.attach(pages, "left_semi")
+                .withColumn("lines", backfill.own_report_list())
+                .withColumn("n_reports", F.size("lines").cast("long"))
+            )
             self.table.append(chunks.select(*self.table.schema.names))
         return winners.n_rows
 
@@ -50,7 +53,9 @@ class ChunkStore:
         return backfill.tag_chunk(backfill.newest_pages(self.table.read()))
 
 
-def collect_reports(requests: DataFrame, pages: DataFrame, output: str, loads: int = 2) -> DataFrame:
+def collect_reports(
+    requests: DataFrame, pages: DataFrame, output: str, loads: int = 2
+) -> DataFrame:
     """Collect the report lines of all requested chunks and return them as read back from CSV.
 
     Progress is saved to ``<output>/progress`` after each of ``loads`` parts of the pages, and a
@@ -64,7 +69,8 @@ def collect_reports(requests: DataFrame, pages: DataFrame, output: str, loads: i
 
     chunks = store.chunks()
     lines = chunks.select("request_id", "station", "date_range", F.inline("lines"))
-    reports, counts = VersionedFolder(spark, f"{output}/reports"), SnapshotTable(spark, f"{output}/counts")
+    reports = VersionedFolder(spark, f"{output}/reports")
+    counts = SnapshotTable(spark, f"{output}/counts")
     written = side_by_side(
         spark,
         {

@@ -24,7 +24,8 @@ def build_dashboard(
     scores = scoring.score(forecasts, ["model"])
     comparison = store("comparison", scoring.format_metrics(scoring.leaderboard(scores)))
     # As a literal, the winner's name reaches the scans.
-    is_winner = F.col("model").isin([row["model"] for row in scoring.best_model(comparison).collect()])
+    best = scoring.best_model(comparison).first()
+    is_winner = F.col("model") == F.lit(best["model"] if best else None)
     winner = scoring.scorable(forecasts).where(is_winner)
 
     with cached(diagnostics.attach_target_context(winner, observations)) as matched:
@@ -46,7 +47,8 @@ def build_dashboard(
 
 def _summarise(best: DataFrame, panels: dict[str, DataFrame]) -> DataFrame:
     def listed(panel: str, order: str, value: str) -> Column:
-        return panels[panel].agg(F.sort_array(F.collect_list(F.struct(order, value)))[value]).scalar()
+        in_order = F.sort_array(F.collect_list(F.struct(order, value)))
+        return panels[panel].agg(in_order[value]).scalar()
 
     no_hours = F.array_repeat(F.lit(None).cast("double"), diagnostics.HOURS)
     hours = F.slice(F.concat(listed("hourly_mae", "hour", "mae"), no_hours), 1, diagnostics.HOURS)

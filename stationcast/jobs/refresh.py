@@ -8,6 +8,7 @@ from stationcast.operators import features
 from stationcast.operators.features import HISTORY_ROWS, LOOKAHEAD_ROWS, TREE_FEATURES
 from stationcast.operators.joins import Lookup, within_range_of
 from stationcast.operators.series import Series
+from stationcast.sources.tables import typed_as
 from stationcast.sources.versions import PartitionedTable
 from stationcast.workspace import materialize
 
@@ -19,8 +20,9 @@ class FeatureTable:
     from the stored rows and a short history. Stations without new rows are not recomputed.
     """
 
-    SCHEMA = "obs_id bigint, station string, datetime timestamp_ntz, idx bigint, " + ", ".join(
-        f"{name} double" for name in TREE_FEATURES
+    SCHEMA = (
+        "obs_id bigint, station string, datetime timestamp_ntz, idx bigint,"
+        f" {typed_as('double', TREE_FEATURES)}"
     )
 
     def __init__(self, spark: SparkSession, path: str, block_rows: int | None = None):
@@ -32,7 +34,7 @@ class FeatureTable:
         return self.table.read()
 
     def apply(self, observations: DataFrame) -> None:
-        """Bring the table up to date with a load. Observations that it already holds are skipped."""
+        """Bring the table up to date with a load, skipping the observations it already holds."""
         load = features.tree_inputs(observations)
         if not self.table.finished():
             self.table.replace_partitions(features.tree_features(load, self.series))
@@ -52,13 +54,10 @@ class FeatureTable:
             .where(F.col("idx") >= F.col("changed_from"))
             .select(*stored.columns)
         )
-
-        def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-            is_unchanged = F.isnull("changed_from") | (F.col("idx") < F.col("changed_from"))
-            kept = tails.attach(current, "left").where(is_unchanged)
-            return kept.select(*changes.columns).unionByName(changes)
-
-        self.table.merge(recomputed, combine)
+        touched = self.table.read(self.table.partitions_of(inputs))
+        is_unchanged = F.isnull("changed_from") | (F.col("idx") < F.col("changed_from"))
+        kept = tails.attach(touched, "left").where(is_unchanged).select(*stored.columns)
+        self.table.replace_partitions(recomputed.unionByName(kept))
 
 
 def _changed_tails(stored: DataFrame, new: DataFrame) -> DataFrame:

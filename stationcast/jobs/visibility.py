@@ -22,6 +22,8 @@ ATTENTION = AttentionForecaster(
     hidden=16, dropout=0.1, learning_rate=0.03, batch_size=64, max_gradient_norm=None, plateau=None
 )
 
+_TARGET = "visibility"
+
 
 def regular_features(observations: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Return the model's columns for the regular stations, and the check of all stations.
@@ -49,34 +51,34 @@ def forecast_visibility(
     features, stations = regular_features(observations, output)
     last_origin = F.col("series_rows") - 1 - span.future
     is_long_enough = F.col("series_rows") >= span.rows + span.future
-    status = F.when(~F.col("is_regular"), "irregular").when(is_long_enough, "scored").otherwise("short")
+    is_scored = F.col("is_regular") & is_long_enough
 
     rows = _standardise(features.where(is_long_enough), F.col("idx") <= last_origin, output)
-    n_rows = stations.where(status == "scored").agg(F.sum("series_rows")).first()[0] or 0
-    roles = Roles(span, (*VISIBILITY_OBSERVED, *VISIBILITY_KNOWN), VISIBILITY_KNOWN, ("visibility",))
+    n_rows = stations.where(is_scored).agg(F.sum("series_rows")).first()[0] or 0
+    roles = Roles(span, (*VISIBILITY_OBSERVED, *VISIBILITY_KNOWN), VISIBILITY_KNOWN, (_TARGET,))
     windows = WindowSet.of(rows, n_rows, roles)
     training = windows.between(F.lit(0), last_origin - span.future)
     held_out = windows.between(last_origin, last_origin)
-    trained = train_and_reload(forecaster, training, held_out, roles.targets, ABSOLUTE, stopping, output)
+    models = train_and_reload(forecaster, training, held_out, [_TARGET], ABSOLUTE, stopping, output)
 
-    scores = score_windows(held_out.forecast(trained["visibility"].predict, "visibility"), ["station"])
-    result = stations.select("station", status.alias("status")).join(scores, "station", "left")
-    result = result.select("station", "status", "y_true", "y_pred", "mae", "rmse", "r2")
+    scores = score_windows(held_out.forecast(models[_TARGET].predict, _TARGET), ["station"])
+    status = F.when(is_scored, "scored").when(F.col("is_regular"), "short").otherwise("irregular")
+    result = stations.join(scores, "station", "left").select(
+        "station", status.alias("status"), "y_true", "y_pred", "mae", "rmse", "r2"
+    )
     return SnapshotTable(observations.sparkSession, f"{output}/scores").replace(result)
 
 
 def _standardise(rows: DataFrame, is_training: Column, output: str) -> DataFrame:
     """Scale visibility per station and the other inputs overall, as the training rows suggest."""
-    inputs = [*VISIBILITY_OBSERVED[1:], *VISIBILITY_KNOWN]
+    inputs = [name for name in (*VISIBILITY_OBSERVED, *VISIBILITY_KNOWN) if name != _TARGET]
     training = rows.where(is_training)
-    fitted = replace_all(
-        output,
-        {
-            "target_scaling": standard_scale_fit(training, ["station"], ["visibility"], sample=True),
-            "input_scaling": standard_scale_fit(training, [], inputs),
-        },
-    )
-    rows = Scaler(fitted["input_scaling"], [], inputs).scale(rows)
-    rows = Scaler(fitted["target_scaling"], ["station"], ["visibility"]).attach(rows)
-    target = F.col("visibility")
-    return rows.withColumns({"visibility_true": target, "visibility": scaled(target, "visibility")})
+    fits = {
+        "target_scaling": standard_scale_fit(training, ["station"], [_TARGET], sample=True),
+        "input_scaling": standard_scale_fit(training, [], inputs),
+    }
+    fits = replace_all(output, fits)
+    rows = Scaler(fits["input_scaling"], [], inputs).scale(rows)
+    rows = Scaler(fits["target_scaling"], ["station"], [_TARGET]).attach(rows)
+    target = F.col(_TARGET)
+    return rows.withColumns({f"{_TARGET}_true": target, _TARGET: scaled(target, _TARGET)})

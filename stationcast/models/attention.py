@@ -11,7 +11,7 @@ weights, and the results are averaged (iterative parameter mixing, McDonald et a
 import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark import TaskContext
@@ -22,6 +22,9 @@ from stationcast.models.window_set import SQUARED, Roles, Windows, WindowSet
 # Adam's decay rates for the mean and the square of the gradient.
 _MOMENTUM, _SMOOTHING = 0.9, 0.999
 
+# Attention scores are limited to this, so that their exponentials fit single precision.
+_LARGEST_SCORE = 30.0
+
 
 @dataclass(frozen=True)
 class AttentionForecaster:
@@ -59,28 +62,30 @@ class AttentionForecaster:
         }
         rng = np.random.default_rng(self.seed)
         weights = {name: rng.normal(0, n**-0.5, (n, self.hidden)) for name, n in heights.items()}
+        weights["encode"], weights["static"] = np.split(weights["encode"], [n_past])
         return weights | {"output": np.zeros((roles.span.future, self.hidden))}
 
     def forward(
         self, w: Weights, windows: Windows, rng: np.random.Generator | None = None
     ) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
         """Predict, with dropout if ``rng`` is given, and return the backward pass as well."""
-        roles, dtype = windows.roles, w["output"].dtype
-        past = _beside(windows.past(), windows.at_origin(*roles.static)).astype(dtype)
-        future = _beside(windows.future(), windows.at_origin(*roles.past, *roles.static)).astype(dtype)
-        encoded = np.maximum(_dense(past, w["encode"]) + w["past_position"], 0)
-        decoded = np.maximum(_dense(future, w["decode"]) + w["future_position"], 0)
-
-        scale = (self.hidden // self.heads) ** -0.5
-        query = self._by_head(_dense(decoded, w["query"])) * scale
-        key, value = (self._by_head(_dense(encoded, w[name])) for name in ("key", "value"))
-        scores = query @ key.mT
-        attention = np.exp(scores - scores.max(-1, keepdims=True))
-        attention /= attention.sum(-1, keepdims=True)
+        roles, dtype, scale = windows.roles, w["output"].dtype, (self.hidden / self.heads) ** -0.5
+        past = windows.past().astype(dtype, copy=False)
+        static = windows.at_origin(*roles.static)[:, None].astype(dtype)
+        now = windows.at_origin(*roles.past, *roles.static)[:, None].repeat(roles.span.future, 1)
+        future = np.concatenate([windows.future(), now], axis=2, dtype=dtype)
+        encoded = _relu(_dense(past, w["encode"]), _dense(static, w["static"]), w["past_position"])
+        decoded = _relu(_dense(future, w["decode"]), w["future_position"])
+
+        # The key and value matrices are applied to the few queries instead of the many past rows.
+        query = self._by_head(_dense(decoded, w["query"]) * scale)
+        probe = _dense(query, w["key"].T)
+        attention = _softmax(encoded @ probe.mT.copy())
+        pooled = attention.mT @ encoded
         kept = np.ones_like(decoded)
         if rng:
             kept *= (rng.random(kept.shape) >= self.dropout) / (1 - self.dropout)
-        context = _joined(attention @ value) * kept
+        context = self._joined(_dense(pooled, w["value"])) * kept
         gate, mixed = (1 + np.tanh(_dense(context, w["gate"]) / 2)) / 2, _dense(context, w["mix"])
         state = decoded + gate * mixed
 
@@ -90,26 +95,31 @@ class AttentionForecaster:
             d_gate, d_mixed = d_state * mixed * gate * (1 - gate), d_state * gate
             d_context = _dense(d_gate, w["gate"].T) + _dense(d_mixed, w["mix"].T)
             d_context = self._by_head(d_context * kept)
-            d_scores = attention * (d_context @ value.mT)
-            d_scores -= attention * d_scores.sum(-1, keepdims=True)
-            d_query, d_key = _joined(d_scores @ key) * scale, _joined(d_scores.mT @ query)
-            d_value = _joined(attention.mT @ d_context)
+            d_pooled = _dense(d_context, w["value"].T)
+            d_scores = encoded @ d_pooled.mT.copy()
+            d_scores -= np.vecdot(d_pooled, pooled)[:, None]
+            d_scores *= attention
+            d_probe = d_scores.mT @ encoded
+            d_query = self._joined(_dense(d_probe, w["key"])) * scale
             d_decoded = (d_state + _dense(d_query, w["query"].T)) * (decoded > 0)
-            d_encoded = (_dense(d_key, w["key"].T) + _dense(d_value, w["value"].T)) * (encoded > 0)
+            d_encoded = attention @ d_pooled
+            d_encoded += d_scores @ probe
+            d_encoded *= encoded > 0
             return {
                 "encode": _outer(past, d_encoded),
+                "static": _outer(static, _sum_steps(d_encoded)),
                 "past_position": d_encoded.sum(0),
                 "decode": _outer(future, d_decoded),
                 "future_position": d_decoded.sum(0),
                 "query": _outer(decoded, d_query),
-                "key": _outer(encoded, d_key),
-                "value": _outer(encoded, d_value),
+                "key": _outer(d_probe, query),
+                "value": _outer(pooled, d_context),
                 "gate": _outer(context, d_gate),
                 "mix": _outer(context, d_mixed),
                 "output": (d_output * state).sum(0),
             }
 
-        return (state * w["output"]).sum(-1), backward
+        return np.vecdot(state, w["output"]), backward
 
     def _stages(self, training: WindowSet, validation: WindowSet, target: str, loss: str) -> Stages:
         weights = self.initial_weights(training.roles)
@@ -130,6 +140,7 @@ class AttentionForecaster:
         rng = np.random.default_rng([self.seed, stage, TaskContext.get().partitionId()])
         flat = _flatten(start, start).astype(np.float32)
         weights, mean, square = _unflatten(flat, start), np.zeros_like(flat), np.zeros_like(flat)
+        windows = Windows(windows.roles, windows.rows.astype(np.float32), windows.origins)
         for step, batch in enumerate(windows.batches(self.batch_size, rng), 1):
             predicted, backward = self.forward(weights, batch, rng)
             errors = predicted - batch.change(target)
@@ -143,24 +154,51 @@ class AttentionForecaster:
             flat -= unbiased_rate * mean / (np.sqrt(square) + 1e-8)
         return flat.astype(float) * len(windows)
 
+    @cached_property
+    def _head_masks(self) -> np.ndarray:
+        """Which hidden units belong to each head."""
+        return np.eye(self.heads, dtype=np.float32).repeat(self.hidden // self.heads, axis=1)
+
     def _by_head(self, x: np.ndarray) -> np.ndarray:
-        return x.reshape(*x.shape[:2], self.heads, -1).swapaxes(1, 2)
+        """Repeat every step once per head, with the units of the other heads at zero."""
+        return (x[:, :, None] * self._head_masks).reshape(len(x), -1, self.hidden)
 
+    def _joined(self, x: np.ndarray) -> np.ndarray:
+        """Undo ``_by_head``: take each head's own units from its repeat of the step."""
+        by_head = x.reshape(len(x), -1, self.heads, self.hidden)
+        return np.einsum("wshu,hu->wsu", by_head, self._head_masks)
 
-def _joined(heads: np.ndarray) -> np.ndarray:
-    return heads.swapaxes(1, 2).reshape(len(heads), heads.shape[2], -1)
 
+def _dense(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_stacked(x) @ matrix).reshape(*x.shape[:2], -1)
 
-def _beside(steps: np.ndarray, constants: np.ndarray) -> np.ndarray:
-    return np.concatenate([steps, constants[:, None].repeat(steps.shape[1], 1)], axis=2)
 
+def _outer(x: np.ndarray, d_result: np.ndarray) -> np.ndarray:
+    return _stacked(x).T @ _stacked(d_result)
 
-def _dense(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return np.tensordot(x, matrix, 1)
 
+def _stacked(x: np.ndarray) -> np.ndarray:
+    windows, steps, units = x.shape
+    return x.reshape(windows * steps, units)
 
-def _outer(x: np.ndarray, d_result: np.ndarray) -> np.ndarray:
-    return x.reshape(-1, x.shape[2]).T @ d_result.reshape(-1, d_result.shape[2])
+
+def _sum_steps(x: np.ndarray) -> np.ndarray:
+    return np.ones((1, x.shape[1]), x.dtype) @ x
+
+
+def _relu(x: np.ndarray, *offsets: np.ndarray) -> np.ndarray:
+    """Add the offsets and cut off what is negative, in place."""
+    for offset in offsets:
+        x += offset
+    x *= x > 0
+    return x
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Turn scores into weights that add up to 1 over the steps, in place."""
+    np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+    scores *= 1 / _sum_steps(scores)
+    return scores
 
 
 def _flatten(weights: Weights, like: Weights) -> np.ndarray:

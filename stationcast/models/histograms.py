@@ -8,8 +8,10 @@ the number of the samples at or below that bin. Its entries are exact, so histog
 across tasks in any order, and that of a node minus that of one child is that of the other.
 """
 
+import operator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -68,23 +70,24 @@ class Shard:
 
     def histogram(self, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Gather the ``chosen`` samples, each as many times as ``weights`` says."""
-        width, weights = self.bins.shape[1], weights[chosen]
+        weights = weights[chosen]
         residuals = self.residuals[chosen].clip(-LARGEST_RESIDUAL, LARGEST_RESIDUAL)
         terms = weights * (np.rint(residuals / GRAIN) * GRAIN + _COUNT_UNIT)
         cuts = np.flatnonzero(np.diff(weights.cumsum() // _SAMPLES_AT_ONCE)) + 1
-
-        histogram = np.zeros((2, BINS, len(self.lags), width))
-        packed = np.empty(histogram.shape[1:])
-        for starts, batch in zip(np.split(self.starts[chosen], cuts), np.split(terms, cuts)):
-            repeated = batch.repeat(width)
-            for i, lag in enumerate(self.lags):
-                cells = self._cells[lag:].take(starts, axis=0).ravel()
-                packed[:, i] = np.bincount(cells, repeated, BINS * width).reshape(BINS, width)
-            for below, above in zip(packed, packed[1:]):
-                above += below
-            counts = np.rint(packed / _COUNT_UNIT)
-            histogram[0] += packed - counts * _COUNT_UNIT
-            histogram[1] += counts
+        batches = map(self._gather, np.split(self.starts[chosen], cuts), np.split(terms, cuts))
+        return reduce(operator.iadd, batches)
+
+    def _gather(self, starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        width = self.bins.shape[1]
+        repeated = terms.repeat(width)
+        sums, counts = histogram = np.empty((2, BINS, len(self.lags), width))
+        for i, lag in enumerate(self.lags):
+            cells = self._cells[lag:].take(starts, axis=0).ravel()
+            sums[:, i] = np.bincount(cells, repeated, BINS * width).reshape(BINS, width)
+        for below, above in pairwise(sums):
+            above += below
+        np.rint(np.multiply(sums, 1 / _COUNT_UNIT, out=counts), out=counts)
+        sums -= counts * _COUNT_UNIT
         return histogram.reshape(2, BINS, -1)
 
     @cached_property
@@ -100,19 +103,18 @@ def best_split(
 
     Of equally good inputs the most recent wins. The gain is 0 if no split is possible.
     """
-    sums, counts = histogram
-    total, count = sums[-1, 0], counts[-1, 0]
-    balance = (count - counts) * counts
-    gains = counts * (total / max(count, 1))
-    gains -= sums
-    gains *= gains
-    if min_leaf_samples > 1:
-        gains *= balance >= min_leaf_samples * (count - min_leaf_samples)
-    gains /= np.maximum(balance, 1, out=balance)
-
-    by_input = gains.max(axis=0) * allowed * (count >= 2 * min_leaf_samples)
+    total, count = histogram[:, -1, 0]
+
+    def gains_at(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        surplus, balance = sums - counts * (total / max(count, 1)), counts * (count - counts)
+        if min_leaf_samples > 1:
+            surplus *= np.minimum(counts, count - counts) >= min_leaf_samples
+        return surplus * surplus / np.maximum(balance, 1)
+
+    # Going bin by bin keeps the arrays small enough for the processor's first cache.
+    by_input = reduce(np.maximum, map(gains_at, *histogram[:, :-1])) * allowed
     at = len(by_input) - 1 - int(by_input[::-1].argmax())
-    limit = int(gains[:, at].argmax())
+    limit = int(gains_at(*histogram[:, :-1, at]).argmax())
     left = histogram[:, limit, at]
     sides = [*left.tolist(), *(histogram[:, -1, at] - left).tolist()]
     return Split(float(by_input[at] * count), first_pos + at, limit, *sides)

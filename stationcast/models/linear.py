@@ -58,7 +58,7 @@ class LinearForecaster:
     ) -> Stages:
         """Descend the absolute error with the cross products as curvature, one pass per stage.
 
-        A pass tries several step lengths at once and keeps the best, so no stage makes things worse.
+        A pass tries several step lengths at once and keeps the best, so no stage does harm.
         """
         inverse = np.linalg.inv(moments.gram + self.ridge * np.eye(len(moments.gram)))
         direction = inverse @ moments.cross[target]

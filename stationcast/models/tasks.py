@@ -68,8 +68,8 @@ def add_up(df: DataFrame, n_tasks: int, partial: Callable[[pa.Table], np.ndarray
     vectors = df.mapInArrow(first_level, "vector binary")
     while n_tasks > FAN_IN:
         n_tasks = math.ceil(n_tasks / FAN_IN)
-        grouped = vectors.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
-        vectors = grouped.mapInArrow(next_level, "vector binary")
+        tagged = vectors.withColumn("task", F.spark_partition_id())
+        vectors = tagged.repartitionById(n_tasks, "task").mapInArrow(next_level, "vector binary")
     return sum_of(vectors.toArrow().to_batches(), "vector")
 
 

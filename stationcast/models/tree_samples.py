@@ -13,12 +13,16 @@ from stationcast.operators.samples import TREE_SPAN, Span
 from stationcast.operators.scaling import Scaler, robust_scale_fit
 from stationcast.operators.series import Series
 from stationcast.operators.splits import TEST, TRAIN, VALIDATION, Shares
-from stationcast.workspace import materialize
+from stationcast.workspace import materialize, task_count
 
 WIDTH = len(TREE_FEATURES)
 
+MIN_TASK_ROWS, MAX_TASK_ROWS = 2_000, 500_000
 
-def fit_scaling(features: DataFrame, shares: Shares = Shares(), series: Series = Series()) -> DataFrame:
+
+def fit_scaling(
+    features: DataFrame, shares: Shares = Shares(), series: Series = Series()
+) -> DataFrame:
     """Fit the median and range of every tree feature on each series' training rows."""
     train_cut, _ = shares.cuts(F.col("series_rows"))
     return robust_scale_fit(features.where(F.col("idx") < train_cut), series.keys, TREE_FEATURES)
@@ -43,7 +47,7 @@ class TreeSamples:
         shares: Shares = Shares(),
         series: Series = Series(),
     ) -> "TreeSamples":
-        """Scale a table of ``tree_features`` and cut it into strips."""
+        """Scale a stored table of ``tree_features`` and cut it into strips."""
         scaler = Scaler(scaling, series.keys, TREE_FEATURES)
         rows = scaler.scale(features.withColumn("y_true", F.col("temp")))
         columns = {
@@ -52,8 +56,9 @@ class TreeSamples:
             "y_true": F.col("y_true"),
             series.tiebreak: F.col(series.tiebreak),
         }
-        strips = samples.strips(rows, columns, span, series).withColumn("x", F.flatten("x"))
-        return cls(strips, scaler, span, shares, series)
+        n_tasks = task_count(features.sparkSession, features.count(), MIN_TASK_ROWS, MAX_TASK_ROWS)
+        strips = samples.strips(rows, columns, span, series, n_tasks)
+        return cls(strips.withColumn("x", F.flatten("x")), scaler, span, shares, series)
 
     @property
     def inputs(self) -> FlatInputs:
@@ -78,8 +83,8 @@ class TreeSamples:
         length = F.col("series_rows")
         order, cuts = [TRAIN, VALIDATION, TEST], [F.lit(0), *self.shares.cuts(length), length]
         start, end = cuts[order.index(first)], cuts[order.index(last or first) + 1]
-        ahead = self.span.future
-        return replace(self, strips=samples.between_origins(self.strips, start - ahead, end - ahead - 1))
+        origins = start - self.span.future, end - self.span.future - 1
+        return replace(self, strips=samples.between_origins(self.strips, *origins))
 
     def last(self) -> "TreeSamples":
         """Keep the last sample of each series."""
@@ -106,7 +111,8 @@ class TreeSamples:
     def with_predictions(self, per_strip: Column) -> DataFrame:
         """Give each sample its ``y_pred`` from a column that lists a strip's scaled predictions."""
         predicted = replace(self, strips=self.strips.withColumn("predictions", per_strip))
-        return self.in_degrees(predicted.rows(F.col("predictions")[F.col("number")].alias("y_pred")))
+        own = F.col("predictions")[F.col("number")].alias("y_pred")
+        return self.in_degrees(predicted.rows(own))
 
     def in_degrees(self, predictions: DataFrame) -> DataFrame:
         """Undo each series' own scaling of ``y_pred``."""

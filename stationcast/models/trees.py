@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -32,13 +33,27 @@ class TreeSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if self.is_forest and (self.max_depth is None or self.max_leaves is not None):
-            raise ValueError("The trees of a forest are limited by max_depth alone")
+        if self.max_depth is None and self.max_leaves is None:
+            raise ValueError("Limit the trees by max_depth or max_leaves")
 
     @property
     def is_forest(self) -> bool:
         return self.learning_rate is None
 
+    @property
+    def most_leaves(self) -> int:
+        return self.max_leaves or 2**self.max_depth
+
+
+class _Waiting(NamedTuple):
+    """A leaf whose best split is known. Of two such leaves, the greater is split first."""
+
+    height: int
+    found: Split
+    leaf: int
+    samples: np.ndarray
+    histogram: np.ndarray
+
 
 @dataclass
 class Tree:
@@ -97,23 +112,32 @@ class Tree:
         """Tell whether the tree has all the leaves that it may have."""
         return (len(self.nodes) + 1) // 2 == settings.max_leaves
 
-    def grow_on(self, shard: Shard, settings: TreeSettings) -> "Tree":
-        """Grow the whole tree of a forest, depth first, on a shard of all its samples and lags."""
+    def grow_on(self, shard: Shard, settings: TreeSettings) -> Self:
+        """Grow the whole tree on a shard that holds all of its samples and lags.
+
+        Under a limit on the leaves, it grows level by level with the largest gains first. Otherwise
+        the order does not matter, and depth first keeps the fewest histograms at a time.
+        """
         weights, flat = self._sample_weights(shard.ids, settings), shard.bins.ravel()
         offsets = shard.starts * shard.bins.shape[1]
 
-        def grow(leaf: int, chosen: np.ndarray, histogram: np.ndarray) -> None:
+        def searched(leaf: int, samples: np.ndarray, histogram: np.ndarray) -> _Waiting:
             found = self.search(histogram, 0, settings)
+            return _Waiting(-self.nodes["depth"][leaf], found, leaf, samples, histogram)
+
+        drawn = np.flatnonzero(weights)
+        waiting = [searched(ROOT, drawn, shard.histogram(drawn, weights))]
+        while waiting:
+            if settings.max_leaves:
+                waiting.sort()
+            _, found, leaf, samples, histogram = waiting.pop()
             if children := self.split(leaf, found, settings):
                 smaller, larger = children
-                in_smaller = (flat[offsets[chosen] + found.pos] > found.bin) == (smaller > larger)
-                part = shard.histogram(chosen[in_smaller], weights)
+                in_smaller = (flat[offsets[samples] + found.pos] > found.bin) == (smaller > larger)
+                part = shard.histogram(samples[in_smaller], weights)
                 histogram -= part
-                grow(smaller, chosen[in_smaller], part)
-                grow(larger, chosen[~in_smaller], histogram)
-
-        drawn = np.flatnonzero(weights)
-        grow(ROOT, drawn, shard.histogram(drawn, weights))
+                waiting.append(searched(larger, samples[~in_smaller], histogram))
+                waiting.append(searched(smaller, samples[in_smaller], part))
         return self
 
     def _sample_weights(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:

@@ -54,7 +54,8 @@ def pending_chunks(requests: DataFrame, pages: DataFrame) -> DataFrame:
 
 def requested_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Keep the pages that belong to a planned chunk, with the station of their request."""
-    return pages.drop("station").join(date_chunks(requests).select(*CHUNK_KEY, "station"), CHUNK_KEY)
+    planned = date_chunks(requests).select(*CHUNK_KEY, "station")
+    return pages.drop("station").join(planned, CHUNK_KEY)
 
 
 def page_age(*carried: Column | str) -> Column:
@@ -112,8 +113,9 @@ def count_page_reports(pages: DataFrame) -> DataFrame:
 
 
 def chunk_counts(requests: DataFrame, collected: DataFrame) -> DataFrame:
-    """Report ``n_reports`` for every planned chunk, 0 if not collected, and each request's total."""
-    chunks = date_chunks(requests).join(collected.select(*CHUNK_KEY, "n_reports"), CHUNK_KEY, "left")
+    """Give ``n_reports`` for every planned chunk, 0 if not collected, and each request's total."""
+    yields = collected.select(*CHUNK_KEY, "n_reports")
+    chunks = date_chunks(requests).join(yields, CHUNK_KEY, "left")
     counted_in = F.array(F.col("date_range"), F.lit("total"))
     rows = tag_chunk(chunks).withColumn("date_range", F.explode(counted_in))
     every_request = requests.withColumn("date_range", F.lit("total"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.values import all_finite, finite, to_number, to_time
@@ -28,7 +28,7 @@ def with_series_key(df: DataFrame, value: str, series: Series = Series()) -> Dat
     The id is a hash of the row, which orders equal times arbitrarily but always in the same way.
     """
     added = {key: F.lit(value) for key in series.keys} | {series.tiebreak: F.xxhash64(*df.columns)}
-    return df.withColumns({name: column for name, column in added.items() if name not in df.columns})
+    return df.withColumns({name: added[name] for name in added if name not in df.columns})
 
 
 def select_features(df: DataFrame, names: Sequence[str], prefixes: Sequence[str] = ()) -> DataFrame:
@@ -55,12 +55,12 @@ def drop_incomplete(df: DataFrame, names: Iterable[str]) -> DataFrame:
 def coerce_numeric(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Type columns as double; whatever is not a finite decimal number becomes null."""
     types = dict(df.dtypes)
-    return df.withColumns(
-        {
-            name: to_number(df[name]) if types[name] == "string" else finite(df[name].cast("double"))
-            for name in names
-        }
-    )
+
+    def typed(name: str) -> Column:
+        value = F.col(name)
+        return to_number(value) if types[name] == "string" else finite(value.cast("double"))
+
+    return df.withColumns({name: typed(name) for name in names})
 
 
 def parse_time_lenient(df: DataFrame, name: str = "datetime") -> DataFrame:

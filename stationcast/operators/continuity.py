@@ -1,7 +1,6 @@
 """Series on the half-hour clock: finding their holes, repairing them and windowing whole ones."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,10 @@ from pyspark.sql import functions as F
 from stationcast.functions import clock, physics
 from stationcast.operators import cleaning, fills, samples, splits, windows
 from stationcast.operators.joins import Lookup
+from stationcast.operators.loads import latest_versions
 from stationcast.operators.samples import VISIBILITY_SPAN, Span
 from stationcast.operators.series import Moving, Series, clock_index, moving
+from stationcast.workspace import materialize
 
 # What the visibility forecast measures, sees of the past and knows in advance.
 VISIBILITY_INPUTS = ("visibility", "wind_speed", "temp", "dew_point", "humidity", "pressure")
@@ -37,16 +38,19 @@ def find_gaps(df: DataFrame, series: Series = Series()) -> DataFrame:
 def half_hour_grid(df: DataFrame, names: Sequence[str], series: Series = Series()) -> DataFrame:
     """Resample each series to exactly one row per clock step.
 
-    The row with the highest id supplies a step, and what is missing is interpolated by time. The
-    neighbours are found before the empty steps are added, so a long hole is never sorted.
+    The row with the highest id supplies a step, and what is missing is interpolated by time. Only
+    these rows are sorted: crowded steps are thinned out before, and empty ones are added after.
     """
     step, next_step = F.col("time_idx"), F.col("next_step")
     step_time = clock.add_steps(F.col("series_start"), step)
-    stepped = clock_index(cleaning.nullify_non_finite(df, names), series)
+    step_keys = [*series.keys, "series_start", "time_idx"]
+    stepped = clock_index(df, series).select(*step_keys, series.tiebreak, *names)
+    suppliers = latest_versions(stepped, step_keys, series.tiebreak)
+    suppliers = cleaning.nullify_non_finite(suppliers, names).withColumn(series.time, step_time)
+
     following = Moving(lambda window: F.lead(step).over(window), after=1)
-    layout = moving(stepped.withColumn(series.time, step_time), {"next_step": following}, series)
-    suppliers = replace(layout, df=layout.df.where(~next_step.eqNullSafe(step)))
-    rows = fills.with_anchors(suppliers, names, "time_idx").rows()
+    layout = moving(materialize(suppliers.drop("series_start")), {"next_step": following}, series)
+    rows = fills.with_anchors(layout, names, "time_idx").rows()
 
     # For the empty steps after a row, its own value is the nearest earlier one.
     anchors = [anchor for name in names for anchor in (name, f"{name}_at")]
@@ -77,17 +81,23 @@ def check_continuity(df: DataFrame, series: Series = Series()) -> DataFrame:
     )
     n_rows = F.sum("n")
     is_regular = (F.sum("n_steps") == n_rows) & (F.col("last_time_idx") == n_rows - 1)
-    totals = words.groupBy(*per_series).agg(n_rows.alias("series_rows"), is_regular.alias("is_regular"))
-    return totals.drop("last_time_idx")
+    return (
+        words.groupBy(*per_series)
+        .agg(n_rows.alias("series_rows"), is_regular.alias("is_regular"))
+        .drop("last_time_idx")
+    )
 
 
 def visibility_inputs(observations: DataFrame, series: Series = Series()) -> DataFrame:
     """Keep the complete rows and the columns that the visibility forecast needs."""
     columns = [*series.keys, series.time, *VISIBILITY_INPUTS]
-    return cleaning.drop_incomplete(cleaning.select_features(observations, columns), VISIBILITY_INPUTS)
+    needed = cleaning.select_features(observations, columns)
+    return cleaning.drop_incomplete(needed, VISIBILITY_INPUTS)
 
 
-def visibility_features(inputs: DataFrame, checked: DataFrame, series: Series = Series()) -> DataFrame:
+def visibility_features(
+    inputs: DataFrame, checked: DataFrame, series: Series = Series()
+) -> DataFrame:
     """Derive the visibility model's columns for the series that ``checked`` lists as regular.
 
     In such a series the clock index is also the row position, so nothing has to be sorted.

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions import metar
-from stationcast.operators.cleaning import drop_null_subset
+from stationcast.functions import metar, physics
+from stationcast.operators.cleaning import coerce_numeric, drop_null_subset
+from stationcast.operators.loads import latest_versions
 from stationcast.operators.series import Series
 
 MEASUREMENTS = ("wind_dir", "wind_speed", "visibility", "temp", "pressure")
@@ -46,10 +47,28 @@ def decode_reports(reports: DataFrame, with_dew_point: bool = False) -> DataFram
     return drop_null_subset(decoded, MEASUREMENTS).drop("raw_metar")
 
 
+def reports_to_observations(reports: DataFrame) -> DataFrame:
+    """Make a table like ``observations`` of the newest dated report of each station and time.
+
+    Unlike ``decode_reports``, this keeps incomplete reports, for their holes to be filled later,
+    and adds the dew point and the humidity that follows from it. ``obs_id`` is the report's id.
+    """
+    lines = drop_nil(reports.select("report_id", "station", "raw_metar"))
+    decoded = drop_undated(decode_fields(lines, with_dew_point=True)).drop("raw_metar")
+    newest = latest_versions(decoded, ["station", "datetime"], "report_id")
+    typed = coerce_numeric(newest, [*MEASUREMENTS, "dew_point"])
+    return typed.select(
+        F.col("report_id").alias("obs_id"),
+        *("station", "datetime", "wind_dir", "wind_speed", "visibility", "temp", "dew_point"),
+        physics.relative_humidity(F.col("temp"), F.col("dew_point")).alias("humidity"),
+        "pressure",
+    )
+
+
 def classify_reports(reports: DataFrame) -> DataFrame:
     """Add the fields and the first ``reason`` for which ``decode_reports`` drops a line, if any."""
     line = F.col("raw_metar")
-    time_problem = F.when(line.rlike(metar.GROUPS["time_group"]), "bad_time").otherwise("no_time")
+    time_problem = F.when(line.rlike(metar.TIME_GROUP), "bad_time").otherwise("no_time")
     reason = (
         F.when(metar.is_empty(line), "empty")
         .when(metar.is_nil(line), "nil")

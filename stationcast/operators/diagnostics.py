@@ -90,11 +90,12 @@ def residual_histogram(
         (low + (F.col("bin_no") + side) * (high - low) / bins).alias(name)
         for side, name in enumerate(("bin_low", "bin_high"))
     ]
-    return _complete(counts, [*keys, "low", "high"], "bin_no", bins).select(*keys, "bin_no", *edges, "n")
+    all_bins = _complete(counts, [*keys, "low", "high"], "bin_no", bins)
+    return all_bins.select(*keys, "bin_no", *edges, "n")
 
 
 def forecast_tail(forecasts: DataFrame, points: int = TAIL_POINTS) -> DataFrame:
-    """Keep each station's last forecasts by target time, numbered from the oldest by ``point_no``."""
+    """Keep each station's last forecasts by target time; ``point_no`` counts from the oldest."""
     in_order = Window.partitionBy("station").orderBy("datetime", "obs_id", "forecast_id")
     point_no = (F.row_number().over(in_order) - 1).alias("point_no")
     return last_rows(forecasts, points, Series(), "forecast_id").select(

@@ -38,8 +38,8 @@ class FlatInputs:
 
     def names(self, spark: SparkSession) -> DataFrame:
         """List every ``pos`` with its name as ``feature``."""
-        positions = spark.range(self.size, numPartitions=1).select(F.col("id").cast("int").alias("pos"))
-        return name_importances(positions, self)
+        positions = spark.range(self.size, numPartitions=1)
+        return name_importances(positions.select(F.col("id").cast("int").alias("pos")), self)
 
 
 def name_importances(weights: DataFrame, inputs: FlatInputs = FlatInputs()) -> DataFrame:
@@ -53,13 +53,15 @@ def top_features(
 ) -> DataFrame:
     """Name each model's ``k`` largest finite weights, with their ``place`` from 1."""
     place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "pos"))
-    top = weights.where(is_finite("importance")).withColumn("place", place).where(F.col("place") <= k)
+    ranked = weights.where(is_finite("importance")).withColumn("place", place)
+    top = ranked.where(F.col("place") <= k)
     return name_importances(top, inputs).select("model", "place", "pos", "feature", "importance")
 
 
 def importance_rollup(weights: DataFrame, inputs: FlatInputs = FlatInputs()) -> DataFrame:
     """Sum each model's weights by feature and by lag, also as a ``share`` of the model's total."""
-    items = F.create_map(F.lit("feature"), inputs.feature(), F.lit("lag"), inputs.lag().cast("string"))
+    lag = inputs.lag().cast("string")
+    items = F.create_map(F.lit("feature"), inputs.feature(), F.lit("lag"), lag)
     total = F.sum("importance").over(Window.partitionBy("model", "axis"))
     return (
         weights.where(is_finite("importance") & inputs.is_known())

@@ -57,7 +57,10 @@ def exact_quantiles(
 
 
 def per_feature(
-    df: DataFrame, keys: Sequence[str], names: Sequence[str], aggregates: Callable[[str], list[Column]]
+    df: DataFrame,
+    keys: Sequence[str],
+    names: Sequence[str],
+    aggregates: Callable[[str], list[Column]],
 ) -> DataFrame:
     """Aggregate every named column alike, into one row per group and ``feature``."""
     entries = [F.struct(F.lit(name).alias("feature"), *aggregates(name)) for name in names]
@@ -109,8 +112,9 @@ def _by_narrowing(
     value = F.col("value")
     # With fewer values than this, the margin would be narrower than the rounding of a rank.
     narrowed = F.when(F.col("n_values") < 2 * accuracy, value)
-    for low in range(0, len(edges), 2):
-        narrowed = narrowed.when(value <= F.col(f"edge_{low + 1}"), F.greatest(value, f"edge_{low}"))
+    for i in range(0, len(edges), 2):
+        low, high = F.col(f"edge_{i}"), F.col(f"edge_{i + 1}")
+        narrowed = narrowed.when(value <= high, F.greatest(value, low))
     narrowed = narrowed.otherwise(F.col(f"edge_{len(edges) - 1}"))
 
     values = df.unpivot(list(keys), list(names), "feature", "value").where(value.isNotNull())

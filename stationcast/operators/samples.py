@@ -79,7 +79,10 @@ def strips(
 
 def between_origins(packed: DataFrame, first: Column, last: Column) -> DataFrame:
     """Narrow strips to the samples with origins in a range, and drop those left without any."""
-    ends = {"first_origin": F.greatest("first_origin", first), "last_origin": F.least("last_origin", last)}
+    ends = {
+        "first_origin": F.greatest("first_origin", first),
+        "last_origin": F.least("last_origin", last),
+    }
     return packed.withColumns(ends).where(F.col("first_origin") <= F.col("last_origin"))
 
 
@@ -89,7 +92,7 @@ def count_origins(packed: DataFrame) -> int:
 
 
 def origins(packed: DataFrame, span: Span) -> DataFrame:
-    """Give one row per sample: its ``origin_idx``, its ``number`` in the strip and its ``start``."""
+    """Give one row per sample: ``origin_idx``, and its ``number`` and ``start`` in the strip."""
     each = F.posexplode(F.sequence("first_origin", "last_origin")).alias("number", "origin_idx")
     start = (F.col("origin_idx") - F.col("first_idx") - (span.past - 2)).cast("int")
     return packed.select("*", each).withColumn("start", start)
@@ -150,7 +153,8 @@ def horizon_windows(
     see and ``future_targets`` what it must predict.
     """
     columns = {"past": F.array(*observed), "known": F.array(*known), "targets": F.array(*targets)}
-    split = splits.split_by_future(F.col("origin_idx"), F.col("series_rows") - 1, span.future, shares)
+    last_idx = F.col("series_rows") - 1
+    split = splits.split_by_future(F.col("origin_idx"), last_idx, span.future, shares)
     return (
         origins(strips(indexed, columns, span, series), span)
         .where(split.isNotNull())

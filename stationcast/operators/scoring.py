@@ -99,7 +99,8 @@ def no_change_forecasts(
     identity = [*series.keys, *series.order, "temp"]
     copy = F.explode(F.sequence(F.lit(0), F.least(F.col("count") - 1, F.lit(steps))))
     weight = F.when(F.col("copy") == steps, F.col("count") - steps).otherwise(1).alias("weight")
-    rows = observations.groupBy(*identity).count().withColumn("copy", copy).select(*identity, weight)
+    counted = observations.groupBy(*identity).count()
+    rows = counted.withColumn("copy", copy).select(*identity, weight)
     layout = moving(materialize(rows), {"y_pred": windows.lagged("temp", steps)}, series)
     return layout.rows().where(F.isnotnull("y_pred")).withColumnRenamed("temp", "y_true")
 

@@ -29,7 +29,7 @@ class Series:
     """Which columns tell series apart and order their rows.
 
     None of them may be null. ``tiebreak`` is a numeric id that orders rows with equal times.
-    ``block_rows`` fixes the size of a block, which otherwise follows from the table and the cluster.
+    ``block_rows`` fixes the size of a block, which otherwise follows from table and cluster.
     """
 
     keys: tuple[str, ...] = ("station",)
@@ -229,7 +229,9 @@ def _cells(df: DataFrame, series: Series, block_rows: int) -> tuple[DataFrame, D
     return rows, rows.groupBy(*cell_keys).agg(*totals)
 
 
-def _routes(cells: DataFrame, series: Series, block_rows: int, before: int, after: int) -> DataFrame:
+def _routes(
+    cells: DataFrame, series: Series, block_rows: int, before: int, after: int
+) -> DataFrame:
     """List the blocks that each cell of a long series goes to, with the ``idx`` they start at.
 
     A cell belongs to the block in which its first row falls. It is copied to the blocks that own

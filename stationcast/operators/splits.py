@@ -59,7 +59,9 @@ def union_train_val(samples: DataFrame) -> DataFrame:
     return samples.where(F.col("split").isin(TRAIN, VALIDATION))
 
 
-def split_with_context(indexed: DataFrame, context: int = 48, shares: Shares = Shares()) -> DataFrame:
+def split_with_context(
+    indexed: DataFrame, context: int = 48, shares: Shares = Shares()
+) -> DataFrame:
     """Give each row once per split that needs it.
 
     Validation and test also carry the ``context`` rows before them, flagged by ``is_context``, so
@@ -69,7 +71,8 @@ def split_with_context(indexed: DataFrame, context: int = 48, shares: Shares = S
     train_cut, validation_cut = shares.cuts(F.col("series_rows") - 1)
 
     def member(split: str, belongs: Column, is_context: Column) -> Column:
-        return F.when(belongs, F.struct(F.lit(split).alias("split"), is_context.alias("is_context")))
+        membership = F.struct(F.lit(split).alias("split"), is_context.alias("is_context"))
+        return F.when(belongs, membership)
 
     memberships = F.array(
         member(TRAIN, idx <= train_cut, F.lit(False)),

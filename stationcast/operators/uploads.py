@@ -24,11 +24,9 @@ REQUIRED_COLUMNS = {
 def read_observation_files(files: DataFrame) -> DataFrame:
     """Give one typed row per record. A file without a humidity column gets the default."""
     records = _records(files, ["datetime", *MEASUREMENTS]).where(F.col("record_no") >= 0)
+    humidity = F.when(F.col("humidity_at") < 0, DEFAULT_HUMIDITY).otherwise(F.col("humidity"))
     typed = coerce_numeric(records, MEASUREMENTS).withColumns(
-        {
-            "datetime": to_time(F.col("datetime")),
-            "humidity": F.when(F.col("humidity_at") < 0, DEFAULT_HUMIDITY).otherwise(F.col("humidity")),
-        }
+        {"datetime": to_time(F.col("datetime")), "humidity": humidity}
     )
     return typed.select("file_id", "record_no", "station", "datetime", *MEASUREMENTS)
 
@@ -74,7 +72,7 @@ def check_times(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give the named cells of every record as text, and their places as ``<name>_at``, -1 if absent.
+    """Give the named cells of each record as text, and their places as ``<name>_at``, -1 if absent.
 
     The header is record -1, and a file without records keeps one row with a null ``record_no``.
     """
@@ -85,6 +83,7 @@ def _records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         files.withColumn("header", csv_text.header(text))
         .withColumns(places)
         .select("file_id", "station", *places, records)
-        .withColumns({"record_no": F.col("record_no") - 1, "cells": csv_text.cells(F.col("record"))})
+        .withColumn("record_no", F.col("record_no") - 1)
+        .withColumn("cells", csv_text.cells(F.col("record")))
         .withColumns({name: F.get("cells", F.col(f"{name}_at")) for name in names})
     )

@@ -95,7 +95,8 @@ def _frame(size: int) -> str:
 
 def _summary(mean: Column, squares: Column, low: Column, high: Column) -> Column:
     """Pack a frame's mean, its sum of squared deviations and its extremes."""
-    return F.struct(mean.alias("mean"), squares.alias("squares"), low.alias("min"), high.alias("max"))
+    fields = {"mean": mean, "squares": squares, "min": low, "max": high}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _summarise_values(df: DataFrame, window: WindowSpec, name: str, size: int) -> DataFrame:
@@ -105,7 +106,7 @@ def _summarise_values(df: DataFrame, window: WindowSpec, name: str, size: int) -
     offsets = [F.col(column) - current for column in earlier]
     total = sum(offsets, current * 0.0)
     squares = sum((offset * offset for offset in offsets), -F.pow("_total", 2) / size)
-    extremes = (extreme(name, *earlier) if earlier else current for extreme in (F.least, F.greatest))
+    extremes = [pick(name, *earlier) if earlier else current for pick in (F.least, F.greatest)]
     summary = _summary(current + F.col("_total") / size, squares, *extremes)
     df = df.withColumns(earlier).withColumn("_total", total)
     return df.withColumn(_frame(size), F.when(F.isnotnull("_total"), summary))

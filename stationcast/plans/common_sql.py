@@ -5,7 +5,8 @@ from collections.abc import Iterable
 IN_ORDER = "PARTITION BY station ORDER BY datetime, obs_id"
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 FROM_HERE = "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
-CLOCK_STEP = "date_diff('microsecond', min(datetime) OVER (PARTITION BY station), datetime) // 1800000000"
+_SERIES_START = "min(datetime) OVER (PARTITION BY station)"
+CLOCK_STEP = f"date_diff('microsecond', {_SERIES_START}, datetime) // 1800000000"
 
 
 def each(template: str, values: Iterable, separator: str = ", ") -> str:
@@ -17,7 +18,8 @@ def number(text: str) -> str:
     """The finite decimal number that a text spells."""
     spelling = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{spelling}') AND isfinite({value}) THEN {value} END"
+    is_number = f"regexp_full_match({text}, '{spelling}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END"
 
 
 def exact_time(text: str, layout: str = "%Y-%m-%d %H:%M:%S") -> str:
@@ -37,16 +39,15 @@ def interpolated(name: str, position: str) -> str:
 
 def cuts(extent: str) -> str:
     """The training cut ``a`` and the validation cut ``b``."""
-    return (
-        f"floor(({extent}) * 0.70::DOUBLE)::BIGINT AS a, floor(({extent}) * 0.85::DOUBLE)::BIGINT AS b"
-    )
+    a, b = (f"floor(({extent}) * {share}::DOUBLE)::BIGINT" for share in ("0.70", "0.85"))
+    return f"{a} AS a, {b} AS b"
 
 
-_MEASUREMENTS = ("wind_dir", "wind_speed", "visibility", "temp", "dew_point", "humidity", "pressure")
+_MEASURED = ("wind_dir", "wind_speed", "visibility", "temp", "dew_point", "humidity", "pressure")
 
 # All observations, with both indexes and with nulls in the place of NaN and infinities.
 INDEXED = f"""(
-SELECT obs_id, station, datetime, {each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", _MEASUREMENTS)},
+SELECT obs_id, station, datetime, {each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", _MEASURED)},
        row_number() OVER ({IN_ORDER}) - 1 AS idx, count(*) OVER (PARTITION BY station) AS n,
        {CLOCK_STEP} AS time_idx
 FROM observations)"""

@@ -54,7 +54,8 @@ def residual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def residual_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give that line over all stations, as 100 points per model."""
     matched = _in_context(_forecasts(spark, data_dir), spark, data_dir)
-    return diagnostics.residual_trend_line(diagnostics.residual_trend(matched, ["model"]), ["model"])
+    trends = diagnostics.residual_trend(matched, ["model"])
+    return diagnostics.residual_trend_line(trends, ["model"])
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def importance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data of every dashboard panel and return the best model's one-row summary."""
-    tables = [read_table(spark, data_dir, name) for name in ("forecasts", "observations", "feature_weights")]
+    names = ("forecasts", "observations", "feature_weights")
+    tables = [read_table(spark, data_dir, name) for name in names]
     return build_dashboard(*tables, new_folder(spark, "dashboard"))["summary"]
 
 

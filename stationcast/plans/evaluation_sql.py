@@ -22,7 +22,8 @@ _SMAPE = "100 * avg(2 * abs(residual) / greatest(abs(y_true) + abs(y_pred), 0.00
 
 _HAS_TREND = "count(humidity) > 8 AND count(DISTINCT humidity) > 1"
 _TREND = each(
-    f"CASE WHEN {_HAS_TREND} THEN regr_{{0}}(residual, humidity) END AS {{0}}", ("slope", "intercept")
+    f"CASE WHEN {_HAS_TREND} THEN regr_{{0}}(residual, humidity) END AS {{0}}",
+    ("slope", "intercept"),
 )
 
 _WEIGHTS = f"""(
@@ -50,7 +51,8 @@ FROM {_MATCHED} WHERE model = {_BEST}
 """
 
 FORECAST_TAIL = f"""
-SELECT station, (row_number() OVER w - 1 - greatest(count(*) OVER whole - 360, 0))::INTEGER AS point_no,
+SELECT station,
+       (row_number() OVER w - 1 - greatest(count(*) OVER whole - 360, 0))::INTEGER AS point_no,
        model, forecast_id, datetime, y_true, y_pred
 FROM {_MATCHED} WHERE model = {_BEST}
 WINDOW w AS ({IN_ORDER}, forecast_id), whole AS (PARTITION BY station) QUALIFY point_no >= 0
@@ -63,13 +65,15 @@ LEFT JOIN {_MATCHED} USING (model, station, hour) GROUP BY ALL
 """
 
 RESIDUAL_TREND = f"""
-SELECT model, station, count(*) AS n, {_TREND} FROM {_MATCHED} WHERE humidity IS NOT NULL GROUP BY ALL
+SELECT model, station, count(*) AS n, {_TREND}
+FROM {_MATCHED} WHERE humidity IS NOT NULL GROUP BY ALL
 """
 
 RESIDUAL_TREND_LINE = f"""
 SELECT model, point_no::INTEGER AS point_no, lo + (hi - lo) * point_no / 99 AS humidity,
        intercept + slope * humidity AS fitted
-FROM (SELECT model, {_TREND}, min(humidity) AS lo, max(humidity) AS hi, unnest(range(100)) AS point_no
+FROM (SELECT model, {_TREND}, min(humidity) AS lo, max(humidity) AS hi,
+             unnest(range(100)) AS point_no
       FROM {_MATCHED} GROUP BY model HAVING {_HAS_TREND})
 """
 
@@ -93,7 +97,8 @@ WHERE isfinite(baseline) GROUP BY model, station
 """
 
 TOP_FEATURES = f"""
-SELECT model, (row_number() OVER (PARTITION BY model ORDER BY importance DESC, pos))::INTEGER AS place,
+SELECT model,
+       (row_number() OVER (PARTITION BY model ORDER BY importance DESC, pos))::INTEGER AS place,
        pos, name || '_t-' || lag AS feature, importance, coalesce(model = {_BEST}, false) AS is_best
 FROM {_WEIGHTS} QUALIFY place <= 15
 """
@@ -115,7 +120,8 @@ hours AS (
     GROUP BY hour),
 trend AS (SELECT {_TREND} FROM matched)
 SELECT model, n, mae, rmse,
-       (SELECT list(n ORDER BY bin_no) FROM ({RESIDUAL_HISTOGRAM}) WHERE model = {_BEST}) AS histogram,
+       (SELECT list(n ORDER BY bin_no)
+        FROM ({RESIDUAL_HISTOGRAM}) WHERE model = {_BEST}) AS histogram,
        (SELECT list(mae ORDER BY hour) FROM hours) AS hourly_mae,
        (SELECT slope FROM trend) AS slope, (SELECT intercept FROM trend) AS intercept,
        (SELECT coalesce(list(pos ORDER BY importance DESC, pos)[:15], []) FROM feature_weights

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs import benchmark, four_targets, serving, visibility
+from stationcast.jobs import benchmark, chains, four_targets, serving, visibility
 from stationcast.jobs.benchmark import TreeBenchmark
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import catalog
@@ -18,6 +18,7 @@ from stationcast.models.attention import AttentionForecaster
 from stationcast.models.ensembles import TreeLearner
 from stationcast.models.station_forests import predict_per_series
 from stationcast.operators.continuity import VISIBILITY_INPUTS, half_hour_grid
+from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.splits import TEST
 from stationcast.sources.tables import read_as_found, table_path
 from stationcast.sources.versions import SnapshotTable
@@ -28,12 +29,20 @@ MODEL_SIZE_SETTING = "spark.stationcast.modelSize"
 QUICK_ATTENTION = AttentionForecaster(hidden=16, dropout=0.1, learning_rate=0.01)
 QUICK_ATTENTION_STAGES = 10
 
+SHORT_SPAN = replace(TREE_SPAN, past=6)
+
 
 def tree_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three tree ensembles on the same samples and rank them on the test period."""
     return _benchmark(spark, data_dir).compare_models(_learners(spark)).drop("fit_seconds")
 
 
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank MLlib regressors on three hours of history, to show what the 36 hours are worth."""
+    job = replace(_benchmark(spark, data_dir), span=SHORT_SPAN)
+    return job.compare_models(catalog.mllib_contestants(_learners(spark))).drop("fit_seconds")
+
+
 def trained_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the benchmark, build the dashboard from its own forecasts, and return the summary."""
     job = _benchmark(spark, data_dir)
@@ -44,7 +53,7 @@ def trained_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def reports_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the benchmark from raw report lines, by way of clean CSV."""
     locations = table_path(data_dir, "raw_reports"), new_folder(spark, "benchmark")
-    return benchmark.reports_to_leaderboard(spark, *locations, _learners(spark)).drop("fit_seconds")
+    return chains.reports_to_leaderboard(spark, *locations, _learners(spark)).drop("fit_seconds")
 
 
 def keep_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +118,12 @@ def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _four_targets(spark, data_dir).forecast_targets()
 
 
+def reports_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same job from raw report lines, with the humidity that their dew points imply."""
+    locations = table_path(data_dir, "raw_reports"), new_folder(spark, "four-targets")
+    return chains.reports_to_forecasts(spark, *locations)
+
+
 def fit_multi_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the six-step temperature model from every origin of the test period."""
     return _four_targets(spark, data_dir, targets=["temp"]).backtest().drop("target")
@@ -151,7 +166,8 @@ def _learners(spark: SparkSession) -> dict[str, TreeLearner]:
 
 
 def _benchmark(spark: SparkSession, data_dir: str) -> TreeBenchmark:
-    return TreeBenchmark(read_as_found(spark, data_dir, "observations"), new_folder(spark, "benchmark"))
+    observations = read_as_found(spark, data_dir, "observations")
+    return TreeBenchmark(observations, new_folder(spark, "benchmark"))
 
 
 def _test_forecasts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

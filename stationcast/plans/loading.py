@@ -38,5 +38,6 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station's earliest complete observations, as a first look at a delivery."""
     observations = read_table(spark, data_dir, "observations")
-    earliest = first_rows(cleaning.drop_incomplete(observations, decoding.MEASUREMENTS), PREVIEW_ROWS)
+    complete = cleaning.drop_incomplete(observations, decoding.MEASUREMENTS)
+    earliest = first_rows(complete, PREVIEW_ROWS)
     return earliest.select("station", "idx", "obs_id", *decoding.FIELDS)

@@ -19,6 +19,7 @@ FROM {_TYPED} GROUP BY station
 """
 
 PREVIEW_OBSERVATIONS = f"""
-SELECT station, row_number() OVER ({IN_ORDER}) - 1 AS idx, obs_id, datetime, {each("{0}", _PREVIEWED)}
+SELECT station, row_number() OVER ({IN_ORDER}) - 1 AS idx, obs_id, datetime,
+       {each("{0}", _PREVIEWED)}
 FROM observations WHERE {each("isfinite({0})", _PREVIEWED, " AND ")} QUALIFY idx < 5
 """

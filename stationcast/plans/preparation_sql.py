@@ -39,7 +39,8 @@ SELECT obs_id, 'test', station, idx, idx <= b FROM cut WHERE idx > b - 48
 """
 
 HOLDOUT_TAIL = f"""
-SELECT obs_id, station, time_idx, hour(datetime)::INTEGER AS hour, month(datetime)::INTEGER AS month,
+SELECT obs_id, station, time_idx,
+       hour(datetime)::INTEGER AS hour, month(datetime)::INTEGER AS month,
        temp - dew_point AS dew_diff,
        time_idx <= max(time_idx) OVER (PARTITION BY station) - 12 AS is_train
 FROM {INDEXED}
@@ -57,7 +58,8 @@ ROBUST_SCALE = f"""
 WITH cut AS {_CUT_BY_COUNT}
 SELECT obs_id, station, {each(_SCALED + " AS {0}_scaled", _TREE_INPUTS)},
        CASE WHEN temp_scaled IS NOT NULL THEN temp END AS temp_restored
-FROM cut JOIN (SELECT station, {each(_ROBUST_FIT, _TREE_INPUTS)} FROM cut GROUP BY 1) USING (station)
+FROM cut
+JOIN (SELECT station, {each(_ROBUST_FIT, _TREE_INPUTS)} FROM cut GROUP BY 1) USING (station)
 """
 
 GROUP_NORMALIZE = f"""
@@ -94,7 +96,8 @@ WITH cut AS (
 SELECT station, idx AS target_idx, obs_id, {_SPLIT_OF_TARGET} AS split,
        flatten(list([{each(_SCALED, TREE_FEATURES)}]::FLOAT[]) OVER ({_SAMPLE})) AS x,
        {_SCALED.format("temp")} AS label
-FROM cut JOIN (SELECT station, {each(_ROBUST_FIT, TREE_FEATURES)} FROM cut GROUP BY 1) USING (station)
+FROM cut
+JOIN (SELECT station, {each(_ROBUST_FIT, TREE_FEATURES)} FROM cut GROUP BY 1) USING (station)
 WINDOW w AS ({IN_ORDER}) QUALIFY idx >= 83
 """
 
@@ -121,7 +124,8 @@ WITH kept AS (
 SELECT station, time_idx AS origin_idx,
        CASE WHEN time_idx <= max(time_idx) OVER whole - 24 THEN 'train'
             WHEN time_idx = max(time_idx) OVER whole - 12 THEN 'holdout' END AS split,
-       list([{each("{0}", _VISIBILITY_INPUTS)}, temp - dew_point]) OVER (w ROWS 23 PRECEDING) AS past,
+       list([{each("{0}", _VISIBILITY_INPUTS)}, temp - dew_point])
+           OVER (w ROWS 23 PRECEDING) AS past,
        list([time_idx, hour(datetime), month(datetime)]::DOUBLE[])
            OVER (w ROWS BETWEEN 23 PRECEDING AND 12 FOLLOWING) AS known,
        list(visibility) OVER (w ROWS BETWEEN 1 FOLLOWING AND 12 FOLLOWING) AS y_true
@@ -133,7 +137,8 @@ LAST_WINDOW = f"""
 SELECT station,
        CASE WHEN idx = b - 6 AND idx >= a THEN 'validation'
             WHEN idx = n - 7 AND idx >= b THEN 'test' END AS split,
-       idx AS origin_idx, datetime AS origin_time, list(temp) OVER (w ROWS 47 PRECEDING) AS past_temp,
+       idx AS origin_idx, datetime AS origin_time,
+       list(temp) OVER (w ROWS 47 PRECEDING) AS past_temp,
        list(temp) OVER (w ROWS BETWEEN 1 FOLLOWING AND 6 FOLLOWING) AS future_temp
 FROM {_CUT_BY_LAST} WINDOW w AS ({IN_ORDER}) QUALIFY split IS NOT NULL AND idx >= 47
 """

@@ -25,6 +25,11 @@ def decode_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.decode_fields(flagged, with_dew_point=True).drop("raw_metar")
 
 
+def reports_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode reports into observations that every forecasting job accepts, humidity included."""
+    return decoding.reports_to_observations(spread(read_table(spark, data_dir, "raw_reports")))
+
+
 def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the lines that decoding drops, each with the reason."""
     reports = read_table(spark, data_dir, "raw_reports")

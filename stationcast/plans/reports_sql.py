@@ -1,7 +1,7 @@
 """The results of the ``reports`` queries, stated in DuckDB SQL."""
 
 from stationcast.plans.collection_sql import NEWEST_REPORTS
-from stationcast.plans.common_sql import exact_time
+from stationcast.plans.common_sql import each, exact_time
 
 _MEASUREMENTS = "wind_dir, wind_speed, visibility, temp, pressure"
 
@@ -39,6 +39,18 @@ SELECT report_id, station, is_nil, datetime, wind_dir, wind_speed, visibility, t
 FROM {_DECODED}
 """
 
+_SATURATION = "6.105 * exp(17.27 * {0}::DOUBLE / (237.7 + {0}))".format
+
+REPORTS_TO_OBSERVATIONS = f"""
+SELECT report_id AS obs_id, station, datetime,
+       {each("{0}::DOUBLE AS {0}", ("wind_dir", "wind_speed", "visibility", "temp", "dew_point"))},
+       CASE WHEN dew_point <= temp
+            THEN 100 * {_SATURATION("dew_point")} / ({_SATURATION("temp")}) END AS humidity,
+       pressure::DOUBLE AS pressure
+FROM {_DECODED} WHERE NOT is_nil AND datetime IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY station, datetime ORDER BY report_id DESC) = 1
+"""
+
 QUARANTINE_REPORTS = f"""
 SELECT report_id, station, date_range, raw_metar, reason FROM {_DECODED} WHERE reason IS NOT NULL
 """
@@ -65,7 +77,8 @@ QUALIFY row_number() OVER (PARTITION BY station, datetime ORDER BY report_id DES
 NO_CHANGE_HOURLY_MAE = f"""
 WITH targets AS (
     SELECT station, hour(datetime) AS hour,
-           abs(temp - lag(temp, 12) OVER (PARTITION BY station ORDER BY datetime, report_id)) AS miss
+           abs(temp - lag(temp, 12) OVER (PARTITION BY station ORDER BY datetime, report_id))
+               AS miss
     FROM ({DECODE_REPORTS}) QUALIFY miss IS NOT NULL)
 SELECT station, hour::INTEGER AS hour, count(miss) AS n, avg(miss) AS mae
 FROM (SELECT station, unnest(range(24)) AS hour FROM (SELECT DISTINCT station FROM targets))

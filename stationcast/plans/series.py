@@ -54,7 +54,8 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_weekend": clock.is_weekend(time),
         "solar_zenith_proxy": clock.solar_zenith_proxy(time),
     }
-    return read_table(spark, data_dir, "observations").withColumns(derived).select("obs_id", *derived)
+    observations = read_table(spark, data_dir, "observations")
+    return observations.withColumns(derived).select("obs_id", *derived)
 
 
 def physical_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def physical_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def difference_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the row-to-row changes of temperature, pressure and wind, and temperature's curvature."""
+    """Give the row-to-row changes of temperature, pressure and wind, and temperature's curve."""
     layout = moving(_measurements(spark, data_dir), features.DIFFERENCES)
     return _by_observation(layout, list(features.DIFFERENCES))
 
@@ -80,7 +81,8 @@ def rolling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rolling statistics of temperature; an incomplete frame takes the next complete one's."""
     names = windows.rolling_names("temp")
     layout = lay_out(_measurements(spark, data_dir), before=features.HISTORY_ROWS)
-    return _by_observation(fills.backward_fill(windows.rolling_statistics(layout, "temp"), names), names)
+    filled = fills.backward_fill(windows.rolling_statistics(layout, "temp"), names)
+    return _by_observation(filled, names)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +115,14 @@ def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing measurement from the straight line between its neighbours."""
-    return _by_observation(fills.interpolate(lay_out(_measurements(spark, data_dir)), FILLED), FILLED)
+    layout = lay_out(_measurements(spark, data_dir))
+    return _by_observation(fills.interpolate(layout, FILLED), FILLED)
 
 
 def tree_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 36 features that the temperature models learn from."""
-    return features.tree_features(read_as_found(spark, data_dir, "observations")).drop("series_rows")
+    observations = read_as_found(spark, data_dir, "observations")
+    return features.tree_features(observations).drop("series_rows")
 
 
 def refresh_tree_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,11 +93,14 @@ FROM observations
 """
 
 PHYSICAL_FEATURES = f"""
-SELECT obs_id, {_VAPOR} AS vapor_pressure, {_APPARENT}, {_WIND}, {_DEW}, temp - dew_point AS dew_diff
+SELECT obs_id, {_VAPOR} AS vapor_pressure, {_APPARENT}, {_WIND}, {_DEW},
+       temp - dew_point AS dew_diff
 FROM {INDEXED}
 """
 
-DIFFERENCE_FEATURES = f"SELECT obs_id, station, {_DIFFERENCES} FROM {INDEXED} WINDOW w AS ({IN_ORDER})"
+DIFFERENCE_FEATURES = f"""
+SELECT obs_id, station, {_DIFFERENCES} FROM {INDEXED} WINDOW w AS ({IN_ORDER})
+"""
 
 ROLLING_STATISTICS = _back_filled("obs_id, station", _ROLLING, INDEXED)
 
@@ -142,7 +145,8 @@ WITH derived AS (
 filled AS (
     SELECT row_id, station, datetime, time_idx,
            {each(_BY_ROW, ("temp", "pressure", "wind_speed", "visibility"))},
-           {_circle("hour", _HOUR)}, {_circle("dow", _WEEK)}, {_circle("doy", _PLAIN_YEAR)}, {_WEEKEND},
+           {_circle("hour", _HOUR)}, {_circle("dow", _WEEK)}, {_circle("doy", _PLAIN_YEAR)},
+           {_WEEKEND},
            {each(_BY_ROW, ("humidity", "wind_u", "wind_v", "temp_trend", "dewpoint_approx"))}
     FROM derived WINDOW w AS (PARTITION BY station ORDER BY time_idx))
 SELECT * FROM filled WHERE COLUMNS(*) IS NOT NULL

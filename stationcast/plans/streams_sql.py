@@ -4,7 +4,9 @@ from stationcast.plans.collection_sql import OWN_REPORTS
 from stationcast.plans.evaluation_sql import RANKING
 from stationcast.plans.reports_sql import DECODE_REPORTS
 
-STREAM_COLLECT_REPORTS = f"SELECT page_id, line_no, station, date_range, raw_metar FROM {OWN_REPORTS}"
+STREAM_COLLECT_REPORTS = f"""
+SELECT page_id, line_no, station, date_range, raw_metar FROM {OWN_REPORTS}
+"""
 
 STREAM_DECODE_REPORTS = f"SELECT DISTINCT * FROM ({DECODE_REPORTS})"
 
@@ -25,7 +27,8 @@ STREAM_LAST_WINDOW = """
 WITH latest AS (
     FROM observations WHERE isfinite(COLUMNS('^(temp|pressure|wind_speed|humidity)$'))
     QUALIFY row_number() OVER (PARTITION BY station ORDER BY datetime DESC, obs_id DESC) <= 72)
-SELECT station, count(*)::INTEGER AS n_rows, min(datetime) AS first_time, max(datetime) AS last_time,
+SELECT station, count(*)::INTEGER AS n_rows,
+       min(datetime) AS first_time, max(datetime) AS last_time,
        count(*) = 72 AS is_ready,
        list([temp, pressure, wind_speed, humidity] ORDER BY datetime, obs_id) AS x
 FROM latest GROUP BY station

@@ -7,6 +7,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     """Start a local session, with further Spark ``settings`` if given."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

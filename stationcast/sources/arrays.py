@@ -25,4 +25,4 @@ def save_arrays(spark: SparkSession, arrays: Mapping[str, np.ndarray], path: str
 def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """Read what ``save_arrays`` wrote."""
     rows = spark.read.schema(_SCHEMA).parquet(path).collect()
-    return {row["name"]: np.array(row["values"], row["dtype"]).reshape(row["shape"]) for row in rows}
+    return {name: np.array(values, dtype).reshape(shape) for name, dtype, shape, values in rows}

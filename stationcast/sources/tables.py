@@ -1,6 +1,6 @@
 """The standard input tables: one Parquet file or folder each."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,11 @@ SCHEMAS = {
 }
 
 
+def typed_as(data_type: str, names: Iterable[str]) -> str:
+    """Declare columns of one type, as part of a schema."""
+    return ", ".join(f"{name} {data_type}" for name in names)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Return where a table lies."""
     return f"{data_dir}/{name}.parquet"

@@ -101,6 +101,10 @@ class SnapshotTable(_ParquetFolder):
         """Reuse a finished version, or else store what ``build`` returns: a restartable stage."""
         return self.read() if self.finished() else self.replace(build())
 
+    def superseded(self) -> list[str]:
+        """List the versions that are no longer read, for the owner to clear away."""
+        return self.finished()[:-1]
+
 
 class AppendTable(_ParquetFolder):
     """A table that each write adds to."""
@@ -128,8 +132,13 @@ class PartitionedTable(_ParquetFolder):
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read the current rows of all partitions, or of the given ones."""
-        current = self._current().items()
-        return self._scan([path for key, path in current if partitions is None or key in partitions])
+        current = self._current()
+        wanted = current if partitions is None else current.keys() & partitions
+        return self._scan([current[key] for key in wanted])
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """Find the partitions that rows fall in."""
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
     def merge(
         self,
@@ -147,8 +156,7 @@ class PartitionedTable(_ParquetFolder):
             self.replace_partitions(combine(self.read(), changes), label)
             return
         with cached(changes):
-            touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
-            if touched:
+            if touched := self.partitions_of(changes):
                 self.replace_partitions(combine(self.read(touched), changes), label)
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
@@ -172,7 +180,7 @@ class PartitionedTable(_ParquetFolder):
 
 
 def replace_all(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store independent tables side by side as ``<output>/<name>``, and return them as read back."""
+    """Store independent tables at once as ``<output>/<name>``, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession
     writes = {
         name: partial(SnapshotTable(spark, f"{output}/{name}").replace, rows)

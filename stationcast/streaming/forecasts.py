@@ -61,7 +61,8 @@ class HourlyErrors(MergingJob):
             earlier = self.arrivals.read()
             if self.arrivals.finished():
                 earlier = within_range_of(earlier, batch, "obs_id")
-            completed = _errors(batch, earlier.unionByName(batch)).unionByName(_errors(earlier, batch))
+            of_new_forecasts = _errors(batch, earlier.unionByName(batch))
+            completed = of_new_forecasts.unionByName(_errors(earlier, batch))
             by_hour = self.totals.read().unionByName(completed).groupBy("model", "hour")
             sums = [F.sum(name).alias(name) for name in ("n", "total_error")]
             self.totals.replace(by_hour.agg(*sums), label)

@@ -9,6 +9,7 @@ from stationcast.operators.loads import latest_versions
 from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.series import last_rows
 from stationcast.operators.uploads import MEASUREMENTS
+from stationcast.sources.tables import typed_as
 from stationcast.sources.versions import PartitionedTable, SnapshotTable
 from stationcast.streaming.base import MergingJob
 
@@ -17,8 +18,9 @@ class MergeObservations(MergingJob):
     """Keeps the observation with the highest id per station and time, and counts the versions."""
 
     tables = ("observations",)
-    SCHEMA = "station string, datetime timestamp_ntz, obs_id bigint, n_versions bigint, " + ", ".join(
-        f"{name} double" for name in MEASUREMENTS
+    SCHEMA = (
+        "station string, datetime timestamp_ntz, obs_id bigint, n_versions bigint,"
+        f" {typed_as('double', MEASUREMENTS)}"
     )
 
     def __init__(self, spark: SparkSession, path: str):
@@ -45,8 +47,8 @@ class LastWindow(MergingJob):
     """Keeps each station's latest complete observations, ready to forecast from."""
 
     tables = ("observations",)
-    SCHEMA = "obs_id bigint, station string, datetime timestamp_ntz, " + ", ".join(
-        f"{name} double" for name in TREE_INPUTS
+    SCHEMA = (
+        f"obs_id bigint, station string, datetime timestamp_ntz, {typed_as('double', TREE_INPUTS)}"
     )
 
     def __init__(self, spark: SparkSession, path: str, size: int = TREE_SPAN.past):
@@ -106,7 +108,8 @@ class FindGaps(MergingJob):
         previous_end = F.lag("last_time").over(Window.partitionBy("station").orderBy("first_time"))
         return (
             self.stretches.read()
-            .select("station", previous_end.alias("before_time"), F.col("first_time").alias("after_time"))
+            .withColumns({"before_time": previous_end, "after_time": F.col("first_time")})
+            .select("station", "before_time", "after_time")
             .where(after_time > add_steps(before_time, 1))
             .withColumn("gap_minutes", steps_between(before_time, after_time, step_seconds=60))
         )

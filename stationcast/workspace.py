@@ -64,7 +64,7 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
 
 
 def spread(scan: DataFrame, tasks_per_core: float = 0.5) -> DataFrame:
-    """Deal a scan of so few tasks out to all cores before costly text work, and leave a larger one."""
+    """Deal a scan with this few tasks out to all cores, ahead of costly text work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     is_small = scan.rdd.getNumPartitions() <= cores * tasks_per_core
     return scan.repartition(cores) if is_small else scan

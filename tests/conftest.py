@@ -13,8 +13,11 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "4",
+        # Jobs this short end before Java's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(**settings)
+    session = local_session(cores=4, memory="4g", **settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -25,7 +25,8 @@ def table(spark, name: str, rows: list[tuple]) -> DataFrame:
 def one_series(spark, values: list, station: str = "AAAA") -> DataFrame:
     """Build a half-hourly series of ``temp``."""
     rows = [(i, station, half_hours(i), value) for i, value in enumerate(values)]
-    return small_table(spark, rows, "obs_id long, station string, datetime timestamp_ntz, temp double")
+    schema = "obs_id long, station string, datetime timestamp_ntz, temp double"
+    return small_table(spark, rows, schema)
 
 
 def weather_rows(station: str, n: int, first_id: int = 0, level: float = 20.0) -> list[tuple]:
@@ -37,8 +38,9 @@ def weather_rows(station: str, n: int, first_id: int = 0, level: float = 20.0) -
         temp = round(level + 5 * cycle + 0.3 * noise[0], 1)
         wind = float(rng.integers(36) * 10), round(8 + 3 * cycle + noise[1])
         moisture = temp - 4, round(70 - 15 * cycle + noise[2])
-        visibility, pressure = round(5000 + 2000 * cycle + 99 * noise[3]), 1010 - cycle + noise[4] / 9
-        rows.append((first_id + i, station, half_hours(i), *wind, visibility, temp, *moisture, pressure))
+        visibility = round(5000 + 2000 * cycle + 99 * noise[3])
+        measurements = *wind, visibility, temp, *moisture, 1010 - cycle + noise[4] / 9
+        rows.append((first_id + i, station, half_hours(i), *measurements))
     return rows
 
 
@@ -69,8 +71,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [f.name for f in actual.schema if not (_is_list(f.type) or pa.types.is_floating(f.type))]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    scalars = [field for field in actual.schema if not _is_list(field.type)]
+    order = [(field.name, "ascending") for field in scalars if not pa.types.is_floating(field.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())
 

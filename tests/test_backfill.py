@@ -83,7 +83,9 @@ def test_store_keeps_the_newest_page_of_each_chunk(spark, pages, tmp_path):
     assert tuples(store.chunks(), "page_id", "n_reports") == [(2, 1), (7, 0)]
 
 
-def test_collection_resumes_without_losing_or_doubling(spark, requests, pages, tmp_path, monkeypatch):
+def test_collection_resumes_without_losing_or_doubling(
+    spark, requests, pages, tmp_path, monkeypatch
+):
     save = collect.ChunkStore.save
 
     def save_then_stop(store, load):

@@ -36,7 +36,8 @@ def test_a_stream_catches_up_and_stops(run, data_dir, tmp_path):
 def test_one_stations_raw_csv_becomes_clean_csv_and_then_features(spark, run, tmp_path):
     # The reports are made up for the test, and the last one was collected twice.
     rows = weather_rows("ABCD", 60)
-    lines = [f"{row[2]:%Y%m%d%H%M} METAR ABCD 09004KT 3000 {row[6]:02.0f}/10 Q1012=" for row in rows]
+    template = "{:%Y%m%d%H%M} METAR ABCD 09004KT 3000 {:02.0f}/10 Q1012="
+    lines = [template.format(row[2], row[6]) for row in rows]
     with open(tmp_path / "raw.csv", "w", newline="") as file:
         records = [("2012-03-09", line) for line in [*lines, "METAR ABCD NIL=", lines[-1]]]
         csv.writer(file).writerows([("date_range", "raw_metar"), *records])

@@ -44,7 +44,8 @@ def time(text):
 
 
 def parse(text):
-    header, *records = [row for row in csv.reader(io.StringIO(text or "", newline="")) if row] or [[]]
+    rows = [row for row in csv.reader(io.StringIO(text or "", newline="")) if row]
+    header, *records = rows or [[]]
     return header, [dict(reversed(list(zip(header, record)))) for record in records]
 
 
@@ -114,7 +115,8 @@ def test_a_folder_of_uploads_is_bound_by_each_header(spark, tmp_path):
 
 def test_only_finite_decimal_numbers_are_numbers(spark):
     good = ["90", " 90.0 ", "+90", "0.9e2", "90.", ".9E+2"]
-    bad = [None, "", "n/a", "NaN", "inf", "Infinity", "23,5", "68F", "1d", "0x1p3", "9\n", "1e999", "٩"]
+    bad = [None, "", "n/a", "NaN", "inf", "Infinity", "23,5", "68F"]
+    bad += ["1d", "0x1p3", "9\n", "1e999", "٩"]
     values = column(cleaning.coerce_numeric(texts(spark, good + bad), ["value"]), "value")
     assert values == [90.0] * len(good) + [None] * len(bad)
 
@@ -135,5 +137,6 @@ def test_column_checks_and_defaults(spark):
         cleaning.require_columns(rows, ["temp", "a", "pressure"])
     assert cleaning.select_features(rows, ["a", "b_0"], ["b_"]).columns == ["a", "b_0", "b_1"]
     assert cleaning.default_column(rows, "humidity", 60.0).first()["humidity"] is None
-    assert cleaning.default_column(rows.drop("humidity"), "humidity", 60.0).first()["humidity"] == 60
+    without = rows.drop("humidity")
+    assert cleaning.default_column(without, "humidity", 60.0).first()["humidity"] == 60
     assert cleaning.with_series_key(rows, "ABCD").first()["station"] == "ABCD"

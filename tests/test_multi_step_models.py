@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationcast.jobs import visibility
+from stationcast.jobs import chains, visibility
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import tasks
 from stationcast.models.attention import AttentionForecaster
@@ -77,12 +77,19 @@ def test_early_stopping(losses, n_stages, best_stage):
     assert fit.best_stage == fit.weights["stage"] == best_stage
 
 
+def test_the_last_stage_can_be_kept_instead_of_the_best():
+    stages = (({"stage": number}, loss) for number, loss in enumerate([3, 1, 2, 2, 0], 1))
+    fit = EarlyStopping(max_stages=9, patience=2, keep_best=False).run(stages)
+    assert (fit.best_stage, fit.weights["stage"]) == (2, 4)
+
+
 def test_attention_gradients_equal_finite_differences():
     roles = Roles(Span(5, 3), past=("a", "b"), future=("c",), targets=("a",), static=("d",))
     rng = np.random.default_rng(0)
     windows = Windows(roles, rng.normal(size=(20, len(roles.columns))), np.arange(4, 16))
     network = AttentionForecaster(hidden=8, heads=2)
-    weights = {name: rng.normal(0, 0.4, w.shape) for name, w in network.initial_weights(roles).items()}
+    initial = network.initial_weights(roles)
+    weights = {name: rng.normal(0, 0.4, w.shape) for name, w in initial.items()}
     slopes = rng.normal(size=(12, 3))
 
     def run(changed):
@@ -97,7 +104,7 @@ def test_attention_gradients_equal_finite_differences():
 
 def test_partial_results_are_added_up_through_several_levels(spark):
     numbers = spark.range(30, numPartitions=40)
-    total = tasks.add_up(numbers, 40, lambda rows: np.array([len(rows), rows["id"].to_numpy().sum()]))
+    total = tasks.add_up(numbers, 40, lambda t: np.array([len(t), t["id"].to_numpy().sum()]))
     assert total.tolist() == [30, 435]
 
 
@@ -139,8 +146,10 @@ def test_without_a_long_enough_station_there_are_no_forecasts(spark, tmp_path):
 
 def test_visibility_scores_only_regular_stations_of_48_rows(spark, tmp_path):
     skipping, repeating = weather_rows("SKIP", 60, 2000), weather_rows("TWIC", 60, 3000)
-    rows = [*weather_rows("GOOD", 300), *weather_rows("JUST", 48, 500), *weather_rows("SHRT", 47, 1000)]
-    rows += [*skipping[:9], (*skipping[9][:-1], None), *skipping[10:], *repeating, (9, *repeating[5][1:])]
+    skipping[9] = (*skipping[9][:-1], None)
+    repeating.append((9, *repeating[5][1:]))
+    rows = [*weather_rows("GOOD", 300), *weather_rows("JUST", 48, 500)]
+    rows += [*weather_rows("SHRT", 47, 1000), *skipping, *repeating]
     result = visibility.forecast_visibility(table(spark, "observations", rows), str(tmp_path))
     assert tuples(result.select("station", "status", F.array_size("y_pred").alias("steps"))) == [
         ("GOOD", "scored", 12),
@@ -154,6 +163,23 @@ def test_visibility_scores_only_regular_stations_of_48_rows(spark, tmp_path):
     assert good["mae"] < 300 and good["r2"] > 0.7
 
 
+def test_raw_reports_with_holes_become_forecasts(spark, tmp_path):
+    # The reports are made up for the test. Every tenth has a gust, and so no readable wind.
+    template = "{:%Y%m%d%H%M} METAR ABCD 090{:02d}{}KT {:04d} {:02.0f}/{:02.0f} Q{:04.0f}="
+    rows = weather_rows("ABCD", 300)
+    lines = [
+        template.format(time, speed, "" if i % 10 else "G25", metres, temp, dew_point, pressure)
+        for i, _, time, _, speed, metres, temp, dew_point, _, pressure in rows
+    ]
+    reports = [(i, "ABCD", "day", x) for i, x in enumerate([None, "NIL", *lines, *lines[-3:]])]
+    table(spark, "raw_reports", reports).write.parquet(f"{tmp_path}/reports")
+
+    scores = chains.reports_to_forecasts(spark, f"{tmp_path}/reports", f"{tmp_path}/out")
+    temp = scores.where("target = 'temp'").first()
+    assert temp["y_true"] == [round(row[6]) for row in rows[-6:]]
+    assert temp["mae"] < 1
+
+
 def test_four_targets_beat_the_training_means(spark, data_dir, stations):
     result = forecasting.forecast_targets(spark, data_dir).toPandas()
     assert_targets_beat_the_training_means(result, stations)
@@ -168,17 +194,19 @@ def test_attention_networks_beat_the_training_means(spark, data_dir, stations):
     means = run_sql(data_dir, "SELECT station, avg(visibility) FROM observations GROUP BY 1")
     means = dict(row.values() for row in means.to_pylist())
     scored = result[result["job"] == "visibility"]
-    baseline = [np.abs(np.array(row.y_true) - means[row.station]).mean() for row in scored.itertuples()]
+    misses = [np.array(row.y_true) - means[row.station] for row in scored.itertuples()]
+    baseline = np.abs(misses).mean(axis=1)
     assert scored["mae"].mean() < np.nanmean(baseline)
 
 
-def test_backtest_covers_every_test_origin_and_beats_the_mean_at_every_step(spark, data_dir, stations):
+def test_backtest_covers_every_origin_and_beats_the_mean_at_every_step(spark, data_dir, stations):
     result = forecasting.fit_multi_horizon(spark, data_dir).toPandas()
     for station, own in result.groupby("station"):
         rows = stations[station]
         assert set(own["origin_idx"]) == set(range(int(0.85 * (len(rows) - 1)), len(rows) - 6))
         truth = rows["temp"].to_numpy()[own["origin_idx"] + own["step"]]
         assert list(own["y_true"]) == pytest.approx(truth)
-    means = result["station"].map({name: training_mean(rows, "temp") for name, rows in stations.items()})
+    by_station = {name: training_mean(rows, "temp") for name, rows in stations.items()}
+    means = result["station"].map(by_station)
     gain = (result["y_true"] - means).abs() - (result["y_true"] - result["y_pred"]).abs()
     assert (gain.groupby(result["step"]).mean() > 0).tolist() == [True] * 6

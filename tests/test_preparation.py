@@ -55,7 +55,8 @@ def test_an_index_with_a_hole_is_rejected(thousand):
 
 def test_windows_never_predict_across_a_cut(thousand):
     windows = samples.horizon_windows(thousand, ["temp"], ["temp"], ["temp"])
-    assert tuples(windows.groupBy("split").count()) == [("test", 145), ("train", 647), ("validation", 145)]
+    counts = dict(tuples(windows.groupBy("split").count()))
+    assert counts == {"train": 647, "validation": 145, "test": 145}
     assert tuples(samples.last_window(thousand, "temp"), "split", "future_temp") == [
         ("test", list(range(994, 1000))),
         ("validation", list(range(844, 850))),
@@ -82,10 +83,8 @@ def test_robust_scaling_is_per_series_and_can_be_undone(spark):
 @pytest.mark.parametrize("sortable_rows", [0, 100, 10**6])
 def test_exact_quantiles_equal_numpy_by_either_method(spark, sortable_rows):
     rng, n, names = np.random.default_rng(1), 20_000, ["wild", "tied", "rare", "never"]
-    groups = {
-        "HUB": [rng.standard_cauchy(n).tolist(), rng.integers(3, size=n).tolist(), [5, 1, 2, 9], []],
-        "ONE": [[3], [4], [], []],
-    }
+    wild, tied = rng.standard_cauchy(n).tolist(), rng.integers(3, size=n).tolist()
+    groups = {"HUB": [wild, tied, [5, 1, 2, 9], []], "ONE": [[3], [4], [], []]}
     rows = [
         (station, len(lists[0]), *(values[i] if i < len(values) else None for values in lists))
         for station, lists in groups.items()
@@ -108,7 +107,8 @@ def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark, data
     sql = f"""SELECT station, list(temp) FILTER (idx < floor(n * 0.70::DOUBLE) AND isfinite(temp))
               FROM {INDEXED} GROUP BY station"""
     training = dict(row.values() for row in run_sql(data_dir, sql).to_pylist())
-    fitted = preparation.approx_robust_scale_fit(spark, data_dir).where("feature = 'temp'").collect()
+    estimates = preparation.approx_robust_scale_fit(spark, data_dir)
+    fitted = estimates.where("feature = 'temp'").collect()
     assert {row["station"] for row in fitted} == set(training)
     for row in fitted:
         values = training[row["station"]]
@@ -121,10 +121,12 @@ def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark, data
 
 
 def test_approximate_residual_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
-    sql = "SELECT model, list(y_pred - y_true) FROM forecasts WHERE isfinite(y_pred - y_true) GROUP BY 1"
+    sql = """SELECT model, list(y_pred - y_true)
+             FROM forecasts WHERE isfinite(y_pred - y_true) GROUP BY model"""
     residuals = dict(row.values() for row in run_sql(data_dir, sql).to_pylist())
     estimates = evaluation.approx_residual_quantiles(spark, data_dir).collect()
-    assert {row["model"]: row["n"] for row in estimates} == {m: len(r) for m, r in residuals.items()}
+    counts = {model: len(own) for model, own in residuals.items()}
+    assert {row["model"]: row["n"] for row in estimates} == counts
     for row in estimates:
         for name, p in evaluation.RESIDUAL_QUANTILES.items():
             assert_near_rank(row[name], residuals[row["model"]], p)

@@ -15,7 +15,9 @@ from tests.support import column, half_hours, one_series, plan_of, table, tuples
 
 SCHEMA = "obs_id long, station string, datetime timestamp_ntz, temp double"
 
-either_layout = pytest.mark.parametrize("series", [Series(), Series(block_rows=2)], ids=["whole", "cut"])
+either_layout = pytest.mark.parametrize(
+    "series", [Series(), Series(block_rows=2)], ids=["whole", "cut"]
+)
 
 
 @either_layout
@@ -86,7 +88,8 @@ def test_cut_series_equal_pandas_on_each_whole_series(spark, drawn, block_rows):
             "temp": temp.interpolate(limit_direction="both"),
         }
         for name, values in expected.items():
-            np.testing.assert_allclose(actual.loc[group.index, name].astype(float), values, atol=1e-9)
+            found = actual.loc[group.index, name].astype(float)
+            np.testing.assert_allclose(found, values, atol=1e-9)
 
 
 def test_rolling_statistics_of_any_size_equal_those_of_each_frame(spark):
@@ -95,9 +98,11 @@ def test_rolling_statistics_of_any_size_equal_those_of_each_frame(spark):
     layout = lay_out(one_series(spark, [None if np.isnan(x) else x for x in values]), before=20)
     rows = windows.rolling_statistics(layout, "temp", sizes).rows().orderBy("idx").toPandas()
     for size in sizes:
-        frames = np.lib.stride_tricks.sliding_window_view(np.r_[[np.nan] * (size - 1), values], size)
+        padded = np.r_[[np.nan] * (size - 1), values]
+        frames = np.lib.stride_tricks.sliding_window_view(padded, size)
         expected = [frames.mean(1), frames.std(1, ddof=1), frames.min(1), frames.max(1)]
-        np.testing.assert_allclose(rows[windows.rolling_names("temp", [size])].T, expected, rtol=1e-8)
+        found = rows[windows.rolling_names("temp", [size])].T
+        np.testing.assert_allclose(found, expected, rtol=1e-8)
 
 
 def test_a_window_may_not_reach_beyond_its_layout(spark):

@@ -17,8 +17,9 @@ from tests.support import assert_same_rows, table, tuples, weather_rows
 
 def reports(spark, rows):
     """Make up reports from ids, times and temperatures."""
-    lines = [(i, time, f"{time} METAR ABCD 09004KT 3000 {temp}/15 Q1012=") for i, time, temp in rows]
-    return table(spark, "raw_reports", [(i, "ABCD", time[:6], line) for i, time, line in lines])
+    line = "{} METAR ABCD 09004KT 3000 {}/15 Q1012=".format
+    made_up = [(i, "ABCD", time[:6], line(time, temp)) for i, time, temp in rows]
+    return table(spark, "raw_reports", made_up)
 
 
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
@@ -27,9 +28,10 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
 
 def test_raw_csv_round_trip_keeps_every_character(spark, tmp_path):
     # Deliberately awkward lines, made up for the test.
-    lines = [None, "", " padded ", "a,b", 'say "so"', '"', '""', "back\\slash\\", '\\"', "end\r", "\r"]
-    lines += ["two\nlines", "two\r\nlines", "\ttab\t", "# comment", "café 😀", "null", "x" * 100_000]
-    written = table(spark, "raw_reports", [(i, "ABCD", "day", line) for i, line in enumerate(lines)])
+    lines = [None, "", " padded ", "a,b", 'say "so"', '"', '""', "back\\slash\\", '\\"']
+    lines += ["end\r", "\r", "two\nlines", "two\r\nlines", "\ttab\t", "# comment"]
+    lines += ["café 😀", "null", "x" * 100_000]
+    written = table(spark, "raw_reports", [(i, "ABCD", "day", x) for i, x in enumerate(lines)])
     path = clean.land_raw_csv(written, str(tmp_path))
     assert tuples(csv_files.read_csv(spark, path, SCHEMAS["raw_reports"])) == tuples(written)
 
