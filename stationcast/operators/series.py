@@ -17,7 +17,7 @@ from stationcast.workspace import materialize, task_count
 
 BLOCK = "_block"
 MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 16_384, 262_144
-BLOCKS_PER_CORE = 16
+BLOCKS_PER_CORE, PIECES_PER_BLOCK = 16, 32
 MIN_TASK_ROWS, MAX_TASK_ROWS = 4_096, 1_048_576
 
 _CELL = "_cell"
@@ -28,7 +28,7 @@ _IS_COPY = "_is_copy"
 class Series:
     """Which columns tell series apart and order their rows.
 
-    None of them may be null. ``tiebreak`` is a numeric id that orders rows with equal times.
+    None of them may be null. ``tiebreak`` is an integer id that orders rows with equal times.
     ``block_rows`` fixes the size of a block, which otherwise follows from table and cluster.
     """
 
@@ -207,26 +207,41 @@ def _total_and_longest(df: DataFrame, series: Series) -> tuple[int, int]:
 def _cells(df: DataFrame, series: Series, block_rows: int) -> tuple[DataFrame, DataFrame]:
     """Tag rows with small cells that follow the series' order, and count the rows of each cell.
 
-    A cell is a day. A day that overfills a block is divided by exact time, then by range of ids.
+    A cell is a day at first. One that overfills a block is divided, again and again if need be.
     """
     cell_keys = [*series.keys, _CELL]
     time, tiebreak = F.col(series.time), F.col(series.tiebreak)
-    totals = [F.count("*").alias("size"), F.min(time).alias("first_time")]
-    id_range = [F.min(tiebreak).alias("_low_id"), F.max(tiebreak).alias("_high_id")]
+    extent = [
+        F.count("*").alias("_size"),
+        F.min(time).alias("_first_time"),
+        F.max(time).alias("_last_time"),
+        F.min(tiebreak).alias("_first_id"),
+        F.max(tiebreak).alias("_last_id"),
+    ]
+    is_divisible = F.expr("_first_time < _last_time OR _first_id < _last_id")
 
     rows = df.withColumn(_CELL, time.cast("date"))
-    days = materialize(rows.groupBy(*cell_keys).agg(*totals, *id_range))
-    crowded = days.where(F.col("size") > block_rows)
-    if crowded.isEmpty():
-        return rows, days
+    while True:
+        cells = materialize(rows.groupBy(*cell_keys).agg(*extent))
+        crowded = cells.where((F.col("_size") > block_rows) & is_divisible)
+        if crowded.isEmpty():
+            return rows, cells
+        finer = F.struct(_CELL, F.zeroifnull(_piece(series, block_rows)).alias("piece"))
+        marked = Lookup(crowded, cell_keys).attach(rows, "left")
+        rows = marked.select(*df.columns, finer.alias(_CELL))
 
-    pieces = F.ceil(F.col("size") / block_rows).alias("_pieces")
-    crowded = Lookup(crowded.select(*cell_keys, "_low_id", "_high_id", pieces), cell_keys)
-    piece = F.coalesce(F.width_bucket(tiebreak, "_low_id", "_high_id", "_pieces"), F.lit(0))
-    start = F.when(F.isnull("_pieces"), F.col(_CELL).cast(df.schema[series.time].dataType))
-    cell = F.struct(start.otherwise(time).alias("start"), piece.alias("piece"))
-    rows = crowded.attach(rows, "left").select(*df.columns, cell.alias(_CELL))
-    return rows, rows.groupBy(*cell_keys).agg(*totals)
+
+def _piece(series: Series, block_rows: int) -> Column:
+    """Number a row's piece of a crowded cell: by time, or by id if the cell is a single instant."""
+    n_pieces = F.ceil(F.col("_size") / block_rows) * PIECES_PER_BLOCK
+
+    def between(value: Column, first: Column, last: Column) -> Column:
+        return F.width_bucket(value - first, first - first, last - first, n_pieces)
+
+    # As decimals, the differences of 64-bit ids neither overflow nor round to zero.
+    ids = (F.col(name).cast("decimal(20)") for name in (series.tiebreak, "_first_id", "_last_id"))
+    times = map(F.col, (series.time, "_first_time", "_last_time"))
+    return F.coalesce(between(*times), between(*ids))
 
 
 def _routes(
@@ -244,13 +259,13 @@ def _routes(
     in_order = Window.partitionBy(*series.keys).orderBy(_CELL)
     placed = cells.withColumns(
         {
-            "start": F.sum("size").over(in_order) - F.col("size"),
-            "series_rows": F.sum("size").over(whole_partition(in_order)),
-            "series_start": F.min("first_time").over(whole_partition(in_order)),
+            "start": F.sum("_size").over(in_order) - F.col("_size"),
+            "series_rows": F.sum("_size").over(whole_partition(in_order)),
+            "series_start": F.min("_first_time").over(whole_partition(in_order)),
         }
     ).where(F.col("series_rows") > block_rows)
 
-    home, end = block_of(F.col("start")), F.col("start") + F.col("size")
+    home, end = block_of(F.col("start")), F.col("start") + F.col("_size")
     blocks = F.collect_set(home).over(in_order.rowsBetween(-after, 0))
     if before:
         blocks = F.array_union(blocks, F.array(block_of(end), block_of(end + (before - 1))))

@@ -21,7 +21,8 @@ _PLAIN_YEAR = "2 * pi() * dayofyear(datetime) / 365"
 _SUN = f"acos(cos({_HOUR}) * cos(0.409 * sin({_YEAR} - 1.39))) / pi() AS solar_zenith_proxy"
 _WEEKEND = "(isodow(datetime) > 5)::DOUBLE AS is_weekend"
 
-_VAPOR = "humidity / 100 * 6.105 * exp(17.27 * temp / nullif(237.7 + temp, 0))"
+_MAGNUS = "humidity / 100 * 6.105 * exp(17.27 * temp / nullif(237.7 + temp, 0))"
+_VAPOR = f"CASE WHEN isfinite({_MAGNUS}) THEN {_MAGNUS} END"
 _APPARENT = f"temp + 0.33 * {_VAPOR} - 4 AS apparent_temp"
 _WIND = """-wind_speed * sin(radians(wind_dir)) AS wind_u,
            -wind_speed * cos(radians(wind_dir)) AS wind_v"""

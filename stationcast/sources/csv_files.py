@@ -43,6 +43,8 @@ def read_csv(
     suits files from elsewhere, but carriage returns within cells may then be altered.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    # Left at its default, which is NUL, this option drops that character from quoted cells.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     return reader.csv(path, schema, multiLine=True, lineSep=line_end, nullValue=_NEVER_A_CELL)
 
 

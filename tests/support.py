@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import importlib
+import importlib.util
 import math
 from datetime import datetime, timedelta
 
@@ -8,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stationcast.plans.registry import QUERIES
 from stationcast.sources.tables import SCHEMAS, small_table, table_path
 
 START = datetime(2012, 3, 9)
@@ -58,6 +61,14 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def sql_of(name: str) -> str | None:
+    """Find the SQL that states a query's result, if there is any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the standard tables of a folder."""
     with duckdb.connect() as connection:

@@ -16,6 +16,8 @@ CASES = [
     (f"{HEAD} 270105KT 3000 22/15 Q1012=", (701, 5, 3000, 22, 1012)),
     (f"{HEAD} 09004KT CAVOK 22/15 Q1012 BECMG 4000 HZ=", (90, 4, 4000, 22, 1012)),
     (f"{HEAD} 09004KT 0600 R27/0800 FG 18/17 Q1012=", (90, 4, 600, 27, 1012)),
+    (f"KT / {HEAD} VRB03KT 09004KT 3000 //// 22/15 Q1012=", (90, 4, 3000, 22, 1012)),
+    (f"😀 é {HEAD} 09004KT 3000 😀22/15 Q1012=", (90, 4, 3000, 22, 1012)),
     (None, "empty"),
     ("", "empty"),
     (f"{HEAD} NIL=", "nil"),

@@ -110,12 +110,20 @@ def test_a_window_may_not_reach_beyond_its_layout(spark):
         lay_out(one_series(spark, [1]), before=1).with_moving({"lag": windows.lagged("temp", 2)})
 
 
-def test_a_burst_at_one_instant_is_spread_over_blocks(spark):
-    time = F.lit(half_hours(0).isoformat()).cast("timestamp_ntz")
-    burst = spark.range(3000).toDF("obs_id").withColumns({"station": F.lit("A"), "datetime": time})
+@pytest.mark.parametrize(
+    "steps_and_ids",
+    [
+        [(0, i) for i in range(3000)],
+        [(0, 5), (9, -(2**63)), *((9, 2**62 + i) for i in range(3000)), (10, 0), (99, 1)],
+        [(i / 64, -i) for i in range(3000)],
+    ],
+    ids=["instant", "instant with far ids", "day"],
+)
+def test_a_burst_is_spread_over_blocks(spark, steps_and_ids):
+    burst = small_table(spark, [(i, "A", half_hours(step)) for step, i in steps_and_ids], SCHEMA)
     layout = lay_out(burst, Series(block_rows=100), before=1).without_copies()
     assert layout.df.groupBy(BLOCK).count().agg(F.max("count")).first()[0] <= 200
-    assert column(layout.rows(), "idx") == list(range(3000))
+    assert tuples(layout.rows(), "idx", "obs_id") == list(enumerate(i for _, i in steps_and_ids))
 
 
 @pytest.mark.parametrize("series", [Series(), Series(block_rows=60)], ids=["whole", "cut"])

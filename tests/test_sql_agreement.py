@@ -1,21 +1,10 @@
 """Every query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from stationcast.operators import joins, series
 from stationcast.plans.registry import QUERIES
-from tests.support import assert_same_rows, plan_of, run_sql
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), name.upper(), None)
-
+from tests.support import assert_same_rows, plan_of, run_sql, sql_of
 
 ORDERED_QUERIES = [
     "series_index",

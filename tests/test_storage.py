@@ -30,7 +30,7 @@ def test_raw_csv_round_trip_keeps_every_character(spark, tmp_path):
     # Deliberately awkward lines, made up for the test.
     lines = [None, "", " padded ", "a,b", 'say "so"', '"', '""', "back\\slash\\", '\\"']
     lines += ["end\r", "\r", "two\nlines", "two\r\nlines", "\ttab\t", "# comment"]
-    lines += ["café 😀", "null", "x" * 100_000]
+    lines += ["café 😀", "null", "nul,\0", "x" * 100_000]
     written = table(spark, "raw_reports", [(i, "ABCD", "day", x) for i, x in enumerate(lines)])
     path = clean.land_raw_csv(written, str(tmp_path))
     assert tuples(csv_files.read_csv(spark, path, SCHEMAS["raw_reports"])) == tuples(written)
