@@ -3,23 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import benchmark, clean, collect, refresh, serving, visibility
+from stationcast.jobs import benchmark, chains, clean, collect, refresh, serving, visibility
+from stationcast.jobs.dashboard import build_dashboard
 from stationcast.jobs.four_targets import FourTargetJob
+from stationcast.jobs.multi_step import Forecaster
 from stationcast.models.attention import AttentionForecaster
-from stationcast.models.catalog import SIZES
+from stationcast.models.catalog import SIZES, Learner, mllib_contestants
+from stationcast.models.ensembles import TreeLearner
 from stationcast.models.linear import LinearForecaster
+from stationcast.models.mllib import MLlibLearner
 from stationcast.operators import cleaning
 from stationcast.operators.features import TEXT_SERIES
 from stationcast.operators.uploads import MEASUREMENTS
 from stationcast.plans.forecasting import MODEL_SIZE_SETTING
 from stationcast.plans.registry import QUERIES
 from stationcast.sources.csv_files import read_observations_csv
-from stationcast.sources.tables import read_as_found, stream_table, table_path
+from stationcast.sources.tables import stream_table, table_path
 from stationcast.streaming.forecasts import HourlyErrors, Leaderboard
 from stationcast.streaming.observations import FindGaps, LastWindow, MergeObservations
 from stationcast.streaming.reports import ChunkCounts, CollectReports, DecodeReports
@@ -42,57 +46,71 @@ class Jobs:
 
     spark: SparkSession
     args: argparse.Namespace
+    output: str
 
     def collect(self) -> DataFrame:
         """Collect the requested chunks' report lines from landed pages into CSV."""
         requests, pages = self._read("backfill_requests"), self._read("report_pages")
-        return collect.collect_reports(requests, pages, self.args.output)
+        return collect.collect_reports(requests, pages, self.output)
 
     def decode(self) -> DataFrame:
         """Decode raw reports into clean CSV."""
-        if self.args.csv:
-            args = self.args
-            return clean.decode_station_csv(self.spark, args.csv, args.station, args.output)
-        return clean.decode_to_csv(self._read("raw_reports"), self.args.output)
+        if path := self.args.csv:
+            return clean.decode_station_csv(self.spark, path, self.args.station, self.output)
+        return clean.decode_to_csv(self._read("raw_reports"), self.output)
+
+    def quarantine(self) -> DataFrame:
+        """Store the raw reports that cannot be decoded, with their reasons."""
+        return clean.quarantine_reports(self._read("raw_reports"), self.output)
 
     def observations(self) -> DataFrame:
         """Collect and decode landed pages in one run."""
-        pages = table_path(self._data_dir(), "report_pages")
-        return clean.pages_to_observations(self.spark, pages, self.args.output)
+        return clean.pages_to_observations(self.spark, self._path("report_pages"), self.output)
 
     def merge(self) -> DataFrame:
         """Upsert a load of raw reports into a table of observations."""
-        table = clean.ObservationTable(self.spark, self.args.output)
+        table = clean.ObservationTable(self.spark, self.output)
         table.merge(self._read("raw_reports"))
         return table.read()
 
     def refresh(self) -> DataFrame:
         """Bring a table of tree features up to date with a load of observations."""
-        table = refresh.FeatureTable(self.spark, self.args.output)
+        table = refresh.FeatureTable(self.spark, self.output)
         table.apply(self._observations())
         return table.read()
 
     def benchmark(self) -> DataFrame:
         """Rank the three temperature models and store the data of their dashboard."""
-        job = benchmark.TreeBenchmark(self._observations(), self.args.output)
-        leaderboard = job.compare_models(SIZES[self.args.size])
+        job = benchmark.TreeBenchmark(self._observations(), self.output)
+        leaderboard = job.compare_models(self._learners())
         job.dashboard()
         return leaderboard
 
+    def benchmark_reports(self) -> DataFrame:
+        """Decode raw reports and rank the three temperature models on them."""
+        reports = self._path("raw_reports")
+        return chains.reports_to_leaderboard(self.spark, reports, self.output, self._learners())
+
     def select(self) -> DataFrame:
         """Choose a temperature model on the validation period and save it."""
-        job = benchmark.TreeBenchmark(self._observations(), self.args.output)
-        return job.keep_best_model(SIZES[self.args.size])
+        job = benchmark.TreeBenchmark(self._observations(), self.output)
+        return job.keep_best_model(self._learners())
 
     def predict(self) -> DataFrame:
         """Forecast from the latest observations with the model that select saved in the output."""
-        saved = serving.SavedModel(self.spark, f"{self.args.output}/model")
-        return serving.predict_latest(self._observations(), saved, self.args.output)
+        load = MLlibLearner.load if self.args.mllib else TreeLearner.load
+        saved = serving.SavedModel(self.spark, f"{self.output}/model", load)
+        return serving.predict_latest(self._observations(), saved, self.output)
+
+    def dashboard(self) -> DataFrame:
+        """Store the dashboard's data for forecasts and importances that earlier models left."""
+        tables = map(self._read, ("forecasts", "observations", "feature_weights"))
+        return build_dashboard(*tables, self.output)["comparison"]
 
     def visibility(self) -> DataFrame:
         """Train and score the six-hour visibility forecast."""
         model = visibility.ATTENTION if self.args.attention else LinearForecaster()
-        return visibility.forecast_visibility(self._observations(), self.args.output, model)
+        return visibility.forecast_visibility(self._observations(), self.output, model)
 
     def targets(self) -> DataFrame:
         """Train and score the three-hour forecasts of four targets."""
@@ -101,8 +119,19 @@ class Jobs:
             readings = cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
         else:
             readings = self._read("text_observations")
-        model = AttentionForecaster() if self.args.attention else LinearForecaster()
-        return FourTargetJob(readings, self.args.output, model).forecast_targets()
+        return FourTargetJob(readings, self.output, self._forecaster()).forecast_targets()
+
+    def forecast_reports(self) -> DataFrame:
+        """Decode raw reports, then train and score the forecasts of four targets on them."""
+        reports = self._path("raw_reports")
+        return chains.reports_to_forecasts(self.spark, reports, self.output, self._forecaster())
+
+    def _learners(self) -> Mapping[str, Learner]:
+        learners = SIZES[self.args.size]
+        return mllib_contestants(learners) if self.args.mllib else learners
+
+    def _forecaster(self) -> Forecaster:
+        return AttentionForecaster() if self.args.attention else LinearForecaster()
 
     def _observations(self) -> DataFrame:
         if not self.args.csv:
@@ -113,15 +142,15 @@ class Jobs:
         return cleaning.with_series_key(rows, self.args.station)
 
     def _read(self, name: str) -> DataFrame:
-        return read_as_found(self.spark, self._data_dir(), name)
+        return self.spark.read.parquet(self._path(name))
 
-    def _data_dir(self) -> str:
+    def _path(self, name: str) -> str:
         if not self.args.data:
             raise SystemExit(f"The job {self.args.name} reads tables: give --data")
-        return self.args.data
+        return table_path(self.args.data, name)
 
 
-JOBS = {name: job for name, job in vars(Jobs).items() if not name.startswith("_")}
+JOBS = {name.replace("_", "-"): job for name, job in vars(Jobs).items() if not name.startswith("_")}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -150,7 +179,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return JOBS[args.name](Jobs(spark, args))
+    return JOBS[args.name](Jobs(spark, args, args.output))
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -186,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--station", default="STATION", help="the station that --csv is about")
     job.add_argument("--output", required=True, help="the job's folder")
     job.add_argument("--size", choices=SIZES, default="full", help="the size of the tree models")
+    job.add_argument("--mllib", action="store_true", help="use MLlib's temperature models")
     job.add_argument("--attention", action="store_true", help="forecast with attention networks")
 
     stream = command("stream", STREAMS, "start or resume a streaming job")

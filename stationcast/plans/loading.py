@@ -27,7 +27,7 @@ def parse_time_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text readings without ever failing: bad numbers become null, undated rows go."""
-    return features.coerce_observations(read_table(spark, data_dir, "text_observations"))
+    return features.coerce_observations(spread(read_table(spark, data_dir, "text_observations")))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

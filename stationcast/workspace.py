@@ -1,5 +1,6 @@
 """Where work runs: the shared folder for checkpoints and outputs, and the sizing of stages."""
 
+import logging
 import math
 import tempfile
 import uuid
@@ -11,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -32,8 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared folder, and log it so that its content can be found."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Storing stages and results in %s", path)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import importlib
 import importlib.util
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import duckdb
@@ -77,6 +79,22 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def compare_with_sql(spark, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Check queries against their SQL; a future's ``result()`` raises if its query failed.
+
+    Several run at a time, because on small tables one alone leaves most cores idle.
+    """
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_same_rows(result, run_sql(data_dir, sql_of(name)))
+        for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+            assert slow_operator not in plan_of(result), slow_operator
+
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare names, types and rows in any order, allowing for rounding in floating point."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -1,11 +1,13 @@
 import csv
+import math
 
 import pytest
 
 from stationcast import cli
 from stationcast.plans.registry import QUERIES
+from stationcast.sources.tables import SCHEMAS
 from stationcast.sources.versions import SnapshotTable, VersionedFolder
-from tests.support import tuples, weather_rows
+from tests.support import half_hours, tuples, weather_rows
 
 
 @pytest.fixture
@@ -33,6 +35,24 @@ def test_a_stream_catches_up_and_stops(run, data_dir, tmp_path):
     assert "is_ready" in run("stream", "last-window", "--data", data_dir, "--output", tmp_path)
 
 
+def test_a_model_that_select_saved_serves_predict(spark, run, tmp_path):
+    header = [field.split()[0] for field in SCHEMAS["observations"].split(",")]
+    with open(tmp_path / "clean.csv", "w", newline="") as file:
+        csv.writer(file).writerows(row[2:] for row in [header, *weather_rows("ABCD", 200)])
+
+    arguments = "--csv", tmp_path / "clean.csv", "--station", "ABCD", "--output", tmp_path
+    run("job", "select", *arguments, "--size", "quick")
+    run("job", "predict", *arguments)
+    (forecast,) = SnapshotTable(spark, f"{tmp_path}/forecasts").read().collect()
+    assert (forecast["station"], forecast["valid_time"]) == ("ABCD", half_hours(211))
+    assert forecast["y_pred"] == pytest.approx(20 + 5 * math.sin(math.tau * 211 / 48), abs=2)
+
+
+def test_a_job_that_reads_tables_asks_for_them(run, tmp_path):
+    with pytest.raises(SystemExit, match="give --data"):
+        run("job", "forecast-reports", "--csv", "anything", "--output", tmp_path)
+
+
 def test_one_stations_raw_csv_becomes_clean_csv_and_then_features(spark, run, tmp_path):
     # The reports are made up for the test, and the last one was collected twice.
     rows = weather_rows("ABCD", 60)

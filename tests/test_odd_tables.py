@@ -1,13 +1,10 @@
 """Queries still agree with their SQL on tables with no rows, and with the oddest rows allowed."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
-from stationcast.plans.registry import QUERIES
 from stationcast.sources.tables import SCHEMAS, table_path
-from tests.support import assert_same_rows, run_sql, sql_of
+from tests.support import compare_with_sql, run_sql
 
 # Deliberate corruptions, made up for the test: awkward names, extreme numbers and times, control
 # characters, and one observation that a third of all forecasts are about.
@@ -53,15 +50,15 @@ SENSITIVE_QUERIES = [
 
 
 @pytest.fixture(scope="module", params=["odd", "empty"])
-def tables(request, data_root, tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp(request.param)
+def comparisons(request, spark, data_root, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp(request.param))
     for name in SCHEMAS:
         changes = ", ".join(CORRUPTIONS.get(name, [STATION]))
         sql = f"SELECT * REPLACE ({changes}) FROM {name} WHERE {request.param == 'odd'}"
-        pq.write_table(run_sql(str(data_root / "sf0.001"), sql), table_path(str(folder), name))
-    return folder
+        pq.write_table(run_sql(str(data_root / "sf0.001"), sql), table_path(folder, name))
+    return compare_with_sql(spark, folder, SENSITIVE_QUERIES)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_QUERIES)
-def test_query_agrees_with_its_sql(spark, tables, name):
-    assert_same_rows(QUERIES[name](spark, str(tables)), run_sql(str(tables), sql_of(name)))
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

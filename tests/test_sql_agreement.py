@@ -4,8 +4,9 @@ import pytest
 
 from stationcast.operators import joins, series
 from stationcast.plans.registry import QUERIES
-from tests.support import assert_same_rows, plan_of, run_sql, sql_of
+from tests.support import compare_with_sql, sql_of
 
+STATED_QUERIES = [name for name in QUERIES if sql_of(name)]
 ORDERED_QUERIES = [
     "series_index",
     "find_gaps",
@@ -17,24 +18,39 @@ ORDERED_QUERIES = [
     "standardize_covariates",
     "no_change_hourly_mae",
 ]
+LOOKUP_QUERIES = ["lag_features", "group_normalize", "filter_station_reports"]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, sql_of(name)))
-    for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan_of(result)
+@pytest.fixture(scope="module")
+def as_planned(spark, data_dir):
+    return compare_with_sql(spark, data_dir, STATED_QUERIES)
+
+
+@pytest.fixture(scope="module")
+def in_blocks(spark, data_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(series, "MAX_BLOCK_ROWS", 100)
+        return compare_with_sql(spark, data_dir, ORDERED_QUERIES)
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark, data_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(series, "MAX_BLOCK_ROWS", 100)
+        patch.setattr(joins, "BROADCAST_CELLS", 0)
+        return compare_with_sql(spark, data_dir, LOOKUP_QUERIES)
+
+
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_agrees_with_its_sql(as_planned, name):
+    as_planned[name].result()
 
 
 @pytest.mark.parametrize("name", ORDERED_QUERIES)
-def test_query_agrees_when_series_are_cut_into_blocks(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(series, "MAX_BLOCK_ROWS", 100)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+def test_query_agrees_when_series_are_cut_into_blocks(in_blocks, name):
+    in_blocks[name].result()
 
 
-@pytest.mark.parametrize("name", ["lag_features", "group_normalize", "filter_station_reports"])
-def test_query_agrees_when_lookups_are_too_large_to_broadcast(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(series, "MAX_BLOCK_ROWS", 100)
-    monkeypatch.setattr(joins, "BROADCAST_CELLS", 0)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
+@pytest.mark.parametrize("name", LOOKUP_QUERIES)
+def test_query_agrees_when_lookups_are_too_large_to_broadcast(without_broadcasts, name):
+    without_broadcasts[name].result()
