@@ -114,18 +114,25 @@ class Jobs:
 
     def targets(self) -> DataFrame:
         """Train and score the three-hour forecasts of four targets."""
-        if self.args.csv:
-            readings = read_observations_csv(self.spark, self.args.csv)
-            readings = cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
-        else:
-            readings = self._read("text_observations")
-        return FourTargetJob(readings, self.output, self._forecaster()).forecast_targets()
+        return self._four_targets().forecast_targets()
+
+    def predict_targets(self) -> DataFrame:
+        """Forecast from the latest readings with the models that targets saved in the output."""
+        return self._four_targets().predict_latest()
 
     def forecast_reports(self) -> DataFrame:
         """Decode raw reports, then train and score the forecasts of four targets on them."""
         reports = self._path("raw_reports")
         return chains.reports_to_forecasts(self.spark, reports, self.output, self._forecaster())
 
+    def _four_targets(self) -> FourTargetJob:
+        if self.args.csv:
+            readings = read_observations_csv(self.spark, self.args.csv)
+            readings = cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
+        else:
+            readings = self._read("text_observations")
+        return FourTargetJob(readings, self.output, self._forecaster())
+
     def _learners(self) -> Mapping[str, Learner]:
         learners = SIZES[self.args.size]
         return mllib_contestants(learners) if self.args.mllib else learners

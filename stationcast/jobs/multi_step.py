@@ -1,10 +1,10 @@
 """What the multi-step jobs share: staged training, saving a stage and scoring forecasts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.models.attention import AttentionForecaster
@@ -47,16 +47,36 @@ def train_and_reload(
 
     def train(target: str) -> Trained:
         fit = stopping.run(stages[target])
-        folder = VersionedFolder(spark, f"{output}/models/{target}")
-        path = folder.publish_with(lambda path: save_arrays(spark, fit.weights, f"{path}/weights"))
-        return Trained(fit, partial(forecaster.predict, load_arrays(spark, f"{path}/weights")))
+        folder = _model_folder(spark, output, target)
+        folder.publish_with(lambda path: save_arrays(spark, fit.weights, f"{path}/weights"))
+        return Trained(fit, load_predictor(spark, forecaster, output, target))
 
     return side_by_side(spark, {target: partial(train, target) for target in targets})
 
 
+def load_predictor(
+    spark: SparkSession, forecaster: Forecaster, output: str, target: str
+) -> Predictor:
+    """Load the model of a target that ``train_and_reload`` saved with the same forecaster."""
+    path = _model_folder(spark, output, target).latest()
+    return partial(forecaster.predict, load_arrays(spark, f"{path}/weights"))
+
+
+def forecast_each(windows: WindowSet, predictors: Mapping[str, Predictor]) -> DataFrame:
+    """Forecast every window once per ``target``."""
+    per_target = (
+        windows.forecast(predict, target).withColumn("target", F.lit(target))
+        for target, predict in predictors.items()
+    )
+    return reduce(DataFrame.unionByName, per_target)
+
+
 def score_windows(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Score forecasts of one window per key, keeping their lists ``y_true`` and ``y_pred``."""
-    lists = {"y_true": "all_true", "y_pred": "all_pred"}
-    steps = scoring.explode_horizons(forecasts.withColumns({v: F.col(k) for k, v in lists.items()}))
-    scores = scoring.score(steps, [*keys, *lists.values()])
-    return scores.withColumnsRenamed({v: k for k, v in lists.items()})
+    with_copies = forecasts.withColumns({"all_true": F.col("y_true"), "all_pred": F.col("y_pred")})
+    scores = scoring.score(scoring.explode_horizons(with_copies), [*keys, "all_true", "all_pred"])
+    return scores.withColumnsRenamed({"all_true": "y_true", "all_pred": "y_pred"})
+
+
+def _model_folder(spark: SparkSession, output: str, target: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{output}/models/{target}")

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import clock, physics
@@ -91,17 +91,19 @@ def horizon_features(readings: DataFrame, series: Series = TEXT_SERIES) -> DataF
             "dewpoint_approx": physics.dewpoint_approx(F.col("temp"), F.col("humidity")),
         }
     )
-    measured = [*TARGETS, *COVARIATES]
-    time = F.col(series.time)
-    calendar = {
+    rows = fills.interpolate(layout, [*TARGETS, *COVARIATES], drop_unfilled=True).rows()
+    identity = [series.tiebreak, *series.keys, series.time, "idx", "series_rows"]
+    return rows.withColumns(calendar(F.col(series.time))).select(*identity, *HORIZON_FEATURES)
+
+
+def calendar(time: Column) -> dict[str, Column]:
+    """Derive the ``CALENDAR`` features, which are known for future times as well."""
+    return {
         **clock.cyclic_encode("hour", F.hour(time), 24),
         **clock.cyclic_encode("dow", F.weekday(time), 7),
         **clock.cyclic_encode("doy", F.dayofyear(time), 365),
         "is_weekend": clock.is_weekend(time),
     }
-    rows = fills.interpolate(layout, measured, drop_unfilled=True).rows().withColumns(calendar)
-    identity = [series.tiebreak, *series.keys, series.time, "idx", "series_rows"]
-    return rows.select(*identity, *HORIZON_FEATURES)
 
 
 def _dated(readings: DataFrame, series: Series) -> DataFrame:

@@ -134,6 +134,13 @@ def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     return _four_targets(spark, data_dir).training_report()
 
 
+def predict_latest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the four models, then forecast three hours past each station's last row."""
+    job = _four_targets(spark, data_dir)
+    job.train()
+    return job.predict_latest()
+
+
 def fit_attention_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the visibility and four-target jobs with attention networks, told apart by ``job``."""
     for_visibility = {"forecaster": visibility.ATTENTION}

@@ -16,7 +16,7 @@ from stationcast.models.window_set import ABSOLUTE, Roles, Windows
 from stationcast.operators.features import TARGETS
 from stationcast.operators.samples import Span
 from stationcast.plans import forecasting, series_sql
-from tests.support import run_sql, table, tuples, weather_rows
+from tests.support import half_hours, run_sql, table, tuples, weather_rows
 
 ROWS = [
     *weather_rows("LONG", 400),
@@ -124,6 +124,18 @@ def test_the_saved_stage_has_the_lowest_validation_loss(job):
         assert row["reloaded_rmse"] == pytest.approx(min(row["val_rmse"]), rel=1e-9)
 
 
+def test_saved_models_forecast_unseen_steps_as_they_were_scored(spark, job):
+    scored = job.forecast_targets().where("station = 'LONG' AND target != 'average'").collect()
+    expected = [
+        ("LONG", row["target"], step, half_hours(393 + step), pytest.approx(value))
+        for row in sorted(scored)
+        for step, value in enumerate(row["y_pred"], 1)
+    ]
+    too_short, unknown = ROWS[400:447], weather_rows("NEWS", 60, 5000)
+    later_run = FourTargetJob(as_text(spark, [*ROWS[:394], *too_short, *unknown]), job.output)
+    assert tuples(later_run.predict_latest()) == expected
+
+
 def test_the_test_period_never_influences_the_model(spark, job, tmp_path):
     temp = F.when(F.col("row_id").between(340, 399), "99").otherwise(F.col("temp"))
     readings = as_text(spark, ROWS).withColumn("temp", temp)

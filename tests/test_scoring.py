@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stationcast.jobs.dashboard import build_dashboard
 from stationcast.operators import diagnostics, importances, scoring
-from stationcast.sources.tables import small_table
 from tests.support import column, half_hours, one_series, table, tuples, weather_rows
 
 
