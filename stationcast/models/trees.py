@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -45,16 +44,6 @@ class TreeSettings:
         return self.max_leaves or 2**self.max_depth
 
 
-class _Waiting(NamedTuple):
-    """A leaf whose best split is known. Of two such leaves, the greater is split first."""
-
-    height: int
-    found: Split
-    leaf: int
-    samples: np.ndarray
-    histogram: np.ndarray
-
-
 @dataclass
 class Tree:
     """A tree that predicts from binned rows. Its ``number`` seeds its random draws."""
@@ -112,33 +101,44 @@ class Tree:
         """Tell whether the tree has all the leaves that it may have."""
         return (len(self.nodes) + 1) // 2 == settings.max_leaves
 
-    def grow_on(self, shard: Shard, settings: TreeSettings) -> Self:
-        """Grow the whole tree on a shard that holds all of its samples and lags.
+    def follow(self, node: int, path: str) -> int | None:
+        """Walk down from a node by a path such as ``"LRL"``; None if the tree ends before it."""
+        for side in path:
+            if not (left := int(self.nodes["left"][node])):
+                return None
+            node = left + (side == "R")
+        return node
+
+    def grow_on(self, shard: Shard, settings: TreeSettings, start: int = ROOT) -> dict[str, Split]:
+        """Grow everything below a leaf from a shard of all samples and lags; list splits by path.
 
         Under a limit on the leaves, it grows level by level with the largest gains first. Otherwise
         the order does not matter, and depth first keeps the fewest histograms at a time.
         """
         weights, flat = self._sample_weights(shard.ids, settings), shard.bins.ravel()
         offsets = shard.starts * shard.bins.shape[1]
+        found, waiting = {}, {}
 
-        def searched(leaf: int, samples: np.ndarray, histogram: np.ndarray) -> _Waiting:
-            found = self.search(histogram, 0, settings)
-            return _Waiting(-self.nodes["depth"][leaf], found, leaf, samples, histogram)
+        def search(path: str, samples: np.ndarray, histogram: np.ndarray) -> None:
+            found[path], waiting[path] = self.search(histogram, 0, settings), (samples, histogram)
 
-        drawn = np.flatnonzero(weights)
-        waiting = [searched(ROOT, drawn, shard.histogram(drawn, weights))]
+        def urgency(path: str) -> tuple:
+            return split_order(path, found[path]) if settings.max_leaves else (len(path),)
+
+        drawn = np.flatnonzero((weights > 0) & (self.leaves(shard.bins, shard.starts) == start))
+        search("", drawn, shard.histogram(drawn, weights))
         while waiting:
-            if settings.max_leaves:
-                waiting.sort()
-            _, found, leaf, samples, histogram = waiting.pop()
-            if children := self.split(leaf, found, settings):
-                smaller, larger = children
-                in_smaller = (flat[offsets[samples] + found.pos] > found.bin) == (smaller > larger)
-                part = shard.histogram(samples[in_smaller], weights)
+            path = max(waiting, key=urgency)
+            best, (samples, histogram) = found[path], waiting.pop(path)
+            if self.split(self.follow(start, path), best, settings) and not self.is_full(settings):
+                goes_right = flat[offsets[samples] + best.pos] > best.bin
+                sides = {"L": samples[~goes_right], "R": samples[goes_right]}
+                smaller, larger = sorted(sides, key=lambda side: len(sides[side]))
+                part = shard.histogram(sides[smaller], weights)
                 histogram -= part
-                waiting.append(searched(larger, samples[~in_smaller], histogram))
-                waiting.append(searched(smaller, samples[in_smaller], part))
-        return self
+                search(path + smaller, sides[smaller], part)
+                search(path + larger, sides[larger], histogram)
+        return found
 
     def _sample_weights(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:
         """Subsample for boosting. A forest draws Poisson counts, the bootstrap of a large table."""
@@ -158,6 +158,11 @@ class Tree:
         return (mixed >> np.uint64(11)) * 2.0**-53
 
 
+def split_order(path: str, found: Sequence[float]) -> tuple:
+    """Rank splits that compete for a tree's last leaves: the greatest goes first."""
+    return -len(path), found
+
+
 def sum_of_trees(trees: Sequence[Tree], bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Add up the predictions of trees, of which there may be none."""
     return sum((tree.predict(bins, starts) for tree in trees), np.zeros(len(starts)))
