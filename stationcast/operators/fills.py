@@ -4,8 +4,10 @@ Within a block a window finds the nearest value. For series that were cut, one s
 block carries the nearest value across the cuts.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ def with_nearest(layout: Layout, earlier: Sequence[str] = (), later: Sequence[st
     window = layout.window
     nearest = {f"{name}_earlier": _earlier(name, window) for name in earlier}
     nearest |= {f"{name}_later": _later(name, window) for name in later}
-    if layout.is_cut:
+    if layout.maybe_cut is not None:
         carried = _carried_values(layout, earlier, later)
         layout = replace(layout, df=carried.attach(layout.df, "left"))
         nearest = {name: F.coalesce(in_block, name) for name, in_block in nearest.items()}
@@ -59,8 +61,9 @@ def interpolate(layout: Layout, names: Sequence[str], drop_unfilled: bool = Fals
     """
     anchored = with_anchors(layout, names, "idx")
     if drop_unfilled:
-        anchors = (F.coalesce(name, f"{name}_earlier", f"{name}_later") for name in names)
-        anchored = replace(anchored, df=anchored.df.where(sum(anchors).isNotNull()))
+        # One condition per column: Spark's planning time is exponential in the width of each.
+        found = (F.coalesce(n, f"{n}_earlier", f"{n}_later").isNotNull() for n in names)
+        anchored = replace(anchored, df=anchored.df.where(reduce(operator.and_, found)))
     filled = {name: F.coalesce(name, on_line(name, F.col("idx"))) for name in names}
     return _only_columns_of(layout, anchored.with_columns(filled))
 
@@ -103,7 +106,8 @@ def _carried_values(layout: Layout, earlier: Sequence[str], later: Sequence[str]
             output = f"{name}_{side}"
             edges.append(edge(name, F.when(F.isnotnull(name), F.col("idx"))).alias(output))
             carried.append(nearest(output, blocks).alias(output))
-    summary = layout.df.where(F.isnotnull(BLOCK)).groupBy(*block_keys).agg(*edges)
+    cut = layout.df.where(layout.maybe_cut & F.isnotnull(BLOCK))
+    summary = cut.groupBy(*block_keys).agg(*edges)
     return Lookup(summary.select(*block_keys, *carried), block_keys, has_hot_keys=False)
 
 

@@ -5,10 +5,10 @@ series into blocks of neighbouring days instead, and copies the few rows that a
 across each cut. One shuffle then serves the row numbers and any number of windows.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationcast.functions.clock import STEP_SECONDS, steps_between
@@ -20,6 +20,9 @@ MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 16_384, 262_144
 BLOCKS_PER_CORE, PIECES_PER_BLOCK = 16, 32
 MIN_TASK_ROWS, MAX_TASK_ROWS = 4_096, 1_048_576
 
+# If fewer series than this are long, a filter names them, so that planning reads only their rows.
+MOST_NAMED_SERIES = 256
+
 _CELL = "_cell"
 _IS_COPY = "_is_copy"
 
@@ -57,11 +60,12 @@ class Layout:
 
     ``df`` adds ``idx``, the position in the series from 0, ``series_rows``, its length, and
     ``series_start``, its earliest time. ``BLOCK`` is null for a series that was left whole.
+    ``maybe_cut`` is a cheap filter that keeps at least the series that were cut, if any were.
     """
 
     df: DataFrame
     series: Series
-    is_cut: bool
+    maybe_cut: Column | None
     before: int = 0
     after: int = 0
 
@@ -102,7 +106,8 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
     always holds more than ``before`` rows of its own, or the whole series.
     """
     spark = df.sparkSession
-    total, longest = _total_and_longest(df, series)
+    largest = df.rollup(*series.keys).count().orderBy(F.desc("count")).take(MOST_NAMED_SERIES)
+    total = largest[0]["count"] if largest else 0
     fair_share = total // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     block_rows = series.block_rows or min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     block_rows = max(block_rows, before + 1)
@@ -112,9 +117,9 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
     whole = whole_partition(window)
     position = F.row_number().over(window).cast("long") - 1
     length, start = F.count("*").over(whole), F.min(series.time).over(whole)
-    is_cut = longest > block_rows
-    if is_cut:
-        rows, cells = _cells(df, series, block_rows)
+    maybe_cut = _long_series_filter(largest, series, block_rows)
+    if maybe_cut is not None:
+        rows, cells = _cells(df, maybe_cut, series, block_rows)
         routes = _routes(cells, series, block_rows, before, after)
         routes = Lookup(routes, [*series.keys, _CELL], has_hot_keys=False)
         blocks = routes.attach(rows, "left").drop(_CELL).repartition(tasks, *series.keys, BLOCK)
@@ -133,7 +138,7 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
             _IS_COPY: F.lit(False),
         }
     indexed = blocks.withColumns(columns).drop("_offset", "_length", "_start")
-    return Layout(indexed, series, is_cut, before, after)
+    return Layout(indexed, series, maybe_cut, before, after)
 
 
 def whole_partition(window: WindowSpec) -> WindowSpec:
@@ -198,14 +203,19 @@ def _block_window(series: Series) -> WindowSpec:
     return Window.partitionBy(*series.keys, BLOCK).orderBy(*series.order)
 
 
-def _total_and_longest(df: DataFrame, series: Series) -> tuple[int, int]:
-    """Count the rows of the table and of its longest series: the two largest counts of a rollup."""
-    counts = df.rollup(*series.keys).count().orderBy(F.desc("count")).take(2)
-    return (counts[0]["count"], counts[-1]["count"]) if counts else (0, 0)
+def _long_series_filter(largest: Sequence[Row], series: Series, block_rows: int) -> Column | None:
+    """From the largest counts of a rollup, whose grand total has no key, tell which are long."""
+    long = [row[0] for row in largest if row["count"] > block_rows]
+    if len(long) == MOST_NAMED_SERIES:
+        return F.lit(True)
+    named = [key for key in long if key is not None]
+    return F.col(series.keys[0]).isin(named) if named else None
 
 
-def _cells(df: DataFrame, series: Series, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Tag rows with small cells that follow the series' order, and count the rows of each cell.
+def _cells(
+    df: DataFrame, maybe_cut: Column, series: Series, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Tag rows with small cells that follow the series' order, and size the cells of long series.
 
     A cell is a day at first. One that overfills a block is divided, again and again if need be.
     """
@@ -222,7 +232,7 @@ def _cells(df: DataFrame, series: Series, block_rows: int) -> tuple[DataFrame, D
 
     rows = df.withColumn(_CELL, time.cast("date"))
     while True:
-        cells = materialize(rows.groupBy(*cell_keys).agg(*extent))
+        cells = materialize(rows.where(maybe_cut).groupBy(*cell_keys).agg(*extent))
         crowded = cells.where((F.col("_size") > block_rows) & is_divisible)
         if crowded.isEmpty():
             return rows, cells

@@ -105,6 +105,13 @@ def test_rolling_statistics_of_any_size_equal_those_of_each_frame(spark):
         np.testing.assert_allclose(found, expected, rtol=1e-8)
 
 
+def test_series_may_have_several_keys(spark):
+    rows = one_series(spark, list(range(200))).withColumn("sensor", F.col("obs_id") % 2)
+    series = Series(keys=("station", "sensor"), block_rows=30)
+    layout = moving(rows, {"lag": windows.lagged("temp", 1)}, series)
+    assert column(layout.rows(), "lag") == [None, None, *range(198)]
+
+
 def test_a_window_may_not_reach_beyond_its_layout(spark):
     with pytest.raises(ValueError, match="before=2"):
         lay_out(one_series(spark, [1]), before=1).with_moving({"lag": windows.lagged("temp", 2)})

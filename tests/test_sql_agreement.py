@@ -8,17 +8,18 @@ from tests.support import compare_with_sql, sql_of
 
 STATED_QUERIES = [name for name in QUERIES if sql_of(name)]
 ORDERED_QUERIES = [
-    "series_index",
-    "find_gaps",
-    "half_hour_grid",
-    "rolling_statistics",
-    "fill_missing",
-    "tree_features",
-    "horizon_features",
-    "standardize_covariates",
+    *(n for n in STATED_QUERIES if QUERIES[n].__module__.endswith(("series", "preparation"))),
     "no_change_hourly_mae",
+    "skill_over_no_change",
+]
+LOOKUP_QUERIES = [
+    "save_progress",
+    "filter_station_reports",
+    "lag_features",
+    "group_normalize",
+    "robust_scale",
+    "horizon_windows",
 ]
-LOOKUP_QUERIES = ["lag_features", "group_normalize", "filter_station_reports"]
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +38,7 @@ def in_blocks(spark, data_dir):
 def without_broadcasts(spark, data_dir):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(series, "MAX_BLOCK_ROWS", 100)
+        patch.setattr(series, "MOST_NAMED_SERIES", 5)
         patch.setattr(joins, "BROADCAST_CELLS", 0)
         return compare_with_sql(spark, data_dir, LOOKUP_QUERIES)
 
