@@ -70,7 +70,7 @@ def pages_to_observations(spark: SparkSession, pages_path: str, output: str) ->
     observations = SnapshotTable(spark, f"{output}/observations")
     if observations.finished():
         return observations.read()
-    with cached(decoding.decode_reports(spread(lines))) as decoded:
+    with cached(decoding.decode_reports(spread(lines, tasks_per_core=2))) as decoded:
         return observations.replace(decoded.orderBy("station", "datetime", "page_id", "line_no"))
 
 
