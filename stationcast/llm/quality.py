@@ -151,9 +151,12 @@ def _measure(text: Column, split: Column) -> Column:
 
 
 def _repeated_words(split: Column) -> Column:
-    """Count the words that lie in a window which the text holds more than once."""
+    """Count the words that lie in a window which the text holds more than once.
+
+    Windows are compared by 64-bit hash, and sorted only in the few texts that have a repeat.
+    """
     starts = F.sequence(F.lit(1), F.size(split) - (REPEAT_WINDOW - 1))
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(split, at, REPEAT_WINDOW)))
+    windows = F.transform(starts, lambda at: F.xxhash64(F.slice(split, at, REPEAT_WINDOW)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -167,9 +170,9 @@ def _repeated_words(split: Column) -> Column:
 
         return F.aggregate(F.transform(repeated, new_words), F.lit(0), lambda a, b: a + b)
 
-    def count(texts: Column) -> Column:
-        entries = F.arrays_zip(texts.alias("window"), starts.alias("start"))
-        has_repeats = F.size(F.array_distinct(texts)) < F.size(texts)
+    def count(hashes: Column) -> Column:
+        entries = F.arrays_zip(hashes.alias("window"), starts.alias("start"))
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(let(F.sort_array(entries), repeated_starts), covered))
 
     return F.coalesce(F.when(F.size(split) > REPEAT_WINDOW, let(windows, count)), F.lit(0))
