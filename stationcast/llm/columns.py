@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.llm.storage import shuffled
+
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -53,4 +55,5 @@ def keyed(docs: DataFrame, *replaced: str) -> DataFrame:
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Return, once each, the documents whose key is not in the column ``doc`` of ``unwanted``."""
     distinct = keyed(docs).dropDuplicates(["doc"])
-    return distinct.join(unwanted.select("doc").distinct(), "doc", "left_anti").select("row.*")
+    keys = shuffled(unwanted.select("doc").distinct())
+    return distinct.join(keys, "doc", "left_anti").select("row.*")

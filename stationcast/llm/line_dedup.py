@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.columns import WHITESPACE, document_key, keyed, let, lower_ascii, whole_text
 from stationcast.llm.salting import join_salted, salt, salts_seen
-from stationcast.llm.storage import Scratch, store
+from stationcast.llm.storage import Scratch, shuffled, store
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int = 20) -> DataFrame:
-    """Return every row with its shared lines gone from ``text``, plus ``n_lines`` and ``n_dropped``.
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = 3, min_length: int = 20, with_counts: bool = True
+) -> DataFrame:
+    """Return every row with its shared lines gone from ``text``.
+
+    ``with_counts`` adds ``n_lines``, counted before, and ``n_dropped``.
 
     Lines are compared without surrounding white space and with A to Z lower-cased. One of at least
     ``min_length`` characters that ``min_documents`` distinct ids hold stays only in the largest of
@@ -25,15 +29,16 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 3, min_length: int =
 
     split = F.split(whole_text("row.text"), "\n")
     text = F.when(F.col("positions").isNull(), F.col("row.text")).otherwise(let(split, _reassemble))
+    counts = ("n_lines", "n_dropped") if with_counts else ()
     return (
-        keyed(docs, "n_lines", "n_dropped")
-        .join(dropped, "doc", "left")
+        keyed(docs, *counts)
+        .join(shuffled(dropped), "doc", "left")
         .select(
             F.col("row").withField("text", text).alias("row"),
             F.size(split).cast("long").alias("n_lines"),
             F.coalesce(F.array_size("positions"), F.lit(0)).cast("long").alias("n_dropped"),
         )
-        .select("row.*", "n_lines", "n_dropped")
+        .select("row.*", *counts)
     )
 
 

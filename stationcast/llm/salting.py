@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationcast.llm.storage import shuffled
+
 SALTS = 64
 
 
@@ -35,4 +37,4 @@ def join_salted(
     every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
     seen = F.filter(every_salt, lambda bit: F.bit_get("salts", bit) == 1)
     copies = groups.withColumn("salt", F.explode(seen)).drop("salts")
-    return rows.join(copies, [*keys, "salt"], how)
+    return rows.join(shuffled(copies), [*keys, "salt"], how)

@@ -31,6 +31,14 @@ class Scratch:
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast in a join.
+
+    Spark would judge by the compressed files, which can be a twentieth of the size in memory.
+    """
+    return table.hint("merge")
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
