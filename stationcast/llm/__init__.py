@@ -10,3 +10,10 @@ They take a table with an integer ``doc_id`` and a string ``text``, and share th
 - Other columns never affect a result. Operators that return documents pass them through, except
   those named like a result column, which are replaced.
 """
+
+from pyspark import cloudpickle
+
+import stationcast
+
+# Task functions travel with their jobs, so executors need the dependencies but not this package.
+cloudpickle.register_pickle_by_value(stationcast)

@@ -3,18 +3,24 @@
 Each query applies one operator, with its production settings, to ``<data_dir>/documents.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm import quality
+from stationcast.llm import bpe, language_model, quality, toxicity
 from stationcast.llm.columns import whole_text
 from stationcast.llm.exact_dedup import find_exact_duplicates
 from stationcast.llm.line_dedup import drop_shared_lines
 from stationcast.llm.mixing import Mix
+from stationcast.llm.near_dedup import find_near_duplicates
+from stationcast.llm.pii import find_personal_data
+from stationcast.llm.pii_patterns import KINDS
+from stationcast.llm.storage import store
+from stationcast.llm.substring_dedup import remove_repeated_passages
 from stationcast.sources.tables import read_as_found
 
 # Dealt out, repeating, to the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
+TOXIC_FROM = 0.3
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +40,23 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and the terms that would disclose it."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return find_personal_data(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines that each document loses because three or more documents share them."""
     return drop_shared_lines(_texts(spark, data_dir)).select(
@@ -41,6 +64,24 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from three quarters of ``labels.parquet``."""
+    held_out = _in_fold(2, of=4)
+    docs = read_as_found(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    labels = read_as_found(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score(docs, toxicity.fit_classifier(docs, labels))
+    scored = store(scored.drop("text"), "toxicity-scores")
+    thresholds = toxicity.calibrate(scored, labels, TOXIC_FROM)
+    return toxicity.flag(scored, thresholds, TOXIC_FROM).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "flagged",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the mix takes from each document, beside its source's target."""
     ledger = Mix(read_as_found(spark, data_dir, "documents"), SOURCE_WEIGHTS).ledger()
@@ -48,6 +89,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a trigram model of nine tenths of them."""
+    held_out, docs = _in_fold(0, of=10), _texts(spark, data_dir)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each document the largest id among those with the same text."""
     found = find_exact_duplicates(_texts(spark, data_dir), keep="largest")
@@ -55,5 +112,32 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words that each document loses to passages of 50 words in earlier ones."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into tokens and decode them again."""
+    return bpe.decode(bpe.encode(_texts(spark, data_dir), packed=True)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles are at least 85% alike."""
+    return find_near_duplicates(_texts(spark, data_dir), percent=85).drop("doc")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Tell whether a document is held out. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_found(spark, data_dir, "documents").select("doc_id", "text")
