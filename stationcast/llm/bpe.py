@@ -22,16 +22,18 @@ from tokenizers import Tokenizer
 
 from stationcast.llm.batches import as_lists, map_texts, split_words
 
-# The most words, and the most pairs of tokens, whose answers a worker remembers.
-REMEMBERED = 300_000
+# How much a worker remembers of encoded words, and of which tokens may follow which.
+REMEMBERED_BYTES, REMEMBERED_PAIRS = 40 << 20, 300_000
 # One trie holds the new words of this much text.
-TRIE_BYTES = 5 << 20
+TRIE_BYTES = 4 << 20
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = {byte: 256 + i for i, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 # The last letter of a word is a symbol of its own, this far above the letter.
 _LAST = 1024
+_NO_TOKEN = -1
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # The text rules of word-level vocabularies. Under them no token spans or keeps white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -107,45 +109,53 @@ class Merges:
             self._parts.append((self._numbers[symbols[left]], self._numbers[symbols[right]]))
         self._merged = {parts: number for number, parts in enumerate(self._parts) if parts}
         self._packed = [ids[token].to_bytes(4, "little") for token in symbols]
+        self._lengths = [len(symbol) for symbol in symbols.values()]
         self._neighbours: dict[int, bool] = {}
+        self._guesses: dict[int, int] = {}
 
     def encode(self, words: Iterable[str]) -> dict[str, bytes]:
         """Return the packed ids of distinct words, by one depth-first walk through their trie."""
-        if len(self._neighbours) > REMEMBERED:
-            self._neighbours.clear()
-        number_of, neighbours, packed = self._numbers.get, self._neighbours, self._packed
-        # The path from the root: for each depth, the last token and the depth at which it starts.
-        tokens, starts, path, encoded = [-1], [0], "", {}
+        for memory in (self._neighbours, self._guesses):
+            if len(memory) > REMEMBERED_PAIRS:
+                memory.clear()
+        guess, fits = self._guesses.get, self._neighbours.get
+        packed, lengths = self._packed, self._lengths
         marked = {word[:-1] + self._last_letter[word[-1]]: word for word in words}
-        for word in sorted(marked):
-            shared = min(len(path), len(word))
-            if shared > 32:
-                shared = len(os.path.commonprefix((path, word)))
-            while not word.startswith(path[:shared]):
-                shared -= 1
-            del tokens[shared + 1 :], starts[shared + 1 :]
-            for depth in range(shared + 1, len(word) + 1):
-                for start in range(depth - 1, -1, -1):
-                    token = number_of(word[start:depth])
-                    if token is None:
-                        continue
-                    if not start:
-                        break
-                    pair = tokens[start] << 32 | token
-                    fits = neighbours.get(pair)
-                    if fits is None:
-                        fits = neighbours[pair] = self._can_follow(tokens[start], token)
-                    if fits:
-                        break
-                tokens.append(token)
-                starts.append(start)
-            path, depth, ids = word, len(word), []
+        ordered, encoded = sorted(marked), {}
+        # The last token of each prefix on the path from the root.
+        path = [_NO_TOKEN]
+        for word, depth in zip(ordered, _shared_lengths(ordered)):
+            del path[depth + 1 :]
+            token = path[-1]
+            for letter in word[depth:]:
+                token = guess(token << 11 | ord(letter))
+                if token is None or (n := lengths[token]) > 1 and not fits(path[-n] << 20 | token):
+                    token = self._search(path, word)
+                path.append(token)
+            depth, ids = len(word), []
             while depth:
-                ids.append(packed[tokens[depth]])
-                depth = starts[depth]
-            encoded[marked[word]] = b"".join(ids[::-1])
+                ids.append(packed[token := path[depth]])
+                depth -= lengths[token]
+            ids.reverse()
+            encoded[marked[word]] = b"".join(ids)
         return encoded
 
+    def _search(self, path: list[int], word: str) -> int:
+        """Find the one token that ends the next prefix and may follow the token before it."""
+        end = len(path)
+        for start in reversed(range(end)):
+            if (token := self._numbers.get(word[start:end])) is None:
+                continue
+            pair = path[start] << 20 | token
+            if pair not in self._neighbours:
+                self._neighbours[pair] = not start or self._can_follow(path[start], token)
+            if self._neighbours[pair]:
+                break
+        # The last token and the new letter spell this one, so it is worth trying after them again.
+        if end - start == 1 or end - start <= self._lengths[path[-1]] + 1:
+            self._guesses[path[-1] << 11 | ord(word[end - 1])] = token
+        return token
+
     def _can_follow(self, left: int, right: int) -> bool:
         """Undo two tokens' merges, latest first, and see that none across their border came sooner."""
         limit = len(self._parts)
@@ -182,23 +192,15 @@ class Codec:
             and all(len(text.split()) == 1 for text in added)
         )
         self._find_words = regex.compile(_WORD_PATTERN).findall
-        self._known: dict[str, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """Return the packed ids of each text."""
         if not self._is_word_level:
-            return pa.array(self._encode_all(texts.fill_null("").to_pylist()), pa.binary())
+            return self._encode_all(texts.fill_null("").to_pylist())
         split = split_words(texts)
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._known.get, distinct)), object)
-        new = np.flatnonzero(np.equal(ids, None))
-        ids[new] = np.array(self._encode_all(distinct[new]), object)
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        recurring = new[np.bincount(coded.indices, minlength=len(distinct))[new] > 1]
-        self._known.update(zip(distinct[recurring], ids[recurring]))
-        by_word = pa.array(ids, pa.binary()).take(coded.indices)
+        by_word = self._encode_distinct(coded.dictionary).take(coded.indices)
         return pc.binary_join(as_lists(by_word, split.value_lengths()), b"")
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -215,11 +217,29 @@ class Codec:
             return pc.binary_join(lists, " ")
         return pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
 
-    def _encode_all(self, texts: Iterable[str]) -> list[bytes]:
-        split = [self._words_of(text) for text in texts]
-        encoded = self._merges.encode(set(chain.from_iterable(split)) - {*self._added.values()})
-        encoded |= {ids: ids for ids in self._added.values()}
-        return [b"".join([encoded[word] for word in words]) for words in split]
+    def _encode_distinct(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Encode the words that this worker has not met, and look up the others."""
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._known.slice(0, 0)
+        # The few words at hand go into the hash table, and the many known ones are streamed past.
+        places = pc.index_in(self._known["word"], words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        learned = pa.record_batch([new, self._encode_all(np.asarray(new))], schema=_KNOWN)
+        self._known = pa.concat_batches([self._known, learned])
+        return self._known["ids"].take(rows)
+
+    def _encode_all(self, texts: Iterable[str]) -> pa.BinaryArray:
+        words, counts = [], []
+        for own in map(self._words_of, texts):
+            words += own
+            counts.append(len(own))
+        added = {ids: ids for ids in self._added.values()}
+        encoded = self._merges.encode(set(words).difference(added)) | added
+        by_word = pa.array(map(encoded.get, words), pa.binary())
+        return pc.binary_join(as_lists(by_word, counts), b"")
 
     def _words_of(self, text: str) -> list[str | bytes]:
         """Cut a text into byte-level words, with the packed id in place of each added token."""
@@ -238,6 +258,20 @@ class Codec:
         return [word for word, _ in self._rules.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _shared_lengths(ordered: list[str]) -> list[int]:
+    """Tell how many letters each of the sorted words shares with the one before it."""
+    letters = np.frombuffer("".join(ordered).encode("utf-16-le"), "<u2")
+    lengths = np.fromiter(map(len, ordered), np.int64, len(ordered))
+    starts, shared = lengths.cumsum() - lengths, np.zeros_like(lengths)
+    alike = np.arange(1, len(ordered))
+    while len(alike):
+        depth = shared[alike[0]]
+        alike = alike[np.minimum(lengths[alike], lengths[alike - 1]) > depth]
+        alike = alike[letters[starts[alike] + depth] == letters[starts[alike - 1] + depth]]
+        shared[alike] += 1
+    return shared.tolist()
+
+
 def _check_supported(settings: dict) -> None:
     model = settings["model"]
     options = ("dropout", "continuing_subword_prefix", "ignore_merges")
