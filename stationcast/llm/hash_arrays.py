@@ -8,6 +8,7 @@ present one about four times in a billion.
 
 import os
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import Self
 from urllib.parse import urlsplit
@@ -27,11 +28,15 @@ MOST_MAPPED = 8192
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``width`` counts per key, in files whose paths begin with ``prefix``."""
+    """A table of ``width`` counts per key, in files whose paths begin with ``prefix``.
+
+    One that ``is_numbered`` also gives its keys numbers, the smallest to those with a large first count.
+    """
 
     prefix: str
     n_shards: int
     width: int
+    is_numbered: bool = False
     is_fetched: bool = False
     _mapped: dict[int, dict] = field(default_factory=dict, compare=False, repr=False)
 
@@ -53,6 +58,8 @@ class HashArrays:
             "rows": np.column_stack([column[examples] for column in counts]).astype("i8").ravel(),
             "uses": np.bincount(codes),
         }
+        if self.is_numbered:
+            arrays["ranks"] = narrow((~counts[0][order]).argsort(kind="stable").argsort())
         batch = pa.record_batch(
             {name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
         )
@@ -76,30 +83,35 @@ class HashArrays:
             context.addFile(file.getPath().toString())
         return replace(self, is_fetched=True)
 
-    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return a number for each hash and its row of counts, or zeros if it is absent.
+    def lookup(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the row of counts of each hash, or zeros if it is absent."""
+        counts = np.zeros((len(hashes), self.width), np.int64)
+        for shard, found, places in self._matches(hashes):
+            counts[found] = self.census(shard)[0].take(self._arrays(shard)["codes"][places], axis=0)
+        return counts
 
-        The keys are numbered from 1, nearly without gaps.
-        """
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Return the number of each hash, from 1 and nearly without gaps, or 0 if it is absent."""
         numbers = np.zeros(len(hashes), np.uint64)
-        counts = np.zeros((len(hashes), self.width), np.int64)
-        shards = narrow(shard_of(hashes, self.n_shards))
-        order = shards.argsort(kind="stable")
-        for asked in np.split(order, run_starts(shards[order]))[1:]:
-            shard = int(shards[asked[0]])
-            arrays = self._arrays(shard)
-            if len(arrays["keys"]):
-                places, is_present = self._search(arrays, hashes[asked])
-                found, places = asked[is_present], places[is_present]
-                numbers[found] = places * self.n_shards + shard + 1
-                counts[found] = self.census(shard)[0].take(arrays["codes"][places], axis=0)
-        return numbers, counts
+        for shard, found, places in self._matches(hashes):
+            numbers[found] = self._arrays(shard)["ranks"][places] * np.uint64(self.n_shards) + shard + 1
+        return numbers
 
     def census(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the distinct rows of counts in a shard, and how many keys have each."""
         arrays = self._arrays(shard)
         return arrays["rows"].reshape(-1, self.width), arrays["uses"]
 
+    def _matches(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Yield each shard, which of the hashes it has, and where."""
+        shards = narrow(shard_of(hashes, self.n_shards))
+        order = shards.argsort(kind="stable")
+        for asked in np.split(order, run_starts(shards[order]))[1:]:
+            arrays = self._arrays(shard := int(shards[asked[0]]))
+            if len(arrays["keys"]):
+                places, is_present = self._search(arrays, hashes[asked])
+                yield shard, asked[is_present], places[is_present]
+
     def _search(self, arrays: dict, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bisect the buckets of all the hashes at once."""
         keys, wanted = arrays["keys"], hashes.astype(np.uint32)

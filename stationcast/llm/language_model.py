@@ -60,7 +60,7 @@ class LanguageModel:
         context = np.array([self.empty_context])
         for order, (table, discounts) in enumerate(zip(self.grams, self.discounts), 1):
             gram = _grams(ids, places, order)
-            _, found = table.lookup(np.append(_hash(gram), _hash([np.zeros(1, np.uint64)] * order)))
+            found = table.lookup(np.append(_hash(gram), _hash([np.zeros(1, np.uint64)] * order)))
             count, total = found[:-1, 0], context[:, 0]
             kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(context[:, k] * discount for k, discount in enumerate(discounts, 1))
@@ -82,7 +82,9 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     prefix = new_folder(spark, "language-model")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
-    vocabulary = HashArrays(f"{prefix}-words", math.ceil(n_bytes / VOCABULARY_SHARD_BYTES), 1)
+    # Frequent words get small ids, which makes blocks of n-grams compress well.
+    n_shards = math.ceil(n_bytes / VOCABULARY_SHARD_BYTES)
+    vocabulary = HashArrays(f"{prefix}-words", n_shards, width=1, is_numbered=True)
     blocks = texts.mapInArrow(partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
     _store_level(blocks, vocabulary, 1).count()
     vocabulary = vocabulary.published(spark.sparkContext)
@@ -174,7 +176,7 @@ def _count_grams(vocabulary: HashArrays, order: int, n_shards: int, batches: Bat
     def occurrences() -> Iterator[Records]:
         for batch in sliced(batches):
             hashes, which, places = _tokens(batch["text"])
-            ids = records.narrow(vocabulary.lookup(_hash([hashes]))[0])[which]
+            ids = records.narrow(vocabulary.numbers(_hash([hashes])))[which]
             yield [*_grams(ids, places, order), np.ones(len(ids), np.uint8)]
 
     return (_send(rows, order, n_shards) for rows in records.gathered(occurrences()))
@@ -221,7 +223,8 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[lis
 
 def _score_slice(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     hashes, which, places = _tokens(texts)
-    ids, counts = model.vocabulary.lookup(_hash([hashes]))
+    keys = _hash([hashes])
+    ids, counts = model.vocabulary.numbers(keys), model.vocabulary.lookup(keys)
     mass = model.n_tokens + BASE_SMOOTHING * (model.n_types + 1)
     per_token = (
         np.ones(len(which), np.int64),

@@ -69,7 +69,7 @@ def stored(tmp_path):
     random = np.random.default_rng(0)
     hashes = random.integers(0, 2**64, 50_000, np.uint64)
     counts = [random.integers(0, 3, 50_000, np.uint8), random.integers(0, 2**40, 50_000, np.uint64)]
-    table = HashArrays(f"file:{tmp_path}/table", n_shards=3, width=2)
+    table = HashArrays(f"file:{tmp_path}/table", n_shards=3, width=2, is_numbered=True)
     for shard in range(3):
         own = records.shard_of(hashes, 3) == shard
         table.write_shard(shard, hashes[own], [column[own] for column in counts])
@@ -78,16 +78,17 @@ def stored(tmp_path):
 
 def test_mapped_arrays_find_every_key_and_no_other(stored):
     table, hashes, counts = stored
-    numbers, found = table.lookup(hashes)
-    assert (found == counts).all() and len(set(numbers) - {0}) == len(hashes)
-    assert not any(part.any() for part in table.lookup(hashes + 1))
+    numbers = table.numbers(hashes)
+    assert (table.lookup(hashes) == counts).all() and len(set(numbers) - {0}) == len(hashes)
+    assert numbers[counts[:, 0] == 2].max() < numbers[counts[:, 0] == 0].min()
+    assert not table.lookup(hashes + 1).any() and not table.numbers(hashes + 1).any()
 
 
 def test_arrays_in_a_store_that_cannot_be_mapped_are_fetched(spark, stored, monkeypatch):
     table, hashes, counts = stored
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda uri: False)
     fetched = table.published(spark.sparkContext)
-    assert fetched.is_fetched and (fetched.lookup(hashes)[1] == counts).all()
+    assert fetched.is_fetched and (fetched.lookup(hashes) == counts).all()
 
 
 def test_blocks_return_the_records_of_each_shard():
