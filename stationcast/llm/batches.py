@@ -138,9 +138,11 @@ class SpanHashes:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ values >> 30
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        values *= np.uint64(factor)
+        values ^= values >> shift
+    return values
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

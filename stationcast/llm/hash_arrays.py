@@ -19,7 +19,7 @@ import pyarrow.fs
 from pyspark import SparkContext, SparkFiles
 
 from stationcast.llm.batches import mix, run_starts
-from stationcast.llm.records import Records, narrow, shard_of
+from stationcast.llm.records import Records, narrow, shard_of, sort_order
 
 KEYS_PER_BUCKET = 16
 # The most files of a table that a worker keeps mapped, well below the limit of a process.
@@ -44,7 +44,7 @@ class HashArrays:
         """Store the distinct keys of a shard. The file appears whole, so a task may be repeated."""
         n_buckets = len(hashes) // KEYS_PER_BUCKET + 1
         buckets, lower = self._buckets(hashes, n_buckets), hashes.astype(np.uint32)
-        order = (buckets << 32 | lower).argsort()
+        order = sort_order(buckets.view(np.uint64) << 32 | lower)
         row_hashes = np.zeros(len(hashes), np.uint64)
         for column in counts:
             row_hashes = mix(row_hashes + column + 1)
@@ -85,10 +85,12 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """Return the row of counts of each hash, or zeros if it is absent."""
-        counts = np.zeros((len(hashes), self.width), np.int64)
+        rows, n_rows = [np.zeros((1, self.width), np.int64)], 1
+        row_numbers = np.zeros(len(hashes), np.int32)
         for shard, found, places in self._matches(hashes):
-            counts[found] = self.census(shard)[0].take(self._arrays(shard)["codes"][places], axis=0)
-        return counts
+            rows.append(self.census(shard)[0].take(self._arrays(shard)["codes"].take(places), 0))
+            row_numbers[found] = np.arange(n_rows, n_rows := n_rows + len(found), dtype=np.int32)
+        return np.concatenate(rows).take(row_numbers, 0)
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Return the number of each hash, from 1 and nearly without gaps, or 0 if it is absent."""

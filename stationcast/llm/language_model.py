@@ -54,19 +54,20 @@ class LanguageModel:
     n_tokens: int
     n_types: int
 
-    def log_probabilities(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Return the log10 probability of each token, given its id and its place in its text."""
-        probability = np.full(len(ids), 1 / (self.n_types + 1))
-        context = np.array([self.empty_context])
-        for order, (table, discounts) in enumerate(zip(self.grams, self.discounts), 1):
-            gram = _grams(ids, places, order)
-            found = table.lookup(np.append(_hash(gram), _hash([np.zeros(1, np.uint64)] * order)))
-            count, total = found[:-1, 0], context[:, 0]
-            kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = sum(context[:, k] * discount for k, discount in enumerate(discounts, 1))
-            np.divide(kept + freed * probability, total, out=probability, where=total > 0)
-            # The extra last row is the context of a text's first token.
-            context = found[np.where(places > 0, np.arange(len(ids)), 0) - 1, 1:]
+    def log_probabilities(self, ids: np.ndarray, which: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Return the log10 probability of each token ``ids[which]``, given its place in its text."""
+        uniform = np.full(len(ids), 1 / (self.n_types + 1))
+        # Every lookup ends with an extra row: the context of a text's first token.
+        found = self.grams[0].lookup(_hash([np.append(ids, np.uint64(0))]))
+        empty = np.array([self.empty_context])
+        probability = _interpolate(found[:-1, 0], empty, self.discounts[0], uniform)[which]
+        previous = np.where(places > 0, np.roll(which, 1), -1)
+        for order in range(2, len(self.grams) + 1):
+            context = found.take(previous, axis=0)[:, 1:]
+            hashes = _hash(_grams(ids[which], places, order)), _hash(np.zeros((order, 1), np.uint64))
+            found = self.grams[order - 1].lookup(np.concatenate(hashes))
+            probability = _interpolate(found[:-1, 0], context, self.discounts[order - 1], probability)
+            previous = np.where(places > 0, np.arange(len(places)), 0) - 1
         return np.log10(probability)
 
 
@@ -139,6 +140,16 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
+def _interpolate(
+    counts: np.ndarray, contexts: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray
+) -> np.ndarray:
+    """Spread what the discounts free by the ``lower`` order, which an unseen context leaves as is."""
+    kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
+    freed = sum(contexts[:, k] * discount for k, discount in enumerate(discounts, 1))
+    is_unseen = contexts[:, 0] == 0
+    return (kept + (freed + is_unseen) * lower) / (contexts[:, 0] + is_unseen)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return the distinct tokens' hashes, which of them each token is, and its place in its text."""
     words = Words.of(pc.ascii_lower(texts))
@@ -230,7 +241,7 @@ def _score_slice(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
         np.ones(len(which), np.int64),
         (ids > 0).astype(np.int64)[which],
         np.log10((counts[:, 0] + BASE_SMOOTHING) / mass)[which],
-        model.log_probabilities(np.where(ids > 0, ids, _UNKNOWN)[which], places),
+        model.log_probabilities(np.where(ids > 0, ids, _UNKNOWN), which, places),
     )
     sums = [np.add.reduceat(values, np.flatnonzero(places == 0)) for values in per_token]
     return pa.StructArray.from_arrays([*sums, 10 ** (-sums[-1] / sums[0])], SCORES)

@@ -34,7 +34,7 @@ def to_blocks(records: Records, shards: np.ndarray) -> pa.RecordBatch:
     """Pack records of unsigned integers into one block for each shard that they go to."""
     leading = records[0].astype(np.uint64)
     spare_bits = max(0, int(leading.max(initial=0)).bit_length() - 32)
-    order = (shards.astype(np.uint64) << 32 | leading >> spare_bits).argsort()
+    order = sort_order(shards.astype(np.uint64) << 32 | leading >> spare_bits)
     shards = shards[order]
     firsts = run_starts(shards)
     parts = np.split(order, firsts)[1:]
@@ -69,11 +69,29 @@ def concatenate(parts: Iterable[Records]) -> Records:
 
 def sum_by(hashes: np.ndarray, keys: Records, values: Records) -> Records:
     """Return the distinct ``keys``, told apart and ordered by ``hashes``, and their summed values."""
-    order = hashes.argsort()
+    order = sort_order(hashes)
     firsts = run_starts(hashes[order])
-    sums = (np.add.reduceat(column[order], firsts, dtype=np.uint64) for column in values)
     chosen = order[firsts]
-    return [*(column[chosen] for column in keys), *map(narrow, sums)]
+
+    def summed(column: np.ndarray) -> np.ndarray:
+        if not column.any():
+            return np.zeros(len(firsts), np.uint8)
+        return narrow(np.add.reduceat(column.take(order), firsts, dtype=np.uint64))
+
+    return [*(column.take(chosen) for column in keys), *map(summed, values)]
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """Do what ``argsort`` does for 64-bit keys, but with NumPy's much faster sort of plain values.
+
+    The positions ride in the low bits. Keys that differ only there are put right afterwards.
+    """
+    low_bits = len(keys).bit_length()
+    lost_bits = max(0, int(keys.max(initial=0)).bit_length() + low_bits - 64)
+    packed = keys >> lost_bits << low_bits | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & (1 << low_bits) - 1
+    return order[keys.take(order).argsort(kind="stable")] if lost_bits else order
 
 
 def narrow(column: np.ndarray) -> np.ndarray:
