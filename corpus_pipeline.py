@@ -1,9 +1,9 @@
 """From raw documents to a tokenised training mix.
 
 Every stage takes what the one before it kept, and is stored as Parquet in the shared folder before
-the next one reads it. All but the last return the columns that they were given. Null or repeated ids,
-null, empty and very long texts, further columns and empty tables pass through all of them as their
-operators describe.
+the next one reads it. All but the last return the columns that they were given. Null or repeated
+ids, null, empty and very long texts, further columns and empty tables pass through all of them as
+their operators describe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +41,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row up to three times, so that each source, the null one too, meets its weight."""
+    """Return each row up to three times, so that each source, null too, meets its weight."""
     return Mix(docs, SOURCE_WEIGHTS).documents()
 
 

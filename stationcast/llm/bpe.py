@@ -1,9 +1,9 @@
 """Byte-pair encoding by a walk through a trie of words, and decoding.
 
-In a sequence that byte-pair encoding produced, every two neighbouring tokens are what it would
-make of their own letters, and no other sequence has that property. So the last token of a prefix
-follows from the last tokens of the shorter prefixes. A task sorts the distinct words that it has not
-met yet, which is the depth-first order of their trie, and works out that state once per node.
+In a sequence that byte-pair encoding produced, every two neighbouring tokens are what it would make
+of their own letters, and no other sequence has that property. So the last token of a prefix follows
+from the last tokens of the shorter prefixes. A task sorts the distinct words that it has not met
+yet, which is the depth-first order of their trie, and works out that state once per node.
 """
 
 import json
@@ -54,12 +54,13 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, packed: bool = Fa
     """Add ``token_ids`` and ``n_tokens`` to every row, as the tokenizers library would encode it.
 
     ``tokenizer_file`` is a byte-level BPE vocabulary in that library's JSON format, by default
-    ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``. No special tokens are added, though those spelled out
-    in a text are recognised. With ``packed``, the ids are little-endian 32-bit bytes, not an array.
+    ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``. No special tokens are added, though those spelled
+    out in a text are recognised. With ``packed``, the ids are little-endian 32-bit bytes, not an
+    array.
 
-    A null or empty text has no tokens, and a long one is never truncated. Rows are encoded one by one
-    without a shuffle, so ids may be null or repeated, and an empty table stays empty. Other columns
-    pass through.
+    A null or empty text has no tokens, and a long one is never truncated. Rows are encoded one by
+    one without a shuffle, so ids may be null or repeated, and an empty table stays empty. Other
+    columns pass through.
     """
     vocabulary = _broadcast(docs, tokenizer_file)
 
@@ -157,7 +158,7 @@ class Merges:
         return token
 
     def _can_follow(self, left: int, right: int) -> bool:
-        """Undo two tokens' merges, latest first, and see that none across their border came sooner."""
+        """Undo two tokens' merges, latest first, and see if one across their border came first."""
         limit = len(self._parts)
         while self._merged.get((left, right), limit) >= limit:
             if left < self._n_symbols and right < self._n_symbols:

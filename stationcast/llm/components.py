@@ -8,7 +8,7 @@ from stationcast.llm.storage import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Return each ``node`` of the links ``a`` to ``b`` with the smallest node it reaches, its ``root``.
+    """Return each ``node`` of the links ``a`` to ``b`` with ``root``, the smallest it reaches.
 
     Roots themselves are not listed. Nodes may be of any ordered type, and links may be repeated,
     reversed or loops. The rounds grow with the logarithm of a component's size, and no step lists a

@@ -1,7 +1,7 @@
 """An FM-index over sequences of integers, and their matching statistics by backward search.
 
-The index keeps neither the texts nor their suffix array. It holds their Burrows-Wheeler transform in
-a bit-packed wavelet tree, and what is needed to shorten a match and to find its first owner
+The index keeps neither the texts nor their suffix array. It holds their Burrows-Wheeler transform
+in a bit-packed wavelet tree, and what is needed to shorten a match and to find its first owner
 (Ohlebusch, Gog and Kügel, 2010). All queries advance together, one array operation per step.
 """
 
@@ -70,7 +70,7 @@ class FMIndex:
     def matching_statistics(
         self, symbols: np.ndarray, lengths: np.ndarray, before: np.ndarray
     ) -> np.ndarray:
-        """For each position of each query, return the length of the longest match that starts there.
+        """Return the length of the longest match that starts at each position of each query.
 
         Only texts whose owner is smaller than the query's ``before`` count.
         """

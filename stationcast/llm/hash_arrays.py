@@ -1,9 +1,9 @@
 """Tables from 64-bit hashes to a few counts, as sorted arrays that workers memory-map.
 
 A table is one file per shard. In it, the upper half of a hash picks a bucket of about sixteen keys,
-and the lower halves are sorted within each bucket. Rows of counts repeat so often that each key holds
-only the number of its row. A key takes five to seven bytes, and an absent one is mistaken for a
-present one about four times in a billion.
+and the lower halves are sorted within each bucket. Rows of counts repeat so often that each key
+holds only the number of its row. A key takes five to seven bytes, and an absent one is mistaken for
+a present one about four times in a billion.
 """
 
 import os
@@ -30,7 +30,8 @@ MOST_MAPPED = 8192
 class HashArrays:
     """A table of ``width`` counts per key, in files whose paths begin with ``prefix``.
 
-    One that ``is_numbered`` also gives its keys numbers, the smallest to those with a large first count.
+    One that ``is_numbered`` also gives its keys numbers, the smallest to those with a large first
+    count.
     """
 
     prefix: str
@@ -73,8 +74,8 @@ class HashArrays:
     def published(self, context: SparkContext) -> Self:
         """Make the written table readable by workers.
 
-        Files on a mounted file system are mapped where they lie. Those of any other store cannot
-        be mapped, so Spark is told to fetch them to each executor, including any that it starts later.
+        Files on a mounted file system are mapped where they lie. Those of any other store cannot be
+        mapped, so Spark is told to fetch them to each executor, including any that it starts later.
         """
         if _is_mounted(self.prefix):
             return self
@@ -96,7 +97,8 @@ class HashArrays:
         """Return the number of each hash, from 1 and nearly without gaps, or 0 if it is absent."""
         numbers = np.zeros(len(hashes), np.uint64)
         for shard, found, places in self._matches(hashes):
-            numbers[found] = self._arrays(shard)["ranks"][places] * np.uint64(self.n_shards) + shard + 1
+            ranks = self._arrays(shard)["ranks"][places]
+            numbers[found] = ranks * np.uint64(self.n_shards) + shard + 1
         return numbers
 
     def census(self, shard: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,10 +1,10 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), and perplexity.
 
-Tokens are the words of a text with A to Z lower-cased, and one end token. Spark counts the vocabulary,
-and then the n-grams from the highest order down: the task that sums a shard of n-grams stores it as
-sorted hash arrays, and sends on what its n-grams contribute to their suffixes and contexts. Every
-shuffle goes by the hash of a whole n-gram that was summed before, so no word or phrase is hot.
-Nothing is pruned.
+Tokens are the words of a text with A to Z lower-cased, and one end token. Spark counts the
+vocabulary, and then the n-grams from the highest order down: the task that sums a shard of n-grams
+stores it as sorted hash arrays, and sends on what its n-grams contribute to their suffixes and
+contexts. Every shuffle goes by the hash of a whole n-gram that was summed before, so no word or
+phrase is hot. Nothing is pruned.
 """
 
 import math
@@ -30,7 +30,7 @@ BASE_SMOOTHING = 0.1
 # For counts of 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A shard of n-grams is sized for this much text, and a shard of the vocabulary for several times it.
+# The amounts of text for which a shard of n-grams and a shard of the vocabulary are sized.
 SHARD_BYTES = 8 << 20
 VOCABULARY_SHARD_BYTES = 48 << 20
 
@@ -45,7 +45,7 @@ _UNKNOWN = np.uint64(2**64 - 1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where the arrays of a model lie, and the few numbers that go with them, lowest order first."""
+    """Where the arrays of a model lie, lowest order first, and the numbers that go with them."""
 
     vocabulary: HashArrays
     grams: tuple[HashArrays, ...]
@@ -54,19 +54,21 @@ class LanguageModel:
     n_tokens: int
     n_types: int
 
-    def log_probabilities(self, ids: np.ndarray, which: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Return the log10 probability of each token ``ids[which]``, given its place in its text."""
+    def log_probabilities(
+        self, ids: np.ndarray, which: np.ndarray, places: np.ndarray
+    ) -> np.ndarray:
+        """Return the log10 probability of each token ``ids[which]`` at its place in a text."""
         uniform = np.full(len(ids), 1 / (self.n_types + 1))
         # Every lookup ends with an extra row: the context of a text's first token.
         found = self.grams[0].lookup(_hash([np.append(ids, np.uint64(0))]))
         empty = np.array([self.empty_context])
         probability = _interpolate(found[:-1, 0], empty, self.discounts[0], uniform)[which]
         previous = np.where(places > 0, np.roll(which, 1), -1)
-        for order in range(2, len(self.grams) + 1):
+        for order, (table, discounts) in enumerate(zip(self.grams[1:], self.discounts[1:]), 2):
             context = found.take(previous, axis=0)[:, 1:]
-            hashes = _hash(_grams(ids[which], places, order)), _hash(np.zeros((order, 1), np.uint64))
-            found = self.grams[order - 1].lookup(np.concatenate(hashes))
-            probability = _interpolate(found[:-1, 0], context, self.discounts[order - 1], probability)
+            grams, start = _grams(ids[which], places, order), np.zeros((order, 1), np.uint64)
+            found = table.lookup(np.append(_hash(grams), _hash(start)))
+            probability = _interpolate(found[:-1, 0], context, discounts, probability)
             previous = np.where(places > 0, np.arange(len(places)), 0) - 1
         return np.log10(probability)
 
@@ -74,8 +76,8 @@ class LanguageModel:
 def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     """Count all texts of ``docs`` into a model in the shared folder.
 
-    A null or empty text adds one end token, repeated rows count each time, and only ``text`` is read.
-    An empty table gives a model that knows no word, under which every text has probability 1.
+    A null or empty text adds one end token, repeated rows count each time, and only ``text`` is
+    read. An empty table gives a model that knows no word, under which every text has probability 1.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -121,10 +123,10 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add to every row how probable its text is, without a shuffle.
 
-    ``score`` is the model's log10 probability of the whole text, ``perplexity`` follows from it, and
-    ``base_score`` is that of a smoothed unigram model. ``n_known`` of the ``n_tokens`` were seen in
-    training. A null or empty text is one end token. Rows are scored one by one, so ids may be null or
-    repeated and an empty table stays empty. Other columns pass through.
+    ``score`` is the model's log10 probability of the whole text, ``perplexity`` follows from it,
+    and ``base_score`` is that of a smoothed unigram model. ``n_known`` of the ``n_tokens`` were
+    seen in training. A null or empty text is one end token. Rows are scored one by one, so ids may
+    be null or repeated and an empty table stays empty. Other columns pass through.
     """
     fields = "n_tokens long, n_known long, base_score double, score double, perplexity double"
     scores = map_texts(partial(_score_slice, model), fields, "text").alias("scores")
@@ -143,7 +145,7 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
 def _interpolate(
     counts: np.ndarray, contexts: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray
 ) -> np.ndarray:
-    """Spread what the discounts free by the ``lower`` order, which an unseen context leaves as is."""
+    """Spread what the discounts free by the ``lower`` order. An unseen context frees all."""
     kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
     freed = sum(contexts[:, k] * discount for k, discount in enumerate(discounts, 1))
     is_unseen = contexts[:, 0] == 0
@@ -151,7 +153,7 @@ def _interpolate(
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the distinct tokens' hashes, which of them each token is, and its place in its text."""
+    """Return the distinct tokens' hashes, which of them each token is, and its place."""
     words = Words.of(pc.ascii_lower(texts))
     ends = words.counts.cumsum()
     coded = pa.array(np.insert(words.hashes, ends, _END)).dictionary_encode()

@@ -38,7 +38,7 @@ class MinHash:
 
     def __init__(self, percent: int, shingle_words: int, seed: int):
         if not 50 <= percent <= 100 or shingle_words < 1:
-            raise ValueError("Use a similarity of 50 to 100 percent and at least one word a shingle")
+            raise ValueError("Use 50 to 100 percent, and at least one word per shingle")
         self.percent, self.shingle_words = percent, shingle_words
         similarity = min(percent, 99) / 100
         self.n_bands = math.ceil(math.log(MISS_RATE) / math.log(1 - similarity**ROWS_PER_BAND))
@@ -68,11 +68,12 @@ class MinHash:
         sets = self.shingle_sets(texts)
         minima = np.stack([self._minima(shingles) for shingles in sets])
         tagged = mix(minima + self._shifts).reshape(len(sets), self.n_bands, ROWS_PER_BAND)
+        buckets = tagged.sum(axis=2).view(np.int64).ravel()
         columns = {
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             "signature": pa.array(map(bytes, minima.astype(np.uint8)), pa.binary()),
-            "buckets": as_lists(tagged.sum(axis=2).view(np.int64).ravel(), [self.n_bands] * len(sets)),
+            "buckets": as_lists(buckets, [self.n_bands] * len(sets)),
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
@@ -118,6 +119,8 @@ class MinHash:
 
 
 def _binomial_quantile(n: int, p: float, tail: float) -> int:
-    """Return the most successes that ``n`` trials fall short of with a chance of at most ``tail``."""
-    logs = (math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log(1 - p) for k in range(n))
+    """Return the most successes that ``n`` trials miss with a chance of at most ``tail``."""
+    logs = (
+        math.log(math.comb(n, k)) + k * math.log(p) + (n - k) * math.log(1 - p) for k in range(n)
+    )
     return sum(total <= tail for total in accumulate(map(math.exp, logs)))

@@ -1,8 +1,8 @@
 """Mixing sources to target weights by capped water-filling.
 
-Every source is owed words in proportion to its weight, but no more than ``max_epochs`` times what it
-has; the excess goes to the others by weight. A source then gives all its documents once per whole
-epoch, and once more from the front of a seeded order until its target is met.
+Every source is owed words in proportion to its weight, but no more than ``max_epochs`` times what
+it has; the excess goes to the others by weight. A source then gives all its documents once per
+whole epoch, and once more from the front of a seeded order until its target is met.
 """
 
 from collections.abc import Mapping, Sequence

@@ -39,9 +39,9 @@ def find_near_duplicates(
 ) -> DataFrame:
     """Group the documents that a chain of links with Jaccard similarity ``percent`` or more joins.
 
-    Returns, for every row, its key ``doc``, ``doc_id``, ``n_shingles``, the smallest id of its group
-    ``component_id``, and whether it is ``kept``. Words are compared with A to Z lower-cased. No link is
-    false, and one exactly at the threshold is missed about twice in a million.
+    Returns, for every row, its key ``doc``, ``doc_id``, ``n_shingles``, the smallest id of its
+    group ``component_id``, and whether it is ``kept``. Words are compared with A to Z lower-cased.
+    No link is false, and one exactly at the threshold is missed about twice in a million.
 
     A text without words, or a null one, is linked with nothing. A null id names a group only if it
     has no other. Repeated rows share their verdict; of similar texts under the smallest id, one is
@@ -51,8 +51,8 @@ def find_near_duplicates(
     texts = docs.select(document_key().alias("doc"), "doc_id", "text")
     with Scratch(docs.sparkSession, "minhash") as scratch:
         sketch = map_texts(family.sketch, SKETCH_TYPE, "text").alias("sketch")
-        sketches = scratch.store(texts.select("doc", "doc_id", sketch).select("doc", "doc_id", "sketch.*"))
-        sketches = sketches.select("*", salt("doc"))
+        sketches = scratch.store(texts.select("doc", "doc_id", sketch))
+        sketches = sketches.select("doc", "doc_id", "sketch.*", salt("doc"))
         sets = sketches.where("size > 0").groupBy("digest", "size").agg(
             F.min("doc").alias("doc"),
             F.first("signature").alias("signature"),
@@ -83,7 +83,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int
 def _components(sets: DataFrame, texts: DataFrame, family: MinHash, scratch: Scratch) -> DataFrame:
     """Return the ``root`` of every ``node`` that is linked to a smaller one."""
     members = scratch.store(_shared_buckets(sets))
-    candidates = members.select("doc").distinct().join(shuffled(sets.select("doc", "signature")), "doc")
+    signatures = shuffled(sets.select("doc", "signature"))
+    candidates = members.select("doc").distinct().join(signatures, "doc")
     bodies = scratch.store(texts.dropDuplicates(["doc"]).join(shuffled(candidates), "doc"))
     roots = connected_components(_compare(_stars(members), bodies, family), scratch)
 
@@ -98,9 +99,11 @@ def _components(sets: DataFrame, texts: DataFrame, family: MinHash, scratch: Scr
 
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """List the members of the buckets that have several, with their smallest id as ``pivot``."""
     members = sets.select("doc", "size", salt("doc"), F.explode("buckets").alias("bucket"))
-    # Counting comes first because it needs no sort, and nearly all buckets have one member.
-    counted = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc.id").alias("pivot"), salts_seen())
+    counted = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("doc.id").alias("pivot"), salts_seen()
+    )
     return join_salted(members, counted.where("n > 1").drop("n"), ["bucket"])
 
 
@@ -114,7 +117,9 @@ def _stars(members: DataFrame) -> DataFrame:
     pivots = members.where("doc.id = pivot").groupBy("pivot").agg(F.min("doc").alias("doc"))
     others = members.where("doc.id != pivot").select("pivot", "salt", "doc").distinct()
     left = others.select("pivot", "salt").distinct().join(pivots, "pivot")
-    sides = left.withColumn("is_left", F.lit(True)).unionByName(others.withColumn("is_left", F.lit(False)))
+    sides = left.withColumn("is_left", F.lit(True)).unionByName(
+        others.withColumn("is_left", F.lit(False))
+    )
     tile = F.xxhash64("pivot", "salt").alias("tile")
     return sides.select(tile, "is_left", "doc", F.col("doc").alias("component"))
 
@@ -123,7 +128,10 @@ def _unfinished(members: DataFrame) -> DataFrame:
     """Keep the members of buckets that span several components, with facts about their bucket."""
     members = members.select("bucket", "salt", "doc", "size", "component")
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("n"), F.sum("size").alias("weight"), F.min("size").alias("least"), salts_seen()
+        F.count("*").alias("n"),
+        F.sum("size").alias("weight"),
+        F.min("size").alias("least"),
+        salts_seen(),
     )
     buckets = parts.groupBy("bucket").agg(
         F.sum("n").alias("n_members"),
@@ -145,14 +153,17 @@ def _within_reach(members: DataFrame, bodies: DataFrame, family: MinHash) -> Dat
     n_shards = math.ceil(crowd.agg(F.sum("size")).first()[0] / records.SHARD_RECORDS)
     texts = bodies.join(shuffled(crowd), "doc").select("doc", "text")
     blocks = texts.mapInArrow(partial(_send_shingles, family, n_shards), records.BLOCK_SCHEMA)
-    counts = records.exchange(blocks, n_shards).mapInArrow(_count_unshared, f"doc {KEY_TYPE}, n long")
+    counts = records.exchange(blocks, n_shards).mapInArrow(
+        _count_unshared, f"doc {KEY_TYPE}, n long"
+    )
     unshared = counts.groupBy("doc").agg(F.sum("n").alias("unshared"))
 
     size, percent = F.col("size"), family.percent
     most_common = size - F.coalesce("unshared", F.lit(0))
     least_union = size + F.greatest(F.col("least") - most_common, F.lit(0))
     can_link = 100 * most_common >= percent * least_union
-    return members.join(shuffled(unshared), "doc", "left").where(can_link | (F.col("n_members") <= CROWDED))
+    counted = members.join(shuffled(unshared), "doc", "left")
+    return counted.where(can_link | (F.col("n_members") <= CROWDED))
 
 
 def _send_shingles(family: MinHash, n_shards: int, batches: Batches) -> Batches:
@@ -162,7 +173,9 @@ def _send_shingles(family: MinHash, n_shards: int, batches: Batches) -> Batches:
         for batch in sliced(batches):
             sets = family.shingle_sets(batch["text"])
             sizes = [len(shingles) for shingles in sets]
-            key = (np.repeat(part.to_numpy().view(np.uint64), sizes) for part in batch["doc"].flatten())
+            key = (
+                np.repeat(part.to_numpy().view(np.uint64), sizes) for part in batch["doc"].flatten()
+            )
             yield [np.concatenate(sets), np.ones(sum(sizes), np.uint8), *key]
 
     for shingles, *values in records.gathered(occurrences()):
@@ -200,7 +213,8 @@ def _tiles(members: DataFrame) -> DataFrame:
 
 def _compare(seats: DataFrame, bodies: DataFrame, family: MinHash) -> DataFrame:
     """Compare the left and right documents of every tile, and return links between components."""
-    tiles = seats.join(shuffled(bodies), "doc").repartition("tile").sortWithinPartitions("tile", F.desc("is_left"))
+    seated = seats.join(shuffled(bodies), "doc")
+    tiles = seated.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"))
     return tiles.mapInArrow(partial(_compare_tiles, family), f"a {KEY_TYPE}, b {KEY_TYPE}")
 
 

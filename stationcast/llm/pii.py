@@ -1,9 +1,9 @@
 """Personal data, and the terms that would give it away once it is masked.
 
-Each address or number found by its form is a protected entity. Following Sánchez and Batet (2016), a
-term discloses the share PMI(term, entity) / IC(entity) of an entity's information, estimated from the
-documents in which they stand near each other. That share is 1 if the term never occurs without the
-entity, as a rare surname may, and 0 if the two are independent.
+Each address or number found by its form is a protected entity. Following Sánchez and Batet (2016),
+a term discloses the share PMI(term, entity) / IC(entity) of an entity's information, estimated from
+the documents in which they stand near each other. That share is 1 if the term never occurs without
+the entity, as a rare surname may, and 0 if the two are independent.
 """
 
 import string
@@ -44,8 +44,9 @@ class Thresholds:
 
     From a disclosure of ``generalise`` it is replaced by the kind of entity that it points to, and
     from ``remove`` it goes without a trace. It must stand within ``context_words`` of the entity in
-    ``min_texts`` different texts. If these are merely near copies of each other, the term is treated
-    only in documents that hold personal data, since elsewhere it is likely to be a chance word.
+    ``min_texts`` different texts. If these are merely near copies of each other, the term is
+    treated only in documents that hold personal data, since elsewhere it is likely to be a chance
+    word.
     """
 
     generalise: float = 0.9
@@ -57,17 +58,20 @@ class Thresholds:
 def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Return for every row its key ``doc``, ``doc_id`` and the ``spans`` to be masked.
 
-    A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``replacement``. Spans come
-    by kind, and then by start: email, ip, card and phone, then the terms to be generalised and removed.
+    A span has a ``kind``, a ``start`` and an ``end`` in code points, and a ``replacement``. Spans
+    come by kind, and then by start: email, ip, card and phone, then the terms to be generalised and
+    removed.
 
-    Null and empty texts have no spans. Null and repeated ids get rows like any other, and copies of a
-    text count in the frequencies but not as further evidence. Other columns are ignored, and an empty
-    table gives no rows. Texts of any length are scanned three times and never shuffled.
+    Null and empty texts have no spans. Null and repeated ids get rows like any other, and copies of
+    a text count in the frequencies but not as further evidence. Other columns are ignored, and an
+    empty table gives no rows. Texts of any length are scanned three times and never shuffled.
     """
     texts = docs.select(document_key().alias("doc"), "doc_id", "text")
     scan = map_texts(partial(_scan, thresholds.context_words), from_arrow_type(_SCAN), "text")
     with Scratch(docs.sparkSession, "disclosure") as scratch:
-        scans = texts.select("doc", "doc_id", F.xxhash64("text").alias("version"), scan.alias("scan"))
+        scans = texts.select(
+            "doc", "doc_id", F.xxhash64("text").alias("version"), scan.alias("scan")
+        )
         scans = scratch.store(scans.select("*", "scan.*").drop("scan"))
         risky = Lookup(_risky_terms(scans, texts, thresholds, scratch), ["term"])
         locate = partial(_locate_terms, _term_filter(risky.table))
@@ -81,13 +85,15 @@ def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -
 
         added = F.transform(F.filter("terms", applies), lambda term: term.dropFields("everywhere"))
         spans = F.coalesce(F.concat("spans", F.sort_array(added)), "spans").alias("spans")
-        return store(scans.join(shuffled(terms), "doc", "left").select("doc", "doc_id", spans), "pii-spans")
+        found = scans.join(shuffled(terms), "doc", "left").select("doc", "doc_id", spans)
+        return store(found, "pii-spans")
 
 
 def sanitise(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Return every row with its ``spans`` replaced in ``text``. A null text stays null.
 
-    Overlapping spans are masked together, by the replacement of the first. Other columns pass through.
+    Overlapping spans are masked together, by the replacement of the first. Other columns pass
+    through.
     """
     found = find_personal_data(docs, thresholds).select("doc", "spans").dropDuplicates(["doc"])
     masked = F.col("row").withField("text", map_texts(_mask, "string", "row.text", "spans"))
@@ -196,7 +202,8 @@ def _locate_terms(bitmap: Broadcast, batches: Batches) -> Batches:
 def _scan(context_words: int, texts: pa.Array) -> pa.StructArray:
     """Find each text's entities with the terms around them.
 
-    ``family`` is the smallest hash among a text's pairs of terms, which its near copies mostly share.
+    ``family`` is the smallest hash among a text's pairs of terms, which its near copies mostly
+    share.
     """
     scans = [{"spans": [], "mentions": []}] * len(texts)
     if not (found := find_patterns(texts)):

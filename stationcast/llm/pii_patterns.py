@@ -20,8 +20,8 @@ class Span(NamedTuple):
 class Kind(NamedTuple):
     """How one kind is found.
 
-    ``hint`` is a cheap pattern that every match contains. ``identity`` returns a match in a form that
-    all its spellings share, or nothing if it is not valid.
+    ``hint`` is a cheap pattern that every match contains. ``identity`` returns a match in a form
+    that all its spellings share, or nothing if it is not valid.
     """
 
     hint: str
@@ -67,7 +67,8 @@ KINDS = {
 def find_patterns(texts: pa.Array) -> dict[int, list[tuple[Span, str]]]:
     """Map the rows that hold personal data to its spans and identities, by kind and then by start.
 
-    Matches of a kind are leftmost and do not overlap, and an invalid one is dropped without a retry.
+    Matches of a kind are leftmost and do not overlap, and an invalid one is dropped without a
+    retry.
     """
     found: dict[int, list[tuple[Span, str]]] = {}
     for name, kind in KINDS.items():

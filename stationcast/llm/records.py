@@ -1,7 +1,7 @@
 """Shuffling billions of small integer records as compressed blocks.
 
-A shuffled row costs some forty bytes and a microsecond, which is too much for one row per word. So a
-task sends one row per destination shard, and that row holds the records column by column.
+A shuffled row costs some forty bytes and a microsecond, which is too much for one row per word. So
+a task sends one row per destination shard, and that row holds the records column by column.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -68,7 +68,7 @@ def concatenate(parts: Iterable[Records]) -> Records:
 
 
 def sum_by(hashes: np.ndarray, keys: Records, values: Records) -> Records:
-    """Return the distinct ``keys``, told apart and ordered by ``hashes``, and their summed values."""
+    """Return the distinct ``keys``, told apart and ordered by ``hashes``, with their sums."""
     order = sort_order(hashes)
     firsts = run_starts(hashes[order])
     chosen = order[firsts]

@@ -1,10 +1,11 @@
 """Removal of long passages that an earlier document already holds, by one FM-index per shard.
 
 Streaming every document past every shard would take quadratic time, so text is routed by content.
-The anchor of a window is the smallest hash among its short word n-grams, and consecutive windows with
-one anchor form a passage. Equal windows have equal anchors and so meet in one shard, while a passage
-whose anchor no other document has cannot match and goes nowhere. Each shard indexes its distinct
-passages, streams their holders past the index, and reports matches of at least a window's length.
+The anchor of a window is the smallest hash among its short word n-grams, and consecutive windows
+with one anchor form a passage. Equal windows have equal anchors and so meet in one shard, while a
+passage whose anchor no other document has cannot match and goes nowhere. Each shard indexes its
+distinct passages, streams their holders past the index, and reports matches of at least a window's
+length.
 """
 
 from collections.abc import Sequence
@@ -46,9 +47,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Returns every row with ``text`` as its kept words joined by single spaces, plus ``n_words``,
     ``n_removed`` and the ranges of words that were ``removed``. Windows are judged on the input.
 
-    Null and empty texts come back empty. Repeats within a document, or between rows with one id, stay.
-    A null id comes after all others. Texts of any length are cut into passages of under two windows,
-    other columns pass through, and an empty table stays empty.
+    Null and empty texts come back empty. Repeats within a document, or between rows with one id,
+    stay. A null id comes after all others. Texts of any length are cut into passages of under two
+    windows, other columns pass through, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window has at least one word")
@@ -115,19 +116,23 @@ def _with_shared_anchor(cut: DataFrame, can_split: bool) -> DataFrame:
 def _distinct_passages(held: DataFrame, texts: DataFrame) -> DataFrame:
     """Return each passage once, with its words and the ids of its ``first`` and ``last`` holder."""
     distinct = held.groupBy("anchor", "passage", "length", "crowded").agg(
-        F.min(F.struct("doc", "offset")).alias("source"), F.max("doc.id").alias("last"), salts_seen()
+        F.min(F.struct("doc", "offset")).alias("source"),
+        F.max("doc.id").alias("last"),
+        salts_seen(),
     )
     request = F.struct("anchor", "passage", "length", "crowded", "source.offset", "last", "salts")
     requests = distinct.groupBy("source.doc").agg(F.collect_list(request).alias("requests"))
 
     def with_words(split: Column) -> Column:
         def fill(asked: Column) -> Column:
-            return asked.withField("text", F.array_join(F.slice(split, asked.offset + 1, asked.length), " "))
+            own = F.slice(split, asked.offset + 1, asked.length)
+            return asked.withField("text", F.array_join(own, " "))
 
         return F.transform("requests", fill)
 
     sources = texts.dropDuplicates(["doc"]).join(shuffled(requests), "doc")
-    return sources.select(F.col("doc.id").alias("first"), F.inline(let(words(F.col("text")), with_words)))
+    filled = F.inline(let(words(F.col("text")), with_words))
+    return sources.select(F.col("doc.id").alias("first"), filled)
 
 
 def _cut_passages(window: int, width: int, batches: Batches) -> Batches:
@@ -140,7 +145,7 @@ def _cut_passages(window: int, width: int, batches: Batches) -> Batches:
             continue
         anchors = _sliding_minimum(hashes.grams(width), choices)[starts]
         begins = np.append(True, anchors[1:] != anchors[:-1]) | (places[starts] == 0)
-        # In a periodic text the anchor never changes, so runs are cut at the longest ordinary length.
+        # In a periodic text the anchor never changes, so overlong runs are cut as well.
         since_begin = starts - np.maximum.accumulate(starts * begins)
         firsts = np.flatnonzero(since_begin % choices == 0)
         at, lengths = starts[firsts], np.diff(firsts, append=len(starts)) + window - 1
@@ -177,7 +182,9 @@ def _search_shard(window: int, batches: Batches) -> Batches:
     at = np.flatnonzero((matched >= window) & (np.diff(matched, prepend=0) != -1))
     rows = lengths.cumsum().searchsorted(at, side="right")
     starts = (at - (lengths.cumsum() - lengths)[rows]).astype(np.int32)
-    yield pa.record_batch({"doc": shard["doc"].take(rows), "start": starts, "end": starts + matched[at]})
+    yield pa.record_batch(
+        {"doc": shard["doc"].take(rows), "start": starts, "end": starts + matched[at]}
+    )
 
 
 def _cut_out(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:

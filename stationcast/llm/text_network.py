@@ -1,8 +1,8 @@
 """A convolutional text classifier after Kim (2014), on hashed words.
 
-Filters of several widths slide over word embeddings, each keeps its largest response, and a logistic
-layer weighs those. A text is an array that names the embedding rows of each word in turn, and may be
-empty or of any length. Row 0 pads a text at both ends.
+Filters of several widths slide over word embeddings, each keeps its largest response, and a
+logistic layer weighs those. A text is an array that names the embedding rows of each word in turn,
+and may be empty or of any length. Row 0 pads a text at both ends.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,7 @@ class TextNetwork:
         self.intercept = np.zeros(1)
 
     def fit(self, texts: Texts, labels: np.ndarray, steps: int = 400, batch: int = 64) -> Self:
-        """Minimise the log loss with Adam, starting the embeddings from the evidence of each word."""
+        """Minimise the log loss with Adam, starting the embeddings from each word's evidence."""
         if not texts:
             return self
         learned, evidence = _evidence(texts, labels)
@@ -64,7 +64,9 @@ class TextNetwork:
 
         order = np.resize(self._random.permutation(len(texts)), (steps, batch))
         for chosen in order:
-            *gradients, windows, by_word = self.gradients([texts[i] for i in chosen], labels[chosen])
+            *gradients, windows, by_word = self.gradients(
+                [texts[i] for i in chosen], labels[chosen]
+            )
             for layer, optimiser, gradient in zip(layers, optimisers, gradients):
                 layer -= optimiser.step(gradient)
             summed = np.zeros((len(learned) + 1, DIMENSIONS))

@@ -33,9 +33,9 @@ def fit_classifier(
 ) -> TextNetwork:
     """Fit a network to the column ``toxic`` of ``labels``, with texts as its only input.
 
-    It learns from whole documents in a seeded random order: at most ``max_examples`` of them, and at
-    most ``max_bytes`` of text. Null labels and null ids are skipped, conflicting labels of one id
-    count as toxic, and repeated rows count once. Without any labels, every text scores 0.5.
+    It learns from whole documents in a seeded random order: at most ``max_examples`` of them, and
+    at most ``max_bytes`` of text. Null labels and null ids are skipped, conflicting labels of one
+    id count as toxic, and repeated rows count once. Without any labels, every text scores 0.5.
     """
     order = F.xxhash64(F.lit(seed), "doc_id").alias("order")
     drawn = _verdicts(labels).orderBy(order).limit(max_examples)
@@ -63,8 +63,8 @@ def score(docs: DataFrame, network: TextNetwork) -> DataFrame:
     """Add to every row the probability ``score`` that its text is toxic, without a shuffle.
 
     Null and empty texts get the score of a text in which nothing stands out. Long texts are scanned
-    to their end. Equal texts score alike whatever their ids, other columns pass through, and an empty
-    table stays empty.
+    to their end. Equal texts score alike whatever their ids, other columns pass through, and an
+    empty table stays empty.
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:
@@ -80,8 +80,8 @@ def calibrate(
 ) -> DataFrame:
     """Return for each ``lang`` the ``threshold`` of the best F1 on its labelled rows.
 
-    Of equally good thresholds the one nearest ``default`` wins. A null language counts as a language,
-    and one with fewer than ``min_toxic`` toxic rows is left out.
+    Of equally good thresholds the one nearest ``default`` wins. A null language counts as a
+    language, and one with fewer than ``min_toxic`` toxic rows is left out.
     """
     step = F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")
     histogram = (
@@ -107,7 +107,7 @@ def calibrate(
 
 
 def flag(scored: DataFrame, thresholds: DataFrame, default: float = 0.5) -> DataFrame:
-    """Add the ``threshold`` of each row's language, or ``default``, and whether it is ``flagged``."""
+    """Add each row's language ``threshold``, or ``default``, and whether it is ``flagged``."""
     by_language = Lookup(thresholds.select(_language_key(), "threshold"), ["language"])
     rows = scored.drop("threshold", "flagged").select(F.struct("*").alias("row"), _language_key())
     threshold = F.coalesce("threshold", F.lit(default))

@@ -86,7 +86,9 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
-    encoded = bpe.encode(with_clashing_columns(spark, [(1, "A"), (2, None)], "token_ids", "n_tokens"))
+    encoded = bpe.encode(
+        with_clashing_columns(spark, [(1, "A"), (2, None)], "token_ids", "n_tokens")
+    )
     assert tuples(encoded, "token_ids", "n_tokens") == [([], 0), ([320], 1)]
     assert_passed_through(encoded)
     assert bpe.decode(bpe.encode(frame(spark, []))).isEmpty()

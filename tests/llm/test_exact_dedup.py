@@ -7,7 +7,13 @@ import pytest
 from stationcast.llm import exact_dedup
 from stationcast.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, assert_passed_through, frame, numbered, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_passed_through,
+    frame,
+    numbered,
+    with_clashing_columns,
+)
 from tests.support import plan_of, tuples
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")

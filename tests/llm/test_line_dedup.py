@@ -1,7 +1,13 @@
 """Line deduplication on hand-worked cases."""
 
 from stationcast.llm.line_dedup import drop_shared_lines
-from tests.llm.corpus import ODD_TEXTS, assert_passed_through, frame, numbered, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_passed_through,
+    frame,
+    numbered,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 FOOTER = "All rights reserved."

@@ -21,7 +21,9 @@ from tests.llm.corpus import (
 )
 from tests.support import tuples
 
-PIECES = ["a", "_", "@", ".", "-", " ", "+", "(", "0", "25", "256", "é", "a@b.c", "1.2.3", "4111 1111"]
+PIECES = [
+    "a", "_", "@", ".", "-", " ", "+", "(", "0", "25", "256", "é", "a@b.c", "1.2.3", "4111 1111"
+]
 
 
 def spans_of(text):
@@ -61,11 +63,14 @@ def sanitised(spark):
     copies = [f"{edited(prose(1, 400), i, 1)} zebra 10.1.2.3" for i in range(6)]
     texts = [*letters, *towns, *copies, "a zebra at the zoo", *ODD_TEXTS]
     texts += [f"the {prose(i, 30)} of" for i in range(400 - len(texts))]
-    return texts, [row.text for row in sanitise(frame(spark, numbered(texts))).sort("doc_id").collect()]
+    return texts, [
+        row.text for row in sanitise(frame(spark, numbered(texts))).sort("doc_id").collect()
+    ]
 
 
 def test_disclosing_terms_are_removed_or_generalised(sanitised):
-    assert Thresholds().generalise < 1 + math.log2(8 / 10) / math.log2(400 / 8) < Thresholds().remove
+    disclosure = 1 + math.log2(8 / 10) / math.log2(400 / 8)
+    assert Thresholds().generalise < disclosure < Thresholds().remove
     _, result = sanitised
     assert result[0].endswith("t0x29 the , of [EMAIL-RELATED]: [EMAIL]")
     assert result[8:10] == ["é the [EMAIL-RELATED] fair", "a train to [EMAIL-RELATED]"]
@@ -78,10 +83,14 @@ def test_evidence_from_near_copies_leaves_clean_documents_alone(sanitised):
 
 
 def test_null_and_repeated_rows_get_their_own_spans(spark):
-    rows = [(None, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "nothing"), (2, None)]
+    rows = [
+        (None, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "nothing"), (2, None)
+    ]
     found = find_personal_data(frame(spark, rows))
     email = [("email", 5, 11, "[EMAIL]")]
-    assert tuples(found, "doc_id", "spans") == [(None, email), (1, []), (1, email), (1, email), (2, [])]
+    assert tuples(found, "doc_id", "spans") == [
+        (None, email), (1, []), (1, email), (1, email), (2, [])
+    ]
 
 
 def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):

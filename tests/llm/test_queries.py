@@ -57,7 +57,9 @@ def test_toxicity_is_predicted_for_held_out_labels(spark, data_root):
     scored = queries.toxicity_scores(spark, data_dir).toPandas()
     assert list(scored.held_out) == [fold(doc_id, 4) == 2 for doc_id in scored.doc_id]
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.3)).all()
-    judged = scored[scored.held_out].merge(pq.read_table(table_path(data_dir, "labels")).to_pandas())
+    judged = scored[scored.held_out].merge(
+        pq.read_table(table_path(data_dir, "labels")).to_pandas()
+    )
     for verdict in (judged.predicted, judged.flagged):
         assert 2 * (verdict * judged.toxic).sum() / (verdict.sum() + judged.toxic.sum()) > 0.88
 

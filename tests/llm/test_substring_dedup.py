@@ -40,7 +40,9 @@ def test_matching_statistics_equal_searching_every_substring(texts, queries):
     for query, before in queries:
         earlier = b"\0".join(text for text, owner in texts if owner < before)
         for i in range(len(query)):
-            expected.append(max(n for n in range(len(query) - i + 1) if query[i : i + n] in earlier))
+            expected.append(
+                max(n for n in range(len(query) - i + 1) if query[i : i + n] in earlier)
+            )
     assert FMIndex(*as_arrays(texts)).matching_statistics(*as_arrays(queries)).tolist() == expected
 
 

@@ -81,14 +81,18 @@ def test_gradients_equal_finite_differences():
     assert biases[2] == slope(network.biases, 2)
     assert weights[5] == slope(network.weights, 5)
     assert intercept[0] == slope(network.intercept, 0)
-    assert by_word[windows == texts[0][0]].sum(axis=0)[1] == slope(network.embeddings, (texts[0][0], 1))
+    assert by_word[windows == texts[0][0]].sum(axis=0)[1] == slope(
+        network.embeddings, (texts[0][0], 1)
+    )
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     levels = [("en", 0.2, 0.9), ("de", 0.05, 0.25), (None, 0.7, 0.8)]
     rows = [(lang, score, toxic) for lang, *both in levels for toxic, score in enumerate(both)] * 3
     rows = numbered([*rows, ("rare", 0.4, 1)])
-    scored = frame(spark, [(i, *row[:2]) for i, row in rows], "doc_id long, lang string, score double")
+    scored = frame(
+        spark, [(i, *row[:2]) for i, row in rows], "doc_id long, lang string, score double"
+    )
     labels = frame(spark, [(i, row[2]) for i, row in rows], LABELS)
     thresholds = toxicity.calibrate(scored, labels, min_toxic=3)
     assert tuples(thresholds) == [(None, 0.705, 1), ("de", 0.25, 1), ("en", 0.5, 1)]
