@@ -1,27 +1,30 @@
-"""Histograms of residuals over sliding windows: what a task contributes to growing a tree.
+"""Histograms of residuals over sliding windows, and the best split of a node.
 
 Input ``lag * width + feature`` of the sample that starts at row ``s`` is simply that feature in row
 ``s + lag``. A task therefore holds one byte per row and feature, and never builds a sample.
 
-A histogram is an array of two planes, each indexed by bin and input: the sum of the residuals and
-the number of the samples at or below that bin. Its entries are exact, so histograms can be added
-across tasks in any order, and that of a node minus that of one child is that of the other.
+A histogram is indexed by bin, plane and input. Its two planes are the sum of the residuals and the
+number of the samples. Residuals are multiples of ``GRAIN``, so the sums are exact: histograms can
+be added across tasks in any order, and that of a node minus that of one child is that of the other.
 """
 
-import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
-from typing import NamedTuple
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 BINS = 32
+GRAIN = 2.0**-20
 
-# Residuals are rounded to this grain and limited to this many interquartile ranges. One double then
-# holds both their exact sum and, in multiples of the unit, their count for this many samples.
-GRAIN, LARGEST_RESIDUAL = 2.0**-20, 1000.0
-_COUNT_UNIT, _SAMPLES_AT_ONCE = 2.0**22, 2000
+# A node with this few samples is split by trying its subsets, without a histogram.
+FEW_SAMPLES = 12
+
+# These sizes keep the working arrays within the processor's caches.
+_SAMPLES_AT_ONCE, _BINS_AT_ONCE = 400, 4
+_SUBSETS = (np.arange(2**FEW_SAMPLES)[:, None] >> np.arange(FEW_SAMPLES) & 1).astype(float)
 
 
 class Split(NamedTuple):
@@ -50,71 +53,186 @@ def to_bins(scaled: np.ndarray) -> np.ndarray:
     return bins
 
 
+def to_grain(values: np.ndarray) -> np.ndarray:
+    """Round to multiples of ``GRAIN``."""
+    return np.rint(values / GRAIN) * GRAIN
+
+
 @dataclass(frozen=True)
 class Shard:
-    """What one task searches: some ``lags`` of some samples.
-
-    ``bins`` are the rows. Each sample has its first row, a lasting id and a residual.
-    """
+    """Samples of ``n_lags`` rows of ``bins``, each with a first row, lasting id and residual."""
 
     bins: np.ndarray
     starts: np.ndarray
     ids: np.ndarray
     residuals: np.ndarray
-    lags: range
+    n_lags: int
+
+    @classmethod
+    def joined(cls, shards: Sequence[Self]) -> Self:
+        """Put shards end to end."""
+        firsts = np.cumsum([0, *(len(shard.bins) for shard in shards)])
+        parts = ((s.bins, s.starts + first, s.ids, s.residuals) for s, first in zip(shards, firsts))
+        return cls(*map(np.concatenate, zip(*parts)), shards[0].n_lags)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Self:
+        """Undo ``to_bytes``."""
+        n, width, n_lags = np.frombuffer(data, np.int64, 3).tolist()
+        starts, ids, residuals = np.frombuffer(data, np.int64, 3 * n, 24).reshape(3, n)
+        bins = np.frombuffer(data, np.uint8, offset=24 * (n + 1)).reshape(-1, width)
+        return cls(bins, starts, ids, residuals.view(float), n_lags)
+
+    def to_bytes(self) -> bytes:
+        """Pack the shard into one cell of a table."""
+        header = np.array([len(self.starts), self.bins.shape[1], self.n_lags], np.int64)
+        arrays = header, self.starts, self.ids, self.residuals, self.bins
+        return b"".join(array.tobytes() for array in arrays)
 
     @property
-    def first_pos(self) -> int:
-        """The input that the histograms start with."""
-        return self.lags.start * self.bins.shape[1]
-
-    def histogram(self, chosen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    def n_inputs(self) -> int:
+        return self.n_lags * self.bins.shape[1]
+
+    def only(self, chosen: np.ndarray) -> Self:
+        """Keep the ``chosen`` samples, and no row that they do not read."""
+        starts = self.starts[chosen]
+        opened = np.bincount(starts, minlength=len(self.bins)).cumsum()
+        is_read = opened > np.append(np.zeros(self.n_lags, int), opened)[: len(opened)]
+        own = is_read.cumsum()[starts] - 1, self.ids[chosen], self.residuals[chosen]
+        return type(self)(self.bins[is_read], *own, self.n_lags)
+
+    def goes_right(self, chosen: np.ndarray, pos: int, limit: int) -> np.ndarray:
+        """Tell which of the ``chosen`` samples have input ``pos`` above ``limit``."""
+        return self._inputs[self.starts[chosen], pos] > limit
+
+    def histogram(
+        self, chosen: np.ndarray, weights: np.ndarray, out: np.ndarray | None = None
+    ) -> np.ndarray:
         """Gather the ``chosen`` samples, each as many times as ``weights`` says."""
-        weights = weights[chosen]
-        residuals = self.residuals[chosen].clip(-LARGEST_RESIDUAL, LARGEST_RESIDUAL)
-        terms = weights * (np.rint(residuals / GRAIN) * GRAIN + _COUNT_UNIT)
-        cuts = np.flatnonzero(np.diff(weights.cumsum() // _SAMPLES_AT_ONCE)) + 1
-        batches = map(self._gather, np.split(self.starts[chosen], cuts), np.split(terms, cuts))
-        return reduce(operator.iadd, batches)
-
-    def _gather(self, starts: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        width = self.bins.shape[1]
-        repeated = terms.repeat(width)
-        sums, counts = histogram = np.empty((2, BINS, len(self.lags), width))
-        for i, lag in enumerate(self.lags):
-            cells = self._cells[lag:].take(starts, axis=0).ravel()
-            sums[:, i] = np.bincount(cells, repeated, BINS * width).reshape(BINS, width)
-        for below, above in pairwise(sums):
-            above += below
-        np.rint(np.multiply(sums, 1 / _COUNT_UNIT, out=counts), out=counts)
-        sums -= counts * _COUNT_UNIT
-        return histogram.reshape(2, BINS, -1)
+        out = np.empty((BINS, 2, self.n_inputs)) if out is None else out
+        sums, counts = out[:, 0], out[:, 1]
+        starts, times = self.starts[chosen], weights[chosen].astype(float)
+        terms = times * self.residuals[chosen]
+        unit = 2.0 ** np.ceil(np.log2(2 * np.abs(terms).sum() + 1))
+        if unit * (times.sum() + 1) <= 2**53 * GRAIN:
+            # One double holds a count and, as its fraction, an exact sum. That saves a pass.
+            self._gather(starts, times + terms / unit, sums)
+            sums -= np.rint(sums, out=counts)
+            sums *= unit
+        elif len(chosen) > _SAMPLES_AT_ONCE:
+            first, second = np.array_split(chosen, 2)
+            self.histogram(first, weights, out)
+            out += self.histogram(second, weights)
+        else:
+            self._gather(starts, terms, sums)
+            self._gather(starts, times, counts)
+        return out
+
+    def take_out(self, chosen: np.ndarray, weights: np.ndarray, histogram: np.ndarray) -> None:
+        """Subtract a few samples from a histogram, touching only their own cells."""
+        cells, positions = histogram.reshape(-1), np.arange(self.n_inputs)
+        for i in chosen:
+            own = self._inputs[self.starts[i]] * np.int64(2 * self.n_inputs) + positions
+            cells[own] -= weights[i] * self.residuals[i]
+            cells[own + self.n_inputs] -= weights[i]
+
+    def split_few(
+        self, chosen: np.ndarray, weights: np.ndarray, allowed: np.ndarray, min_leaf_samples: int
+    ) -> Split:
+        """Do what ``best_split`` does for at most ``FEW_SAMPLES`` samples.
+
+        Every split sends a subset of them left, which is a bitmask, and there are few such subsets.
+        """
+        n, inputs = len(chosen), self._inputs[self.starts[chosen]]
+        terms = np.stack([weights[chosen] * self.residuals[chosen], weights[chosen]])
+        sums, counts = terms @ _SUBSETS[: 2**n, :n].T
+        if counts[-1] < 2 * min_leaf_samples or n < 2:
+            return Split(0.0, 0, 0, sums[-1], counts[-1], 0.0, 0.0)
+        subsets = np.zeros(inputs.shape, np.uint8 if n <= 8 else np.uint16)
+        for own in inputs[::-1]:
+            subsets += subsets
+            subsets += (own <= inputs).view(np.uint8)
+        gains = _gains(sums, counts, sums[-1], counts[-1], min_leaf_samples)
+        pos = _most_recent_best(np.max([gains.take(row) for row in subsets], axis=0), allowed)
+        best = gains[subsets[:, pos]].argmax()
+        left = subsets[best, pos]
+        gain = gains[left] * allowed[pos]
+        return _split(gain, pos, inputs[best, pos], sums[left], counts[left], sums[-1], counts[-1])
+
+    def _gather(self, starts: np.ndarray, terms: np.ndarray, out: np.ndarray) -> None:
+        width, by_lag = self.bins.shape[1], self._by_lag
+        by_lag.fill(0)
+        for first in range(0, len(starts), _SAMPLES_AT_ONCE):
+            some = starts[first : first + _SAMPLES_AT_ONCE]
+            repeated = terms[first : first + _SAMPLES_AT_ONCE].repeat(width)
+            for cells, totals in zip(self._cells_by_lag, by_lag):
+                totals += np.bincount(cells.take(some, axis=0).ravel(), repeated, BINS * width)
+        out.reshape(BINS, self.n_lags, width)[:] = by_lag.reshape(-1, BINS, width).swapaxes(0, 1)
 
     @cached_property
-    def _cells(self) -> np.ndarray:
+    def _inputs(self) -> np.ndarray:
+        """A view that has, in row ``s``, the inputs of the sample that starts there."""
+        return sliding_window_view(self.bins.ravel(), self.n_inputs)[:: self.bins.shape[1]]
+
+    @cached_property
+    def _cells_by_lag(self) -> list[np.ndarray]:
         width = np.uint16(self.bins.shape[1])
-        return self.bins * width + np.arange(width, dtype=np.uint16)
+        cells = self.bins * width + np.arange(width, dtype=np.uint16)
+        return [cells[lag:] for lag in range(self.n_lags)]
+
+    @cached_property
+    def _by_lag(self) -> np.ndarray:
+        return np.empty((self.n_lags, BINS * self.bins.shape[1]))
 
 
-def best_split(
-    histogram: np.ndarray, first_pos: int, allowed: np.ndarray, min_leaf_samples: int
-) -> Split:
+def best_split(histogram: np.ndarray, allowed: np.ndarray, min_leaf_samples: int) -> Split:
     """Find, among the ``allowed`` inputs, the split that lowers the squared error most.
 
     Of equally good inputs the most recent wins. The gain is 0 if no split is possible.
     """
-    total, count = histogram[:, -1, 0]
-
-    def gains_at(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        surplus, balance = sums - counts * (total / max(count, 1)), counts * (count - counts)
-        if min_leaf_samples > 1:
-            surplus *= np.minimum(counts, count - counts) >= min_leaf_samples
-        return surplus * surplus / np.maximum(balance, 1)
-
-    # Going bin by bin keeps the arrays small enough for the processor's first cache.
-    by_input = reduce(np.maximum, map(gains_at, *histogram[:, :-1])) * allowed
-    at = len(by_input) - 1 - int(by_input[::-1].argmax())
-    limit = int(gains_at(*histogram[:, :-1, at]).argmax())
-    left = histogram[:, limit, at]
-    sides = [*left.tolist(), *(histogram[:, -1, at] - left).tolist()]
-    return Split(float(by_input[at] * count), first_pos + at, limit, *sides)
+    total, count = histogram[:, :, 0].sum(axis=0)
+    running, by_input = np.zeros(histogram.shape[1:]), np.zeros(len(allowed), np.float32)
+    left = np.empty((2, _BINS_AT_ONCE, len(allowed)), np.float32)
+    for some_bins in histogram.reshape(-1, _BINS_AT_ONCE, *running.shape):
+        for i, cells in enumerate(some_bins):
+            running += cells
+            left[:, i] = running
+        gains = _gains(*left, total, count, min_leaf_samples)
+        np.maximum(by_input, gains.max(axis=0), out=by_input)
+    pos = _most_recent_best(by_input, allowed)
+    sums, counts = histogram[:, :, pos].cumsum(axis=0).T
+    limit = _gains(sums, counts, total, count, min_leaf_samples).argmax()
+    return _split(
+        by_input[pos] * allowed[pos], pos, limit, sums[limit], counts[limit], total, count
+    )
+
+
+def _gains(
+    sums: np.ndarray, counts: np.ndarray, total: float, count: float, min_leaf_samples: int
+) -> np.ndarray:
+    """Rank splits by their left sides, in single precision. Arguments of that type are used up."""
+    surplus, counts = sums.astype(np.float32, copy=False), counts.astype(np.float32, copy=False)
+    others = counts * float(total / max(count, 1))
+    surplus -= others
+    surplus *= surplus
+    np.subtract(float(count), counts, out=others)
+    counts *= others
+    if min_leaf_samples > 1:
+        least_product = min_leaf_samples * max(count - min_leaf_samples, min_leaf_samples)
+        surplus *= counts >= float(least_product)
+    surplus /= np.maximum(counts, 1, out=counts)
+    return surplus
+
+
+def _most_recent_best(gains: np.ndarray, allowed: np.ndarray) -> int:
+    return len(gains) - 1 - int((gains * allowed)[::-1].argmax())
+
+
+def _split(
+    rank: float, pos: int, limit: int, left_sum: float, n_left: float, total: float, count: float
+) -> Split:
+    n_right, gain = count - n_left, 0.0
+    if rank > 0 and n_left and n_right:
+        gain = (left_sum * count - total * n_left) ** 2 / (n_left * n_right * count)
+    sides = map(float, (left_sum, n_left, total - left_sum, n_right))
+    return Split(float(gain), pos, int(limit), *sides)

@@ -73,9 +73,9 @@ def add_up(df: DataFrame, n_tasks: int, partial: Callable[[pa.Table], np.ndarray
     return sum_of(vectors.toArrow().to_batches(), "vector")
 
 
-def sum_of(batches: Iterable[pa.RecordBatch], column: str, dtype: type = float) -> np.ndarray:
+def sum_of(batches: Iterable[pa.RecordBatch], column: str) -> np.ndarray:
     """Add up the equally long vectors in a binary column."""
-    return sum(np.frombuffer(cell.as_py(), dtype) for batch in batches for cell in batch[column])
+    return sum(np.frombuffer(cell.as_py()) for batch in batches for cell in batch[column])
 
 
 def _as_batch(vector: np.ndarray) -> pa.RecordBatch:

@@ -1,15 +1,20 @@
-"""One regression tree over sliding windows, with the samples and inputs that it draws."""
+"""One regression tree over sliding windows, with the samples and inputs that it draws.
 
-from collections.abc import Iterable, Iterator, Sequence
+While a tree grows it is a mapping from paths, such as ``"LRL"``, to the best split found there. Any
+task can add to it, and ``Tree.of`` turns it into the arrays that predict.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from stationcast.models.histograms import BINS, GRAIN, Shard, Split, best_split
+from stationcast.models.histograms import BINS, FEW_SAMPLES, GRAIN, Shard, Split, best_split
 
 # A leaf has ``left`` 0, and a right child follows its sibling.
 NODE = np.dtype(
-    [(name, "i8") for name in ("pos", "bin", "left", "depth")]
+    [(name, "i4") for name in ("pos", "bin", "left", "depth")]
     + [(name, "f8") for name in ("value", "gain")]
 )
 ROOT = 0
@@ -43,124 +48,144 @@ class TreeSettings:
     def most_leaves(self) -> int:
         return self.max_leaves or 2**self.max_depth
 
+    def sample_weights(self, number: int, ids: np.ndarray) -> np.ndarray:
+        """Subsample for boosting. A forest draws Poisson counts, the bootstrap of a large table."""
+        draws, share = self._uniform(number, ids), self.sample_share
+        if not self.is_forest:
+            return (draws < share).astype(int)
+        chances = np.cumprod([np.exp(-share), *share / np.arange(1, 10)])
+        return np.searchsorted(chances.cumsum(), draws)
 
-@dataclass
-class Tree:
-    """A tree that predicts from binned rows. Its ``number`` seeds its random draws."""
+    def allowed_inputs(self, number: int, n_inputs: int) -> np.ndarray:
+        """Draw the inputs that a tree may split on."""
+        return self._uniform(number, np.arange(n_inputs)) < self.input_share
+
+    def _uniform(self, number: int, ids: np.ndarray) -> np.ndarray:
+        """Hash ids into [0, 1), so that any task at any attempt draws the same for a tree."""
+        offset, *factors = np.random.SeedSequence([self.seed, number]).generate_state(3, np.uint64)
+        mixed = ids.astype(np.uint64) + offset
+        for factor in factors:
+            mixed = (mixed ^ (mixed >> np.uint64(31))) * (factor | np.uint64(1))
+        return (mixed >> np.uint64(11)) * 2.0**-53
+
+
+class OpenLeaf(NamedTuple):
+    """A leaf of tree ``number`` that is yet to be searched, with the weight of its samples.
+
+    ``tests`` holds ``pos * BINS + bin`` for each step of its ``path``.
+    """
 
     number: int
+    path: str
+    tests: tuple[int, ...]
+    weight: float
+
+    def children(self, split: Split) -> Iterator["OpenLeaf"]:
+        """Give the leaves that a split makes of this one."""
+        tests = (*self.tests, int(split.pos * BINS + split.bin))
+        for side, weight in (("L", split.left_count), ("R", split.right_count)):
+            yield self._replace(path=self.path + side, tests=tests, weight=weight)
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A tree that predicts from binned rows."""
+
     nodes: np.ndarray = field(default_factory=lambda: np.zeros(1, NODE))
 
+    @classmethod
+    def of(cls, splits: Mapping[str, Split], settings: TreeSettings) -> Self:
+        """Assemble a tree from the splits that were found for it."""
+        root = splits[""]
+        mean = (root.left_sum + root.right_sum) / max(root.left_count + root.right_count, 1)
+        nodes, places = [(0, 0, 0, 0, mean, 0.0)], {"": ROOT}
+        for path in applied(splits, settings)[0]:
+            split, at = splits[path], places[path]
+            nodes[at] = split.pos, split.bin, len(nodes), len(path), nodes[at][4], split.gain
+            for side, (total, count) in (("L", split[3:5]), ("R", split[5:7])):
+                places[path + side] = len(nodes)
+                nodes.append((0, 0, 0, len(path) + 1, total / count, 0.0))
+        return cls(np.array(nodes, NODE))
+
     def leaves(self, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Find the leaf of each sample."""
         is_leaf = self.nodes["left"] == 0
         left = np.where(is_leaf, np.arange(len(is_leaf)), self.nodes["left"])
-        limit = np.where(is_leaf, BINS, self.nodes["bin"])
+        limit = np.where(is_leaf, BINS, self.nodes["bin"]).astype(np.uint8)
         flat, offsets, positions = bins.ravel(), starts * bins.shape[1], self.nodes["pos"].copy()
         at = np.full(len(starts), ROOT)
         for _ in range(self.nodes["depth"].max()):
-            at = left[at] + (flat[offsets + positions[at]] > limit[at])
+            at = left.take(at) + (flat.take(offsets + positions.take(at)) > limit.take(at))
         return at
 
     def predict(self, bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Give each sample the value of its leaf."""
         return self.nodes["value"][self.leaves(bins, starts)]
 
-    def histograms(
-        self, shard: Shard, leaves: Iterable[int], settings: TreeSettings
-    ) -> Iterator[np.ndarray]:
-        """Gather a shard's samples in each of the given leaves."""
-        weights = self._sample_weights(shard.ids, settings)
-        at = np.where(weights > 0, self.leaves(shard.bins, shard.starts), -1)
-        return (shard.histogram(np.flatnonzero(at == leaf), weights) for leaf in leaves)
-
-    def search(self, histogram: np.ndarray, first_pos: int, settings: TreeSettings) -> Split:
-        """Find a complete histogram's best split among the inputs that this tree drew."""
-        positions = first_pos + np.arange(histogram.shape[-1])
-        allowed = self._uniform(positions, settings) < settings.input_share
-        return best_split(histogram, first_pos, allowed, settings.min_leaf_samples)
-
-    def split(self, leaf: int, found: Split, settings: TreeSettings) -> tuple[int, ...]:
-        """Split a leaf if that helps, and return its children, smaller first, if they may split."""
-        _, pos, limit, left_sum, n_left, right_sum, n_right = found
-        value = (left_sum + right_sum) / max(n_left + n_right, 1)
-        left, depth = len(self.nodes), self.nodes["depth"][leaf]
-        if found.gain <= GRAIN or self.is_full(settings):
-            self.nodes["value"][leaf] = value
-            return ()
-
-        children = np.zeros(2, NODE)
-        children["depth"], children["value"] = depth + 1, (left_sum / n_left, right_sum / n_right)
-        self.nodes[leaf] = pos, limit, left, depth, value, found.gain
-        self.nodes = np.concatenate([self.nodes, children])
-        if depth + 1 == settings.max_depth:
-            return ()
-        return (left, left + 1) if n_left <= n_right else (left + 1, left)
-
-    def is_full(self, settings: TreeSettings) -> bool:
-        """Tell whether the tree has all the leaves that it may have."""
-        return (len(self.nodes) + 1) // 2 == settings.max_leaves
-
-    def follow(self, node: int, path: str) -> int | None:
-        """Walk down from a node by a path such as ``"LRL"``; None if the tree ends before it."""
-        for side in path:
-            if not (left := int(self.nodes["left"][node])):
-                return None
-            node = left + (side == "R")
-        return node
-
-    def grow_on(self, shard: Shard, settings: TreeSettings, start: int = ROOT) -> dict[str, Split]:
-        """Grow everything below a leaf from a shard of all samples and lags; list splits by path.
-
-        Under a limit on the leaves, it grows level by level with the largest gains first. Otherwise
-        the order does not matter, and depth first keeps the fewest histograms at a time.
-        """
-        weights, flat = self._sample_weights(shard.ids, settings), shard.bins.ravel()
-        offsets = shard.starts * shard.bins.shape[1]
-        found, waiting = {}, {}
-
-        def search(path: str, samples: np.ndarray, histogram: np.ndarray) -> None:
-            found[path], waiting[path] = self.search(histogram, 0, settings), (samples, histogram)
-
-        def urgency(path: str) -> tuple:
-            return split_order(path, found[path]) if settings.max_leaves else (len(path),)
-
-        drawn = np.flatnonzero((weights > 0) & (self.leaves(shard.bins, shard.starts) == start))
-        search("", drawn, shard.histogram(drawn, weights))
-        while waiting:
-            path = max(waiting, key=urgency)
-            best, (samples, histogram) = found[path], waiting.pop(path)
-            if self.split(self.follow(start, path), best, settings) and not self.is_full(settings):
-                goes_right = flat[offsets[samples] + best.pos] > best.bin
-                sides = {"L": samples[~goes_right], "R": samples[goes_right]}
-                smaller, larger = sorted(sides, key=lambda side: len(sides[side]))
-                part = shard.histogram(sides[smaller], weights)
-                histogram -= part
-                search(path + smaller, sides[smaller], part)
-                search(path + larger, sides[larger], histogram)
-        return found
 
-    def _sample_weights(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:
-        """Subsample for boosting. A forest draws Poisson counts, the bootstrap of a large table."""
-        draws, share = self._uniform(ids, settings), settings.sample_share
-        if not settings.is_forest:
-            return (draws < share).astype(int)
-        chances = np.cumprod([np.exp(-share), *share / np.arange(1, 10)])
-        return np.searchsorted(chances.cumsum(), draws)
+def applied(
+    splits: Mapping[str, Split], settings: TreeSettings, start: str = ""
+) -> tuple[list[str], list[str]]:
+    """List the paths whose splits a tree uses, and those that it needs searched next.
 
-    def _uniform(self, ids: np.ndarray, settings: TreeSettings) -> np.ndarray:
-        """Hash ids into [0, 1), so that any task at any attempt draws the same for this tree."""
-        seeds = np.random.SeedSequence([settings.seed, self.number])
-        offset, *factors = seeds.generate_state(3, np.uint64)
-        mixed = ids.astype(np.uint64) + offset
-        for factor in factors:
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * (factor | np.uint64(1))
-        return (mixed >> np.uint64(11)) * 2.0**-53
+    Splits apply level by level, and within a level by gain, until the tree has all its leaves.
+    """
+    used, level = [], [start]
+    while level and all(path in splits for path in level):
+        helpful = (path for path in level if splits[path].gain > GRAIN)
+        chosen = sorted(helpful, key=lambda path: (splits[path], path), reverse=True)
+        used += chosen[: settings.most_leaves - 1 - len(used)]
+        is_done = len(used) == settings.most_leaves - 1 or len(level[0]) + 1 == settings.max_depth
+        level = [] if is_done else [path + side for path in chosen for side in "LR"]
+    return used, level
 
 
-def split_order(path: str, found: Sequence[float]) -> tuple:
-    """Rank splits that compete for a tree's last leaves: the greatest goes first."""
-    return -len(path), found
+def grow(shard: Shard, settings: TreeSettings, number: int, start: str = "") -> dict[str, Split]:
+    """Find all splits below the path ``start`` of a tree, from a shard of all its samples.
+
+    Only the smaller child of a node is gathered. Under a limit on the leaves the tree grows level
+    by level. Otherwise the order does not matter, and depth first keeps the fewest histograms.
+    """
+    weights = settings.sample_weights(number, shard.ids)
+    rules = settings.allowed_inputs(number, shard.n_inputs), settings.min_leaf_samples
+    splits, waiting, spare = {}, {}, []
+
+    def gather(samples: np.ndarray) -> np.ndarray:
+        return shard.histogram(samples, weights, spare.pop() if spare else None)
+
+    def search(path: str, samples: np.ndarray, histogram: np.ndarray | None) -> None:
+        if len(samples) > FEW_SAMPLES:
+            splits[path] = best_split(histogram, *rules)
+        else:
+            splits[path] = shard.split_few(samples, weights, *rules)
+        waiting[path] = samples, histogram
+
+    def expand(path: str) -> None:
+        split, (samples, histogram) = splits[path], waiting.pop(path)
+        if split.gain > GRAIN and len(path) + 1 != settings.max_depth:
+            goes_right = shard.goes_right(samples, split.pos, split.bin)
+            sides = [(path + "L", samples[~goes_right]), (path + "R", samples[goes_right])]
+            smaller, larger = sorted(sides, key=lambda side: len(side[1]))
+            part = gather(smaller[1]) if len(smaller[1]) > FEW_SAMPLES else None
+            if part is not None:
+                histogram -= part
+            elif len(larger[1]) > FEW_SAMPLES:
+                shard.take_out(smaller[1], weights, histogram)
+            search(*larger, histogram)
+            search(*smaller, part)
+        elif histogram is not None:
+            spare.append(histogram)
+
+    drawn = np.flatnonzero(weights)
+    search(start, drawn, gather(drawn))
+    if settings.max_leaves:
+        while wanted := applied(splits, settings, start)[1]:
+            for path in wanted[::2]:
+                expand(path[:-1])
+    else:
+        while waiting:
+            expand(next(reversed(waiting)))
+    return splits
 
 
 def sum_of_trees(trees: Sequence[Tree], bins: np.ndarray, starts: np.ndarray) -> np.ndarray:
