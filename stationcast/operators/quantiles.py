@@ -5,6 +5,7 @@ which is null without values. Nulls are ignored; the input must not hold NaN.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,24 +102,26 @@ def _by_narrowing(
     """
     margin = 3 / accuracy
     edges = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-margin, margin)]
-    feature_keys = [*keys, "feature"]
-    brackets = approx_quantiles(df, keys, names, edges, accuracy).select(
-        *feature_keys,
-        "n_values",
-        *(F.col("quantiles")[i].alias(f"edge_{i}") for i in range(len(edges))),
+    sketches = df.groupBy(*keys).agg(
+        *(F.count(name).alias(f"{name}_count") for name in names),
+        *(F.percentile_approx(name, edges, accuracy).alias(name) for name in names),
     )
-    brackets = Lookup(brackets, feature_keys)
-
-    value = F.col("value")
-    # With fewer values than this, the margin would be narrower than the rounding of a rank.
-    narrowed = F.when(F.col("n_values") < 2 * accuracy, value)
-    for i in range(0, len(edges), 2):
-        low, high = F.col(f"edge_{i}"), F.col(f"edge_{i + 1}")
-        narrowed = narrowed.when(value <= high, F.greatest(value, low))
-    narrowed = narrowed.otherwise(F.col(f"edge_{len(edges) - 1}"))
-
-    values = df.unpivot(list(keys), list(names), "feature", "value").where(value.isNotNull())
-    tally = brackets.attach(values).groupBy(*feature_keys, narrowed.alias("value")).count()
+    bounds = {f"{name}_edge_{i}": F.col(name)[i] for name in names for i in range(len(edges))}
+    brackets = Lookup(sketches.withColumns(bounds).drop(*names), keys)
+
+    def narrowed(name: str) -> Column:
+        value, own = F.col(name), [F.col(f"{name}_edge_{i}") for i in range(len(edges))]
+        # With fewer values than this, the margin would be narrower than the rounding of a rank.
+        moved = F.when(value.isNull() | (F.col(f"{name}_count") < 2 * accuracy), value)
+        for low, high in batched(own, 2):
+            moved = moved.when(value <= high, F.greatest(value, low))
+        return moved.otherwise(own[-1]).alias(name)
+
+    # Each row meets its group's one row of brackets first, and only then becomes a row per column.
+    feature_keys, rows = [*keys, "feature"], brackets.attach(df.select(*keys, *names))
+    values = rows.unpivot(list(keys), list(map(narrowed, names)), "feature", "value")
+    tally = values.where(F.isnotnull("value")).groupBy(*feature_keys, "value").count()
     exact = F.percentile("value", list(probabilities), F.col("count")).alias("quantiles")
-    counts = brackets.table.select(*feature_keys, "n_values")
+    n_values = [F.col(f"{name}_count").alias(name) for name in names]
+    counts = brackets.table.unpivot(list(keys), n_values, "feature", "n_values")
     return counts.join(tally.groupBy(*feature_keys).agg(exact), feature_keys, "left")

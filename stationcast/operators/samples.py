@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.operators import splits
-from stationcast.operators.series import Series
+from stationcast.operators.series import BLOCK, Layout, Series, lay_out
 from stationcast.operators.splits import Shares
+from stationcast.workspace import task_count
 
 # How many samples start in one strip.
 STRIP_SAMPLES = 512
+# Bounds on the rows of a task that turns them into samples, which are up to 72 times as large.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 1_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -37,8 +40,18 @@ HORIZON_SPAN = Span(past=48, future=6)
 VISIBILITY_SPAN = Span(past=24, future=12)
 
 
+def lay_out_samples(df: DataFrame, span: Span, series: Series = Series()) -> Layout:
+    """Arrange series so that ``strips`` needs no further shuffle."""
+    return lay_out(df, series, before=span.rows - 1, most_task_rows=MAX_TASK_ROWS)
+
+
+def widening_tasks(rows: DataFrame) -> int:
+    """Size the stage that turns these rows into samples. Spark would go by their few bytes."""
+    return task_count(rows.sparkSession, rows.count(), MIN_TASK_ROWS, MAX_TASK_ROWS)
+
+
 def strips(
-    indexed: DataFrame,
+    indexed: DataFrame | Layout,
     columns: Mapping[str, Column],
     span: Span,
     series: Series = Series(),
@@ -49,24 +62,41 @@ def strips(
     Each of ``columns`` becomes an array with one element per row, starting at ``first_idx``. Every
     sample lies whole in exactly one strip: the one whose ``first_origin`` and ``last_origin``
     enclose its origin. An ``idx`` that skips or repeats fails the job.
+
+    A table is shuffled into ``tasks`` partitions. The blocks of ``lay_out_samples`` are cut where
+    they lie, each into the samples that end in its own rows.
     """
+    idx, begin, end = F.col("idx"), F.col("_begin"), F.col("_end")
+    strip_keys = [*series.keys, "series_rows", "first_idx"]
+    if isinstance(indexed, Layout):
+        indexed.require_reach(span.rows - 1)
+        first_own, last_own = indexed.own_range()
+        rows, block = indexed.df, [BLOCK]
+    else:
+        first_own, last_own = F.lit(0).cast("long"), F.col("series_rows") - 1
+        rows, block = indexed, []
+    extent = {"_begin": F.greatest(first_own - (span.rows - 1), F.lit(0)), "_end": last_own}
+
     size = min(series.block_rows or STRIP_SAMPLES, STRIP_SAMPLES)
-    first_start = F.greatest(F.col("idx") - (span.rows - 1), F.lit(0))
-    last_start = F.least("idx", F.col("series_rows") - span.rows)
-    starts = F.sequence(first_start - first_start % size, last_start, F.lit(size))
+    first_start = F.greatest(idx - (span.rows - 1), begin)
+    last_start = F.least(idx, end - (span.rows - 1))
+    starts = F.sequence(first_start - (first_start - begin) % size, last_start, F.lit(size))
     entry = F.struct("idx", *(column.alias(name) for name, column in columns.items()))
-    strip_keys = [*series.keys, "series_rows", "first_idx"]
+    entries = (
+        rows.withColumns(extent)
+        .where((end - begin >= span.rows - 1) & (idx >= begin))
+        .select(*series.keys, *block, *extent, "series_rows", "idx", entry.alias("entry"))
+        .withColumn("first_idx", F.explode(starts))
+    )
+    if not block:
+        entries = entries.repartition(tasks or widening_tasks(rows), *strip_keys)
 
     first_idx = F.col("first_idx")
-    last_idx = F.least(first_idx + (size + span.rows - 2), F.col("series_rows") - 1)
+    last_idx = F.least(first_idx + (size + span.rows - 2), end)
     is_whole = F.col("entries.idx") == F.sequence(first_idx, last_idx)
     broken = F.raise_error(F.concat_ws(" ", F.lit("The index skips or repeats in"), *series.keys))
     return (
-        indexed.where(F.col("series_rows") >= span.rows)
-        .select(*series.keys, "series_rows", "idx", entry.alias("entry"))
-        .withColumn("first_idx", F.explode(starts))
-        .repartition(tasks or _default_tasks(indexed), *strip_keys)
-        .groupBy(*strip_keys)
+        entries.groupBy(*strip_keys, *block, *extent)
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
         .select(
             *strip_keys,
@@ -119,7 +149,7 @@ def target_of(array: str, span: Span) -> Column:
 
 
 def sliding_samples(
-    indexed: DataFrame,
+    indexed: DataFrame | Layout,
     names: Sequence[str],
     span: Span = TREE_SPAN,
     shares: Shares = Shares(),
@@ -146,6 +176,7 @@ def horizon_windows(
     span: Span = HORIZON_SPAN,
     shares: Shares = Shares(),
     series: Series = Series(),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Build the windows whose future lies within one split.
 
@@ -156,7 +187,7 @@ def horizon_windows(
     last_idx = F.col("series_rows") - 1
     split = splits.split_by_future(F.col("origin_idx"), last_idx, span.future, shares)
     return (
-        origins(strips(indexed, columns, span, series), span)
+        origins(strips(indexed, columns, span, series, tasks), span)
         .where(split.isNotNull())
         .select(
             *series.keys,
@@ -211,10 +242,3 @@ def last_window(
 def float_row(names: Sequence[str]) -> Column:
     """Pack columns into one single-precision array."""
     return F.array(*names).cast("array<float>")
-
-
-def _default_tasks(df: DataFrame) -> int:
-    """Fix the number of partitions, or Spark would merge them for being small before they widen."""
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

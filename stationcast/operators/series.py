@@ -90,6 +90,11 @@ class Layout:
         if before > self.before or after > self.after:
             raise ValueError(f"Lay the series out with before={before} and after={after} or more")
 
+    def own_range(self) -> tuple[Column, Column]:
+        """The first and last ``idx`` of a block's own rows, or null if it has only copies."""
+        own, block = F.when(~F.col(_IS_COPY), F.col("idx")), whole_partition(self.window)
+        return F.min(own).over(block), F.max(own).over(block)
+
     def without_copies(self) -> "Layout":
         """Drop the rows that were copied across cuts, after which every row appears once."""
         return replace(self, df=self.df.where(~F.col(_IS_COPY)), before=0, after=0)
@@ -99,7 +104,13 @@ class Layout:
         return self.without_copies().df.drop(BLOCK, _IS_COPY)
 
 
-def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: int = 0) -> Layout:
+def lay_out(
+    df: DataFrame,
+    series: Series = Series(),
+    before: int = 0,
+    after: int = 0,
+    most_task_rows: int = MAX_TASK_ROWS,
+) -> Layout:
     """Arrange series so that every row sees its ``before`` earlier and ``after`` later rows.
 
     This counts the rows of each series at once; the rest is lazy. The first block of a series
@@ -111,7 +122,7 @@ def lay_out(df: DataFrame, series: Series = Series(), before: int = 0, after: in
     fair_share = total // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
     block_rows = series.block_rows or min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
     block_rows = max(block_rows, before + 1)
-    tasks = task_count(spark, total, MIN_TASK_ROWS, MAX_TASK_ROWS)
+    tasks = task_count(spark, total, MIN_TASK_ROWS, most_task_rows)
 
     window = _block_window(series)
     whole = whole_partition(window)
