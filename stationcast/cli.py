@@ -11,11 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast.jobs import benchmark, chains, clean, collect, refresh, serving, visibility
 from stationcast.jobs.dashboard import build_dashboard
 from stationcast.jobs.four_targets import FourTargetJob
-from stationcast.jobs.multi_step import Forecaster
-from stationcast.models.attention import AttentionForecaster
 from stationcast.models.catalog import SIZES, Learner, mllib_contestants
 from stationcast.models.ensembles import TreeLearner
-from stationcast.models.linear import LinearForecaster
 from stationcast.models.mllib import MLlibLearner
 from stationcast.operators import cleaning
 from stationcast.operators.features import TEXT_SERIES
@@ -109,8 +106,7 @@ class Jobs:
 
     def visibility(self) -> DataFrame:
         """Train and score the six-hour visibility forecast."""
-        model = visibility.ATTENTION if self.args.attention else LinearForecaster()
-        return visibility.forecast_visibility(self._observations(), self.output, model)
+        return visibility.forecast_visibility(self._observations(), self.output)
 
     def targets(self) -> DataFrame:
         """Train and score the three-hour forecasts of four targets."""
@@ -123,7 +119,7 @@ class Jobs:
     def forecast_reports(self) -> DataFrame:
         """Decode raw reports, then train and score the forecasts of four targets on them."""
         reports = self._path("raw_reports")
-        return chains.reports_to_forecasts(self.spark, reports, self.output, self._forecaster())
+        return chains.reports_to_forecasts(self.spark, reports, self.output)
 
     def _four_targets(self) -> FourTargetJob:
         if self.args.csv:
@@ -131,15 +127,12 @@ class Jobs:
             readings = cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
         else:
             readings = self._read("text_observations")
-        return FourTargetJob(readings, self.output, self._forecaster())
+        return FourTargetJob(readings, self.output)
 
     def _learners(self) -> Mapping[str, Learner]:
         learners = SIZES[self.args.size]
         return mllib_contestants(learners) if self.args.mllib else learners
 
-    def _forecaster(self) -> Forecaster:
-        return AttentionForecaster() if self.args.attention else LinearForecaster()
-
     def _observations(self) -> DataFrame:
         if not self.args.csv:
             return self._read("observations")
@@ -213,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", QUERIES, "run a named query")
     query.add_argument("--data", required=True, help=tables)
     query.add_argument("--output", help="a new folder for the result, as Parquet")
-    query.add_argument("--size", choices=SIZES, default="quick", help="the size of the models")
+    query.add_argument("--size", choices=SIZES, default="full", help="the size of the tree models")
 
     job = command("job", JOBS, "run or resume a job that keeps its stages and results")
     source = job.add_mutually_exclusive_group(required=True)
@@ -223,7 +216,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="the job's folder")
     job.add_argument("--size", choices=SIZES, default="full", help="the size of the tree models")
     job.add_argument("--mllib", action="store_true", help="use MLlib's temperature models")
-    job.add_argument("--attention", action="store_true", help="forecast with attention networks")
 
     stream = command("stream", STREAMS, "start or resume a streaming job")
     stream.add_argument("--data", required=True, help=tables)

@@ -1,4 +1,7 @@
-"""Whole runs from raw report lines to scored forecasts. Finished stages are reused after a stop."""
+"""Whole runs from raw report lines to scored forecasts.
+
+After a stop, finished stages are reused as long as the report files and the settings are the same.
+"""
 
 from collections.abc import Mapping
 
@@ -8,15 +11,13 @@ from pyspark.sql import functions as F
 from stationcast.jobs.benchmark import TreeBenchmark
 from stationcast.jobs.clean import decode_to_csv
 from stationcast.jobs.four_targets import FourTargetJob
-from stationcast.jobs.multi_step import Forecaster
 from stationcast.models.catalog import FULL_SIZE, Learner
-from stationcast.models.linear import LinearForecaster
 from stationcast.operators import cleaning, decoding
 from stationcast.operators.decoding import REPORT_SERIES
 from stationcast.operators.features import DEFAULT_HUMIDITY
 from stationcast.operators.series import Series, sort_by_time
 from stationcast.sources.csv_files import read_csv
-from stationcast.sources.versions import SnapshotTable, VersionedFolder
+from stationcast.sources.versions import SnapshotTable, VersionedFolder, identity, identity_of_files
 from stationcast.workspace import materialize, spread
 
 
@@ -24,20 +25,19 @@ def reports_to_leaderboard(
     spark: SparkSession, reports_path: str, output: str, learners: Mapping[str, Learner] = FULL_SIZE
 ) -> DataFrame:
     """Decode raw reports to clean CSV in ``<output>/clean``, and benchmark the models on that."""
-    leaderboard = SnapshotTable(spark, f"{output}/leaderboard")
-    if leaderboard.finished():
+    source = identity_of_files(spark, reports_path)
+    leaderboard, run = SnapshotTable(spark, f"{output}/leaderboard"), identity(source, learners)
+    if leaderboard.is_current(run):
         return leaderboard.read()
     clean = VersionedFolder(spark, f"{output}/clean")
-    if not clean.finished():
-        decode_to_csv(spark.read.parquet(reports_path), output)
+    if not clean.is_current(source):
+        decode_to_csv(spark.read.parquet(reports_path), output, source)
     loaded = SnapshotTable(spark, f"{output}/observations")
-    observations = loaded.read_or_build(lambda: _load_clean_csv(spark, clean.latest()))
-    return TreeBenchmark(observations, output).compare_models(learners)
+    observations = loaded.read_or_build(lambda: _load_clean_csv(spark, clean.latest()), source)
+    return TreeBenchmark(observations, output).compare_models(learners, run)
 
 
-def reports_to_forecasts(
-    spark: SparkSession, reports_path: str, output: str, forecaster: Forecaster = LinearForecaster()
-) -> DataFrame:
+def reports_to_forecasts(spark: SparkSession, reports_path: str, output: str) -> DataFrame:
     """Store what raw reports hold as ``<output>/observations``, and run the four-target job on it.
 
     Clean CSV cannot feed that job, because it has no humidity.
@@ -46,8 +46,10 @@ def reports_to_forecasts(
     def decode() -> DataFrame:
         return decoding.reports_to_observations(spread(spark.read.parquet(reports_path)))
 
-    observations = SnapshotTable(spark, f"{output}/observations").read_or_build(decode)
-    return FourTargetJob(observations, output, forecaster, series=Series()).forecast_targets()
+    source = identity_of_files(spark, reports_path)
+    decoded = SnapshotTable(spark, f"{output}/observations")
+    observations = decoded.read_or_build(decode, identity(source, "with humidity"))
+    return FourTargetJob(observations, output, series=Series()).forecast_targets()
 
 
 def _load_clean_csv(spark: SparkSession, path: str) -> DataFrame:

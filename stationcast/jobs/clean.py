@@ -1,9 +1,7 @@
 """From collected report lines to stored clean observations."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationcast.functions.clock import month_number
 from stationcast.operators import backfill, decoding
 from stationcast.operators.cleaning import with_series_key
 from stationcast.operators.decoding import REPORT_SERIES
@@ -11,7 +9,14 @@ from stationcast.operators.loads import latest_versions
 from stationcast.operators.series import sort_by_time
 from stationcast.sources import csv_files
 from stationcast.sources.tables import SCHEMAS, typed_as
-from stationcast.sources.versions import PartitionedTable, SnapshotTable, VersionedFolder
+from stationcast.sources.versions import (
+    STATION_BUCKETS,
+    PartitionedTable,
+    SnapshotTable,
+    VersionedFolder,
+    bucket_and_month,
+    identity_of_files,
+)
 from stationcast.workspace import cached, spread
 
 _MEASUREMENT_TYPES = typed_as("int", decoding.MEASUREMENTS)
@@ -24,17 +29,17 @@ def land_raw_csv(reports: DataFrame, output: str) -> str:
     return folder.publish(csv_files.csv_writer(spread(reports)))
 
 
-def decode_to_csv(reports: DataFrame, output: str) -> DataFrame:
+def decode_to_csv(reports: DataFrame, output: str, label: str | None = None) -> DataFrame:
     """Decode raw reports into time-ordered CSV under ``<output>/clean``, and read that back.
 
-    Each run replaces the output of the one before.
+    Each run replaces the output of the one before, by a version with the given ``label``.
     """
     spark = reports.sparkSession
     decoded = decoding.decode_reports(spread(reports.select("report_id", "station", "raw_metar")))
     # A sort reads its input twice, the first time to choose its ranges.
     with cached(decoded):
         writer = csv_files.csv_writer(sort_by_time(decoded, REPORT_SERIES))
-        path = VersionedFolder(spark, f"{output}/clean").publish(writer)
+        path = VersionedFolder(spark, f"{output}/clean").publish(writer, label)
     return csv_files.read_csv(spark, path, CLEAN_SCHEMA)
 
 
@@ -58,7 +63,8 @@ def quarantine_reports(reports: DataFrame, output: str) -> DataFrame:
 def pages_to_observations(spark: SparkSession, pages_path: str, output: str) -> DataFrame:
     """Store the newest pages' lines in ``<output>/lines``, then decode them to ``observations``.
 
-    Each clean row names its page and line. A stage that has finished in ``output`` is not redone.
+    Each clean row names its page and line. A stage that has finished in ``output`` for the same
+    page files is not redone.
     """
 
     def collect() -> DataFrame:
@@ -66,12 +72,14 @@ def pages_to_observations(spark: SparkSession, pages_path: str, output: str) ->
         reports = backfill.own_reports(backfill.newest_pages(backfill.landed(pages)))
         return reports.select("page_id", "line_no", "station", "raw_metar")
 
-    lines = SnapshotTable(spark, f"{output}/lines").read_or_build(collect)
+    label = identity_of_files(spark, pages_path)
+    lines = SnapshotTable(spark, f"{output}/lines").read_or_build(collect, label)
     observations = SnapshotTable(spark, f"{output}/observations")
-    if observations.finished():
+    if observations.is_current(label):
         return observations.read()
     with cached(decoding.decode_reports(spread(lines, tasks_per_core=2))) as decoded:
-        return observations.replace(decoded.orderBy("station", "datetime", "page_id", "line_no"))
+        in_order = decoded.orderBy("station", "datetime", "page_id", "line_no")
+        return observations.replace(in_order, label)
 
 
 class ObservationTable:
@@ -79,11 +87,12 @@ class ObservationTable:
 
     SCHEMA = f"station string, datetime timestamp_ntz, report_id bigint, {_MEASUREMENT_TYPES}"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = PartitionedTable(spark, path, self.SCHEMA, month_number(F.col("datetime")))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
+        partition = bucket_and_month("datetime", buckets)
+        self.table = PartitionedTable(spark, path, self.SCHEMA, partition)
 
     def merge(self, reports: DataFrame) -> None:
-        """Upsert a load of raw reports. Only the months that it touches are rewritten."""
+        """Upsert a load of raw reports, rewriting only the buckets and months that it touches."""
 
         def combine(stored: DataFrame, decoded: DataFrame) -> DataFrame:
             both = stored.unionByName(decoded)

@@ -11,6 +11,9 @@ from stationcast.sources.csv_files import csv_writer, read_csv
 from stationcast.sources.versions import AppendTable, SnapshotTable, VersionedFolder
 from stationcast.workspace import side_by_side
 
+# A stop loses the work on at most this many pages, or on this fraction of a larger backfill.
+PAGES_PER_LOAD, MOST_LOADS = 100_000, 100
+
 
 class ChunkStore:
     """The report lines of each chunk, as its newest page gave them.
@@ -28,20 +31,24 @@ class ChunkStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, self.SCHEMA)
 
-    def save(self, pages: DataFrame) -> int:
-        """Store the pages that are newer than their chunk's stored page, and return how many."""
-        pages = backfill.landed(pages)
-        offered, stored = (
-            rows.select(*CHUNK_KEY, "fetched_at", "page_id", F.lit(is_stored).alias("is_stored"))
-            for rows, is_stored in ((pages, False), (self.table.read(), True))
-        )
-        age = F.max(backfill.page_age("is_stored")).alias("age")
+    def save(self, pages: DataFrame, requests: DataFrame | None = None) -> int:
+        """Store the pages that are newer than their chunk's stored page, and return how many.
+
+        Given ``requests``, only pages of their chunks count, under the station of their request.
+        All of this is decided on ids, so that the texts meet a single join.
+        """
+        ids = [*CHUNK_KEY, "fetched_at", "page_id", "station"]
+        offered = backfill.landed(pages).select(*ids, F.lit(False).alias("is_stored"))
+        if requests is not None:
+            offered = backfill.requested_pages(requests, offered)
+        stored = self.table.read().select(*ids, F.lit(True).alias("is_stored"))
+        age = F.max(backfill.page_age("is_stored", "station")).alias("age")
         newest = offered.unionByName(stored).groupBy(*CHUNK_KEY).agg(age)
-        new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id")
+        new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id", "age.station")
         winners = Lookup(new_ids, ["page_id"], has_hot_keys=False)
         if winners.n_rows:
             chunks = (
-                winners.attach(pages, "left_semi")
+                winners.attach(pages.drop("station"))
                 .withColumn("lines", backfill.own_report_list())
                 .withColumn("n_reports", F.size("lines").cast("long"))
             )
@@ -54,18 +61,20 @@ class ChunkStore:
 
 
 def collect_reports(
-    requests: DataFrame, pages: DataFrame, output: str, loads: int = 2
+    requests: DataFrame, pages: DataFrame, output: str, loads: int | None = None
 ) -> DataFrame:
     """Collect the report lines of all requested chunks and return them as read back from CSV.
 
-    Progress is saved to ``<output>/progress`` after each of ``loads`` parts of the pages, and a
-    rerun skips the chunks that are there. The lines go to ``<output>/reports``, and their numbers
-    per chunk and request to ``<output>/counts``.
+    Progress is saved to ``<output>/progress`` after each of ``loads`` parts of the pages, by
+    default as many as their number calls for, and a rerun skips the chunks that are there. The
+    lines go to ``<output>/reports``, and their numbers per chunk and request to
+    ``<output>/counts``.
     """
     spark = pages.sparkSession
     store = ChunkStore(spark, f"{output}/progress")
+    loads = loads or min(pages.count() // PAGES_PER_LOAD + 2, MOST_LOADS)
     for load in split_into_loads(pages, "page_id", loads):
-        store.save(backfill.requested_pages(requests, load))
+        store.save(load, requests)
 
     chunks = store.chunks()
     lines = chunks.select("request_id", "station", "date_range", F.inline("lines"))

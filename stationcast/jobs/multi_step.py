@@ -7,7 +7,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.models.attention import AttentionForecaster
 from stationcast.models.linear import LinearForecaster
 from stationcast.models.stages import EarlyStopping, StagedFit
 from stationcast.models.window_set import Predictor, WindowSet
@@ -16,8 +15,6 @@ from stationcast.sources.arrays import load_arrays, save_arrays
 from stationcast.sources.versions import VersionedFolder
 from stationcast.workspace import side_by_side
 
-Forecaster = LinearForecaster | AttentionForecaster
-
 
 @dataclass(frozen=True)
 class Trained:
@@ -28,7 +25,7 @@ class Trained:
 
 
 def train_and_reload(
-    forecaster: Forecaster,
+    forecaster: LinearForecaster,
     training: WindowSet,
     validation: WindowSet,
     targets: Sequence[str],
@@ -55,7 +52,7 @@ def train_and_reload(
 
 
 def load_predictor(
-    spark: SparkSession, forecaster: Forecaster, output: str, target: str
+    spark: SparkSession, forecaster: LinearForecaster, output: str, target: str
 ) -> Predictor:
     """Load the model of a target that ``train_and_reload`` saved with the same forecaster."""
     path = _model_folder(spark, output, target).latest()

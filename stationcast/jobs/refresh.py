@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import month_number
 from stationcast.operators import features
 from stationcast.operators.features import HISTORY_ROWS, LOOKAHEAD_ROWS, TREE_FEATURES
-from stationcast.operators.joins import Lookup, within_range_of
+from stationcast.operators.joins import Lookup, near_ids_of
 from stationcast.operators.series import Series
 from stationcast.sources.tables import typed_as
-from stationcast.sources.versions import PartitionedTable
+from stationcast.sources.versions import STATION_BUCKETS, PartitionedTable, bucket_and_month
 from stationcast.workspace import materialize
 
 
 class FeatureTable:
-    """The ``tree_features`` of all observations loaded so far, stored by month.
+    """The ``tree_features`` of all observations loaded so far, stored by station bucket and month.
 
     A load changes a station's rows from its earliest new time on, so only that tail is recomputed,
     from the stored rows and a short history. Stations without new rows are not recomputed.
@@ -25,8 +24,15 @@ class FeatureTable:
         f" {typed_as('double', TREE_FEATURES)}"
     )
 
-    def __init__(self, spark: SparkSession, path: str, block_rows: int | None = None):
-        self.table = PartitionedTable(spark, path, self.SCHEMA, month_number(F.col("datetime")))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        block_rows: int | None = None,
+        buckets: int = STATION_BUCKETS,
+    ):
+        partition = bucket_and_month("datetime", buckets)
+        self.table = PartitionedTable(spark, path, self.SCHEMA, partition)
         self.series = Series(block_rows=block_rows)
 
     def read(self) -> DataFrame:
@@ -41,7 +47,7 @@ class FeatureTable:
             return
 
         stored = self.read()
-        new = materialize(load.join(within_range_of(stored, load, "obs_id"), "obs_id", "left_anti"))
+        new = materialize(load.join(near_ids_of(stored, load, "obs_id"), "obs_id", "left_anti"))
         tails = Lookup(_changed_tails(stored, new), ["station"])
         if not tails.n_rows:
             return

@@ -1,15 +1,20 @@
-"""Six-hour visibility forecasts for the stations that report every half hour."""
+"""Six-hour visibility forecasts for series that have, or are given, a row every half hour."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.jobs.multi_step import Forecaster, score_windows, train_and_reload
-from stationcast.models.attention import AttentionForecaster
+from stationcast.functions.values import is_finite
+from stationcast.jobs.multi_step import score_windows, train_and_reload
 from stationcast.models.linear import LinearForecaster
 from stationcast.models.stages import EarlyStopping
 from stationcast.models.window_set import ABSOLUTE, Roles, WindowSet
-from stationcast.operators import continuity
-from stationcast.operators.continuity import VISIBILITY_KNOWN, VISIBILITY_OBSERVED
+from stationcast.operators import continuity, splits
+from stationcast.operators.continuity import (
+    VISIBILITY_INPUTS,
+    VISIBILITY_KNOWN,
+    VISIBILITY_OBSERVED,
+)
+from stationcast.operators.joins import Lookup
 from stationcast.operators.samples import VISIBILITY_SPAN, Span
 from stationcast.operators.scaling import Scaler, scaled, standard_scale_fit
 from stationcast.sources.versions import SnapshotTable, replace_all
@@ -17,11 +22,6 @@ from stationcast.sources.versions import SnapshotTable, replace_all
 # The held-out rows are also the ones scored, so they end the training but do not pick a stage.
 STOPPING = EarlyStopping(max_stages=20, patience=5, keep_best=False)
 
-# The attention network at the size that suits this job.
-ATTENTION = AttentionForecaster(
-    hidden=16, dropout=0.1, learning_rate=0.03, batch_size=64, max_gradient_norm=None, plateau=None
-)
-
 _TARGET = "visibility"
 
 
@@ -39,7 +39,7 @@ def regular_features(observations: DataFrame, output: str) -> tuple[DataFrame, D
 def forecast_visibility(
     observations: DataFrame,
     output: str,
-    forecaster: Forecaster = LinearForecaster(),
+    forecaster: LinearForecaster = LinearForecaster(),
     stopping: EarlyStopping = STOPPING,
     span: Span = VISIBILITY_SPAN,
 ) -> DataFrame:
@@ -48,7 +48,51 @@ def forecast_visibility(
     ``status`` is ``scored``, or says that a station is ``irregular`` or too ``short``. The held-out
     values are never learned from; they only decide when the training stops.
     """
-    features, stations = regular_features(observations, output)
+    return _forecast(*regular_features(observations, output), output, forecaster, stopping, span)
+
+
+def repaired_features(
+    observations: DataFrame, output: str, span: Span = VISIBILITY_SPAN
+) -> tuple[DataFrame, DataFrame]:
+    """Do what ``regular_features`` does after putting every series on the half-hour grid.
+
+    The steps before the held-out ones are filled from each other alone. A held-out step
+    has its observed visibility, or null. Rows without a visibility are ignored.
+    """
+    rows = splits.holdout_tail(observations.where(is_finite(_TARGET)), span.future)
+    blanked = rows.withColumns({n: F.when(F.col("is_train"), F.col(n)) for n in VISIBILITY_INPUTS})
+    grid = continuity.half_hour_grid(blanked.select(*observations.columns), VISIBILITY_INPUTS)
+    grid = SnapshotTable(observations.sparkSession, f"{output}/grid").replace(grid)
+    features, stations = regular_features(grid.withColumnRenamed("slot_time", "datetime"), output)
+
+    held_out = rows.where("not is_train").groupBy("station", F.col("time_idx").alias("idx"))
+    observed = held_out.agg(F.max_by(_TARGET, "obs_id").alias("observed"))
+    features = Lookup(observed, ["station", "idx"], has_hot_keys=False).attach(features, "left")
+    is_held_out = F.col("idx") >= F.col("series_rows") - span.future
+    truth = F.when(is_held_out, F.col("observed")).otherwise(F.col(_TARGET))
+    return features.withColumn(_TARGET, truth).drop("observed"), stations
+
+
+def forecast_repaired(
+    observations: DataFrame,
+    output: str,
+    forecaster: LinearForecaster = LinearForecaster(),
+    stopping: EarlyStopping = STOPPING,
+    span: Span = VISIBILITY_SPAN,
+) -> DataFrame:
+    """Run ``forecast_visibility`` on ``repaired_features``. Unobserved steps are not scored."""
+    features, stations = repaired_features(observations, output, span)
+    return _forecast(features, stations, output, forecaster, stopping, span)
+
+
+def _forecast(
+    features: DataFrame,
+    stations: DataFrame,
+    output: str,
+    forecaster: LinearForecaster,
+    stopping: EarlyStopping,
+    span: Span,
+) -> DataFrame:
     last_origin = F.col("series_rows") - 1 - span.future
     is_long_enough = F.col("series_rows") >= span.rows + span.future
     is_scored = F.col("is_regular") & is_long_enough
@@ -66,7 +110,7 @@ def forecast_visibility(
     result = stations.join(scores, "station", "left").select(
         "station", status.alias("status"), "y_true", "y_pred", "mae", "rmse", "r2"
     )
-    return SnapshotTable(observations.sparkSession, f"{output}/scores").replace(result)
+    return SnapshotTable(features.sparkSession, f"{output}/scores").replace(result)
 
 
 def _standardise(rows: DataFrame, is_training: Column, output: str) -> DataFrame:

@@ -64,10 +64,13 @@ def page_age(*carried: Column | str) -> Column:
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
-    """Keep the newest row of each chunk. It is chosen by ids alone, so no text is sorted."""
+    """Keep the newest row of each chunk.
+
+    The rows that go are chosen by ids alone. They are few, so the texts are seldom shuffled.
+    """
     newest = pages.groupBy(*CHUNK_KEY).agg(F.max(page_age())["page_id"].alias("page_id"))
-    ids = Lookup(newest.select("page_id"), ["page_id"], has_hot_keys=False)
-    return ids.attach(pages, "left_semi")
+    outdated = pages.select("page_id").join(newest, "page_id", "left_anti")
+    return Lookup(outdated, ["page_id"], has_hot_keys=False).attach(pages, "left_anti")
 
 
 def landed(pages: DataFrame) -> DataFrame:

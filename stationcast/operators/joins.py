@@ -1,6 +1,9 @@
 """Joins of a large table to a per-key summary that stay balanced when one key is hot."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from stationcast.workspace import materialize
 BROADCAST_CELLS = 4_000_000
 SALTS = 16
 
+# The ids of a batch are summarised in this many buckets, and then in this many ranges.
+ID_BUCKET_BITS, ID_RANGES = 12, 32
+
 _SALT = "_salt"
 
 
@@ -34,14 +40,25 @@ class Lookup:
         if not self.has_hot_keys:
             return rows.join(self.table, self.keys, how)
         copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        # Equal rows still differ in the partition that they come from.
+        draw = F.hash(F.spark_partition_id(), *rows.columns)
+        salted = rows.withColumn(_SALT, F.pmod(draw, F.lit(SALTS)))
         return salted.join(copies, [*self.keys, _SALT], how).drop(_SALT)
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """Keep the rows of ``stored`` that could match ``batch`` on ``column``.
+def near_ids_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Keep the rows of ``stored`` that could match ``batch`` on the integer ``column``.
 
-    Ids rise as rows are loaded, so Parquet statistics let this filter skip most of a stored table.
+    The filter leaves out the widest gaps between the batch's ids. Ids rise as rows are loaded, so
+    Parquet statistics let it skip most of a stored table, even if the batch has a few old ids.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(low, high))
+    ends = F.min(column), F.max(column)
+    low, high = batch.agg(*ends).first()
+    if low is None:
+        return stored.limit(0)
+    bucket = F.shiftright(column, max(0, (high - low).bit_length() - ID_BUCKET_BITS))
+    present = sorted(batch.dropna(subset=column).groupBy(bucket).agg(*ends).collect())
+    gaps = [(earlier[2], later[1]) for earlier, later in pairwise(present)]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: ID_RANGES - 1]
+    ranges = batched([low, *chain.from_iterable(sorted(widest)), high], 2)
+    return stored.where(reduce(operator.or_, (F.col(column).between(*ids) for ids in ranges)))

@@ -17,9 +17,9 @@ def split_into_loads(df: DataFrame, by: str, count: int = 3) -> list[DataFrame]:
     if not shares:
         return [df]
     if dict(df.dtypes)[by] == "string":
-        found = F.percentile_approx(key.try_cast("date"), shares, 100).cast("array<string>")
+        found = F.percentile_approx(key.try_cast("date"), shares, 50 * count).cast("array<string>")
     else:
-        found = F.percentile_approx(key, shares, 100)
+        found = F.percentile_approx(key, shares, 50 * count)
     cuts = df.agg(found).first()[0]
     if not cuts:
         return [df]

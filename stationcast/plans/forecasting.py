@@ -1,36 +1,24 @@
 """Queries that train models and forecast with them.
 
-They always use all samples and all inputs. The session setting ``spark.stationcast.modelSize``
-chooses how large the tree ensembles and attention networks are: ``quick``, the default here, or
-``full``, which is what the jobs use when they are called directly.
+The tree ensembles have their full size unless the session sets ``spark.stationcast.modelSize`` to
+``quick``, which is meant for trying things out.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs import benchmark, chains, four_targets, serving, visibility
+from stationcast.jobs import benchmark, chains, serving, visibility
 from stationcast.jobs.benchmark import TreeBenchmark
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import catalog
-from stationcast.models.attention import AttentionForecaster
 from stationcast.models.ensembles import TreeLearner
 from stationcast.models.station_forests import predict_per_series
-from stationcast.operators.continuity import VISIBILITY_INPUTS, half_hour_grid
-from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.splits import TEST
 from stationcast.sources.tables import read_as_found, table_path
-from stationcast.sources.versions import SnapshotTable
-from stationcast.workspace import new_folder, side_by_side
+from stationcast.workspace import new_folder
 
 MODEL_SIZE_SETTING = "spark.stationcast.modelSize"
 
-QUICK_ATTENTION = AttentionForecaster(hidden=16, dropout=0.1, learning_rate=0.01)
-QUICK_ATTENTION_STAGES = 10
-
-SHORT_SPAN = replace(TREE_SPAN, past=6)
-
 
 def tree_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the three tree ensembles on the same samples and rank them on the test period."""
@@ -38,9 +26,9 @@ def tree_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank MLlib regressors on three hours of history, to show what the 36 hours are worth."""
-    job = replace(_benchmark(spark, data_dir), span=SHORT_SPAN)
-    return job.compare_models(catalog.mllib_contestants(_learners(spark))).drop("fit_seconds")
+    """Set the forest against a ridge regression on the same samples, to show what trees add."""
+    contestants = {"forest": _learners(spark)["forest"], "mllib_ridge": catalog.ridge()}
+    return _benchmark(spark, data_dir).compare_models(contestants).drop("fit_seconds")
 
 
 def trained_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,18 +87,15 @@ def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and score each regular station's last six hours of visibility."""
-    return _visibility(spark, data_dir).drop("rmse")
+    observations = read_as_found(spark, data_dir, "observations")
+    scores = visibility.forecast_visibility(observations, new_folder(spark, "visibility"))
+    return scores.drop("rmse")
 
 
 def repaired_visibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the same job after repairing every series, so that irregular stations are served too.
-
-    Interpolated steps are smoother than real ones, which flatters the scores of such stations.
-    """
-    grid = half_hour_grid(read_as_found(spark, data_dir, "observations"), VISIBILITY_INPUTS)
-    output = new_folder(spark, "visibility")
-    grid = SnapshotTable(spark, f"{output}/grid").replace(grid)
-    return visibility.forecast_visibility(grid.withColumnRenamed("slot_time", "datetime"), output)
+    """Serve irregular stations too, by repairing their past. Only observed steps are scored."""
+    observations = read_as_found(spark, data_dir, "observations")
+    return visibility.forecast_repaired(observations, new_folder(spark, "visibility"))
 
 
 def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,35 +126,11 @@ def predict_latest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.predict_latest()
 
 
-def fit_attention_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the visibility and four-target jobs with attention networks, told apart by ``job``."""
-    for_visibility = {"forecaster": visibility.ATTENTION}
-    for_targets = {"forecaster": AttentionForecaster()}
-    if _model_size(spark) == "quick":
-        for_targets["forecaster"] = QUICK_ATTENTION
-        for_targets["stopping"] = replace(four_targets.STOPPING, max_stages=QUICK_ATTENTION_STAGES)
-        for_visibility["stopping"] = replace(visibility.STOPPING, max_stages=QUICK_ATTENTION_STAGES)
-    scores = side_by_side(
-        spark,
-        {
-            "four_target": _four_targets(spark, data_dir, **for_targets).forecast_targets,
-            "visibility": lambda: _visibility(spark, data_dir, **for_visibility),
-        },
-    )
-    many, single = (rows.select(F.lit(job).alias("job"), "*") for job, rows in scores.items())
-    single = single.where(F.col("status") == "scored").withColumn("target", F.lit("visibility"))
-    return many.unionByName(single.drop("status"))
-
-
-def _model_size(spark: SparkSession) -> str:
-    size = spark.conf.get(MODEL_SIZE_SETTING, "quick")
+def _learners(spark: SparkSession) -> dict[str, TreeLearner]:
+    size = spark.conf.get(MODEL_SIZE_SETTING, "full")
     if size not in catalog.SIZES:
         raise ValueError(f"{MODEL_SIZE_SETTING} must be one of {', '.join(catalog.SIZES)}")
-    return size
-
-
-def _learners(spark: SparkSession) -> dict[str, TreeLearner]:
-    return catalog.SIZES[_model_size(spark)]
+    return catalog.SIZES[size]
 
 
 def _benchmark(spark: SparkSession, data_dir: str) -> TreeBenchmark:
@@ -188,11 +149,6 @@ def _with_tree_count(forecasts: DataFrame, n_trees: int) -> DataFrame:
     return forecasts.select(*columns, F.lit(n_trees).alias("n_trees"))
 
 
-def _visibility(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    observations = read_as_found(spark, data_dir, "observations")
-    return visibility.forecast_visibility(observations, new_folder(spark, "visibility"), **settings)
-
-
 def _four_targets(spark: SparkSession, data_dir: str, **settings) -> FourTargetJob:
     readings = read_as_found(spark, data_dir, "text_observations")
     return FourTargetJob(readings, new_folder(spark, "four-targets"), **settings)

@@ -5,18 +5,25 @@ marker there. Readers therefore see a write whole or not at all, and nothing is
 deleted. A folder takes one writer at a time.
 """
 
+import hashlib
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.functions.clock import month_number
 from stationcast.workspace import cached, side_by_side
 
 # Each task writes a file to each partition. With more cores than this, those would be so many small
 # files that it pays to shuffle the rows by partition first; Spark splits the large ones again.
 MOST_UNSHUFFLED_WRITERS = 32
 
+# An upsert rewrites only the stations that share a bucket with a changed one. A table keeps the
+# number that it was first written with.
+STATION_BUCKETS = 16
+
 _MARKER = "_SUCCESS"
 _PARTITION = "part"
 
@@ -43,6 +50,10 @@ class VersionedFolder:
         """Tell whether a write with this label has finished."""
         return bool(self._glob(f"v[0-9]*-{label}/{_MARKER}"))
 
+    def is_current(self, label: str) -> bool:
+        """Tell whether the newest finished version has this label."""
+        return any(path.endswith(f"-{label}") for path in self.finished()[-1:])
+
     def publish(self, writer: DataFrameWriter, label: str | None = None) -> str:
         """Run a configured writer into a new version and return its path."""
         path = self._next_path(label)
@@ -97,9 +108,9 @@ class SnapshotTable(_ParquetFolder):
         path = self.publish(rows.write.format("parquet"), label)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Reuse a finished version, or else store what ``build`` returns: a restartable stage."""
-        return self.read() if self.finished() else self.replace(build())
+    def read_or_build(self, build: Callable[[], DataFrame], label: str) -> DataFrame:
+        """Store what ``build`` returns, unless the table has this ``identity`` as its label."""
+        return self.read() if self.is_current(label) else self.replace(build(), label)
 
     def superseded(self) -> list[str]:
         """List the versions that are no longer read, for the owner to clear away."""
@@ -179,6 +190,33 @@ class PartitionedTable(_ParquetFolder):
         return [path for path in folders if path.rsplit("/", 1)[0] in finished]
 
 
+def station_bucket(buckets: int = STATION_BUCKETS) -> Column:
+    """Partition a table by a hash of ``station``."""
+    return F.pmod(F.xxhash64("station"), F.lit(buckets))
+
+
+def bucket_and_month(time: str, buckets: int = STATION_BUCKETS) -> Column:
+    """Partition a table by ``station_bucket``, followed by the six digits of the month."""
+    return station_bucket(buckets) * 1_000_000 + month_number(F.col(time))
+
+
+def identity(*inputs_and_settings: object) -> str:
+    """Make a label that changes whenever anything that a stage is built from does."""
+    return hashlib.sha256(repr(inputs_and_settings).encode()).hexdigest()[:16]
+
+
+def identity_of_rows(df: DataFrame) -> str:
+    """Identify a table by its columns and content, in any order. This scans it once."""
+    checksum = F.sum(F.xxhash64(*df.columns).cast("decimal(28)"))
+    return identity(df.dtypes, *df.agg(F.count("*"), checksum).first())
+
+
+def identity_of_files(spark: SparkSession, path: str) -> str:
+    """Identify the files below a path by their names, sizes and times, without reading them."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return identity_of_rows(files.drop("content"))
+
+
 def replace_all(output: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store independent tables at once as ``<output>/<name>``, and return them as read back."""
     spark = next(iter(tables.values())).sparkSession

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.values import is_finite
 from stationcast.operators import scoring
-from stationcast.operators.joins import within_range_of
+from stationcast.operators.joins import near_ids_of
 from stationcast.sources.versions import AppendTable, SnapshotTable
 from stationcast.streaming.base import MergingJob
 
@@ -60,7 +60,7 @@ class HourlyErrors(MergingJob):
         if not self.totals.holds(label):
             earlier = self.arrivals.read()
             if self.arrivals.finished():
-                earlier = within_range_of(earlier, batch, "obs_id")
+                earlier = near_ids_of(earlier, batch, "obs_id")
             of_new_forecasts = _errors(batch, earlier.unionByName(batch))
             completed = of_new_forecasts.unionByName(_errors(earlier, batch))
             by_hour = self.totals.read().unionByName(completed).groupBy("model", "hour")

@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.functions.clock import add_steps, month_number, steps_between
+from stationcast.functions.clock import add_steps, steps_between
 from stationcast.operators.features import TREE_INPUTS, tree_inputs
 from stationcast.operators.loads import latest_versions
 from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.series import last_rows
 from stationcast.operators.uploads import MEASUREMENTS
 from stationcast.sources.tables import typed_as
-from stationcast.sources.versions import PartitionedTable, SnapshotTable
+from stationcast.sources.versions import (
+    STATION_BUCKETS,
+    PartitionedTable,
+    bucket_and_month,
+    station_bucket,
+)
 from stationcast.streaming.base import MergingJob
 
 
@@ -23,10 +28,10 @@ class MergeObservations(MergingJob):
         f" {typed_as('double', MEASUREMENTS)}"
     )
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
         super().__init__(spark, path)
-        month = month_number(F.col("datetime"))
-        self.current = PartitionedTable(spark, f"{path}/observations", self.SCHEMA, month)
+        partition = bucket_and_month("datetime", buckets)
+        self.current = PartitionedTable(spark, f"{path}/observations", self.SCHEMA, partition)
 
     def transform(self, observations: DataFrame) -> DataFrame:
         return observations.withColumn("n_versions", F.lit(1).cast("long"))
@@ -51,17 +56,26 @@ class LastWindow(MergingJob):
         f"obs_id bigint, station string, datetime timestamp_ntz, {typed_as('double', TREE_INPUTS)}"
     )
 
-    def __init__(self, spark: SparkSession, path: str, size: int = TREE_SPAN.past):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        size: int = TREE_SPAN.past,
+        buckets: int = STATION_BUCKETS,
+    ):
         super().__init__(spark, path)
         self.size = size
-        self.latest = SnapshotTable(spark, f"{path}/latest", self.SCHEMA)
+        partition = station_bucket(buckets)
+        self.latest = PartitionedTable(spark, f"{path}/latest", self.SCHEMA, partition)
 
     def transform(self, observations: DataFrame) -> DataFrame:
         return tree_inputs(observations)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.latest.holds(label):
-            self.latest.replace(last_rows(self.latest.read().unionByName(batch), self.size), label)
+        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return last_rows(stored.unionByName(arrived), self.size)
+
+        self.latest.merge(batch, combine, label)
 
     def result(self) -> DataFrame:
         entry = F.struct("datetime", "obs_id", F.array(*TREE_INPUTS).alias("values"))
@@ -86,10 +100,10 @@ class FindGaps(MergingJob):
     tables = ("observations",)
     SCHEMA = "station string, first_time timestamp_ntz, last_time timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
         super().__init__(spark, path)
-        month = month_number(F.col("first_time"))
-        self.stretches = PartitionedTable(spark, f"{path}/stretches", self.SCHEMA, month)
+        partition = bucket_and_month("first_time", buckets)
+        self.stretches = PartitionedTable(spark, f"{path}/stretches", self.SCHEMA, partition)
 
     def transform(self, observations: DataFrame) -> DataFrame:
         return observations.select("station", "datetime")
