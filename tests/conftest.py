@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from stationcast.plans.forecasting import MODEL_SIZE_SETTING
 from stationcast.session import local_session
 
 
@@ -31,3 +32,10 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def quick_models(spark):
+    spark.conf.set(MODEL_SIZE_SETTING, "quick")
+    yield
+    spark.conf.unset(MODEL_SIZE_SETTING)

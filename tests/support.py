@@ -5,6 +5,7 @@ import importlib.util
 import math
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import duckdb
@@ -63,6 +64,16 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def without_broadcasts(spark):
+    """Keep Spark from choosing to broadcast, as on large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def sql_of(name: str) -> str | None:
     """Find the SQL that states a query's result, if there is any."""
     module = f"{QUERIES[name].__module__}_sql"

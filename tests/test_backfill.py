@@ -1,11 +1,13 @@
+import re
 from datetime import date, datetime
 
 import pytest
 
 from stationcast.jobs import clean, collect
-from stationcast.operators import backfill
-from stationcast.sources.versions import SnapshotTable, VersionedFolder
-from tests.support import half_hours, table, tuples
+from stationcast.operators import backfill, joins
+from stationcast.sources.tables import read_table
+from stationcast.sources.versions import AppendTable, SnapshotTable, VersionedFolder
+from tests.support import half_hours, plan_of, table, tuples, without_broadcasts
 
 JANUARY, FEBRUARY = date(2005, 1, 1), date(2005, 1, 31)
 
@@ -88,8 +90,8 @@ def test_collection_resumes_without_losing_or_doubling(
 ):
     save = collect.ChunkStore.save
 
-    def save_then_stop(store, load):
-        save(store, load)
+    def save_then_stop(store, *load):
+        save(store, *load)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -114,6 +116,22 @@ def test_a_finished_stage_is_reused_and_an_unfinished_one_redone(spark, pages, t
     first = tuples(clean.pages_to_observations(spark, f"{tmp_path}/pages", output))
     next(tmp_path.glob("out/observations/*/_SUCCESS")).unlink()
 
-    assert tuples(clean.pages_to_observations(spark, f"{tmp_path}/never-read", output)) == first
+    assert tuples(clean.pages_to_observations(spark, f"{tmp_path}/pages", output)) == first
     assert [row[:2] for row in first] == [(2, 1), (3, 0), (3, 1)]
-    assert VersionedFolder(spark, f"{output}/observations").latest().endswith("2")
+    assert "v000000001" in VersionedFolder(spark, f"{output}/lines").latest()
+    assert "v000000002" in VersionedFolder(spark, f"{output}/observations").latest()
+
+    newer = table(spark, "report_pages", [(9, 1, "ABCD", JANUARY, half_hours(9), report(5))])
+    newer.write.mode("append").parquet(f"{tmp_path}/pages")
+    rebuilt = clean.pages_to_observations(spark, f"{tmp_path}/pages", output)
+    assert tuples(rebuilt, "page_id", "line_no") == [(2, 1), (9, 0)]
+
+
+def test_page_bodies_are_shuffled_once_without_broadcasts(spark, data_dir, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 0)
+    monkeypatch.setattr(AppendTable, "append", lambda _, rows: plans.append(plan_of(rows)))
+    tables = (read_table(spark, data_dir, name) for name in ("report_pages", "backfill_requests"))
+    with without_broadcasts(spark):
+        collect.ChunkStore(spark, str(tmp_path)).save(*tables)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans[0]) == ["page_id", "page_id"]

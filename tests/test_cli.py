@@ -35,12 +35,25 @@ def test_a_stream_catches_up_and_stops(run, data_dir, tmp_path):
     assert "is_ready" in run("stream", "last-window", "--data", data_dir, "--output", tmp_path)
 
 
-def test_a_model_that_select_saved_serves_predict(spark, run, tmp_path):
+@pytest.fixture
+def arguments(tmp_path):
+    """Name a CSV file of one station's observations, with neither a station nor an id."""
     header = [field.split()[0] for field in SCHEMAS["observations"].split(",")]
     with open(tmp_path / "clean.csv", "w", newline="") as file:
         csv.writer(file).writerows(row[2:] for row in [header, *weather_rows("ABCD", 200)])
+    return "--csv", tmp_path / "clean.csv", "--station", "ABCD", "--output", tmp_path
+
+
+@pytest.mark.parametrize(("job", "steps"), [("targets", 6), ("visibility", 12)])
+def test_one_csv_file_becomes_multi_step_forecasts(spark, run, arguments, tmp_path, job, steps):
+    run("job", job, *arguments)
+    last, *truth = (row[5] for row in weather_rows("ABCD", 200)[-steps - 1 :])
+    scores = SnapshotTable(spark, f"{tmp_path}/scores").read().collect()
+    (scored,) = (row for row in scores if (row.station, row.y_true) == ("ABCD", truth))
+    assert scored.mae < 0.7 * sum(abs(value - last) for value in truth) / steps
+
 
-    arguments = "--csv", tmp_path / "clean.csv", "--station", "ABCD", "--output", tmp_path
+def test_a_model_that_select_saved_serves_predict(spark, run, arguments, tmp_path):
     run("job", "select", *arguments, "--size", "quick")
     run("job", "predict", *arguments)
     (forecast,) = SnapshotTable(spark, f"{tmp_path}/forecasts").read().collect()

@@ -1,4 +1,4 @@
-"""The staged forecasters: stopping, gradients, no leaks, and held-out accuracy."""
+"""The staged forecasters: stopping, no leaks, and held-out accuracy."""
 
 from functools import partial
 
@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from stationcast.jobs import chains, visibility
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import tasks
-from stationcast.models.attention import AttentionForecaster
 from stationcast.models.linear import LinearForecaster
 from stationcast.models.stages import EarlyStopping
-from stationcast.models.window_set import ABSOLUTE, Roles, Windows
+from stationcast.models.window_set import ABSOLUTE
 from stationcast.operators.features import TARGETS
-from stationcast.operators.samples import Span
 from stationcast.plans import forecasting, series_sql
-from tests.support import half_hours, run_sql, table, tuples, weather_rows
+from tests.support import assert_same_rows, half_hours, run_sql, table, tuples, weather_rows
 
 ROWS = [
     *weather_rows("LONG", 400),
@@ -48,17 +46,18 @@ def training_mean(rows, target):
     return rows[target].iloc[: int(0.7 * (len(rows) - 1)) + 1].mean()
 
 
-def assert_targets_beat_the_training_means(result, stations):
+def assert_targets_beat_the_simple_forecasts(result, stations):
     for target in TARGETS:
         scores = result[result["target"] == target].set_index("station")
         assert set(scores.index) == set(stations)
-        baseline = []
+        baseline, no_change = [], []
         for station, row in scores.iterrows():
             truth = stations[station][target].to_numpy()[-6:]
             assert list(row["y_true"]) == pytest.approx(truth)
             assert row["mae"] == pytest.approx(np.abs(row["y_pred"] - truth).mean())
             baseline.append(np.abs(truth - training_mean(stations[station], target)).mean())
-        assert scores["mae"].mean() < np.mean(baseline), target
+            no_change.append(np.abs(truth - stations[station][target].iloc[-7]).mean())
+        assert scores["mae"].mean() < min(np.mean(baseline), 0.95 * np.mean(no_change)), target
 
 
 @pytest.mark.parametrize(
@@ -83,25 +82,6 @@ def test_the_last_stage_can_be_kept_instead_of_the_best():
     assert (fit.best_stage, fit.weights["stage"]) == (2, 4)
 
 
-def test_attention_gradients_equal_finite_differences():
-    roles = Roles(Span(5, 3), past=("a", "b"), future=("c",), targets=("a",), static=("d",))
-    rng = np.random.default_rng(0)
-    windows = Windows(roles, rng.normal(size=(20, len(roles.columns))), np.arange(4, 16))
-    network = AttentionForecaster(hidden=8, heads=2)
-    initial = network.initial_weights(roles)
-    weights = {name: rng.normal(0, 0.4, w.shape) for name, w in initial.items()}
-    slopes = rng.normal(size=(12, 3))
-
-    def run(changed):
-        return network.forward(weights | changed, windows, np.random.default_rng(1))
-
-    gradients = run({})[1](slopes)
-    for name, w in weights.items():
-        nudge = 1e-6 * rng.normal(size=w.shape)
-        change = ((run({name: w + nudge})[0] - run({name: w - nudge})[0]) * slopes).sum() / 2
-        assert change == pytest.approx((gradients[name] * nudge).sum(), rel=1e-5), name
-
-
 def test_partial_results_are_added_up_through_several_levels(spark):
     numbers = spark.range(30, numPartitions=40)
     total = tasks.add_up(numbers, 40, lambda t: np.array([len(t), t["id"].to_numpy().sum()]))
@@ -133,7 +113,12 @@ def test_saved_models_forecast_unseen_steps_as_they_were_scored(spark, job):
     ]
     too_short, unknown = ROWS[400:447], weather_rows("NEWS", 60, 5000)
     later_run = FourTargetJob(as_text(spark, [*ROWS[:394], *too_short, *unknown]), job.output)
-    assert tuples(later_run.predict_latest()) == expected
+    latest = later_run.predict_latest()
+    assert tuples(latest.where("station = 'LONG'")) == expected
+    assert tuples(latest.where("station = 'EDGE'"), "y_pred") == [(None,)] * 24
+    coming = [(row[2], pytest.approx(row[6], abs=1.5)) for row in weather_rows("NEWS", 66)[60:]]
+    news = latest.where("station = 'NEWS' AND target = 'temp'")
+    assert tuples(news, "valid_time", "y_pred") == coming
 
 
 def test_the_test_period_never_influences_the_model(spark, job, tmp_path):
@@ -192,26 +177,40 @@ def test_raw_reports_with_holes_become_forecasts(spark, tmp_path):
     assert temp["mae"] < 1
 
 
-def test_four_targets_beat_the_training_means(spark, data_dir, stations):
+def test_four_targets_beat_the_training_means_and_the_last_values(spark, data_dir, stations):
     result = forecasting.forecast_targets(spark, data_dir).toPandas()
-    assert_targets_beat_the_training_means(result, stations)
+    assert_targets_beat_the_simple_forecasts(result, stations)
     by_target = result.pivot(index="station", columns="target", values="rmse")
     assert list(by_target["average"]) == pytest.approx(list(by_target[list(TARGETS)].mean(axis=1)))
 
 
-def test_attention_networks_beat_the_training_means(spark, data_dir, stations):
-    result = forecasting.fit_attention_forecaster(spark, data_dir).toPandas()
-    assert_targets_beat_the_training_means(result[result["job"] == "four_target"], stations)
+def test_visibility_beats_repeating_the_last_value(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    sql = "SELECT station, list(visibility ORDER BY datetime)[-13] FROM observations GROUP BY 1"
+    last = dict(row.values() for row in run_sql(data_dir, sql).to_pylist())
+    scored = forecasting.visibility_forecast(spark, data_dir).where("status = 'scored'").collect()
+    no_change = np.abs([np.array(row.y_true) - last[row.station] for row in scored]).mean()
+    assert np.mean([row.mae for row in scored]) < 0.95 * no_change
+
+
+def test_repair_reads_no_held_out_value_and_scores_only_observed_steps(spark, tmp_path):
+    # The last 12 of 200 steps are held out, and a gap runs across their start.
+    rows = [row for row in weather_rows("GAPS", 200) if row[0] not in range(185, 191)]
+    changed = [(*row[:3], *(v + 50 for v in row[3:])) if row[0] > 187 else row for row in rows]
+    inputs = [
+        visibility.repaired_features(table(spark, "observations", each), f"{tmp_path}/{i}")[0]
+        for i, each in enumerate((rows, changed))
+    ]
+    assert_same_rows(*(features.where("idx < 188") for features in inputs))
+    assert tuples(inputs[0].where("idx = 187"), "visibility") == [(rows[184][5],)]
 
-    means = run_sql(data_dir, "SELECT station, avg(visibility) FROM observations GROUP BY 1")
-    means = dict(row.values() for row in means.to_pylist())
-    scored = result[result["job"] == "visibility"]
-    misses = [np.array(row.y_true) - means[row.station] for row in scored.itertuples()]
-    baseline = np.abs(misses).mean(axis=1)
-    assert scored["mae"].mean() < np.nanmean(baseline)
+    scored = visibility.forecast_repaired(table(spark, "observations", rows), str(tmp_path)).first()
+    assert scored.y_true == [None] * 3 + [row[5] for row in rows[-9:]]
+    errors = np.subtract(scored.y_pred[3:], scored.y_true[3:])
+    assert scored.status == "scored" and scored.mae == pytest.approx(np.abs(errors).mean())
 
 
-def test_backtest_covers_every_origin_and_beats_the_mean_at_every_step(spark, data_dir, stations):
+def test_backtest_covers_every_origin_and_wins_at_every_step(spark, data_dir, stations):
     result = forecasting.fit_multi_horizon(spark, data_dir).toPandas()
     for station, own in result.groupby("station"):
         rows = stations[station]
@@ -220,5 +219,7 @@ def test_backtest_covers_every_origin_and_beats_the_mean_at_every_step(spark, da
         assert list(own["y_true"]) == pytest.approx(truth)
     by_station = {name: training_mean(rows, "temp") for name, rows in stations.items()}
     means = result["station"].map(by_station)
-    gain = (result["y_true"] - means).abs() - (result["y_true"] - result["y_pred"]).abs()
-    assert (gain.groupby(result["step"]).mean() > 0).tolist() == [True] * 6
+    last = [stations[row.station]["temp"].iloc[row.origin_idx] for row in result.itertuples()]
+    for simple in (means, last):
+        gain = (result["y_true"] - simple).abs() - (result["y_true"] - result["y_pred"]).abs()
+        assert (gain.groupby(result["step"]).mean() > 0).tolist() == [True] * 6

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stationcast.operators import joins, quantiles, samples
 from stationcast.plans.registry import QUERIES
-from tests.support import plan_of
+from stationcast.sources.tables import read_table
+from tests.support import plan_of, without_broadcasts
 
 
 @pytest.mark.parametrize(
@@ -19,6 +22,7 @@ from tests.support import plan_of
         ("series_index", "obs_id station datetime", 1),
         ("lag_features", "obs_id station datetime temp", 1),
         ("rolling_statistics", "obs_id station datetime temp", 1),
+        ("sliding_samples", "obs_id station datetime wind_speed temp humidity pressure", 1),
         ("horizon_step_metrics", "target y_true y_pred", 1),
     ],
 )
@@ -32,3 +36,30 @@ def test_columns_read_and_number_of_shuffles(spark, data_dir, name, columns, shu
 def test_a_filter_on_the_station_reaches_the_scan_below_the_windows(spark, data_dir):
     one_station = QUERIES["lag_features"](spark, data_dir).where("station = 'ABCD'")
     assert "EqualTo(station,ABCD)" in plan_of(one_station)
+
+
+@pytest.mark.parametrize("name", ["sliding_samples", "horizon_windows", "visibility_windows"])
+def test_the_stage_that_makes_samples_grows_with_the_rows(spark, data_root, monkeypatch, name):
+    def partitions(size):
+        plan = plan_of(QUERIES[name](spark, str(data_root / size)))
+        return int(re.search(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)[1])
+
+    monkeypatch.setattr(samples, "MAX_TASK_ROWS", 5_000)
+    assert partitions("sf0.1") >= 3 * partitions("sf0.01")
+
+
+def test_unpivoted_values_are_counted_before_they_are_shuffled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 0)
+    rows = read_table(spark, data_dir, "observations").withColumn("series_rows", F.lit(10**6))
+    with without_broadcasts(spark):
+        plan = plan_of(quantiles.exact_quantiles(rows, ["station"], ["temp", "pressure"], [0.5]))
+    steps = " ".join(re.findall(r"- (Exchange|Expand|HashAggregate|SortMergeJoin)", plan))
+    assert "Exchange HashAggregate Expand SortMergeJoin" in steps
+
+
+def test_one_old_id_does_not_bring_in_the_whole_history(spark, tmp_path):
+    spark.range(100_000).write.parquet(f"{tmp_path}/stored")
+    batch = spark.range(99_990, 100_200).union(spark.range(7, 8))
+    near = joins.near_ids_of(spark.read.parquet(f"{tmp_path}/stored"), batch, "id")
+    assert sorted(row.id for row in near.collect()) == [7, *range(99_990, 100_000)]
+    assert "PushedFilters: [Or(" in plan_of(near)
