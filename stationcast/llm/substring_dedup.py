@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import (
@@ -94,7 +94,7 @@ def _matches(texts: DataFrame, window: int, widths: Sequence[int], scratch: Scra
     found = shards.mapInArrow(partial(_search_shard, window), schema)
     if True in n_words:
         crowded = passages.where("crowded").select(*as_texts)
-        found = found.unionByName(_matches(crowded, window, widths[1:], scratch))
+        found = found.unionByName(_merged(_matches(crowded, window, widths[1:], scratch)))
 
     return (
         join_salted(held, found.select("doc.*", "start", "end"), ["anchor", "passage"])
@@ -103,6 +103,19 @@ def _matches(texts: DataFrame, window: int, widths: Sequence[int], scratch: Scra
     )
 
 
+def _merged(matches: DataFrame) -> DataFrame:
+    """Join the overlapping ranges of a passage, before each of its many holders gets them."""
+    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        matches.withColumn("follows_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("follows_gap").over(in_order))
+        .groupBy("doc", "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("stretch")
+    )
+
+
 def _with_shared_anchor(cut: DataFrame, can_split: bool) -> DataFrame:
     cut = cut.select("*", salt("doc", "offset"))
     anchors = cut.groupBy("anchor").agg(
