@@ -23,6 +23,7 @@ from stationcast.llm import records
 from stationcast.llm.batches import Batches, Words, map_texts, mix, sliced
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.records import BLOCK_SCHEMA, Records
+from stationcast.llm.storage import releasing_shuffles
 from stationcast.workspace import new_folder
 
 # Added to every count of the unigram baseline.
@@ -89,7 +90,8 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     n_shards = math.ceil(n_bytes / VOCABULARY_SHARD_BYTES)
     vocabulary = HashArrays(f"{prefix}-words", n_shards, width=1, is_numbered=True)
     blocks = texts.mapInArrow(partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
-    _store_level(blocks, vocabulary, 1).count()
+    with releasing_shuffles(spark):
+        _store_level(blocks, vocabulary, 1).count()
     vocabulary = vocabulary.published(spark.sparkContext)
 
     n_shards = math.ceil(n_bytes / SHARD_BYTES)
@@ -105,7 +107,8 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     blocks = texts.mapInArrow(count_grams, BLOCK_SCHEMA)
     for n in range(order, 0, -1):
         blocks = _store_level(blocks, tables[n - 1], n, tables[n - 2] if n > 1 else None)
-    blocks.count()
+    with releasing_shuffles(spark):
+        blocks.count()
     tables = [table.published(spark.sparkContext) for table in tables]
 
     words, *levels = _counts_of_counts(spark, [vocabulary, *tables])

@@ -1,11 +1,15 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.workspace import new_folder
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def store(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a new shared folder, and return a scan of that folder."""
@@ -39,6 +43,18 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action as it ends, not at some later collection."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path, compression="zstd")
+    with releasing_shuffles(df.sparkSession):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
