@@ -18,6 +18,9 @@ VISIBILITY_INPUTS = ("visibility", "wind_speed", "temp", "dew_point", "humidity"
 VISIBILITY_OBSERVED = (*VISIBILITY_INPUTS, "dew_diff")
 VISIBILITY_KNOWN = ("time_idx", "hour", "month")
 
+# A gap is filled in pieces of this many steps, so that no array grows with its length.
+STEPS_AT_ONCE = 64
+
 
 def find_gaps(df: DataFrame, series: Series = Series()) -> DataFrame:
     """List the places where a series skips one or more clock steps."""
@@ -55,13 +58,18 @@ def half_hour_grid(df: DataFrame, names: Sequence[str], series: Series = Series(
     # For the empty steps after a row, its own value is the nearest earlier one.
     anchors = [anchor for name in names for anchor in (name, f"{name}_at")]
     rows = rows.withColumns({f"{a}_earlier": F.coalesce(a, f"{a}_earlier") for a in anchors})
-    rows = rows.withColumn("steps", F.sequence(step, F.coalesce(next_step - 1, step)))
-    rows = rows.drop("time_idx").select("*", F.posexplode("steps").alias("distance", "time_idx"))
+    first, last = F.col("first_step"), F.col("last_step")
+    rows = (
+        rows.withColumns({"own_step": step, "last_step": F.coalesce(next_step - 1, step)})
+        .withColumn("first_step", F.explode(F.sequence(step, last, F.lit(STEPS_AT_ONCE))))
+        .withColumn("last_step", F.least(last, first + (STEPS_AT_ONCE - 1)))
+        .withColumn("time_idx", F.explode(F.sequence(first, last)))
+    )
     return rows.select(
         *series.keys,
         "time_idx",
         step_time.alias("slot_time"),
-        F.when(F.col("distance") == 0, F.col(series.tiebreak)).alias(series.tiebreak),
+        F.when(step == F.col("own_step"), F.col(series.tiebreak)).alias(series.tiebreak),
         *(fills.on_line(name, step).alias(name) for name in names),
     )
 
