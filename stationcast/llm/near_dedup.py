@@ -28,7 +28,7 @@ from stationcast.llm.minhash import SKETCH_TYPE, Key, Member, MinHash
 from stationcast.llm.salting import join_salted, salt, salts_seen
 from stationcast.llm.storage import Scratch, shuffled, store
 
-# Each side of a tile holds about this many shingles.
+# Each side of a tile holds about this many shingles at most.
 TILE_SHINGLES = 100_000
 # In an unfinished bucket with more members, it pays to count shingles before comparing.
 CROWDED = 32
@@ -196,8 +196,10 @@ def _count_unshared(batches: Batches) -> Batches:
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Lay out tiles with a bucket's outsiders on the left and all its members on the right."""
-    n_rows = F.ceil((F.col("weight") - F.col("main.weight")) / TILE_SHINGLES)
-    n_columns = F.ceil(F.col("weight") / TILE_SHINGLES)
+    outside = F.col("weight") - F.col("main.weight")
+    # Few outsiders are cheap to copy, so their bucket is cut into more and narrower tiles.
+    width = F.least(F.greatest(2 * outside, F.lit(TILE_SHINGLES // 10)), F.lit(TILE_SHINGLES))
+    n_rows, n_columns = F.ceil(outside / TILE_SHINGLES), F.ceil(F.col("weight") / width)
     own_row, own_column = (F.pmod(F.xxhash64("doc"), n) for n in (n_rows, n_columns))
 
     def seat(row: Column, column: Column, is_left: bool) -> Column:
