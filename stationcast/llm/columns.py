@@ -53,7 +53,11 @@ def keyed(docs: DataFrame, *replaced: str) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Return, once each, the documents whose key is not in the column ``doc`` of ``unwanted``."""
-    distinct = keyed(docs).dropDuplicates(["doc"])
+    """Return, once each, the documents whose key is not in the column ``doc`` of ``unwanted``.
+
+    Of a document's rows, the one stays whose other columns come first as text.
+    """
+    others = F.col("row").dropFields("text").cast("string")
+    distinct = keyed(docs).groupBy("doc").agg(F.min_by("row", others).alias("row"))
     keys = shuffled(unwanted.select("doc").distinct())
     return distinct.join(keys, "doc", "left_anti").select("row.*")

@@ -64,7 +64,10 @@ def find_exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, keep: Literal["smallest", "largest"] = "smallest"
 ) -> DataFrame:
-    """Return exactly one row of each group of equal texts, with all its columns."""
+    """Return exactly one row of each group of equal texts, with all its columns.
+
+    If rows tie in id and text, their other columns decide, compared as text.
+    """
     return without(docs, find_exact_duplicates(docs, keep).where("not kept"))
 
 

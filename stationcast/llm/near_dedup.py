@@ -76,7 +76,10 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
-    """Return exactly one row of each group of near duplicates, with all its columns."""
+    """Return exactly one row of each group of near duplicates, with all its columns.
+
+    If rows tie in id and text, their other columns decide, compared as text.
+    """
     return without(docs, find_near_duplicates(docs, percent, shingle_words).where("not kept"))
 
 
@@ -216,7 +219,8 @@ def _tiles(members: DataFrame) -> DataFrame:
 def _compare(seats: DataFrame, bodies: DataFrame, family: MinHash) -> DataFrame:
     """Compare the left and right documents of every tile, and return links between components."""
     seated = seats.join(shuffled(bodies), "doc")
-    tiles = seated.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"))
+    # Which links are chosen depends on the order, and a repeated task must choose the same ones.
+    tiles = seated.repartition("tile").sortWithinPartitions("tile", F.desc("is_left"), "doc")
     return tiles.mapInArrow(partial(_compare_tiles, family), f"a {KEY_TYPE}, b {KEY_TYPE}")
 
 

@@ -47,6 +47,12 @@ def test_null_ids_lose_and_repeated_rows_share_their_verdict(spark):
     assert tuples(drop_exact_duplicates(docs)) == [(None, "b"), (5, "a"), (5, "c")]
 
 
+def test_other_columns_break_a_tie_in_id_and_text(spark):
+    rows = [(1, "a", [("lang", lang)]) for lang in ("fr", "de", "en")]
+    docs = frame(spark, rows, "doc_id int, text string, tags map<string, string>")
+    assert drop_exact_duplicates(docs).collect() == [(1, "a", {"lang": "de"})]
+
+
 def test_colliding_digests_do_not_merge_different_texts(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda *_: exact_dedup.F.lit("00"))
     found = find_exact_duplicates(frame(spark, numbered(["ab", "cd", "AB"])))
