@@ -46,7 +46,7 @@ class FeatureTable:
             self.table.replace_partitions(features.tree_features(load, self.series))
             return
 
-        stored = self.read()
+        stored = self.table.read_buckets_of(load)
         new = materialize(load.join(near_ids_of(stored, load, "obs_id"), "obs_id", "left_anti"))
         tails = Lookup(_changed_tails(stored, new), ["station"])
         if not tails.n_rows:

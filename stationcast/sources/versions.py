@@ -26,6 +26,7 @@ STATION_BUCKETS = 16
 
 _MARKER = "_SUCCESS"
 _PARTITION = "part"
+_MONTHS = 1_000_000
 
 
 class VersionedFolder:
@@ -151,6 +152,11 @@ class PartitionedTable(_ParquetFolder):
         """Find the partitions that rows fall in."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """Of a table by ``bucket_and_month``, read all months of the buckets that rows fall in."""
+        buckets = {key // _MONTHS for key in self.partitions_of(rows)}
+        return self.read([key for key in self._current() if key // _MONTHS in buckets])
+
     def merge(
         self,
         changes: DataFrame,
@@ -197,7 +203,7 @@ def station_bucket(buckets: int = STATION_BUCKETS) -> Column:
 
 def bucket_and_month(time: str, buckets: int = STATION_BUCKETS) -> Column:
     """Partition a table by ``station_bucket``, followed by the six digits of the month."""
-    return station_bucket(buckets) * 1_000_000 + month_number(F.col(time))
+    return station_bucket(buckets) * _MONTHS + month_number(F.col(time))
 
 
 def identity(*inputs_and_settings: object) -> str:

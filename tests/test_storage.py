@@ -108,3 +108,12 @@ def test_feature_table_equals_a_rebuild_after_every_load(spark, tmp_path):
 
     features.apply(table(spark, "observations", loads[1]))
     assert len(features.table.finished()) == len(loads)
+
+
+def test_a_late_observation_reads_and_rewrites_only_its_bucket_of_features(spark, tmp_path):
+    rows = [row for i in range(40) for row in weather_rows(f"S{i}", 3, first_id=3 * i)]
+    features, late = FeatureTable(spark, str(tmp_path)), table(spark, "observations", rows[:1])
+    features.apply(table(spark, "observations", rows[1:]))
+    features.apply(late)
+    assert len(features.table.superseded()) == 1
+    assert features.table.read_buckets_of(late).count() < 24 < features.read().count() == len(rows)
