@@ -4,7 +4,7 @@ They take a table with an integer ``doc_id`` and a string ``text``, and share th
 
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
   carriage return. A null text counts as an empty one. Texts are read whole, however long.
-- Rows with equal ``doc_id`` and ``text`` are one document and get one verdict. Rows that share only
+- Rows with equal ``doc_id`` and ``text`` are one document and get one outcome. Rows that share only
   the id are judged by their own texts. A null id loses every choice between documents.
 - An empty table gives an empty result with the usual columns.
 - Other columns never affect a result. Operators that return documents pass them through, except

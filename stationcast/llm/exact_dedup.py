@@ -28,7 +28,7 @@ def find_exact_duplicates(
     the SHA-256 ``digest`` of the lower-cased text. A round merges ``2 ** bits_per_round`` runs.
 
     Null and empty texts are one group. A null id is chosen only if its group has no other. Repeated
-    rows all count in ``group_size`` and share their verdict; of different spellings under the
+    rows all count in ``group_size`` and share their outcome; of different spellings under the
     chosen id, one is kept. Other columns are ignored, and an empty table gives no rows. Texts of
     any length are read once and never shuffled.
     """

@@ -44,7 +44,7 @@ def find_near_duplicates(
     No link is false, and one exactly at the threshold is missed about twice in a million.
 
     A text without words, or a null one, is linked with nothing. A null id names a group only if it
-    has no other. Repeated rows share their verdict; of similar texts under the smallest id, one is
+    has no other. Repeated rows share their outcome; of similar texts under the smallest id, one is
     kept. Long texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     family = MinHash(percent, shingle_words, seed)

@@ -38,7 +38,7 @@ def fit_classifier(
     id count as toxic, and repeated rows count once. Without any labels, every text scores 0.5.
     """
     order = F.xxhash64(F.lit(seed), "doc_id").alias("order")
-    drawn = _verdicts(labels).orderBy(order).limit(max_examples)
+    drawn = _label_per_id(labels).orderBy(order).limit(max_examples)
     n_bytes = F.octet_length(whole_text()).alias("n")
     sized = docs.select("doc_id", document_key().alias("doc"), n_bytes)
     sample = sized.join(F.broadcast(drawn), "doc_id").distinct().where(F.col("n") <= max_bytes)
@@ -86,7 +86,7 @@ def calibrate(
     step = F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")
     histogram = (
         scored.select("doc_id", "lang", step)
-        .join(shuffled(_verdicts(labels)), "doc_id")
+        .join(shuffled(_label_per_id(labels)), "doc_id")
         .groupBy("lang", "step")
         .agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
     )
@@ -119,7 +119,7 @@ def _language_key() -> Column:
     return F.xxhash64("lang", F.isnull("lang")).alias("language")
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _label_per_id(labels: DataFrame) -> DataFrame:
     known = labels.dropna(subset=["doc_id", "toxic"])
     return known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
 

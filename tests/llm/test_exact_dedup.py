@@ -16,7 +16,7 @@ from tests.llm.corpus import (
 )
 from tests.support import plan_of, tuples
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 @pytest.mark.parametrize(
@@ -33,12 +33,12 @@ def test_groups_equal_brute_force_whatever_the_tree(spark, keep, choose, bits, r
         group = [i for i, other in rows if brute_force.lower(other) == brute_force.lower(text)]
         digest = bytes.fromhex(brute_force.digest(brute_force.lower(text)))
         expected.append((doc_id, choose(group), len(group), doc_id == choose(group), digest))
-    assert tuples(found, *VERDICT, "digest") == expected
+    assert tuples(found, *OUTCOME, "digest") == expected
 
 
-def test_null_ids_lose_and_repeated_rows_share_their_verdict(spark):
+def test_null_ids_lose_and_repeated_rows_share_their_outcome(spark):
     docs = frame(spark, [(None, "a"), (5, "a"), (5, "a"), (None, "b"), (None, "b"), (5, "c")])
-    assert Counter(tuples(find_exact_duplicates(docs), *VERDICT)) == {
+    assert Counter(tuples(find_exact_duplicates(docs), *OUTCOME)) == {
         (None, 5, 3, False): 1,
         (5, 5, 3, True): 2,
         (None, None, 2, True): 2,

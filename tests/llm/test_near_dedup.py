@@ -53,7 +53,7 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert tuples(find_near_duplicates(frame(spark, rows), 85).drop("doc")) == expected
 
 
-def test_null_ids_lose_and_repeated_rows_share_their_verdict(spark):
+def test_null_ids_lose_and_repeated_rows_share_their_outcome(spark):
     rows = [(None, edited(BASE, 1, 1)), (7, BASE), (7, BASE), (7, "other"), (None, "alone")]
     found = find_near_duplicates(frame(spark, [*rows, (8, None), (9, "")]))
     assert tuples(found, "doc_id", "component_id", "kept") == [

@@ -60,8 +60,8 @@ def test_toxicity_is_predicted_for_held_out_labels(spark, data_root):
     judged = scored[scored.held_out].merge(
         pq.read_table(table_path(data_dir, "labels")).to_pandas()
     )
-    for verdict in (judged.predicted, judged.flagged):
-        assert 2 * (verdict * judged.toxic).sum() / (verdict.sum() + judged.toxic.sum()) > 0.88
+    for outcome in (judged.predicted, judged.flagged):
+        assert 2 * (outcome * judged.toxic).sum() / (outcome.sum() + judged.toxic.sum()) > 0.88
 
 
 def test_the_mix_meets_every_target_within_half_a_document(spark, data_dir, texts):
