@@ -26,10 +26,10 @@ _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
-def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut an array of texts into runs of rows of about ``most_bytes``."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut an array of texts into runs of rows of about ``SLICE_BYTES``."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    firsts = run_starts((sizes.cumsum() - sizes) // most_bytes).tolist()
+    firsts = run_starts((sizes.cumsum() - sizes) // SLICE_BYTES).tolist()
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
@@ -39,21 +39,27 @@ def sliced(batches: Iterable[pa.RecordBatch]) -> Batches:
 
 
 def map_texts(
-    function: Callable[..., pa.Array],
-    result_type: str | DataType,
-    *columns: str | Column,
-    most: int = SLICE_BYTES,
+    function: Callable[..., pa.Array], result_type: str | DataType, *columns: str | Column
 ) -> Column:
-    """Apply ``function`` to some columns, in slices of about ``most`` bytes of the first."""
+    """Apply ``function`` to bounded slices of some columns, of which the first is the text."""
 
     @F.arrow_udf(result_type)
     def apply(*arrays: pa.Array) -> pa.Array:
-        parts = [function(*(array[rows] for array in arrays)) for rows in slices(arrays[0], most)]
-        return pa.concat_arrays(parts)
+        cuts = slices(arrays[0])
+        return concatenated(function(*(array[rows] for array in arrays)) for rows in cuts)
 
     return apply(*columns)
 
 
+def concatenated(parts: Iterable[pa.Array]) -> pa.Array:
+    """Join arrays as they are made, giving back the working memory that Arrow would hold on to."""
+    made = []
+    for part in parts:
+        made.append(part)
+        pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(made)
+
+
 def split_words(texts: pa.Array) -> pa.ListArray:
     """List the words of each text as strings."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))

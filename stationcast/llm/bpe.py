@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationcast.llm.batches import as_lists, map_texts, split_words
+from stationcast.llm.batches import as_lists, concatenated, map_texts, split_words
 
 # How much a worker remembers of encoded words, and of which tokens may follow which.
 REMEMBERED_BYTES, REMEMBERED_PAIRS = 40 << 20, 300_000
-# One trie holds the new words of this much text.
-TRIE_BYTES = 4 << 20
 
 # Byte-level vocabularies spell these bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -68,7 +66,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, packed: bool = Fa
         ids = _codec(vocabulary).encode(texts)
         return ids if packed else _unpack(ids)
 
-    ids = map_texts(encode_slice, "binary" if packed else "array<int>", "text", most=TRIE_BYTES)
+    ids = map_texts(encode_slice, "binary" if packed else "array<int>", "text")
     n_tokens = F.octet_length("token_ids") / 4 if packed else F.size("token_ids")
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens.cast("long"))
 
@@ -85,7 +83,7 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     def decoded(ids: pa.Array) -> pa.Array:
         codec, is_list = _codec(vocabulary), pa.types.is_list(ids.type)
         parts = (ids[first : first + 256] for first in range(0, len(ids), 256))
-        return pa.concat_arrays([codec.decode(p if is_list else _unpack(p)) for p in parts])
+        return concatenated(codec.decode(part if is_list else _unpack(part)) for part in parts)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
