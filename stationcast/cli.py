@@ -8,7 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.jobs import benchmark, chains, clean, collect, refresh, serving, visibility
+from stationcast.jobs import (
+    benchmark,
+    chains,
+    clean,
+    collect,
+    file_forecasts,
+    refresh,
+    serving,
+    visibility,
+)
 from stationcast.jobs.dashboard import build_dashboard
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models.catalog import SIZES, Learner, mllib_contestants
@@ -121,6 +130,17 @@ class Jobs:
         reports = self._path("raw_reports")
         return chains.reports_to_forecasts(self.spark, reports, self.output)
 
+    def file_targets(self) -> DataFrame:
+        """Train and score the forecasts of four targets on each uploaded file alone."""
+        return file_forecasts.forecast_targets(self.spark, self._uploads(), self.output)
+
+    def file_visibility(self) -> DataFrame:
+        """Train and score the visibility forecast on each uploaded file alone."""
+        return file_forecasts.forecast_visibility(self.spark, self._uploads(), self.output)
+
+    def _uploads(self) -> DataFrame | str:
+        return self.args.csv or self._read("observation_files")
+
     def _four_targets(self) -> FourTargetJob:
         if self.args.csv:
             readings = read_observations_csv(self.spark, self.args.csv)

@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 
 from stationcast.models.stages import Stages, Weights
-from stationcast.models.window_set import ABSOLUTE, Windows, WindowSet
+from stationcast.models.window_set import ABSOLUTE, Windows, WindowSums
 
 # The step lengths tried in a stage of absolute error, relative to the last one taken.
 _TRIAL_STEPS = np.array([0.0, 0.25, 1.0, 3.0])
@@ -31,7 +31,7 @@ class LinearForecaster:
         """Predict the scaled change at every future step."""
         return _inputs(windows) @ weights["coefficients"]
 
-    def stages(self, training: WindowSet, validation: WindowSet, loss: str) -> dict[str, Stages]:
+    def stages(self, training: WindowSums, validation: WindowSums, loss: str) -> dict[str, Stages]:
         """Give, per target, an endless run of stages: weights and their validation loss."""
         targets = training.roles.targets
         moments = _Moments.of(training)
@@ -39,7 +39,7 @@ class LinearForecaster:
             return {t: self._absolute_stages(moments, training, validation, t) for t in targets}
         return {t: self._squared_stages(moments, validation, t) for t in targets}
 
-    def _squared_stages(self, moments: "_Moments", validation: WindowSet, target: str) -> Stages:
+    def _squared_stages(self, moments: "_Moments", validation: WindowSums, target: str) -> Stages:
         """Solve the normal equations by conjugate gradients, a few steps per stage."""
         held_out = _Moments.of(validation, in_units_of=target)
         curvature = moments.gram + self.ridge * np.eye(len(moments.gram))
@@ -54,7 +54,7 @@ class LinearForecaster:
             yield {"coefficients": coefficients}, held_out.rmse(coefficients, target)
 
     def _absolute_stages(
-        self, moments: "_Moments", training: WindowSet, validation: WindowSet, target: str
+        self, moments: "_Moments", training: WindowSums, validation: WindowSums, target: str
     ) -> Stages:
         """Descend the absolute error with the cross products as curvature, one pass per stage.
 
@@ -87,7 +87,7 @@ class _Moments:
     count: int
 
     @classmethod
-    def of(cls, windows: WindowSet, in_units_of: str | None = None) -> "_Moments":
+    def of(cls, windows: WindowSums, in_units_of: str | None = None) -> "_Moments":
         targets, steps = windows.roles.targets, windows.roles.span.future
 
         def products(batch: Windows) -> np.ndarray:

@@ -7,9 +7,10 @@ together. It can be stored, and a ``Scaler`` applies it to any later data.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stationcast.functions.values import finite
 from stationcast.operators.joins import Lookup
 from stationcast.operators.quantiles import approx_quantiles, exact_quantiles, per_feature
 
@@ -52,6 +53,29 @@ def standard_scale_fit(
     return per_feature(training, keys, names, moments)
 
 
+def standardise_within(
+    rows: DataFrame, names: Sequence[str], is_training: Column, series: WindowSpec
+) -> DataFrame:
+    """Standardise short series by their own training rows, keeping each center and spread.
+
+    An ordered ``series`` is summed in that order, so equal series agree to the last bit. A value
+    whose scaling overflows becomes 0.
+    """
+    fitted = {}
+    for name in names:
+        value = F.when(is_training, F.col(name))
+        fitted[f"{name}_center"] = F.avg(value).over(series)
+        fitted[f"{name}_spread"] = F.stddev_pop(value).over(series)
+    spreads = [f"{name}_spread" for name in names]
+    usable = {s: F.when(F.col(s) < SMALLEST_SPREAD, 1.0).otherwise(F.col(s)) for s in spreads}
+    return (
+        rows.withColumns(fitted)
+        .withColumns(usable)
+        .withColumns({name: scaled(F.col(name), name) for name in names})
+        .withColumns({name: F.zeroifnull(finite(name)) for name in names})
+    )
+
+
 class Scaler:
     """Applies fitted centers and spreads of the given features. Unknown series get nulls."""
 

@@ -47,6 +47,12 @@ def missing_columns(
     )
 
 
+def usable_for(files: DataFrame, job: str) -> DataFrame:
+    """Keep the files whose header has every column that the job requires."""
+    header = csv_text.header(F.col("csv_text"))
+    return files.where(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS[job])), header)) == 0)
+
+
 def check_times(files: DataFrame) -> DataFrame:
     """Accept each file that has a time column without any unreadable time; empty cells may stay."""
     records = _records(files, ["datetime"]).withColumn("time", to_time(F.col("datetime")))

@@ -7,14 +7,14 @@ The tree ensembles have their full size unless the session sets ``spark.stationc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs import benchmark, chains, serving, visibility
+from stationcast.jobs import benchmark, chains, file_forecasts, serving, visibility
 from stationcast.jobs.benchmark import TreeBenchmark
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import catalog
 from stationcast.models.ensembles import TreeLearner
 from stationcast.models.station_forests import predict_per_series
 from stationcast.operators.splits import TEST
-from stationcast.sources.tables import read_as_found, table_path
+from stationcast.sources.tables import read_as_found, read_table, table_path
 from stationcast.workspace import new_folder
 
 MODEL_SIZE_SETTING = "spark.stationcast.modelSize"
@@ -126,6 +126,18 @@ def predict_latest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.predict_latest()
 
 
+def files_to_target_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and score the last three hours of each upload with four models of its own."""
+    files = read_table(spark, data_dir, "observation_files")
+    return file_forecasts.forecast_targets(spark, files, new_folder(spark, "file-targets"))
+
+
+def files_to_visibility_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and score the last six hours of visibility in each upload with its own model."""
+    files = read_table(spark, data_dir, "observation_files")
+    return file_forecasts.forecast_visibility(spark, files, new_folder(spark, "file-visibility"))
+
+
 def _learners(spark: SparkSession) -> dict[str, TreeLearner]:
     size = spark.conf.get(MODEL_SIZE_SETTING, "full")
     if size not in catalog.SIZES:
