@@ -7,27 +7,40 @@ their operators describe.
 """
 
 import argparse
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast import __version__
 from stationcast.llm import bpe, quality
 from stationcast.llm.line_dedup import drop_shared_lines
 from stationcast.llm.mixing import Mix
 from stationcast.llm.near_dedup import drop_near_duplicates
 from stationcast.llm.queries import SOURCE_WEIGHTS
-from stationcast.llm.storage import store
-from stationcast.sources.tables import read_as_found
+from stationcast.llm.storage import store, store_once
+from stationcast.sources.tables import read_as_found, table_path
+from stationcast.sources.versions import SnapshotTable, identity, identity_of_files
+
+# What each stage passes to its operator.
+SETTINGS = {
+    "quality_rules": {"policy": quality.CURRENT_POLICY},
+    "line_dedup": {"min_documents": 3, "min_length": 20},
+    "near_dedup": {"percent": 80, "shingle_words": 5},
+    "source_mix": {"weights": SOURCE_WEIGHTS, "max_epochs": 3, "seed": 42},
+    "bpe_encoding": {"tokenizer_file": None},
+}
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current policy rejects, among them null and empty ones."""
-    return quality.keep_passing(docs)
+    return quality.keep_passing(docs, **SETTINGS["quality_rules"])
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove shared lines and correct ``n_chars``. Every row stays, even if no line of it does."""
-    deduplicated = drop_shared_lines(docs, with_counts=False)
+    deduplicated = drop_shared_lines(docs, with_counts=False, **SETTINGS["line_dedup"])
     if "n_chars" not in docs.columns:
         return deduplicated
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -39,17 +52,17 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Texts without words are like no other, and stay.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, **SETTINGS["near_dedup"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row up to three times, so that each source, null too, meets its weight."""
-    return Mix(docs, SOURCE_WEIGHTS).documents()
+    return Mix(docs, **SETTINGS["source_mix"]).documents()
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens."""
-    return bpe.encode(docs).drop("text")
+    return bpe.encode(docs, **SETTINGS["bpe_encoding"]).drop("text")
 
 
 STAGES = [
@@ -69,14 +82,49 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_or_resume(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Keep each stage in ``<output>/<stage>``, and return the documents and all stages by name.
+
+    A stopped run goes on after its last finished stage. A stage is built anew, as are all after it,
+    if the input files, its settings, its vocabulary or the library's version have changed.
+    """
+    label = identity(__version__, identity_of_files(spark, table_path(data_dir, "documents")))
+    also_reads = {"bpe_encoding": bpe.read_vocabulary(**SETTINGS["bpe_encoding"])}
+    docs = read_as_found(spark, data_dir, "documents")
+    tables = {"documents": docs}
+    for name, stage in STAGES:
+        label = identity(label, name, SETTINGS[name], also_reads.get(name))
+        table = SnapshotTable(spark, f"{output}/{name}")
+        docs = tables[name] = store_once(table, partial(stage, spark, docs, data_dir), label)
+    return tables
+
+
+def funnel(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tell what is left of each source at each step: its rows, and their characters or tokens."""
+
+    def totals(step: int, name: str) -> DataFrame:
+        docs = tables[name]
+        is_text = "text" in docs.columns
+        size = F.sum(F.length("text") if is_text else "n_tokens")
+        sizes = F.count("*").alias("n_docs"), size.alias("n_chars" if is_text else "n_tokens")
+        place = F.lit(step).alias("step"), F.lit(name).alias("stage")
+        return docs.groupBy("source").agg(*sizes).select(*place, "*")
+
+    each = (totals(step, name) for step, name in enumerate(tables))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), each)
+
+
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run or resume the pipeline from the command line, and report what each stage kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    parser.add_argument("output", help="the folder of the stages; bpe_encoding has the tokens")
     args = parser.parse_args()
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(spark, args.data).write.parquet(args.output)
+    kept = funnel(run_or_resume(spark, args.data, args.output))
+    kept = SnapshotTable(spark, f"{args.output}/funnel").replace(kept)
+    sums = (F.sum(name).alias(name) for name in ("n_docs", "n_chars", "n_tokens"))
+    kept.groupBy("step", "stage").agg(*sums).orderBy("step").show()
 
 
 if __name__ == "__main__":

@@ -88,6 +88,13 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def read_vocabulary(tokenizer_file: str | None = None) -> str:
+    """Return the JSON text of a vocabulary, or of the default one."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
 class Merges:
     """The tokens of a vocabulary, numbered in the order in which merging makes them."""
 
@@ -292,9 +299,7 @@ def _codec(vocabulary: Broadcast) -> Codec:
 
 def _broadcast(docs: DataFrame, tokenizer_file: str | None) -> Broadcast:
     """Send a vocabulary, whose size does not depend on the corpus, to the executors."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        definition = file.read()
+    definition = read_vocabulary(tokenizer_file)
     _check_supported(json.loads(definition))
     return docs.sparkSession.sparkContext.broadcast({"definition": definition})
 

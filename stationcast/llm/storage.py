@@ -1,11 +1,12 @@
 """Intermediate tables in the shared folder, where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationcast.sources.versions import SnapshotTable
 from stationcast.workspace import new_folder
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,6 +17,15 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(df, new_folder(df.sparkSession, purpose))
 
 
+def store_once(table: SnapshotTable, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Read a table, after adding a version from ``build`` unless the newest has this label."""
+    if not table.is_current(label):
+        writer = build().write.format("parquet").option("compression", "zstd")
+        with releasing_shuffles(table.spark):
+            table.publish(writer, label)
+    return table.read()
+
+
 class Scratch:
     """A new shared folder for tables that are needed only until the ``with`` block ends."""
 

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from stationcast.llm.storage import store
 from stationcast.sources.tables import table_path
+from stationcast.sources.versions import SnapshotTable
 from tests.llm.corpus import edited, frame, prose
 from tests.support import tuples
 
@@ -46,6 +49,59 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     assert docs.where("n_tokens < 300 or n_tokens != size(token_ids)").isEmpty()
 
 
+def write_documents(spark, folder, ids):
+    rows = [(i, clean(i) if i else "too short", "en", "a", None, 0, 0) for i in ids]
+    frame(spark, rows, SCHEMA).write.parquet(table_path(str(folder), "documents"), mode="append")
+
+
+def test_a_rerun_builds_only_what_is_unfinished_or_out_of_date(spark, tmp_path, monkeypatch):
+    names, built, failing = [name for name, _ in corpus_pipeline.STAGES], [], {"near_dedup"}
+
+    def stand_in(name):
+        def stage(spark, docs, sf_dir):
+            built.append(name)
+            return docs.where("raise_error('stopped') is null") if name in failing else docs
+
+        return name, stage
+
+    def rerun():
+        built.clear()
+        tables = corpus_pipeline.run_or_resume(spark, str(tmp_path), f"{tmp_path}/out")
+        return built, tables[names[-1]].count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*map(stand_in, names)])
+    write_documents(spark, tmp_path, [1, 2])
+    with pytest.raises(Exception, match="stopped"):
+        rerun()
+    failing.clear()
+    assert rerun() == (names[2:], 2)
+    assert rerun() == ([], 2)
+    monkeypatch.setitem(corpus_pipeline.SETTINGS["source_mix"], "weights", (5, 1))
+    assert rerun() == (names[3:], 2)
+    monkeypatch.setattr(corpus_pipeline.bpe, "read_vocabulary", lambda **_: "another")
+    assert rerun() == (names[4:], 2)
+    write_documents(spark, tmp_path, [3])
+    assert rerun() == (names, 3)
+
+
+def test_the_command_line_reports_what_each_stage_kept(spark, tmp_path, monkeypatch):
+    write_documents(spark, tmp_path, [0, 1, 1])
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    tokens, funnel = (
+        SnapshotTable(spark, f"{tmp_path}/out/{name}").read() for name in ("bpe_encoding", "funnel")
+    )
+    length = len(clean(1))
+    assert tuples(funnel, "step", "source", "n_docs", "n_chars", "n_tokens") == [
+        (0, "a", 3, 2 * length + len("too short"), None),
+        (1, "a", 2, 2 * length, None),
+        (2, "a", 2, 2 * length, None),
+        (3, "a", 1, length, None),
+        (4, "a", 1, length, None),
+        (5, "a", 1, None, len(tokens.first().token_ids)),
+    ]
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     frame(spark, [], SCHEMA).write.parquet(table_path(str(tmp_path), "documents"))
     result = corpus_pipeline.run(spark, str(tmp_path))
