@@ -42,7 +42,7 @@ class VersionedFolder:
 
     def latest(self) -> str:
         """Return the path of the newest finished version."""
-        versions = self.finished()
+        versions = self._newest()
         if not versions:
             raise FileNotFoundError(f"No finished version in {self.path}")
         return versions[-1]
@@ -53,7 +53,7 @@ class VersionedFolder:
 
     def is_current(self, label: str) -> bool:
         """Tell whether the newest finished version has this label."""
-        return any(path.endswith(f"-{label}") for path in self.finished()[-1:])
+        return any(path.endswith(f"-{label}") for path in self._newest())
 
     def publish(self, writer: DataFrameWriter, label: str | None = None) -> str:
         """Run a configured writer into a new version and return its path."""
@@ -69,6 +69,14 @@ class VersionedFolder:
         file_system.createNewFile(marker)
         return path
 
+    def _newest(self) -> list[str]:
+        """List the newest finished version, if any, without looking into the older ones."""
+        for path in reversed(self._glob("v[0-9]*")):
+            file_system, marker = self._locate(f"{path}/{_MARKER}")
+            if file_system.exists(marker):
+                return [path]
+        return []
+
     def _next_path(self, label: str | None) -> str:
         names = [path.rsplit("/", 1)[1] for path in self._glob("v[0-9]*")]
         number = max((int(name[1:].split("-")[0]) for name in names), default=0) + 1
@@ -102,7 +110,7 @@ class SnapshotTable(_ParquetFolder):
 
     def read(self) -> DataFrame:
         """Read the newest version; with a schema, a table never written reads as empty."""
-        return self._scan(self.finished()[-1:])
+        return self._scan(self._newest())
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store ``rows`` as the table's new content and return them as read back."""

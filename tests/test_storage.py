@@ -26,6 +26,15 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in new_folder(spark, "anything")
 
 
+def test_a_snapshot_is_read_without_probing_older_versions(spark, tmp_path, monkeypatch):
+    stored = SnapshotTable(spark, str(tmp_path))
+    for n_rows in (1, 2):
+        stored.replace(spark.range(n_rows), f"of{n_rows}")
+    (tmp_path / "v000000003-unfinished").mkdir()
+    monkeypatch.delattr(VersionedFolder, "finished")
+    assert stored.read().count() == 2 and stored.is_current("of2")
+
+
 def test_raw_csv_round_trip_keeps_every_character(spark, tmp_path):
     # Deliberately awkward lines, made up for the test.
     lines = [None, "", " padded ", "a,b", 'say "so"', '"', '""', "back\\slash\\", '\\"']
