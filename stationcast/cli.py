@@ -87,7 +87,7 @@ class Jobs:
 
     def benchmark(self) -> DataFrame:
         """Rank the three temperature models and store the data of their dashboard."""
-        job = benchmark.TreeBenchmark(self._observations(), self.output)
+        job = benchmark.TreeBenchmark(self._observations(), self.output, in_turn=self.args.in_turn)
         leaderboard = job.compare_models(self._learners())
         job.dashboard()
         return leaderboard
@@ -236,6 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", required=True, help="the job's folder")
     job.add_argument("--size", choices=SIZES, default="full", help="the size of the tree models")
     job.add_argument("--mllib", action="store_true", help="use MLlib's temperature models")
+    job.add_argument("--in-turn", action="store_true", help="time benchmark's fits one by one")
 
     stream = command("stream", STREAMS, "start or resume a streaming job")
     stream.add_argument("--data", required=True, help=tables)

@@ -57,7 +57,7 @@ def read_uploads(spark: SparkSession, path: str, station_pattern: str = r"^([^_.
     """Read a folder of small CSV uploads, whose headers may differ, as one row per file.
 
     The result has the columns of the ``observation_files`` table. ``station`` is the first group of
-    ``station_pattern`` in the file's name, in capitals.
+    ``station_pattern`` in the file's name, in capitals. Spark skips files of zero bytes.
     """
     name = F.col("_metadata.file_name")
     return spark.read.text(path, wholetext=True).select(
