@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stationcast.llm import records
 from stationcast.llm.batches import Batches, Words, map_texts, mix, sliced
 from stationcast.llm.hash_arrays import HashArrays
-from stationcast.llm.records import BLOCK_SCHEMA, Records
+from stationcast.llm.records import BLOCK_SCHEMA, Records, Route
 from stationcast.llm.storage import releasing_shuffles
 from stationcast.workspace import new_folder
 
@@ -89,7 +89,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     # Frequent words get small ids, which makes blocks of n-grams compress well.
     n_shards = math.ceil(n_bytes / VOCABULARY_SHARD_BYTES)
     vocabulary = HashArrays(f"{prefix}-words", n_shards, width=1, is_numbered=True)
-    blocks = texts.mapInArrow(partial(_count_words, vocabulary.n_shards), BLOCK_SCHEMA)
+    blocks = texts.mapInArrow(partial(_count_words, Route.to(n_shards)), BLOCK_SCHEMA)
     with releasing_shuffles(spark):
         _store_level(blocks, vocabulary, 1).count()
     vocabulary = vocabulary.published(spark.sparkContext)
@@ -103,7 +103,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
         )
         for n in range(1, order + 1)
     ]
-    count_grams = partial(_count_grams, vocabulary, order, tables[-1].n_shards)
+    count_grams = partial(_count_grams, vocabulary, order, Route.to(tables[-1].n_shards))
     blocks = texts.mapInArrow(count_grams, BLOCK_SCHEMA)
     for n in range(order, 0, -1):
         blocks = _store_level(blocks, tables[n - 1], n, tables[n - 2] if n > 1 else None)
@@ -177,46 +177,47 @@ def _summed(rows: Records, order: int) -> Records:
     return records.sum_by(_hash(rows[:order]), rows[:order], rows[order:])
 
 
-def _send(rows: Records, order: int, n_shards: int) -> pa.RecordBatch:
+def _send(rows: Records, order: int, route: Route) -> pa.RecordBatch:
     rows = _summed(rows, order)
-    return records.to_blocks(rows, records.shard_of(_hash(rows[:order]), n_shards))
+    return route.send(rows, records.shard_of(_hash(rows[:order]), route.n_shards))
 
 
-def _count_words(n_shards: int, batches: Batches) -> Batches:
+def _count_words(route: Route, batches: Batches) -> Batches:
     tokens = (_tokens(batch["text"]) for batch in sliced(batches))
     counted = ([hashes, np.bincount(which).astype(np.uint64)] for hashes, which, _ in tokens)
-    return (_send(rows, 1, n_shards) for rows in records.gathered(counted))
+    return (_send(rows, 1, route) for rows in records.gathered(counted))
 
 
-def _count_grams(vocabulary: HashArrays, order: int, n_shards: int, batches: Batches) -> Batches:
+def _count_grams(vocabulary: HashArrays, order: int, route: Route, batches: Batches) -> Batches:
     def occurrences() -> Iterator[Records]:
         for batch in sliced(batches):
             hashes, which, places = _tokens(batch["text"])
             ids = records.narrow(vocabulary.numbers(_hash([hashes])))[which]
             yield [*_grams(ids, places, order), np.ones(len(ids), np.uint8)]
 
-    return (_send(rows, order, n_shards) for rows in records.gathered(occurrences()))
+    return (_send(rows, order, route) for rows in records.gathered(occurrences()))
 
 
 def _store_level(
     blocks: DataFrame, table: HashArrays, order: int, below: HashArrays | None = None
 ) -> DataFrame:
     """Sum and store the n-grams of one order, and return their blocks for the order ``below``."""
+    onward = below and Route.to(below.n_shards)
 
     def store_shard(batches: Batches) -> Batches:
         rows = [np.zeros(0, np.uint8)] * (order + table.width)
         for part in records.received(batches):
             rows = _summed(records.concatenate([rows, part]), order)
         table.write_shard(TaskContext.get().partitionId(), _hash(rows[:order]), rows[order:])
-        if below:
+        if onward:
             # A context that only ever starts a text is no n-gram itself.
             *gram, count = (column[rows[order] > 0] for column in rows[: order + 1])
             none, one = np.zeros(len(count), np.uint8), np.ones(len(count), np.uint8)
             classes = [(np.minimum(count, 3) == k).view(np.uint8) for k in (1, 2, 3)]
-            yield _send([*gram[1:], one, none, none, none, none], order - 1, below.n_shards)
-            yield _send([*gram[:-1], none, count, *classes], order - 1, below.n_shards)
+            yield _send([*gram[1:], one, none, none, none, none], order - 1, onward)
+            yield _send([*gram[:-1], none, count, *classes], order - 1, onward)
 
-    return records.exchange(blocks, table.n_shards).mapInArrow(store_shard, BLOCK_SCHEMA)
+    return Route.to(table.n_shards).deliver(blocks).mapInArrow(store_shard, BLOCK_SCHEMA)
 
 
 def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[list[int]]:

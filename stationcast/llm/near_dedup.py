@@ -153,12 +153,10 @@ def _within_reach(members: DataFrame, bodies: DataFrame, family: MinHash) -> Dat
     that only one of them has bound its overlap with any other.
     """
     crowd = members.where(F.col("n_members") > CROWDED).select("doc", "size").distinct()
-    n_shards = math.ceil(crowd.agg(F.sum("size")).first()[0] / records.SHARD_RECORDS)
+    route = records.Route.to(math.ceil(crowd.agg(F.sum("size")).first()[0] / records.SHARD_RECORDS))
     texts = bodies.join(shuffled(crowd), "doc").select("doc", "text")
-    blocks = texts.mapInArrow(partial(_send_shingles, family, n_shards), records.BLOCK_SCHEMA)
-    counts = records.exchange(blocks, n_shards).mapInArrow(
-        _count_unshared, f"doc {KEY_TYPE}, n long"
-    )
+    blocks = texts.mapInArrow(partial(_send_shingles, family, route), records.BLOCK_SCHEMA)
+    counts = route.deliver(blocks).mapInArrow(_count_unshared, f"doc {KEY_TYPE}, n long")
     unshared = counts.groupBy("doc").agg(F.sum("n").alias("unshared"))
 
     size, percent = F.col("size"), family.percent
@@ -169,7 +167,7 @@ def _within_reach(members: DataFrame, bodies: DataFrame, family: MinHash) -> Dat
     return counted.where(can_link | (F.col("n_members") <= CROWDED))
 
 
-def _send_shingles(family: MinHash, n_shards: int, batches: Batches) -> Batches:
+def _send_shingles(family: MinHash, route: records.Route, batches: Batches) -> Batches:
     """Send each shingle with its count and the sum of its holders' keys."""
 
     def occurrences() -> Iterator[records.Records]:
@@ -183,7 +181,7 @@ def _send_shingles(family: MinHash, n_shards: int, batches: Batches) -> Batches:
 
     for shingles, *values in records.gathered(occurrences()):
         summed = records.sum_by(shingles, [shingles], values)
-        yield records.to_blocks(summed, records.shard_of(summed[0], n_shards))
+        yield route.send(summed, records.shard_of(summed[0], route.n_shards))
 
 
 def _count_unshared(batches: Batches) -> Batches:

@@ -1,14 +1,18 @@
 """Shuffling billions of small integer records as compressed blocks.
 
 A shuffled row costs some forty bytes and a microsecond, which is too much for one row per word. So
-a task sends one row per destination shard, and that row holds the records column by column.
+a task sends one row per destination, and that row holds the records column by column.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from stationcast.llm.batches import Batches, run_starts
@@ -16,6 +20,8 @@ from stationcast.llm.batches import Batches, run_starts
 BLOCK_SCHEMA = "shard int, block binary"
 # A shard is sized to receive about this many records, and is summed whenever as many have waited.
 SHARD_RECORDS = 1_200_000
+# The most destinations of a task. With more, its blocks get so small that another hop costs less.
+FAN_OUT = 1024
 
 Records = Sequence[np.ndarray]
 
@@ -25,9 +31,45 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
 
 
-def exchange(blocks: DataFrame, n_shards: int) -> DataFrame:
-    """Bring the blocks of each shard together in the partition of the same number."""
-    return blocks.repartitionById(n_shards, "shard")
+@dataclass(frozen=True)
+class Route:
+    """The way to ``n_shards`` partitions, on which blocks stay large however many those are.
+
+    Each hop brings a record into the right range of shards, and ``spans`` are the widths of these
+    ranges, down to 1. The partitions of a range share the work of relaying its records. One hop
+    reaches a thousand shards, two a million, and three a billion.
+    """
+
+    n_shards: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, n_shards: int) -> Self:
+        """Plan the fewest hops, with equally many destinations in each."""
+        n_hops = max(1, math.ceil(math.log(n_shards, FAN_OUT)))
+        fan_out = math.ceil(n_shards ** (1 / n_hops))
+        return cls(n_shards, tuple(fan_out**hop for hop in reversed(range(n_hops))))
+
+    def send(self, records: Records, shards: np.ndarray) -> pa.RecordBatch:
+        """Pack records for their next hop. A repeated task picks the same relays."""
+        span, shards = self.spans[0], shards.astype(np.int64, copy=False)
+        if span == 1:
+            return to_blocks(records, shards)
+        firsts = shards - shards % span
+        relays = firsts + TaskContext.get().partitionId() % np.minimum(span, self.n_shards - firsts)
+        return to_blocks([*records, narrow(shards - firsts)], relays)
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Bring what was sent to each shard together in the partition of the same number."""
+        span, onward = self.spans[0], replace(self, spans=self.spans[1:])
+
+        def relay(batches: Batches) -> Batches:
+            first = TaskContext.get().partitionId() // span * span
+            for *records, offsets in received(batches):
+                yield onward.send(records, first + offsets.astype(np.int64))
+
+        arrived = blocks.repartitionById(self.n_shards, "shard")
+        return arrived if span == 1 else onward.deliver(arrived.mapInArrow(relay, BLOCK_SCHEMA))
 
 
 def to_blocks(records: Records, shards: np.ndarray) -> pa.RecordBatch:
@@ -45,7 +87,7 @@ def to_blocks(records: Records, shards: np.ndarray) -> pa.RecordBatch:
 
 
 def received(batches: Batches) -> Iterator[Records]:
-    """Unpack what ``exchange`` delivered to this task, in parts of bounded size."""
+    """Unpack what was delivered to this task, in parts of bounded size."""
     return gathered(_unpack(block.as_py()) for batch in batches for block in batch["block"])
 
 

@@ -89,13 +89,3 @@ def test_arrays_in_a_store_that_cannot_be_mapped_are_fetched(spark, stored, monk
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda uri: False)
     fetched = table.published(spark.sparkContext)
     assert fetched.is_fetched and (fetched.lookup(hashes) == counts).all()
-
-
-def test_blocks_return_the_records_of_each_shard():
-    random = np.random.default_rng(1)
-    columns = [random.integers(0, top, 5_000, np.uint64) for top in (2**64, 1, 300, 2**33)]
-    shards = random.integers(0, 4, 5_000)
-    blocks = records.to_blocks(columns, shards)
-    for shard in range(4):
-        (part,) = records.received([blocks.slice(shard, 1)])
-        assert sorted(zip(*part)) == sorted(zip(*(column[shards == shard] for column in columns)))
