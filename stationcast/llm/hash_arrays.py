@@ -22,8 +22,9 @@ from stationcast.llm.batches import mix, run_starts
 from stationcast.llm.records import Records, narrow, shard_of, sort_order
 
 KEYS_PER_BUCKET = 16
-# The most files of a table that a worker keeps mapped, well below the limit of a process.
-MOST_MAPPED = 8192
+# Every worker may map a table of up to this size. With more files, a lookup is mostly overhead.
+MOST_SHARED_FILES = 2048
+MOST_SHARED_BYTES = 16 << 30
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,22 @@ class HashArrays:
     """A table of ``width`` counts per key, in files whose paths begin with ``prefix``.
 
     One that ``is_numbered`` also gives its keys numbers, the smallest to those with a large first
-    count.
+    count. One that ``is_shared`` is mapped whole by every worker; of others, one file at a time.
     """
 
     prefix: str
     n_shards: int
     width: int
     is_numbered: bool = False
+    is_shared: bool = False
     is_fetched: bool = False
     _mapped: dict[int, dict] = field(default_factory=dict, compare=False, repr=False)
 
+    @property
+    def n_columns(self) -> int:
+        """The width of what ``lookup`` returns."""
+        return self.width + self.is_numbered
+
     def write_shard(self, shard: int, hashes: np.ndarray, counts: Records) -> None:
         """Store the distinct keys of a shard. The file appears whole, so a task may be repeated."""
         n_buckets = len(hashes) // KEYS_PER_BUCKET + 1
@@ -66,46 +73,58 @@ class HashArrays:
         )
         file_system, path = _locate(self._path(shard))
         unfinished = f"{path}.{uuid.uuid4().hex}"
+        file_system.create_dir(os.path.dirname(path))
         with file_system.open_output_stream(unfinished) as sink:
             with pa.ipc.new_file(sink, batch.schema) as writer:
                 writer.write_batch(batch)
         file_system.move(unfinished, path)
 
     def published(self, context: SparkContext) -> Self:
-        """Make the written table readable by workers.
+        """Share the written table with all workers, unless it is too large for that.
 
         Files on a mounted file system are mapped where they lie. Those of any other store cannot be
         mapped, so Spark is told to fetch them to each executor, including any that it starts later.
         """
-        if _is_mounted(self.prefix):
+        if self.n_shards > MOST_SHARED_FILES:
             return self
         pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.prefix}-*.arrow")
-        for file in pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern):
+        files = list(pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern))
+        if sum(file.getLen() for file in files) > MOST_SHARED_BYTES:
+            return self
+        if _is_mounted(self.prefix):
+            return replace(self, is_shared=True)
+        for file in files:
             context.addFile(file.getPath().toString())
-        return replace(self, is_fetched=True)
+        return replace(self, is_shared=True, is_fetched=True)
+
+    def for_group(self, group: int) -> Self:
+        """Serve every group of texts alike, where ``Excerpts`` has a table for each."""
+        return self
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """Return the row of counts of each hash, or zeros if it is absent."""
-        rows, n_rows = [np.zeros((1, self.width), np.int64)], 1
+        """Return the row of counts of each hash, or zeros if it is absent.
+
+        In a numbered table a last column has the key's number, from 1 and nearly without gaps.
+        """
+        rows, n_rows = [np.zeros((1, self.n_columns), np.int64)], 1
         row_numbers = np.zeros(len(hashes), np.int32)
         for shard, found, places in self._matches(hashes):
-            rows.append(self.census(shard)[0].take(self._arrays(shard)["codes"].take(places), 0))
+            rows.append(self._rows(shard, places))
             row_numbers[found] = np.arange(n_rows, n_rows := n_rows + len(found), dtype=np.int32)
         return np.concatenate(rows).take(row_numbers, 0)
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Return the number of each hash, from 1 and nearly without gaps, or 0 if it is absent."""
-        numbers = np.zeros(len(hashes), np.uint64)
-        for shard, found, places in self._matches(hashes):
-            ranks = self._arrays(shard)["ranks"][places]
-            numbers[found] = ranks * np.uint64(self.n_shards) + shard + 1
-        return numbers
-
     def census(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the distinct rows of counts in a shard, and how many keys have each."""
         arrays = self._arrays(shard)
         return arrays["rows"].reshape(-1, self.width), arrays["uses"]
 
+    def _rows(self, shard: int, places: np.ndarray) -> np.ndarray:
+        counts = self.census(shard)[0].take(self._arrays(shard)["codes"].take(places), 0)
+        if not self.is_numbered:
+            return counts
+        ranks = self._arrays(shard)["ranks"].take(places).astype(np.int64)
+        return np.column_stack([counts, ranks * self.n_shards + shard + 1])
+
     def _matches(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield each shard, which of the hashes it has, and where."""
         shards = narrow(shard_of(hashes, self.n_shards))
@@ -135,16 +154,18 @@ class HashArrays:
 
     def _arrays(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            if len(self._mapped) == MOST_MAPPED:
-                self._mapped.popitem()
+            if not self.is_shared:
+                self._mapped.clear()
             uri = self._path(shard)
-            path = SparkFiles.get(os.path.basename(uri)) if self.is_fetched else _locate(uri)[1]
-            self._mapped[shard] = _map(path)
+            nearest = SparkFiles.get(os.path.basename(uri)) if self.is_fetched else uri
+            self._mapped[shard] = _map(nearest)
         return self._mapped[shard]
 
 
-def _map(path: str) -> dict[str, np.ndarray]:
-    with pa.memory_map(path) as file:
+def _map(uri: str) -> dict[str, np.ndarray]:
+    """Map a file, or read it if it lies in a store that cannot be mapped."""
+    file_system, path = _locate(uri)
+    with pa.memory_map(path) if _is_mounted(uri) else file_system.open_input_file(path) as file:
         batch = pa.ipc.open_file(file).get_batch(0)
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
 

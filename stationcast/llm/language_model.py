@@ -5,11 +5,15 @@ vocabulary, and then the n-grams from the highest order down: the task that sums
 stores it as sorted hash arrays, and sends on what its n-grams contribute to their suffixes and
 contexts. Every shuffle goes by the hash of a whole n-gram that was summed before, so no word or
 phrase is hot. Nothing is pruned.
+
+Workers map a table whole if its measured size allows, and otherwise only the excerpt of it that
+their texts need. The counts and scores are the same either way.
 """
 
 import math
+import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import records
 from stationcast.llm.batches import Batches, Words, map_texts, mix, sliced
+from stationcast.llm.excerpts import Excerpts, TextGroups, by_group, slices_by_group, text_bytes
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.records import BLOCK_SCHEMA, Records, Route
 from stationcast.llm.storage import releasing_shuffles
@@ -43,6 +48,8 @@ SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 _END = np.uint64(1)
 _UNKNOWN = np.uint64(2**64 - 1)
 
+Table = HashArrays | Excerpts
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -60,15 +67,13 @@ class LanguageModel:
     ) -> np.ndarray:
         """Return the log10 probability of each token ``ids[which]`` at its place in a text."""
         uniform = np.full(len(ids), 1 / (self.n_types + 1))
-        # Every lookup ends with an extra row: the context of a text's first token.
-        found = self.grams[0].lookup(_hash([np.append(ids, np.uint64(0))]))
+        found = self.grams[0].lookup(_keys(ids, which, places, 1))
         empty = np.array([self.empty_context])
         probability = _interpolate(found[:-1, 0], empty, self.discounts[0], uniform)[which]
         previous = np.where(places > 0, np.roll(which, 1), -1)
         for order, (table, discounts) in enumerate(zip(self.grams[1:], self.discounts[1:]), 2):
             context = found.take(previous, axis=0)[:, 1:]
-            grams, start = _grams(ids[which], places, order), np.zeros((order, 1), np.uint64)
-            found = table.lookup(np.append(_hash(grams), _hash(start)))
+            found = table.lookup(_keys(ids, which, places, order))
             probability = _interpolate(found[:-1, 0], context, discounts, probability)
             previous = np.where(places > 0, np.arange(len(places)), 0) - 1
         return np.log10(probability)
@@ -83,8 +88,9 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
     if order < 1:
         raise ValueError("The order must be at least 1")
     spark, texts = docs.sparkSession, docs.select("text")
-    prefix = new_folder(spark, "language-model")
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    folder, n_bytes = new_folder(spark, "language-model"), text_bytes(texts)
+    # Files that executors fetch land side by side, so their names must differ between models.
+    prefix = f"{folder}/{os.path.basename(folder)}"
 
     # Frequent words get small ids, which makes blocks of n-grams compress well.
     n_shards = math.ceil(n_bytes / VOCABULARY_SHARD_BYTES)
@@ -103,8 +109,9 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
         )
         for n in range(1, order + 1)
     ]
-    count_grams = partial(_count_grams, vocabulary, order, Route.to(tables[-1].n_shards))
-    blocks = texts.mapInArrow(count_grams, BLOCK_SCHEMA)
+    groups = TextGroups.reading(texts, vocabulary)
+    known, route = groups.reach(vocabulary, _word_keys), Route.to(tables[-1].n_shards)
+    blocks = groups.texts.mapInArrow(partial(_count_grams, known, order, route), BLOCK_SCHEMA)
     for n in range(order, 0, -1):
         blocks = _store_level(blocks, tables[n - 1], n, tables[n - 2] if n > 1 else None)
     with releasing_shuffles(spark):
@@ -124,7 +131,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add to every row how probable its text is, without a shuffle.
+    """Add to every row how probable its text is; without a shuffle if workers share the model.
 
     ``score`` is the model's log10 probability of the whole text, ``perplexity`` follows from it,
     and ``base_score`` is that of a smoothed unigram model. ``n_known`` of the ``n_tokens`` were
@@ -132,8 +139,22 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     be null or repeated and an empty table stays empty. Other columns pass through.
     """
     fields = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    scores = map_texts(partial(_score_slice, model), fields, "text").alias("scores")
-    return docs.drop(*SCORES).select(F.struct("*").alias("row"), scores).select("row.*", "scores.*")
+    groups = TextGroups.reading(docs.drop(*SCORES), model.vocabulary, *model.grams)
+    vocabulary = groups.reach(model.vocabulary, _word_keys)
+    grams = [
+        groups.reach(table, partial(_gram_keys, vocabulary, order))
+        for order, table in enumerate(model.grams, 1)
+    ]
+
+    def of_group(group: int, texts: pa.Array) -> pa.StructArray:
+        words, *own = (table.for_group(group) for table in (vocabulary, *grams))
+        return _score_slice(replace(model, vocabulary=words, grams=tuple(own)), texts)
+
+    def of_slice(*columns: pa.Array) -> pa.StructArray:
+        return pa.concat_arrays([of_group(*run) for run in by_group(*columns)])
+
+    scores = map_texts(of_slice, fields, "row.text", "group").alias("scores")
+    return groups.rows.select("row", scores).select("row.*", "scores.*")
 
 
 def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float, float]:
@@ -173,6 +194,26 @@ def _hash(gram: Records) -> np.ndarray:
     return reduce(lambda hashes, ids: mix(hashes + ids), gram, np.uint64(0x9E3779B97F4A7C15))
 
 
+def _keys(ids: np.ndarray, which: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
+    """Hash each distinct word or each token's n-gram, and last the context of a first token."""
+    grams = [ids] if order == 1 else _grams(ids[which], places, order)
+    return np.append(_hash(grams), _hash(np.zeros((order, 1), np.uint64)))
+
+
+def _counts_and_ids(vocabulary: HashArrays, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    counts, numbers = vocabulary.lookup(_hash([hashes])).T
+    return counts, np.where(counts > 0, numbers.astype(np.uint64), _UNKNOWN)
+
+
+def _word_keys(group: int, texts: pa.Array) -> np.ndarray:
+    return _hash([_tokens(texts)[0]])
+
+
+def _gram_keys(vocabulary: Table, order: int, group: int, texts: pa.Array) -> np.ndarray:
+    hashes, which, places = _tokens(texts)
+    return _keys(_counts_and_ids(vocabulary.for_group(group), hashes)[1], which, places, order)
+
+
 def _summed(rows: Records, order: int) -> Records:
     return records.sum_by(_hash(rows[:order]), rows[:order], rows[order:])
 
@@ -188,11 +229,11 @@ def _count_words(route: Route, batches: Batches) -> Batches:
     return (_send(rows, 1, route) for rows in records.gathered(counted))
 
 
-def _count_grams(vocabulary: HashArrays, order: int, route: Route, batches: Batches) -> Batches:
+def _count_grams(vocabulary: Table, order: int, route: Route, batches: Batches) -> Batches:
     def occurrences() -> Iterator[Records]:
-        for batch in sliced(batches):
-            hashes, which, places = _tokens(batch["text"])
-            ids = records.narrow(vocabulary.numbers(_hash([hashes])))[which]
+        for group, texts in slices_by_group(batches):
+            hashes, which, places = _tokens(texts)
+            ids = records.narrow(_counts_and_ids(vocabulary.for_group(group), hashes)[1])[which]
             yield [*_grams(ids, places, order), np.ones(len(ids), np.uint8)]
 
     return (_send(rows, order, route) for rows in records.gathered(occurrences()))
@@ -240,14 +281,13 @@ def _counts_of_counts(spark: SparkSession, tables: list[HashArrays]) -> list[lis
 
 def _score_slice(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     hashes, which, places = _tokens(texts)
-    keys = _hash([hashes])
-    ids, counts = model.vocabulary.numbers(keys), model.vocabulary.lookup(keys)
+    counts, ids = _counts_and_ids(model.vocabulary, hashes)
     mass = model.n_tokens + BASE_SMOOTHING * (model.n_types + 1)
     per_token = (
         np.ones(len(which), np.int64),
-        (ids > 0).astype(np.int64)[which],
-        np.log10((counts[:, 0] + BASE_SMOOTHING) / mass)[which],
-        model.log_probabilities(np.where(ids > 0, ids, _UNKNOWN), which, places),
+        (counts > 0).astype(np.int64)[which],
+        np.log10((counts + BASE_SMOOTHING) / mass)[which],
+        model.log_probabilities(ids, which, places),
     )
     sums = [np.add.reduceat(values, np.flatnonzero(places == 0)) for values in per_token]
     return pa.StructArray.from_arrays([*sums, 10 ** (-sums[-1] / sums[0])], SCORES)

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
 
-from stationcast.llm import hash_arrays, language_model, records
+from stationcast.llm import excerpts, hash_arrays, language_model, records
 from stationcast.llm.hash_arrays import HashArrays
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -23,11 +24,36 @@ TRAINING = [*(prose(seed, 80, 300) for seed in range(150)), *ODD_TEXTS, "one", "
 SCORED = [*TRAINING[-20:], *(prose(seed, 60, 900) for seed in range(900, 910))]
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_recursion_over_many_shards(spark, monkeypatch, order):
+@pytest.fixture
+def train_in_shards(spark, monkeypatch):
     monkeypatch.setattr(language_model, "SHARD_BYTES", 16_000)
     monkeypatch.setattr(language_model, "VOCABULARY_SHARD_BYTES", 30_000)
-    model = language_model.train(frame(spark, [(None, text) for text in TRAINING]), order)
+    monkeypatch.setattr(excerpts, "GROUP_BYTES", 9_000)
+    return partial(language_model.train, frame(spark, [(None, text) for text in TRAINING]))
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_scores_equal_the_textbook_recursion_over_many_shards(spark, train_in_shards, order):
+    model = train_in_shards(order)
+    assert all(table.is_shared for table in (model.vocabulary, *model.grams))
+    assert_equals_textbook(spark, model, order)
+
+
+@pytest.mark.parametrize(
+    ("limit", "value", "shared"),
+    [("MOST_SHARED_FILES", 3, [True, True, False, False]), ("MOST_SHARED_BYTES", 0, [False] * 4)],
+)
+def test_tables_too_large_to_share_give_the_same_scores_through_relays(
+    spark, monkeypatch, train_in_shards, limit, value, shared
+):
+    monkeypatch.setattr(hash_arrays, limit, value)
+    monkeypatch.setattr(records, "FAN_OUT", 3)
+    model = train_in_shards(3)
+    assert [table.is_shared for table in (model.vocabulary, *model.grams)] == shared
+    assert_equals_textbook(spark, model, 3)
+
+
+def assert_equals_textbook(spark, model, order):
     found = language_model.score(frame(spark, numbered(SCORED)), model).sort("doc_id").collect()
 
     textbook = brute_force.KneserNey(TRAINING, order)
@@ -55,12 +81,17 @@ def test_discounts_follow_the_counts_of_counts():
     assert language_model.estimate_discounts(9, 0, 0, 0) == language_model.FALLBACK_DISCOUNTS
 
 
-def test_other_columns_pass_through_and_an_empty_table_knows_no_word(spark):
+@pytest.mark.parametrize("most_shared", [hash_arrays.MOST_SHARED_BYTES, 0])
+def test_other_columns_pass_through_and_an_empty_table_knows_no_word(
+    spark, monkeypatch, most_shared
+):
+    monkeypatch.setattr(hash_arrays, "MOST_SHARED_BYTES", most_shared)
+    monkeypatch.setattr(excerpts, "GROUP_BYTES", 2)
     model = language_model.train(frame(spark, []))
-    docs = with_clashing_columns(spark, [(None, "a b"), (None, "a b")], "score", "scores")
+    docs = with_clashing_columns(spark, [(None, "a b"), (None, "a b")], "score", "scores", "group")
     scored = language_model.score(docs, model)
     assert tuples(scored, *language_model.SCORES) == [(3, 0, 0.0, 0.0, 1.0)] * 2
-    assert_passed_through(scored, "scores")
+    assert_passed_through(scored, "scores", "group")
     assert language_model.score(frame(spark, []), model).isEmpty()
 
 
@@ -78,14 +109,25 @@ def stored(tmp_path):
 
 def test_mapped_arrays_find_every_key_and_no_other(stored):
     table, hashes, counts = stored
-    numbers = table.numbers(hashes)
-    assert (table.lookup(hashes) == counts).all() and len(set(numbers) - {0}) == len(hashes)
+    found, numbers = table.lookup(hashes)[:, :-1], table.lookup(hashes)[:, -1]
+    assert (found == counts).all() and len(set(numbers) - {0}) == len(hashes)
     assert numbers[counts[:, 0] == 2].max() < numbers[counts[:, 0] == 0].min()
-    assert not table.lookup(hashes + 1).any() and not table.numbers(hashes + 1).any()
+    assert not table.lookup(hashes + 1).any()
 
 
 def test_arrays_in_a_store_that_cannot_be_mapped_are_fetched(spark, stored, monkeypatch):
     table, hashes, counts = stored
     monkeypatch.setattr(hash_arrays, "_is_mounted", lambda uri: False)
     fetched = table.published(spark.sparkContext)
-    assert fetched.is_fetched and (fetched.lookup(hashes) == counts).all()
+    assert fetched.is_fetched and (fetched.lookup(hashes)[:, :-1] == counts).all()
+
+
+def test_a_table_over_the_limit_is_not_fetched_and_holds_one_file_at_a_time(
+    spark, stored, monkeypatch
+):
+    table, hashes, counts = stored
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda uri: False)
+    monkeypatch.setattr(hash_arrays, "MOST_SHARED_BYTES", 100_000)
+    left = table.published(spark.sparkContext)
+    assert not left.is_shared and not left.is_fetched
+    assert (left.lookup(hashes)[:, :-1] == counts).all() and len(left._mapped) == 1
