@@ -30,6 +30,8 @@ from stationcast.operators.joins import Lookup
 SEPARATORS = WHITESPACE + string.punctuation
 # Tasks skip most terms by a filter of this fixed size, 2 MB. An exact join follows it.
 FILTER_BITS = 1 << 24
+# A large corpus fills that filter, so a list of at most 8 MB names common terms to skip anyway.
+COMMON_TERMS = 1 << 20
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "replacement": pa.string()}
@@ -73,8 +75,10 @@ def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -
             "doc", "doc_id", F.xxhash64("text").alias("version"), scan.alias("scan")
         )
         scans = scratch.store(scans.select("*", "scan.*").drop("scan"))
-        risky = Lookup(_risky_terms(scans, texts, thresholds, scratch), ["term"])
-        locate = partial(_locate_terms, _term_filter(risky.table))
+        pairs = scratch.store(_co_occurrences(scans, thresholds.min_texts))
+        frequencies = scratch.store(_frequencies(texts, pairs))
+        risky = Lookup(_risky_terms(scans, pairs, frequencies, thresholds), ["term"])
+        locate = partial(_locate_terms, _term_filter(risky.table), _harmless(frequencies, risky))
         places = texts.mapInArrow(locate, f"doc {KEY_TYPE}, term long, start int, end int")
         span = F.struct("kind", "start", "end", "replacement", "everywhere")
         terms = risky.attach(places).groupBy("doc").agg(F.collect_set(span).alias("terms"))
@@ -102,17 +106,13 @@ def sanitise(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFram
 
 
 def _risky_terms(
-    scans: DataFrame, texts: DataFrame, thresholds: Thresholds, scratch: Scratch
+    scans: DataFrame, pairs: DataFrame, frequencies: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
     """Return the terms that disclose some entity, and how to treat each."""
-    mentions = scans.select("family", "version", F.inline("mentions"))
-    pairs = scratch.store(_co_occurrences(mentions, thresholds.min_texts))
+    mentions = scans.select(F.inline("mentions"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    count_terms = partial(_count_terms, _term_filter(pairs))
-    terms = texts.select("text").mapInArrow(count_terms, "term long, n long")
-    terms = terms.groupBy("term").agg(F.sum("n").alias("n_term"))
     counted = pairs.select("*", salt("entity", "term"))
-    for key, counts in (("entity", entities), ("term", terms)):
+    for key, counts in (("entity", entities), ("term", frequencies)):
         needed = pairs.select(key, salt("entity", "term")).groupBy(key).agg(salts_seen())
         counted = join_salted(counted, needed.join(shuffled(counts), key), [key])
 
@@ -137,10 +137,11 @@ def _risky_terms(
     )
 
 
-def _co_occurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
+def _co_occurrences(scans: DataFrame, min_texts: int) -> DataFrame:
     """Count the rows in which a term stands near an entity, if enough different texts show it."""
     families = (
-        mentions.select("*", F.explode("terms").alias("term"))
+        scans.select("family", "version", F.inline("mentions"))
+        .select("*", F.explode("terms").alias("term"))
         .groupBy("kind", "entity", "term", "family")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("version").cast("double").alias("n"))
     )
@@ -154,6 +155,23 @@ def _co_occurrences(mentions: DataFrame, min_texts: int) -> DataFrame:
     return pairs.where(F.col("n_texts") >= min_texts)
 
 
+def _frequencies(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Count the rows that hold each term of ``pairs``, and each that shares its bit with one."""
+    count_terms = partial(_count_terms, _term_filter(pairs))
+    terms = texts.select("text").mapInArrow(count_terms, "term long, n long")
+    return terms.groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _harmless(frequencies: DataFrame, risky: Lookup) -> np.ndarray:
+    """List, sorted, the terms that disclose nothing and have a large share of all occurrences.
+
+    Fewer than ``COMMON_TERMS`` can have such a share, yet they make up most words of any text.
+    """
+    total = frequencies.agg(F.sum("n_term")).first()[0] or 0
+    common = frequencies.where(F.col("n_term") > total / COMMON_TERMS).select("term")
+    return np.sort(risky.attach(common, "left_anti").toArrow()["term"].to_numpy())
+
+
 def _term_filter(terms: DataFrame) -> Broadcast:
     """Send the executors a bitmap in which the bit of every ``term`` is set."""
     bits = terms.select(F.pmod("term", F.lit(FILTER_BITS)).cast("int").alias("bit"))
@@ -183,11 +201,13 @@ def _count_terms(bitmap: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch(once["term"].value_counts().flatten(), ["term", "n"])
 
 
-def _locate_terms(bitmap: Broadcast, batches: Batches) -> Batches:
-    """List where the terms of the filter stand."""
+def _locate_terms(bitmap: Broadcast, harmless: np.ndarray, batches: Batches) -> Batches:
+    """List where the terms of the filter stand, except the ``harmless`` ones."""
     for batch in sliced(batches):
         terms = _terms(batch["text"])
-        if len(at := _passing(terms, bitmap)):
+        at = _passing(terms, bitmap)
+        hashes = terms.hashes[at].view(np.int64)
+        if len(at := at[harmless.searchsorted(hashes) == harmless.searchsorted(hashes, "right")]):
             starts, ends = terms.code_points()
             yield pa.record_batch(
                 {

@@ -2,11 +2,13 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stationcast.llm import pii
 from stationcast.llm.pii import Thresholds, find_personal_data, sanitise
 from stationcast.llm.pii_patterns import find_patterns
 from tests.llm import brute_force
@@ -82,6 +84,28 @@ def test_evidence_from_near_copies_leaves_clean_documents_alone(sanitised):
     assert result[16:] == texts[16:]
 
 
+def test_a_full_filter_changes_no_text_and_common_terms_are_still_skipped(
+    spark, sanitised, monkeypatch
+):
+    full = spark.sparkContext.broadcast(np.full(pii.FILTER_BITS // 64, -1))
+    find_harmless, found = pii._harmless, []
+
+    def recorded(*tables):
+        found.append(find_harmless(*tables))
+        return found[0]
+
+    monkeypatch.setattr(pii, "_term_filter", lambda terms: full)
+    monkeypatch.setattr(pii, "_harmless", recorded)
+    monkeypatch.setattr(pii, "COMMON_TERMS", 100)
+    texts, result = sanitised
+    again = sanitise(frame(spark, numbered(texts)))
+    assert tuples(again, "doc_id", "text") == numbered(result)
+
+    batch = pa.record_batch({"doc": [0], "text": ["the Quillfeather of w1"]})
+    (located,) = pii._locate_terms(full, found[0], [batch])
+    assert len(found[0]) < 100 and located["start"].to_pylist() == [4]
+
+
 def test_null_and_repeated_rows_get_their_own_spans(spark):
     rows = [
         (None, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "nothing"), (2, None)
