@@ -2,7 +2,7 @@
 
 1. Documents with the same set of shingles are represented by the first of them.
 2. Everyone in a bucket is compared with its first member. That joins a group of near copies of any
-   size with one comparison per member.
+   size with one comparison per member, in as many tasks as its size calls for.
 3. A bucket that still spans several components is finished exactly. Members that have too many
    shingles to themselves to reach the threshold leave it, and those outside its largest component
    are compared with all the others, in tiles of bounded size.
@@ -30,6 +30,8 @@ from stationcast.llm.storage import Scratch, shuffled, store
 
 # Each side of a tile holds about this many shingles at most.
 TILE_SHINGLES = 100_000
+# With this many tiles for each shuffle partition, a huge star fills them about evenly.
+TILES_PER_PARTITION = 8
 # In an unfinished bucket with more members, it pays to count shingles before comparing.
 CROWDED = 32
 
@@ -116,15 +118,32 @@ def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Lay out tiles with a bucket's first member on the left and the others on the right."""
+    """Lay out tiles with a bucket's first member on the left and the others on the right.
+
+    A small star is one tile, so its centre is sent once. A large one is dealt to all partitions,
+    where its members stream past the centre.
+    """
     pivots = members.where("doc.id = pivot").groupBy("pivot").agg(F.min("doc").alias("doc"))
-    others = members.where("doc.id != pivot").select("pivot", "salt", "doc").distinct()
-    left = others.select("pivot", "salt").distinct().join(pivots, "pivot")
-    sides = left.withColumn("is_left", F.lit(True)).unionByName(
-        others.withColumn("is_left", F.lit(False))
-    )
-    tile = F.xxhash64("pivot", "salt").alias("tile")
-    return sides.select(tile, "is_left", "doc", F.col("doc").alias("component"))
+    others = members.where("doc.id != pivot").select("pivot", "salt", "doc", "size").distinct()
+    n_partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.ceil(F.sum("size") / _tile_width(F.max("size")))
+    n_tiles = F.least(needed, F.lit(TILES_PER_PARTITION * n_partitions)).alias("n_tiles")
+    stars = others.groupBy("pivot").agg(n_tiles, salts_seen())
+
+    def seated(docs: DataFrame, part: Column, is_left: bool) -> DataFrame:
+        tile, side = F.xxhash64("pivot", "part").alias("tile"), F.lit(is_left).alias("is_left")
+        parts = docs.withColumn("part", part)
+        return parts.select(tile, side, "doc", F.col("doc").alias("component"))
+
+    every_part = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
+    own_part = F.pmod(F.xxhash64("doc"), "n_tiles")
+    left = seated(stars.join(shuffled(pivots), "pivot"), every_part, True)
+    return left.union(seated(join_salted(others, stars, ["pivot"]), own_part, False))
+
+
+def _tile_width(left_shingles: Column) -> Column:
+    """Size a tile's right side. A small left side is cheap to copy, and gets narrow tiles."""
+    return F.least(F.greatest(2 * left_shingles, F.lit(TILE_SHINGLES // 10)), F.lit(TILE_SHINGLES))
 
 
 def _unfinished(members: DataFrame) -> DataFrame:
@@ -198,9 +217,8 @@ def _count_unshared(batches: Batches) -> Batches:
 def _tiles(members: DataFrame) -> DataFrame:
     """Lay out tiles with a bucket's outsiders on the left and all its members on the right."""
     outside = F.col("weight") - F.col("main.weight")
-    # Few outsiders are cheap to copy, so their bucket is cut into more and narrower tiles.
-    width = F.least(F.greatest(2 * outside, F.lit(TILE_SHINGLES // 10)), F.lit(TILE_SHINGLES))
-    n_rows, n_columns = F.ceil(outside / TILE_SHINGLES), F.ceil(F.col("weight") / width)
+    n_rows = F.ceil(outside / TILE_SHINGLES)
+    n_columns = F.ceil(F.col("weight") / _tile_width(outside))
     own_row, own_column = (F.pmod(F.xxhash64("doc"), n) for n in (n_rows, n_columns))
 
     def seat(row: Column, column: Column, is_left: bool) -> Column:

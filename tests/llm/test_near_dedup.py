@@ -1,15 +1,18 @@
 """Near duplicates and connected components, against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stationcast.llm import near_dedup
 from stationcast.llm.components import connected_components
 from stationcast.llm.minhash import MinHash
 from stationcast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from stationcast.llm.salting import salt
 from stationcast.llm.storage import Scratch
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -53,6 +56,23 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert tuples(find_near_duplicates(frame(spark, rows), 85).drop("doc")) == expected
 
 
+@pytest.mark.parametrize("n_partitions", [2, 20])
+def test_a_huge_star_spreads_with_the_partitions_and_a_small_one_stays_whole(spark, n_partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    members = session.range(5_010).select(
+        F.struct("id", F.col("id").alias("tag")).alias("doc"),
+        F.when(F.col("id") < 10, 0).otherwise(10).cast("long").alias("pivot"),
+        F.lit(1_000).alias("size"),
+        salt("id"),
+    )
+    seats = near_dedup._stars(members).collect()
+    centres = {seat.tile: seat.doc.id for seat in seats if seat.is_left}
+    met = sorted((seat.doc.id, centres[seat.tile]) for seat in seats if not seat.is_left)
+    assert met == [(i, 0 if i < 10 else 10) for i in range(5_010) if i not in (0, 10)]
+    assert Counter(centres.values()) == {0: 1, 10: n_partitions * near_dedup.TILES_PER_PARTITION}
+
+
 def test_null_ids_lose_and_repeated_rows_share_their_outcome(spark):
     rows = [(None, edited(BASE, 1, 1)), (7, BASE), (7, BASE), (7, "other"), (None, "alone")]
     found = find_near_duplicates(frame(spark, [*rows, (8, None), (9, "")]))
