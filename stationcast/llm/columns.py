@@ -38,10 +38,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def document_key() -> Column:
-    """Identify a document by its id and text. The key is never null and sorts by id."""
+    """Identify a document by its id and text. The key is never null and sorts by id.
+
+    It has the very type of a stored key, or a join of the two would cast it and shuffle once more.
+    """
     doc_id = F.col("doc_id").cast("long")
     tag = F.xxhash64(doc_id, F.col("text"))
-    return F.struct(F.coalesce(doc_id, F.lit(NO_ID)).alias("id"), tag.alias("tag"))
+    return F.struct(F.coalesce(doc_id, F.lit(NO_ID)), tag).cast(KEY_TYPE)
 
 
 def keyed(docs: DataFrame, *replaced: str) -> DataFrame:
