@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stationcast.workspace import materialize
 
-# The most cells (rows times columns) of a table that is broadcast: a few tens of megabytes.
+# The most cells of a table that is broadcast: a few tens of megabytes. Each value is a cell, and
+# every eight bytes of text are one more.
 BROADCAST_CELLS = 4_000_000
 SALTS = 16
 
@@ -21,7 +22,7 @@ _SALT = "_salt"
 
 
 class Lookup:
-    """A summary table of short values that is computed and measured once, then joined many times.
+    """A summary table that is computed and measured once, then joined many times.
 
     A small table is broadcast, so the large side is not shuffled at all. A larger one is joined on
     a salted key, which spreads a hot key and lets adaptive execution split it further. Salting
@@ -31,11 +32,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], has_hot_keys: bool = True):
         self.keys, self.has_hot_keys = list(keys), has_hot_keys
         self.table = materialize(table)
-        self.n_rows = self.table.count()
+        texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+        sizes = (F.zeroifnull(F.sum(F.octet_length(name))) for name in texts)
+        self.n_rows, *n_bytes = self.table.agg(F.count("*"), *sizes).first()
+        self.n_cells = self.n_rows * len(table.columns) + sum(n_bytes) // 8
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is an inner or a left join of any kind."""
-        if self.n_rows * len(self.table.columns) <= BROADCAST_CELLS:
+        if self.n_cells <= BROADCAST_CELLS:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if not self.has_hot_keys:
             return rows.join(self.table, self.keys, how)
