@@ -22,8 +22,11 @@ GRAIN = 2.0**-20
 # A node with this few samples is split by trying its subsets, without a histogram.
 FEW_SAMPLES = 12
 
+# A node with this many samples is gathered two lags at a time.
+MANY_SAMPLES = 900
+
 # These sizes keep the working arrays within the processor's caches.
-_SAMPLES_AT_ONCE, _BINS_AT_ONCE = 400, 4
+_SAMPLES_AT_ONCE, _PAIRS_AT_ONCE, _BINS_AT_ONCE = 400, 8_000, 4
 _SUBSETS = (np.arange(2**FEW_SAMPLES)[:, None] >> np.arange(FEW_SAMPLES) & 1).astype(float)
 
 
@@ -162,13 +165,25 @@ class Shard:
     def _gather(self, starts: np.ndarray, terms: np.ndarray, out: np.ndarray) -> None:
         width, by_lag = self.bins.shape[1], self._by_lag
         by_lag.fill(0)
-        for first in range(0, len(starts), _SAMPLES_AT_ONCE):
-            some = starts[first : first + _SAMPLES_AT_ONCE]
-            repeated = terms[first : first + _SAMPLES_AT_ONCE].repeat(width)
-            for cells, totals in zip(self._cells_by_lag, by_lag):
-                totals += np.bincount(cells.take(some, axis=0).ravel(), repeated, BINS * width)
+        in_pairs = len(starts) >= MANY_SAMPLES and self.n_lags % 2 == 0
+        add = self._add_pairs_of_lags if in_pairs else self._add_lags
+        step = _PAIRS_AT_ONCE if in_pairs else _SAMPLES_AT_ONCE
+        for first in range(0, len(starts), step):
+            add(starts[first : first + step], terms[first : first + step].repeat(width))
         out.reshape(BINS, self.n_lags, width)[:] = by_lag.reshape(-1, BINS, width).swapaxes(0, 1)
 
+    def _add_lags(self, starts: np.ndarray, terms: np.ndarray) -> None:
+        for cells, totals in zip(self._cells_by_lag, self._by_lag):
+            totals += np.bincount(cells.take(starts, axis=0).ravel(), terms, len(totals))
+
+    def _add_pairs_of_lags(self, starts: np.ndarray, terms: np.ndarray) -> None:
+        """Halve the additions: the margins of a joint histogram are the two plain ones."""
+        for lag in range(0, self.n_lags, 2):
+            cells = self._joint_cells[lag:].take(starts, axis=0).ravel()
+            joint = np.bincount(cells, terms, BINS * self._by_lag.shape[1]).reshape(BINS, BINS, -1)
+            self._by_lag[lag] += joint.sum(axis=0).ravel()
+            self._by_lag[lag + 1] += joint.sum(axis=1).ravel()
+
     @cached_property
     def _inputs(self) -> np.ndarray:
         """A view that has, in row ``s``, the inputs of the sample that starts there."""
@@ -180,6 +195,13 @@ class Shard:
         cells = self.bins * width + np.arange(width, dtype=np.uint16)
         return [cells[lag:] for lag in range(self.n_lags)]
 
+    @cached_property
+    def _joint_cells(self) -> np.ndarray:
+        """For each row and feature, the cell of its own bin and that of the next row."""
+        n_cells = BINS * self.bins.shape[1]
+        following = self.bins[1:].astype(np.min_scalar_type(BINS * n_cells))
+        return following * n_cells + self._cells_by_lag[0][:-1]
+
     @cached_property
     def _by_lag(self) -> np.ndarray:
         return np.empty((self.n_lags, BINS * self.bins.shape[1]))

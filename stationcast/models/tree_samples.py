@@ -1,5 +1,6 @@
 """The samples of the temperature tree models: 36 scaled features over 72 rows, 12 rows ahead."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -28,12 +29,25 @@ def fit_scaling(
     return robust_scale_fit(features.where(F.col("idx") < train_cut), series.keys, TREE_FEATURES)
 
 
+def to_strips(
+    scaled: DataFrame, n_rows: int, carried: Sequence[str], span: Span, series: Series
+) -> DataFrame:
+    """Cut scaled features into strips of the flat ``x``, the ``label`` and ``carried`` columns."""
+    columns = {"x": samples.float_row(TREE_FEATURES), "label": F.col("temp")}
+    columns |= {name: F.col(name) for name in carried}
+    n_tasks = task_count(scaled.sparkSession, n_rows, MIN_TASK_ROWS, MAX_TASK_ROWS)
+    return samples.strips(scaled, columns, span, series, n_tasks).withColumn("x", F.flatten("x"))
+
+
 @dataclass(frozen=True)
 class TreeSamples:
-    """Samples held as strips, with the scaling that turns predictions back into degrees."""
+    """Samples held as strips, with the scaling that turns predictions back into degrees.
+
+    Without a ``scaler`` they can only be trained on.
+    """
 
     strips: DataFrame
-    scaler: Scaler
+    scaler: Scaler | None
     span: Span
     shares: Shares
     series: Series
@@ -50,15 +64,8 @@ class TreeSamples:
         """Scale a stored table of ``tree_features`` and cut it into strips."""
         scaler = Scaler(scaling, series.keys, TREE_FEATURES)
         rows = scaler.scale(features.withColumn("y_true", F.col("temp")))
-        columns = {
-            "x": samples.float_row(TREE_FEATURES),
-            "label": F.col("temp"),
-            "y_true": F.col("y_true"),
-            series.tiebreak: F.col(series.tiebreak),
-        }
-        n_tasks = task_count(features.sparkSession, features.count(), MIN_TASK_ROWS, MAX_TASK_ROWS)
-        strips = samples.strips(rows, columns, span, series, n_tasks)
-        return cls(strips.withColumn("x", F.flatten("x")), scaler, span, shares, series)
+        strips = to_strips(rows, features.count(), ["y_true", series.tiebreak], span, series)
+        return cls(strips, scaler, span, shares, series)
 
     @property
     def inputs(self) -> FlatInputs:
@@ -74,6 +81,14 @@ class TreeSamples:
         """Store the strips, for samples that are read many times."""
         return replace(self, strips=materialize(self.strips))
 
+    def with_units(self) -> "TreeSamples":
+        """Give each strip its ``unit``: the degrees that a scaled error of 1 stands for."""
+        if self.scaler is None:
+            return replace(self, strips=self.strips.withColumn("unit", F.lit(1.0)))
+        unit = F.col("temp_spread").alias("unit")
+        strips = self.scaler.attach(self.strips).select(*self.strips.columns, unit)
+        return replace(self, strips=strips)
+
     def where(self, condition: Column) -> "TreeSamples":
         """Keep the series that meet a condition on their keys or on ``series_rows``."""
         return replace(self, strips=self.strips.where(condition))

@@ -6,6 +6,7 @@ task can add to it, and ``Tree.of`` turns it into the arrays that predict.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from heapq import heappop, heappush
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,6 +26,11 @@ class TreeSettings:
     """A boosted ensemble if ``learning_rate`` is set, and otherwise a bootstrapped forest.
 
     ``sample_share`` and ``input_share`` are drawn anew for each tree.
+
+    Boosting searches the splits of ``wave`` rounds at once; with 1, each round waits for the last.
+
+    A forest does not bootstrap a node of more than ``trunk_samples``, whose split a draw would
+    hardly move. Its trees thus share a trunk (Gieseke and Igel, 2018), unless this is infinite.
     """
 
     n_trees: int
@@ -35,6 +41,8 @@ class TreeSettings:
     input_share: float = 1.0
     min_leaf_samples: int = 1
     seed: int = 42
+    wave: int = 1
+    trunk_samples: float = 100_000
 
     def __post_init__(self) -> None:
         if self.max_depth is None and self.max_leaves is None:
@@ -48,6 +56,10 @@ class TreeSettings:
     def most_leaves(self) -> int:
         return self.max_leaves or 2**self.max_depth
 
+    def draws_from(self, weight: float) -> bool:
+        """Tell whether each tree weighs the samples of a node of this size in its own way."""
+        return weight <= self.trunk_samples if self.is_forest else self.sample_share < 1
+
     def sample_weights(self, number: int, ids: np.ndarray) -> np.ndarray:
         """Subsample for boosting. A forest draws Poisson counts, the bootstrap of a large table."""
         draws, share = self._uniform(number, ids), self.sample_share
@@ -70,21 +82,22 @@ class TreeSettings:
 
 
 class OpenLeaf(NamedTuple):
-    """A leaf of tree ``number`` that is yet to be searched, with the weight of its samples.
+    """A leaf that the trees ``numbers`` have in common and have yet to search.
 
-    ``tests`` holds ``pos * BINS + bin`` for each step of its ``path``.
+    ``tests`` holds ``pos * BINS + bin`` for each step of its ``path``. ``weight`` is about the
+    number of its samples, and never more than that of its parent.
     """
 
-    number: int
+    numbers: Sequence[int]
     path: str
-    tests: tuple[int, ...]
+    tests: Sequence[int]
     weight: float
 
     def children(self, split: Split) -> Iterator["OpenLeaf"]:
         """Give the leaves that a split makes of this one."""
         tests = (*self.tests, int(split.pos * BINS + split.bin))
         for side, weight in (("L", split.left_count), ("R", split.right_count)):
-            yield self._replace(path=self.path + side, tests=tests, weight=weight)
+            yield OpenLeaf(self.numbers, self.path + side, tests, min(weight, self.weight))
 
 
 @dataclass(frozen=True)
@@ -122,29 +135,51 @@ class Tree:
         """Give each sample the value of its leaf."""
         return self.nodes["value"][self.leaves(bins, starts)]
 
+    def with_values(self, values: np.ndarray) -> Self:
+        """Keep the splits and replace the value of every node."""
+        nodes = self.nodes.copy()
+        nodes["value"] = values
+        return type(self)(nodes)
+
+
+def best_first(
+    splits: Mapping[str, Split], settings: TreeSettings, start: str = ""
+) -> Iterator[tuple[str, bool]]:
+    """Yield the paths that a tree splits, each with whether its children may be split in turn.
+
+    The leaf with the highest gain goes first, however deep it lies, until the tree has all its
+    leaves. A child takes part if its split is in ``splits`` when the next path is asked for.
+    """
+    queue, born = [], [start]
+    for n_leaves in range(2, settings.most_leaves + 1):
+        for path in born:
+            if path in splits and splits[path].gain > GRAIN:
+                heappush(queue, (-splits[path].gain, path))
+        if not queue:
+            return
+        _, path = heappop(queue)
+        goes_on = n_leaves < settings.most_leaves and len(path) + 1 != settings.max_depth
+        yield path, goes_on
+        born = [path + "L", path + "R"] if goes_on else []
+
 
 def applied(
     splits: Mapping[str, Split], settings: TreeSettings, start: str = ""
 ) -> tuple[list[str], list[str]]:
     """List the paths whose splits a tree uses, and those that it needs searched next.
 
-    Splits apply level by level, and within a level by gain, until the tree has all its leaves.
+    The tree is final once nothing is needed. Until then a new split may displace a used one.
     """
-    used, level = [], [start]
-    while level and all(path in splits for path in level):
-        helpful = (path for path in level if splits[path].gain > GRAIN)
-        chosen = sorted(helpful, key=lambda path: (splits[path], path), reverse=True)
-        used += chosen[: settings.most_leaves - 1 - len(used)]
-        is_done = len(used) == settings.most_leaves - 1 or len(level[0]) + 1 == settings.max_depth
-        level = [] if is_done else [path + side for path in chosen for side in "LR"]
-    return used, level
+    order = list(best_first(splits, settings, start))
+    reached = [start, *(path + side for path, goes_on in order if goes_on for side in "LR")]
+    return [path for path, _ in order], [path for path in reached if path not in splits]
 
 
 def grow(shard: Shard, settings: TreeSettings, number: int, start: str = "") -> dict[str, Split]:
     """Find all splits below the path ``start`` of a tree, from a shard of all its samples.
 
-    Only the smaller child of a node is gathered. Under a limit on the leaves the tree grows level
-    by level. Otherwise the order does not matter, and depth first keeps the fewest histograms.
+    Only the smaller child of a node is gathered. Under a limit on the leaves the tree grows best
+    first. Otherwise the order does not matter, and depth first keeps the fewest histograms.
     """
     weights = settings.sample_weights(number, shard.ids)
     rules = settings.allowed_inputs(number, shard.n_inputs), settings.min_leaf_samples
@@ -179,9 +214,9 @@ def grow(shard: Shard, settings: TreeSettings, number: int, start: str = "") ->
     drawn = np.flatnonzero(weights)
     search(start, drawn, gather(drawn))
     if settings.max_leaves:
-        while wanted := applied(splits, settings, start)[1]:
-            for path in wanted[::2]:
-                expand(path[:-1])
+        for path, goes_on in best_first(splits, settings, start):
+            if goes_on:
+                expand(path)
     else:
         while waiting:
             expand(next(reversed(waiting)))

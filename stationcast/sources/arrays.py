@@ -1,6 +1,6 @@
-"""Model parameters, stored as a Parquet table of named numeric arrays."""
+"""Model parameters, stored as Parquet tables of numeric arrays."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +26,23 @@ def load_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
     """Read what ``save_arrays`` wrote."""
     rows = spark.read.schema(_SCHEMA).parquet(path).collect()
     return {name: np.array(values, dtype).reshape(shape) for name, dtype, shape, values in rows}
+
+
+def save_records(
+    spark: SparkSession, parts: Sequence[np.ndarray], path: str, first: int = 0
+) -> None:
+    """Write arrays of records to a new folder: each as a row with a list per field.
+
+    The rows are numbered from ``first``.
+    """
+    lists = {name: [part[name] for part in parts] for name in parts[0].dtype.names}
+    table = pa.table({"number": range(first, first + len(parts))} | lists)
+    spark.createDataFrame(table).coalesce(1).write.parquet(path)
+
+
+def load_records(spark: SparkSession, paths: Sequence[str], dtype: np.dtype) -> list[np.ndarray]:
+    """Read what ``save_records`` wrote to some folders, in the order of the rows' numbers."""
+    table = spark.read.parquet(*paths).toArrow().sort_by("number")
+    lists = [table[name].combine_chunks() for name in dtype.names]
+    records = np.rec.fromarrays([field.flatten().to_numpy() for field in lists], dtype)
+    return np.split(records.view(np.ndarray), lists[0].value_lengths().to_numpy().cumsum()[:-1])

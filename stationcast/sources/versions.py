@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.functions.clock import month_number
+from stationcast.sources.folders import glob, locate
 from stationcast.workspace import cached, side_by_side
 
 # Each task writes a file to each partition. With more cores than this, those would be so many small
@@ -61,18 +62,18 @@ class VersionedFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return path
 
-    def publish_with(self, save: Callable[[str], None]) -> str:
+    def publish_with(self, save: Callable[[str], None], label: str | None = None) -> str:
         """Make a version of several writes, which ``save`` does below the path it is given."""
-        path = self._next_path(None)
+        path = self._next_path(label)
         save(path)
-        file_system, marker = self._locate(f"{path}/{_MARKER}")
+        file_system, marker = locate(self.spark, f"{path}/{_MARKER}")
         file_system.createNewFile(marker)
         return path
 
     def _newest(self) -> list[str]:
         """List the newest finished version, if any, without looking into the older ones."""
         for path in reversed(self._glob("v[0-9]*")):
-            file_system, marker = self._locate(f"{path}/{_MARKER}")
+            file_system, marker = locate(self.spark, f"{path}/{_MARKER}")
             if file_system.exists(marker):
                 return [path]
         return []
@@ -83,12 +84,7 @@ class VersionedFolder:
         return f"{self.path}/v{number:09d}" + (f"-{label}" if label else "")
 
     def _glob(self, pattern: str) -> list[str]:
-        file_system, path = self._locate(f"{self.path}/{pattern}")
-        return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return glob(self.spark, f"{self.path}/{pattern}")
 
 
 class _ParquetFolder(VersionedFolder):
