@@ -37,15 +37,7 @@ class ChunkStore:
         Given ``requests``, only pages of their chunks count, under the station of their request.
         All of this is decided on ids, so that the texts meet a single join.
         """
-        ids = [*CHUNK_KEY, "fetched_at", "page_id", "station"]
-        offered = backfill.landed(pages).select(*ids, F.lit(False).alias("is_stored"))
-        if requests is not None:
-            offered = backfill.requested_pages(requests, offered)
-        stored = self.table.read().select(*ids, F.lit(True).alias("is_stored"))
-        age = F.max(backfill.page_age("is_stored", "station")).alias("age")
-        newest = offered.unionByName(stored).groupBy(*CHUNK_KEY).agg(age)
-        new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id", "age.station")
-        winners = Lookup(new_ids, ["page_id"], has_hot_keys=False)
+        winners = newer_pages(pages, self.table.read(), requests)
         if winners.n_rows:
             chunks = (
                 winners.attach(pages.drop("station"))
@@ -60,6 +52,19 @@ class ChunkStore:
         return backfill.tag_chunk(backfill.newest_pages(self.table.read()))
 
 
+def newer_pages(pages: DataFrame, stored: DataFrame, requests: DataFrame | None = None) -> Lookup:
+    """List ``page_id`` and ``station`` of the pages that replace their chunk's ``stored`` row."""
+    ids = [*CHUNK_KEY, "fetched_at", "page_id", "station"]
+    offered = backfill.landed(pages).select(*ids, F.lit(False).alias("is_stored"))
+    if requests is not None:
+        offered = backfill.requested_pages(requests, offered)
+    stored = stored.select(*ids, F.lit(True).alias("is_stored"))
+    age = F.max(backfill.page_age("is_stored", "station")).alias("age")
+    newest = offered.unionByName(stored).groupBy(*CHUNK_KEY).agg(age)
+    new_ids = newest.where(~F.col("age.is_stored")).select("age.page_id", "age.station")
+    return Lookup(new_ids, ["page_id"], has_hot_keys=False)
+
+
 def collect_reports(
     requests: DataFrame, pages: DataFrame, output: str, loads: int | None = None
 ) -> DataFrame:
