@@ -10,29 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.jobs import (
     benchmark,
+    boosted,
     chains,
     clean,
     collect,
+    context,
+    curves,
     file_forecasts,
+    forecaster,
+    ingest,
     refresh,
     serving,
     visibility,
 )
+from stationcast.jobs.archive import LineArchive
 from stationcast.jobs.dashboard import build_dashboard
 from stationcast.jobs.four_targets import FourTargetJob
-from stationcast.models.catalog import SIZES, Learner, mllib_contestants
+from stationcast.models.catalog import SIZES, Learner, boosters, mllib_contestants
 from stationcast.models.ensembles import TreeLearner
 from stationcast.models.mllib import MLlibLearner
-from stationcast.operators import cleaning
+from stationcast.models.pipeline import temperature_pipeline
+from stationcast.operators import cleaning, scoring
 from stationcast.operators.features import TEXT_SERIES
 from stationcast.operators.uploads import MEASUREMENTS
 from stationcast.plans.forecasting import MODEL_SIZE_SETTING
 from stationcast.plans.registry import QUERIES
+from stationcast.sources import page_files
 from stationcast.sources.csv_files import read_observations_csv
 from stationcast.sources.tables import stream_table, table_path
+from stationcast.sources.versions import SnapshotTable
 from stationcast.streaming.forecasts import HourlyErrors, Leaderboard
 from stationcast.streaming.observations import FindGaps, LastWindow, MergeObservations
-from stationcast.streaming.reports import ChunkCounts, CollectReports, DecodeReports
+from stationcast.streaming.reports import (
+    ChunkCounts,
+    CollectPageFiles,
+    CollectReports,
+    DecodeReports,
+)
 
 STREAMS = {
     "collect": CollectReports,
@@ -59,6 +73,19 @@ class Jobs:
         requests, pages = self._read("backfill_requests"), self._read("report_pages")
         return collect.collect_reports(requests, pages, self.output)
 
+    def archive(self) -> DataFrame:
+        """Add landed pages to an archive by date, and tell what it now holds for each request."""
+        archive = LineArchive(self.spark, self.output)
+        archive.save(self._read("report_pages"))
+        return archive.coverage(self._read("backfill_requests"))
+
+    def page_files(self) -> DataFrame:
+        """Store the lines of the text files that have landed in --pages since the last run."""
+        if not self.args.pages:
+            raise SystemExit("The job page-files reads a folder of text files: give --pages")
+        pieces = page_files.stream_pieces(self.spark, self.args.pages)
+        return CollectPageFiles(self.spark, self.output).catch_up(pieces)
+
     def decode(self) -> DataFrame:
         """Decode raw reports into clean CSV."""
         if path := self.args.csv:
@@ -70,8 +97,21 @@ class Jobs:
         return clean.quarantine_reports(self._read("raw_reports"), self.output)
 
     def observations(self) -> DataFrame:
-        """Collect and decode landed pages in one run."""
-        return clean.pages_to_observations(self.spark, self._path("report_pages"), self.output)
+        """Collect and decode landed pages in one run, and account for every page and line."""
+        ingest.pages_to_observations(self.spark, self._path("report_pages"), self.output)
+        return ingest.report(self.spark, self.output)
+
+    def store(self) -> DataFrame:
+        """Store observations in buckets, for any number of runs of the job context."""
+        store = context.ObservationStore(self.spark, f"{self.output}/store")
+        store.write(self._observations())
+        return store.read()
+
+    def context(self) -> DataFrame:
+        """Give forecasts their target's hour, humidity and lead time, from the output's store."""
+        stored = context.ObservationStore(self.spark, f"{self.output}/store").read()
+        rows = context.forecast_context(self._read("forecasts"), stored)
+        return SnapshotTable(self.spark, f"{self.output}/context").replace(rows)
 
     def merge(self) -> DataFrame:
         """Upsert a load of raw reports into a table of observations."""
@@ -102,6 +142,23 @@ class Jobs:
         job = benchmark.TreeBenchmark(self._observations(), self.output)
         return job.keep_best_model(self._learners())
 
+    def curves(self) -> DataFrame:
+        """Boost until the validation error stalls, and save each booster at its best round."""
+        job = benchmark.TreeBenchmark(self._observations(), self.output)
+        return curves.boosting_curves(job, boosters(SIZES[self.args.size])).where("is_best")
+
+    def train_forecaster(self) -> DataFrame:
+        """Save features, scaling, windows and forest as one Spark ML pipeline, and test it."""
+        observations, location = self._observations(), f"{self.output}/forecaster"
+        pipeline = temperature_pipeline(SIZES[self.args.size]["forest"].settings)
+        forecaster.train_and_save(pipeline, observations, location)
+        return scoring.score(forecaster.replay(location, observations), ["is_test"])
+
+    def forecast(self) -> DataFrame:
+        """Forecast from every observation with the pipeline that train-forecaster saved."""
+        rows = forecaster.forecast(f"{self.output}/forecaster", self._observations())
+        return SnapshotTable(self.spark, f"{self.output}/forecasts").replace(rows)
+
     def predict(self) -> DataFrame:
         """Forecast from the latest observations with the model that select saved in the output."""
         load = MLlibLearner.load if self.args.mllib else TreeLearner.load
@@ -125,6 +182,16 @@ class Jobs:
         """Forecast from the latest readings with the models that targets saved in the output."""
         return self._four_targets().predict_latest()
 
+    def boosted_targets(self) -> DataFrame:
+        """Train boosted trees for the four targets, and score them on every test window."""
+        boosted.forecast_targets(self._readings(), self.output)
+        return SnapshotTable(self.spark, f"{self.output}/scores").read()
+
+    def boosted_visibility(self) -> DataFrame:
+        """Train boosted trees for six hours of visibility, and score them on every test window."""
+        boosted.forecast_visibility(self._observations(), self.output)
+        return SnapshotTable(self.spark, f"{self.output}/scores").read()
+
     def forecast_reports(self) -> DataFrame:
         """Decode raw reports, then train and score the forecasts of four targets on them."""
         reports = self._path("raw_reports")
@@ -142,12 +209,13 @@ class Jobs:
         return self.args.csv or self._read("observation_files")
 
     def _four_targets(self) -> FourTargetJob:
-        if self.args.csv:
-            readings = read_observations_csv(self.spark, self.args.csv)
-            readings = cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
-        else:
-            readings = self._read("text_observations")
-        return FourTargetJob(readings, self.output)
+        return FourTargetJob(self._readings(), self.output)
+
+    def _readings(self) -> DataFrame:
+        if not self.args.csv:
+            return self._read("text_observations")
+        readings = read_observations_csv(self.spark, self.args.csv)
+        return cleaning.with_series_key(readings, self.args.station, TEXT_SERIES)
 
     def _learners(self) -> Mapping[str, Learner]:
         learners = SIZES[self.args.size]
@@ -232,6 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=tables)
     source.add_argument("--csv", help="one station's raw reports or observations, with a header")
+    source.add_argument("--pages", help="the folder in which pages land as text files")
     job.add_argument("--station", default="STATION", help="the station that --csv is about")
     job.add_argument("--output", required=True, help="the job's folder")
     job.add_argument("--size", choices=SIZES, default="full", help="the size of the tree models")

@@ -68,9 +68,14 @@ def newest_pages(pages: DataFrame) -> DataFrame:
 
     The rows that go are chosen by ids alone. They are few, so the texts are seldom shuffled.
     """
+    return outdated_pages(pages).attach(pages, "left_anti")
+
+
+def outdated_pages(pages: DataFrame) -> Lookup:
+    """List the ids of the pages that are not the newest of their chunk, with ``is_outdated``."""
     newest = pages.groupBy(*CHUNK_KEY).agg(F.max(page_age())["page_id"].alias("page_id"))
     outdated = pages.select("page_id").join(newest, "page_id", "left_anti")
-    return Lookup(outdated, ["page_id"], has_hot_keys=False).attach(pages, "left_anti")
+    return Lookup(outdated.withColumn("is_outdated", F.lit(True)), ["page_id"], has_hot_keys=False)
 
 
 def landed(pages: DataFrame) -> DataFrame:

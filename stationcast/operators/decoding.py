@@ -1,6 +1,6 @@
 """From the report lines in ``raw_metar`` to typed observations. Other columns pass through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions import metar, physics
@@ -86,22 +86,26 @@ def rejected_reports(reports: DataFrame) -> DataFrame:
     return classify_reports(reports).where(F.isnotnull("reason")).select(*reports.columns, "reason")
 
 
-def decode_yield(reports: DataFrame) -> DataFrame:
-    """Count per station and chunk what becomes of the lines, and the distinct times that remain."""
+def outcomes() -> dict[str, Column]:
+    """Group the reasons of ``classify_reports`` into four conditions, named as they are counted."""
     reason = F.col("reason")
-    outcomes = {
-        "n_lines": F.lit(True),
+    return {
         "n_nil": reason == "nil",
         "n_undated": reason.isin("empty", "no_time", "bad_time"),
         "n_incomplete": reason.isin("no_wind", "no_visibility", "no_temp", "no_pressure"),
         "n_clean": reason.isNull(),
     }
+
+
+def decode_yield(reports: DataFrame) -> DataFrame:
+    """Count per station and chunk what becomes of the lines, and the distinct times that remain."""
     return (
         classify_reports(reports)
         .groupBy("station", "date_range")
         .agg(
-            *(F.count_if(applies).alias(name) for name, applies in outcomes.items()),
-            F.count_distinct(F.when(reason.isNull(), F.col("datetime"))).alias("n_times"),
+            F.count("*").alias("n_lines"),
+            *(F.count_if(applies).alias(name) for name, applies in outcomes().items()),
+            F.count_distinct(F.when(F.isnull("reason"), F.col("datetime"))).alias("n_times"),
         )
     )
 

@@ -1,5 +1,7 @@
 """The results of the ``collection`` queries, stated in DuckDB SQL."""
 
+from stationcast.plans.common_sql import exact_time
+
 _IS_REPORT = "contains(raw_metar, 'METAR') AND contains(raw_metar, station)"
 
 _LINES = """(
@@ -14,6 +16,7 @@ QUALIFY row_number() OVER (
     PARTITION BY request_id, chunk_start ORDER BY fetched_at DESC, page_id DESC) = 1)"""
 
 OWN_REPORTS = f"(SELECT * FROM {_LINES} WHERE {_IS_REPORT})"
+NEWEST_PAGES = f"(SELECT * FROM report_pages WHERE {_IS_NEWEST})"
 NEWEST_REPORTS = f"(SELECT * FROM {OWN_REPORTS} WHERE {_IS_NEWEST})"
 
 DATE_CHUNKS = """
@@ -52,6 +55,26 @@ SELECT request_id, date_range, station, page_id, count(*) AS n_reports
 FROM {NEWEST_REPORTS} GROUP BY ALL
 """
 
+ARCHIVE_LOOKUP = rf"""
+WITH dated AS (
+    SELECT station, chunk_start, regexp_extract(raw_metar, '\d{{12}}') AS digits,
+           {exact_time("digits", "%Y%m%d%H%M")} AS time, time::DATE AS day
+    FROM {NEWEST_REPORTS}),
+answering AS (
+    FROM dated WHERE year(time) BETWEEN 1678 AND 2261 AND day - chunk_start BETWEEN 0 AND 30)
+SELECT request_id, r.station, count(time) AS n_lines, count(DISTINCT time) AS n_times,
+       count(DISTINCT day) AS n_days, min(time) AS first_time, max(time) AS last_time
+FROM backfill_requests r LEFT JOIN answering a
+  ON a.station = r.station AND start_date < end_date AND day BETWEEN start_date AND end_date
+GROUP BY ALL
+"""
+
+READ_PAGE_FILES = SCAN_PAGE_FILES = f"""
+SELECT page_id, line_no, request_id, station, chunk_start, raw_metar AS line,
+       {_IS_REPORT} AS is_kept
+FROM {_LINES}
+"""
+
 REPORT_LINES = f"""
 SELECT page_id, line_no, station, date_range, raw_metar, {_IS_REPORT} AS is_kept FROM {_LINES}
 """

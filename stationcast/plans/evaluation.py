@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.jobs import context
 from stationcast.jobs.dashboard import build_dashboard
 from stationcast.operators import diagnostics, importances, scoring
 from stationcast.operators.features import TARGETS
@@ -33,6 +34,13 @@ def best_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("forecast_id", "model", "station", *context, "residual", "abs_error")
 
 
+def forecast_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the observations in buckets, and look up each forecast's target and true lead time."""
+    store = context.ObservationStore(spark, new_folder(spark, "observation-store"))
+    store.write(read_table(spark, data_dir, "observations"))
+    return context.forecast_context(read_table(spark, data_dir, "forecasts"), store.read())
+
+
 def forecast_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the best model's last 360 observed and predicted temperatures at each station."""
     winner = scoring.best_model_rows(_forecasts(spark, data_dir))

@@ -157,3 +157,13 @@ HORIZON_STEP_METRICS = f"""
 SELECT target, step, count(*) AS n, avg(residual) AS bias, {_ERRORS}
 FROM ({EXPLODE_HORIZONS}) WHERE residual IS NOT NULL GROUP BY target, step
 """
+
+FORECAST_CONTEXT = f"""
+SELECT forecast_id, model, station, idx AS target_idx, datetime AS target_time,
+       hour(datetime)::INTEGER AS hour, humidity, origin_time,
+       date_diff('microsecond', origin_time, datetime) // 60000000 AS lead_minutes,
+       CASE WHEN isfinite(y_true) AND isfinite(y_pred) THEN y_pred - y_true END AS residual
+FROM forecasts
+JOIN (SELECT *, lag(datetime, 12) OVER ({IN_ORDER}) AS origin_time FROM {INDEXED})
+USING (station, obs_id)
+"""

@@ -7,11 +7,21 @@ The tree ensembles have their full size unless the session sets ``spark.stationc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.jobs import benchmark, chains, file_forecasts, serving, visibility
+from stationcast.jobs import (
+    benchmark,
+    boosted,
+    chains,
+    curves,
+    file_forecasts,
+    forecaster,
+    serving,
+    visibility,
+)
 from stationcast.jobs.benchmark import TreeBenchmark
 from stationcast.jobs.four_targets import FourTargetJob
 from stationcast.models import catalog
 from stationcast.models.ensembles import TreeLearner
+from stationcast.models.pipeline import temperature_pipeline
 from stationcast.models.station_forests import predict_per_series
 from stationcast.operators.splits import TEST
 from stationcast.sources.tables import read_as_found, read_table, table_path
@@ -64,6 +74,11 @@ def fit_boosted_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_forecasts(spark, data_dir, "boosted_compact")
 
 
+def boosting_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show both boosters' training and validation error round by round, until validation stalls."""
+    return curves.boosting_curves(_benchmark(spark, data_dir), catalog.boosters(_learners(spark)))
+
+
 def fit_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's test period with a forest that has seen only that station."""
     learner = _learners(spark)["forest"]
@@ -85,6 +100,15 @@ def predict_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.predict_latest(job.observations, saved, job.output)
 
 
+def replay_saved_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save features, scaling, windows and forest as one pipeline, and forecast from all origins."""
+    observations = read_as_found(spark, data_dir, "observations")
+    pipeline = temperature_pipeline(_learners(spark)["forest"].settings)
+    location = new_folder(spark, "forecaster")
+    forecaster.train_and_save(pipeline, observations, location)
+    return forecaster.replay(location, observations)
+
+
 def visibility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and score each regular station's last six hours of visibility."""
     observations = read_as_found(spark, data_dir, "observations")
@@ -103,6 +127,18 @@ def forecast_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _four_targets(spark, data_dir).forecast_targets()
 
 
+def boosted_target_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast all four targets in every test window with boosted trees that know the station."""
+    readings = read_as_found(spark, data_dir, "text_observations")
+    return boosted.forecast_targets(readings, new_folder(spark, "boosted-targets"))
+
+
+def boosted_visibility_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast six hours of visibility in every test window, boosting on the absolute error."""
+    observations = read_as_found(spark, data_dir, "observations")
+    return boosted.forecast_visibility(observations, new_folder(spark, "boosted-visibility"))
+
+
 def reports_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job from raw report lines, with the humidity that their dew points imply."""
     locations = table_path(data_dir, "raw_reports"), new_folder(spark, "four-targets")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions import metar
-from stationcast.jobs import clean
+from stationcast.jobs import clean, ingest
 from stationcast.operators import decoding, diagnostics, scoring
 from stationcast.operators.loads import split_into_loads
 from stationcast.sources.tables import read_table, table_path
@@ -49,7 +49,14 @@ def approx_distinct_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def pages_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect and decode in one restartable job; every observation names its page and line."""
     pages = table_path(data_dir, "report_pages")
-    return clean.pages_to_observations(spark, pages, new_folder(spark, "observations"))
+    return ingest.pages_to_observations(spark, pages, new_folder(spark, "observations"))
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run that job, and tell from the figures of its writes what became of each page and line."""
+    output = new_folder(spark, "observations")
+    ingest.pages_to_observations(spark, table_path(data_dir, "report_pages"), output)
+    return ingest.report(spark, output)
 
 
 def merge_observations(spark: SparkSession, data_dir: str) -> DataFrame:

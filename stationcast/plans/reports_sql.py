@@ -1,6 +1,6 @@
 """The results of the ``reports`` queries, stated in DuckDB SQL."""
 
-from stationcast.plans.collection_sql import NEWEST_REPORTS
+from stationcast.plans.collection_sql import NEWEST_PAGES, NEWEST_REPORTS
 from stationcast.plans.common_sql import each, exact_time
 
 _MEASUREMENTS = "wind_dir, wind_speed, visibility, temp, pressure"
@@ -69,6 +69,21 @@ SELECT page_id, line_no, station, datetime, {_MEASUREMENTS}
 FROM {_decoded(NEWEST_REPORTS)} WHERE reason IS NULL
 """
 
+INGEST_REPORT = f"""
+SELECT n_pages, n_failed, n_pages - n_failed - n_used AS n_superseded, n_used, n_lines, lines.*
+FROM (SELECT count(*) AS n_pages, count(*) - count(body) AS n_failed FROM report_pages),
+     (SELECT count(*) AS n_used,
+             coalesce(sum(len(string_split(body, chr(10)))), 0)::BIGINT AS n_lines
+      FROM {NEWEST_PAGES}),
+     (SELECT count(*) AS n_collected, count(*) FILTER (is_nil) AS n_nil,
+             count(*) FILTER (NOT is_nil AND datetime IS NULL) AS n_undated,
+             count(reason) FILTER (NOT is_nil AND datetime IS NOT NULL) AS n_incomplete,
+             count(*) FILTER (reason IS NULL) AS n_clean,
+             min(datetime) FILTER (reason IS NULL) AS first_time,
+             max(datetime) FILTER (reason IS NULL) AS last_time
+      FROM {_decoded(NEWEST_REPORTS)}) lines
+"""
+
 MERGE_OBSERVATIONS = f"""
 SELECT station, datetime, report_id, {_MEASUREMENTS} FROM ({DECODE_REPORTS})
 QUALIFY row_number() OVER (PARTITION BY station, datetime ORDER BY report_id DESC) = 1

@@ -3,7 +3,7 @@ from datetime import date, datetime
 
 import pytest
 
-from stationcast.jobs import clean, collect
+from stationcast.jobs import collect, ingest
 from stationcast.operators import backfill, joins
 from stationcast.sources.tables import read_table
 from stationcast.sources.versions import AppendTable, SnapshotTable, VersionedFolder
@@ -113,17 +113,17 @@ def test_collection_resumes_without_losing_or_doubling(
 def test_a_finished_stage_is_reused_and_an_unfinished_one_redone(spark, pages, tmp_path):
     pages.write.parquet(f"{tmp_path}/pages")
     output = f"{tmp_path}/out"
-    first = tuples(clean.pages_to_observations(spark, f"{tmp_path}/pages", output))
+    first = tuples(ingest.pages_to_observations(spark, f"{tmp_path}/pages", output))
     next(tmp_path.glob("out/observations/*/_SUCCESS")).unlink()
 
-    assert tuples(clean.pages_to_observations(spark, f"{tmp_path}/pages", output)) == first
+    assert tuples(ingest.pages_to_observations(spark, f"{tmp_path}/pages", output)) == first
     assert [row[:2] for row in first] == [(2, 1), (3, 0), (3, 1)]
     assert "v000000001" in VersionedFolder(spark, f"{output}/lines").latest()
     assert "v000000002" in VersionedFolder(spark, f"{output}/observations").latest()
 
     newer = table(spark, "report_pages", [(9, 1, "ABCD", JANUARY, half_hours(9), report(5))])
     newer.write.mode("append").parquet(f"{tmp_path}/pages")
-    rebuilt = clean.pages_to_observations(spark, f"{tmp_path}/pages", output)
+    rebuilt = ingest.pages_to_observations(spark, f"{tmp_path}/pages", output)
     assert tuples(rebuilt, "page_id", "line_no") == [(2, 1), (9, 0)]
 
 

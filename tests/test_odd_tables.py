@@ -37,6 +37,11 @@ CORRUPTIONS = {
 
 SENSITIVE_QUERIES = [
     "collect_reports",
+    "archive_lookup",
+    "read_page_files",
+    "scan_page_files",
+    "ingest_report",
+    "forecast_context",
     "decode_reports",
     "merge_observations",
     "physical_features",
