@@ -134,3 +134,82 @@ class KneserNey:
 
     def score(self, text):
         return sum(math.log10(self.probability(gram)) for gram in self.grams(text))
+
+
+def terms(text):
+    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lower(text))
+
+
+def source_divergence(docs, min_documents, most):
+    """Give the ranked distances and overused terms of ``(lang, source, text)``."""
+    docs = [(lang or "", source or "", terms(text)) for lang, source, text in docs]
+    distances, overused = [], []
+
+    def ranked(values):
+        in_order = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))
+        return [(*entry, rank) for rank, entry in enumerate(in_order, 1)]
+
+    for lang in {doc[0] for doc in docs}:
+        own = [doc[1:] for doc in docs if doc[0] == lang]
+        n_docs = Counter(term for _, split in own for term in set(split))
+        kept = [term for term, n in n_docs.items() if n >= min_documents]
+
+        def shares(texts):
+            counts = Counter(term for split in texts for term in split)
+            total = sum(counts[term] + 5 for term in kept)
+            return counts, {term: 1 + 10**9 * (counts[term] + 5) // total for term in kept}
+
+        _, q = shares(split for _, split in own)
+        of = {name: shares(split for source, split in own if source == name) for name, _ in own}
+        for source, (counts, p) in of.items():
+            others = {o: sum(abs(p[t] - of[o][1][t]) for t in kept) for o in of if o != source}
+            excess = {t: p[t] - q[t] for t in kept if counts[t] and p[t] > q[t]}
+            distances += [(lang, source, *row) for row in ranked(others)]
+            overused += [(lang, source, *row) for row in ranked(excess)[:most]]
+    return sorted(distances), sorted(overused)
+
+
+def ordered_turns(rows):
+    """List the ``(role, text)`` of each conversation, from ``(conv_id, turn, role, text)``."""
+    places = ((c, t is not None, t or 0, r or "", x or "") for c, t, r, x in rows if c is not None)
+    conversations = defaultdict(list)
+    for conv_id, _, _, *turn in sorted(places):
+        conversations[conv_id].append(tuple(turn))
+    return dict(conversations)
+
+
+def prefix_trie(conversations):
+    members, below = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for node in members:
+        for depth in range(len(node) + 1):
+            below[node[:depth]].add(node)
+    return sorted(
+        (
+            ids[0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(ids),
+            sum(len(other) == len(node) + 1 for other in below[node]),
+            sum(len(below[other]) == 1 for other in below[node]),
+            sum((len(members[other]) - 1) * len(other[-1][1]) for other in below[node] if other),
+            digest(",".join(str(i) for i in ids if len(conversations[i]) == len(node))),
+        )
+        for node, ids in members.items()
+    )
+
+
+def url_verdict(url, rules):
+    """Try every ``(verdict, host, path)`` on a URL."""
+    rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, tail = rest.partition("/")
+    host, path = lower(host), slash + tail
+    fitting = [
+        (len(domain + start), verdict, len(domain), domain + start)
+        for verdict, domain, start in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    ]
+    _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
+    return host, path, rule, verdict
