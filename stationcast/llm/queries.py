@@ -1,13 +1,14 @@
-"""Audit tables of the corpus operators: one row per document, with digests in place of texts.
+"""Audit tables of the corpus operators: most have a row per document, with digests for texts.
 
-Each query applies one operator, with its production settings, to ``<data_dir>/documents.parquet``.
+Each query applies one operator, with its production settings, to a whole table in ``data_dir``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm import bpe, language_model, quality, toxicity
+from stationcast.llm import bpe, language_model, quality, toxicity, url_filter
 from stationcast.llm.columns import whole_text
+from stationcast.llm.divergence import audit_sources
 from stationcast.llm.exact_dedup import find_exact_duplicates
 from stationcast.llm.line_dedup import drop_shared_lines
 from stationcast.llm.mixing import Mix
@@ -21,6 +22,14 @@ from stationcast.sources.tables import read_as_found
 # Dealt out, repeating, to the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.3
+# The verdict, host and path of each rule for pages.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +144,20 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data_dir), percent=85).drop("doc")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each source's distances to the others of its language, and its 50 overused terms."""
+    audit = audit_sources(read_as_found(spark, data_dir, "documents"))
+    pairs = audit.distances().withColumn("part", F.lit("pair"))
+    terms = audit.overused_terms().withColumn("part", F.lit("term"))
+    return pairs.union(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; without one, allow it."""
+    pages = read_as_found(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, url_filter.rule_table(spark, URL_RULES)).drop("url")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Tell whether a document is held out. One without an id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -109,3 +109,47 @@ reached(doc_id, here) AS (
 SELECT doc_id, n_shingles, min(here) AS component_id, doc_id = min(here) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER("text")}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+tokens AS (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term FROM tokens GROUP BY ALL HAVING count(DISTINCT doc_id) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(doc_id)::HUGEINT AS n,
+        sum(count(doc_id)) OVER (PARTITION BY lang, term) AS lang_n
+    FROM sources JOIN kept USING (lang) LEFT JOIN tokens USING (lang, source, term)
+    GROUP BY lang, source, term),
+shares AS (
+    SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+        1 + 1000000000 * (lang_n + 5) // sum(lang_n + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+differences AS (
+    SELECT lang, a.source, b.source AS item, abs(a.p - b.p) AS f
+    FROM shares a JOIN shares b USING (lang, term)
+    UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(f) AS value
+    FROM differences WHERE source <> item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+SELECT * REPLACE (value::BIGINT AS value),
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+URL_VERDICTS = f"""
+WITH rules(verdict, domain, start) AS (VALUES
+    ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
+    ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 1) AS spelled,
+        regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path,
+        {_LOWER("spelled")} AS host
+    FROM pages)
+SELECT page_id, host, path, domain || start AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -34,11 +34,16 @@ def fold(doc_id, of):
 
 
 @pytest.mark.parametrize(
-    "name", ["quality_rules", "line_dedup", "exact_dedup", "substring_dedup", "near_dedup"]
+    "name",
+    [
+        *("quality_rules", "line_dedup", "exact_dedup", "substring_dedup", "near_dedup"),
+        *("source_divergence", "url_verdicts"),
+    ],
 )
 def test_query_agrees_with_its_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
-        connection.read_parquet(table_path(data_dir, "documents")).create_view("documents")
+        for table in ("documents", "pages"):
+            connection.read_parquet(table_path(data_dir, table)).create_view(table)
         expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, data_dir), expected)
 
