@@ -63,9 +63,9 @@ class LineArchive:
         """
         dates = {day for day in self.dates() if day <= end and (start - day).days <= CHUNK_DAYS}
         first_day, day = F.col("chunk_start"), F.col("datetime").cast("date")
-        chunks = self._scan(dates).where(first_day.between(min(dates, default=start), end))
+        chunks = self._scan(dates).where(first_day.between(_day(start) - CHUNK_DAYS, _day(end)))
         is_in_chunk = F.date_diff(day, first_day).between(0, CHUNK_DAYS)
-        return _current_lines(chunks).where(is_in_chunk & day.between(start, end))
+        return _current_lines(chunks).where(is_in_chunk & day.between(_day(start), _day(end)))
 
     def coverage(self, requests: DataFrame) -> DataFrame:
         """Tell what is held for each request's station and period, whichever request fetched it.
@@ -84,8 +84,8 @@ class LineArchive:
         )
 
         held = self.dates() or {date.min}
-        since = F.greatest(start, F.lit(min(held)))
-        until = F.least(end, F.date_add(F.lit(max(held)), CHUNK_DAYS))
+        since = F.greatest(start, _day(min(held)))
+        until = F.least(end, _day(max(held)) + CHUNK_DAYS)
         months = F.sequence(F.trunc(since, "month"), until, F.make_ym_interval(months=F.lit(1)))
         answers = (
             asked.withColumn("month", F.explode(F.when(since <= until, months)))
@@ -111,6 +111,11 @@ class LineArchive:
         return self.spark.read.schema(self.SCHEMA).option("basePath", self.path).parquet(*folders)
 
 
+def _day(day: date) -> Column:
+    """Pass a date as text, because ``lit`` fails on those before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def _with_time(line: Column) -> Column:
     time_group = metar.find_groups(line["raw_metar"])["time_group"]
     return line.withField("datetime", F.transform(F.array(time_group), metar.extract_time)[0])

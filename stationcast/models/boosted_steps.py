@@ -107,10 +107,10 @@ class BoostedForecaster:
     stations thereby learns what stations have in common, where it would otherwise be arbitrary.
     """
 
-    rounds_per_stage: int = 2
-    learning_rate: float = 0.12
-    max_depth: int = 4
-    min_leaf_rows: int = 60
+    rounds_per_stage: int = 1
+    learning_rate: float = 0.2
+    max_depth: int = 5
+    min_leaf_rows: int = 100
     sample_share: float = 0.8
     unknown_share: float = 0.1
     seed: int = 42

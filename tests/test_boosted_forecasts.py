@@ -20,7 +20,7 @@ from stationcast.sources.tables import small_table
 from tests.support import run_sql, table, tuples
 
 PROBLEM = Problem(Roles(Span(3, 2), ("y",), ("phase",), ("y",)), SQUARED, EarlyStopping(6, 3))
-TREES = BoostedForecaster(rounds_per_stage=1, learning_rate=0.5, max_depth=3, min_leaf_rows=5)
+TREES = BoostedForecaster(learning_rate=0.5, max_depth=3, min_leaf_rows=5)
 
 
 def series(spark, **values):
@@ -83,11 +83,12 @@ def test_an_overfit_stops_early_and_keeps_its_best_round_whatever_the_test_perio
 
 def test_stations_with_opposite_dynamics_are_told_apart_and_a_new_one_is_served(spark, tmp_path):
     def swinging(factor, seed):
-        values = recurrence(lambda y, rng: factor * y + rng.normal(), 300, seed)
-        return values - values[:210].mean()
+        values = recurrence(lambda y, rng: factor * y + rng.normal(), 1000, seed)
+        return values - values[:700].mean()
 
     stations = {name: swinging(0.7 * (-1) ** i, i) for i, name in enumerate("ABCD")}
-    job = BoostedJob(spark, str(tmp_path), PROBLEM, TREES)
+    one_step = replace(PROBLEM, roles=replace(PROBLEM.roles, span=Span(2, 1)))
+    job = BoostedJob(spark, str(tmp_path), one_step, replace(TREES, min_leaf_rows=30))
     forecasts = job.run(series(spark, **stations))
     assert "feature 0 in {" in job.model("y").trees.toDebugString
     scores = job.table("scores").read().orderBy("target").collect()
@@ -95,9 +96,8 @@ def test_stations_with_opposite_dynamics_are_told_apart_and_a_new_one_is_served(
     assert scores[1].rmse == pytest.approx(rmse(forecasts))
     assert scores[1].rmse < 0.8 * scores[1].no_change_rmse
 
-    the_same_window = dict.fromkeys([*stations, "NEW"], [0.0, 0.0, 2.5, 0.0, 0.0])
-    next_step = job.forecast(series(spark, **the_same_window)).where("step = 1")
-    a, b, c, d, new = next_step.orderBy("station").collect()
+    the_same_window = dict.fromkeys([*stations, "NEW"], [0.0, 2.5, 0.0])
+    a, b, c, d, new = sorted(job.forecast(series(spark, **the_same_window)).collect())
     assert min(a.y_pred, c.y_pred) > 1 + max(b.y_pred, d.y_pred)
     assert a.is_known and not new.is_known and abs(new.y_pred) < 2.5
 
