@@ -104,7 +104,7 @@ def test_stations_with_opposite_dynamics_are_told_apart_and_a_new_one_is_served(
 
 def test_the_absolute_loss_forecasts_the_median_where_jumps_move_the_mean(spark, tmp_path):
     values = recurrence(lambda y, rng: y + 10 * (rng.random() < 0.1), 400)
-    problem = replace(PROBLEM, loss=ABSOLUTE)
+    problem = replace(PROBLEM, loss=ABSOLUTE, stopping=EarlyStopping(14, 7))
     job = BoostedJob(spark, str(tmp_path), problem, replace(TREES, learning_rate=0.2, max_depth=1))
     forecasts = job.run(series(spark, AAAA=values)).toPandas()
     assert (forecasts.y_pred - forecasts.y_last).abs().mean() < 0.4 < np.diff(values).mean()
