@@ -1,7 +1,7 @@
 """Joins of a large table to a per-key summary that stay balanced when one key is hot."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import batched, chain, pairwise
 
@@ -29,9 +29,15 @@ class Lookup:
     copies the table, so say so with ``has_hot_keys`` if the rows of a key are known to be few.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], has_hot_keys: bool = True):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        has_hot_keys: bool = True,
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ):
         self.keys, self.has_hot_keys = list(keys), has_hot_keys
-        self.table = materialize(table)
+        self.table = store(table)
         texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
         sizes = (F.zeroifnull(F.sum(F.octet_length(name))) for name in texts)
         self.n_rows, *n_bytes = self.table.agg(F.count("*"), *sizes).first()
