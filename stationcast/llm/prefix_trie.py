@@ -8,20 +8,20 @@ conversations pass through them, are then summed up from their containers.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from stationcast.llm.batches import Batches
 from stationcast.llm.columns import whole_text
-from stationcast.llm.storage import Scratch, shuffled, store
+from stationcast.llm.storage import Scratch, store
 from stationcast.operators.joins import Lookup
 
 # The most conversations in a container.
@@ -53,7 +53,8 @@ def identify_turns(conversations: DataFrame) -> DataFrame:
         F.zeroifnull("turn").alias("turn"),
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )
-    ties = Lookup(rows.groupBy(*place).count().where("count > 1"), place, has_hot_keys=False)
+    ties = rows.groupBy(*place).count().where("count > 1")
+    ties = Lookup(ties, place, has_hot_keys=False, store=partial(store, purpose="tied-turns"))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
     in_order = Window.partitionBy("conv_id").orderBy(*place[1:], "tiebreak")
     turns = ties.attach(rows, "left").select(
@@ -71,8 +72,8 @@ def build_trie(
 ) -> DataFrame:
     """Give one row per distinct sequence of first turns, from the root at ``depth`` 0.
 
-    ``turns`` are those of ``identify_turns``. ``members`` may list further values of ``conv_id``,
-    for conversations that have no turn. Without any conversation there is no root either.
+    ``turns`` are those of ``identify_turns``; positions may skip. ``members`` may list further
+    values of ``conv_id``, for conversations without a turn. No conversations give no root either.
 
     A node is named by its depth and ``conv_id``, the smallest of the ``n_convs`` that start with
     it, and its parent by ``parent_conv_id``. ``n_leaves`` and ``saved_tokens`` cover the node and
@@ -86,15 +87,14 @@ def build_trie(
         goes_on = F.size("path") > F.col("head") + 1
         swept = store(_sweep_containers(placed.where(goes_on)), "trie-nodes")
         tops = swept.where(F.isnull("parent_conv_id"))
-        trunks = placed.select("conv_id", F.slice("path", 1, F.col("head") + 1).alias("path"))
-        tops = scratch.store(tops.join(shuffled(trunks), "conv_id"))
-        heads = Lookup(_sum_heads(tops, _endings(placed.where(~goes_on)), scratch), ["node"])
+        branches = scratch.store(_branches(tops, placed.where(~goes_on)))
+        heads = Lookup(_sum_heads(branches, scratch), ["node"], store=scratch.store)
 
         below = tops.select(_last_node(), F.struct(*COLUMNS).alias("top"))
         linked = F.col("top").withField("parent_conv_id", F.col("conv_id")).alias("top")
         upper = heads.attach(below).select(linked).select("top.*")
         upper = store(upper.union(heads.table.select(*COLUMNS)), "trie-nodes")
-    return upper.union(swept.where(F.isnotnull("parent_conv_id")))
+    return upper.union(swept.where(F.isnotnull("parent_conv_id")).select(*COLUMNS))
 
 
 @dataclass(slots=True)
@@ -121,13 +121,14 @@ class _Node:
         }
 
 
-def sweep(suffixes: Iterable[tuple[Sequence[dict], int]]) -> Iterator[dict]:
-    """Turn sorted suffixes, each with its id, into nodes. Those at the top get no parent.
+def sweep(members: Iterable[tuple[Sequence[dict], Sequence[dict], int]]) -> Iterator[dict]:
+    """Turn conversations, as the path of their head, their suffix and their id, into nodes.
 
-    A node is complete as soon as a suffix no longer starts with it.
+    They come sorted, so a node is complete as soon as a suffix no longer starts with it. The node
+    at the top of a container gets the ``path`` of its head in place of a parent.
     """
-    stack = []
-    for suffix, conv_id in chain(suffixes, [((), None)]):
+    stack, path = [], None
+    for next_path, suffix, conv_id in chain(members, [((), (), None)]):
         common = 0
         while common < min(len(stack), len(suffix)) and stack[common].step == suffix[common]:
             common += 1
@@ -138,8 +139,9 @@ def sweep(suffixes: Iterable[tuple[Sequence[dict], int]]) -> Iterator[dict]:
             if stack:
                 stack[-1].children.append(row)
             else:
-                yield row
+                yield row | {"path": path}
         stack += map(_Node, suffix[common:])
+        path = next_path
         if stack:
             stack[-1].ends.append(conv_id)
 
@@ -147,18 +149,18 @@ def sweep(suffixes: Iterable[tuple[Sequence[dict], int]]) -> Iterator[dict]:
 def _paths(turns: DataFrame, members: DataFrame | None) -> DataFrame:
     """List each conversation's steps from the root. A ``node`` hashes all turns up to its own."""
     if members is not None:
-        ids = members.select(F.col("conv_id").cast("long")).dropna().distinct()
+        ids = members.select(F.col("conv_id").cast("long")).dropna()
         turns = turns.unionByName(ids, allowMissingColumns=True)
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("position"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     halves = (
-        F.bit_xor(F.xxhash64(F.lit(half), "position", "turn_id")).over(so_far).alias(half)
+        F.bit_xor(F.xxhash64(F.lit(half), "depth", "turn_id")).over(so_far).alias(half)
         for half in ("high", "low")
     )
-    step = F.struct((F.col("position") + 1).alias("depth"), "node", "n_chars")
-    steps = F.sort_array(F.collect_list(F.when(F.isnotnull("position"), step)))
-    path = F.concat(F.array(F.expr(_ROOT)), steps).alias("path")
-    return turns.withColumn("node", F.struct(*halves)).groupBy("conv_id").agg(path)
+    step = F.when(F.isnotnull("position"), F.struct("depth", "node", "n_chars"))
+    path = F.concat(F.array(F.expr(_ROOT)), F.sort_array(F.collect_list(step))).alias("path")
+    numbered = turns.withColumn("depth", F.row_number().over(in_order))
+    return numbered.withColumn("node", F.struct(*halves)).groupBy("conv_id").agg(path)
 
 
 def _burst(paths: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
@@ -167,109 +169,105 @@ def _burst(paths: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     Only members of containers that have burst are looked at again, and each time further ahead, so
     that many copies of a long conversation take few rounds.
     """
-    resting, depth, reach = [], 0, 1
+    moving, resting, depth, reach = paths.withColumn("head", F.lit(0)), [], 0, 1
     while True:
-        ahead = paths.select("conv_id", F.inline(F.slice("path", depth + 2, reach)))
-        oversized = ahead.groupBy("node").count().where(F.col("count") > capacity)
-        heads = Lookup(oversized, ["node"])
-        if not heads.n_rows:
-            return reduce(DataFrame.union, [*resting, paths.withColumn("head", F.lit(depth))])
-        deepest = heads.attach(ahead).groupBy("conv_id").agg(F.max("depth").alias("head"))
-        moved = paths.join(shuffled(deepest), "conv_id", "left").fillna(depth, "head")
-        moved, depth, reach = scratch.store(moved), depth + reach, 8 * reach
-        resting.append(moved.where(F.col("head") < depth))
-        paths = moved.where(F.col("head") == depth).drop("head")
+        ahead = moving.select("conv_id", F.inline(F.slice("path", depth + 2, reach)))
+        sizes = ahead.groupBy("node", F.col("depth").alias("head")).count()
+        heads = Lookup(sizes.where(F.col("count") > capacity), ["node"], store=scratch.store)
+        if heads.n_rows:
+            passed = heads.attach(ahead).unionByName(moving, allowMissingColumns=True)
+            deepest = F.any_value("path", True).alias("path"), F.max("head").alias("head")
+            moving = scratch.store(passed.groupBy("conv_id").agg(*deepest))
+        depth, reach = depth + reach, 8 * reach
+        if heads.table.where(F.col("head") == depth).isEmpty():
+            return reduce(DataFrame.union, resting, moving)
+        resting.append(moving.where(F.col("head") < depth))
+        moving = moving.where(F.col("head") == depth)
 
 
 def _sweep_containers(placed: DataFrame) -> DataFrame:
-    fields = pa.schema(dict.fromkeys(COLUMNS, pa.int64()) | {"ends_sha256": pa.string()})
-
-    def sweep_shard(batches: Batches) -> Batches:
-        for nodes in batched(sweep(_rows(batches)), 16 * _ROWS_AT_ONCE):
-            yield pa.RecordBatch.from_pylist(list(nodes), fields)
-
+    others = {"ends_sha256": pa.string(), "path": to_arrow_type(placed.schema["path"].dataType)}
+    fields = pa.schema(dict.fromkeys(COLUMNS, pa.int64()) | others)
+    path = F.slice("path", 1, F.col("head") + 1).alias("path")
     suffix = F.slice("path", F.col("head") + 2, F.size("path")).alias("suffix")
     container = F.col("suffix")[0]["node"]["high"]
-    shards = placed.select(suffix, "conv_id").repartition(container)
-    in_order = shards.sortWithinPartitions(container, "suffix", "conv_id")
-    return in_order.mapInArrow(sweep_shard, from_arrow_schema(fields))
+    shards = placed.select(path, suffix, "conv_id").repartition(container)
+    return _map_rows(shards.sortWithinPartitions(container, "suffix", "conv_id"), sweep, fields)
 
 
-def _endings(ended: DataFrame) -> DataFrame:
-    """Summarise, per head, the conversations that end at it.
+def _branches(tops: DataFrame, ended: DataFrame) -> DataFrame:
+    """Sum up all that rests at each head: its containers, and the conversations that end there.
 
-    Their ids are sorted and joined in many pieces. SHA-256 has to take these one after another,
-    so a task streams them through, without keeping any.
+    The ids of these are sorted and joined in many pieces. SHA-256 has to take the pieces one after
+    another, so a task streams them through, without keeping any.
     """
-
-    def digest(batches: Batches) -> Batches:
-        for (high, low), pieces in groupby(_rows(batches, at_once=1), itemgetter(0, 1)):
-            hashed = hashlib.sha256(next(pieces)[-1].encode())
-            for *_, ids in pieces:
-                hashed.update(f",{ids}".encode())
-            yield pa.record_batch({"high": [high], "low": [low], "ends": [hashed.hexdigest()]})
-
-    piece = F.shiftright("conv_id", ID_BITS_PER_PIECE).alias("piece")
-    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
-    digests = (
-        ended.groupBy(_last_node(), piece)
-        .agg(ids.alias("ids"))
-        .repartition("node")
-        .sortWithinPartitions("node", "piece")
-        .select("node.*", "ids")
-        .mapInArrow(digest, "high long, low long, ends string")
-        .select(F.struct("high", "low").alias("node"), F.col("ends").alias("ends_sha256"))
+    ended_id = F.when(F.isnull("depth"), F.col("conv_id"))
+    sums = {
+        "members": F.sum(F.coalesce("n_convs", F.lit(1))),
+        "containers": F.count("depth"),
+        "leaves": F.zeroifnull(F.sum("n_leaves")),
+        "saved": F.zeroifnull(F.sum("saved_tokens")),
+    }
+    names = list(sums)
+
+    def add_pieces(rows: Iterable[tuple]) -> Iterator[dict]:
+        for path, pieces in groupby(rows, itemgetter(0)):
+            branch, ends, comma = {"path": path} | dict.fromkeys(names, 0), hashlib.sha256(), ""
+            for _, smallest, ids, *counts in pieces:
+                branch.setdefault("branch", smallest)
+                branch |= {name: branch[name] + count for name, count in zip(names, counts)}
+                if ids:
+                    ends.update(f"{comma}{ids}".encode())
+                    comma = ","
+            yield branch | {"ends": ends.hexdigest()}
+
+    pieces = (
+        tops.unionByName(ended, allowMissingColumns=True)
+        .groupBy("path", F.shiftright("conv_id", ID_BITS_PER_PIECE).alias("piece"))
+        .agg(
+            F.min("conv_id").alias("smallest"),
+            F.array_join(F.sort_array(F.collect_list(ended_id)).cast("array<string>"), ","),
+            *(total.alias(name) for name, total in sums.items()),
+        )
     )
-    sizes = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")
-    return ended.groupBy("path", _last_node()).agg(*sizes).join(shuffled(digests), "node")
+    in_order = pieces.repartition("path").sortWithinPartitions(_last_node(), "piece").drop("piece")
+    fields = {"path": to_arrow_type(tops.schema["path"].dataType), "ends": pa.string()}
+    fields |= dict.fromkeys(["branch", *names], pa.int64())
+    return _map_rows(in_order, add_pieces, pa.schema(fields), at_once=1)
 
 
-def _sum_heads(tops: DataFrame, endings: DataFrame, scratch: Scratch) -> DataFrame:
+def _sum_heads(branches: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the ``COLUMNS`` and the ``node`` of every head.
 
-    All that rests at one head is a *branch*, which counts for every head on its path. What a head
-    saves itself is carried upwards once, by the branch that has its smallest member.
+    A branch counts for every head on its path. What a head adds by itself is carried upwards once,
+    by the branch that has its smallest member.
     """
-    branches = (
-        tops.unionByName(endings, allowMissingColumns=True)
-        .groupBy("path")
-        .agg(
-            F.min("conv_id").alias("branch"),
-            F.sum("n_convs").alias("members"),
-            F.count("depth").alias("containers"),
-            F.zeroifnull(F.sum("n_leaves")).alias("leaves"),
-            F.zeroifnull(F.sum("saved_tokens")).alias("saved"),
-            F.max(F.when(F.isnull("depth"), F.col("ends_sha256"))).alias("ends"),
-        )
-    )
-    following = F.get("path", F.col("depth") + 1)["node"]
-    steps = branches.select("*", F.inline("path")).withColumn("following", following)
-    steps = scratch.store(steps.drop("path"))
+    rests_here = (F.col("depth") == F.size("path") - 1).alias("rests_here")
+    steps = branches.select("*", F.inline("path")).select("*", rests_here).drop("path")
 
     def at_rest(name: str, elsewhere: object = 0) -> Column:
-        return F.when(F.isnull("following"), F.col(name)).otherwise(elsewhere)
+        return F.when(F.col("rests_here"), F.col(name)).otherwise(elsewhere)
 
     totals = steps.groupBy("node").agg(
         F.min("branch").alias("conv_id"),
         F.sum("members").alias("n_convs"),
-        (F.count_distinct("following") + F.sum(at_rest("containers"))).alias("n_children"),
+        (F.sum(at_rest("containers", 1)) == 0).alias("is_leaf"),
         F.coalesce(F.max(at_rest("ends", None)), F.lit(_NO_ENDS)).alias("ends_sha256"),
     )
     carries = (F.col("branch") == F.col("conv_id")).cast("long")
     saved = at_rest("saved") + carries * (F.col("n_convs") - 1) * F.col("n_chars")
-    leaves = at_rest("leaves") + (F.col("n_children") == 0).cast("long")
     upwards = Window.partitionBy("branch").orderBy(F.desc("depth"))
-    along = {
-        "saved": F.sum(saved).over(upwards),
-        "leaves": F.sum(leaves).over(upwards),
-        "parent_conv_id": F.lead("conv_id").over(upwards),
+    shares = {
+        "n_children": F.coalesce(F.lag(carries).over(upwards), "containers"),
+        "n_leaves": F.sum(at_rest("leaves") + F.col("is_leaf").cast("long")).over(upwards),
+        "saved_tokens": F.sum(saved).over(upwards),
     }
     return (
-        Lookup(totals, ["node"])
+        Lookup(totals, ["node"], store=scratch.store)
         .attach(steps)
-        .withColumns(along)
+        .withColumns(shares | {"parent_conv_id": F.lead("conv_id").over(upwards)})
         .groupBy(*totals.columns, F.col("depth").cast("long").alias("depth"), "parent_conv_id")
-        .agg(F.sum("leaves").alias("n_leaves"), F.sum("saved").alias("saved_tokens"))
+        .agg(*(F.sum(name).alias(name) for name in shares))
     )
 
 
@@ -277,8 +275,18 @@ def _last_node() -> Column:
     return F.element_at("path", -1)["node"].alias("node")
 
 
-def _rows(batches: Batches, at_once: int = _ROWS_AT_ONCE) -> Iterator[tuple]:
-    """Turn only a few rows at a time into Python's far larger objects."""
-    for batch in batches:
-        for first in range(0, len(batch), at_once):
-            yield from zip(*batch.slice(first, at_once).to_pydict().values())
+def _map_rows(
+    df: DataFrame,
+    function: Callable[[Iterable[tuple]], Iterator[dict]],
+    fields: pa.Schema,
+    at_once: int = _ROWS_AT_ONCE,
+) -> DataFrame:
+    """Stream each partition through a function, with few rows at a time as Python objects."""
+
+    def apply(batches: Batches) -> Batches:
+        parts = (each.slice(i, at_once) for each in batches for i in range(0, len(each), at_once))
+        rows = chain.from_iterable(zip(*part.to_pydict().values()) for part in parts)
+        for results in batched(function(rows), 16 * _ROWS_AT_ONCE):
+            yield pa.RecordBatch.from_pylist(list(results), fields)
+
+    return df.mapInArrow(apply, from_arrow_schema(fields))
