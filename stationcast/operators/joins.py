@@ -41,11 +41,11 @@ class Lookup:
         texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
         sizes = (F.zeroifnull(F.sum(F.octet_length(name))) for name in texts)
         self.n_rows, *n_bytes = self.table.agg(F.count("*"), *sizes).first()
-        self.n_cells = self.n_rows * len(table.columns) + sum(n_bytes) // 8
+        self.is_small = self.n_rows * len(table.columns) + sum(n_bytes) // 8 <= BROADCAST_CELLS
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table; ``how`` is an inner or a left join of any kind."""
-        if self.n_cells <= BROADCAST_CELLS:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if not self.has_hot_keys:
             return rows.join(self.table, self.keys, how)
