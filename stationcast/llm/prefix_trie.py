@@ -171,18 +171,26 @@ def _burst(paths: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     """
     moving, resting, depth, reach = paths.withColumn("head", F.lit(0)), [], 0, 1
     while True:
-        ahead = moving.select("conv_id", F.inline(F.slice("path", depth + 2, reach)))
-        sizes = ahead.groupBy("node", F.col("depth").alias("head")).count()
-        heads = Lookup(sizes.where(F.col("count") > capacity), ["node"], store=scratch.store)
-        if heads.n_rows:
-            passed = heads.attach(ahead).unionByName(moving, allowMissingColumns=True)
-            deepest = F.any_value("path", True).alias("path"), F.max("head").alias("head")
-            moving = scratch.store(passed.groupBy("conv_id").agg(*deepest))
-        depth, reach = depth + reach, 8 * reach
-        if heads.table.where(F.col("head") == depth).isEmpty():
+        sizes = moving.select(F.inline(F.slice("path", depth + 2, reach))).groupBy("node", "depth")
+        oversized = sizes.count().where(F.col("count") > capacity).drop("count")
+        heads = Lookup(oversized, ["node"], store=scratch.store)
+        deepest = heads.table.agg(F.max("depth")).first()[0] or depth
+        moving = _descend(moving, heads, deepest - depth)
+        if not heads.is_small:
+            moving = scratch.store(moving)
+        if deepest < depth + reach:
             return reduce(DataFrame.union, resting, moving)
-        resting.append(moving.where(F.col("head") < depth))
-        moving = moving.where(F.col("head") == depth)
+        resting.append(moving.where(F.col("head") < deepest))
+        moving, depth, reach = moving.where(F.col("head") == deepest), deepest, 8 * reach
+
+
+def _descend(moving: DataFrame, heads: Lookup, most_turns: int) -> DataFrame:
+    """Move each conversation to its deepest head by binary search: above a head all are heads."""
+    for bit in reversed(range(most_turns.bit_length())):
+        probe = F.least(F.col("head") + 2**bit, F.size("path") - 1)
+        probed = heads.attach(moving.withColumn("node", F.get("path", probe)["node"]), "left")
+        moving = probed.select("conv_id", "path", F.greatest("head", "depth").alias("head"))
+    return moving
 
 
 def _sweep_containers(placed: DataFrame) -> DataFrame:

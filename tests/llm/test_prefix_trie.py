@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import prefix_trie
 from stationcast.llm.prefix_trie import COLUMNS, build_trie, identify_turns
+from stationcast.operators import joins
 from tests.llm import brute_force
 from tests.llm.corpus import frame
 
@@ -57,5 +58,12 @@ def test_the_trie_equals_brute_force_however_often_it_bursts(spark, monkeypatch,
     assert nodes(build_trie(turns, capacity=capacity)) == expected
 
 
+def test_heads_that_are_too_many_to_broadcast_give_the_same_trie(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CELLS", 0)
+    rows = [row for row in chats(0) if row[1] < 3]
+    trie = build_trie(identify_turns(frame(spark, rows, SCHEMA)), capacity=5)
+    assert nodes(trie) == brute_force.prefix_trie(brute_force.ordered_turns(rows))
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert nodes(build_trie(identify_turns(frame(spark, [], SCHEMA)))) == []
