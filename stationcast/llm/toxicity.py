@@ -81,7 +81,8 @@ def calibrate(
     """Return for each ``lang`` the ``threshold`` of the best F1 on its labelled rows.
 
     Of equally good thresholds the one nearest ``default`` wins. A null language counts as a
-    language, and one with fewer than ``min_toxic`` toxic rows is left out.
+    language, and one with fewer than ``min_toxic`` toxic rows is left out. Repeated rows all
+    count, other columns are not read, and if either table is empty so is the result.
     """
     step = F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")
     histogram = (
@@ -107,7 +108,11 @@ def calibrate(
 
 
 def flag(scored: DataFrame, thresholds: DataFrame, default: float = 0.5) -> DataFrame:
-    """Add each row's language ``threshold``, or ``default``, and whether it is ``flagged``."""
+    """Add each row's language ``threshold``, or ``default``, and whether it is ``flagged``.
+
+    Every row comes back, repeated ones too, with its other columns; those named like a result are
+    replaced. Either table may be empty.
+    """
     by_language = Lookup(thresholds.select(_language_key(), "threshold"), ["language"])
     rows = scored.drop("threshold", "flagged").select(F.struct("*").alias("row"), _language_key())
     threshold = F.coalesce("threshold", F.lit(default))

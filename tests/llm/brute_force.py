@@ -213,3 +213,29 @@ def url_verdict(url, rules):
     ]
     _, verdict, _, rule = max(fitting, default=(0, "allow", 0, None))
     return host, path, rule, verdict
+
+
+def without_shared_lines(rows):
+    """Give each row's id, remaining text, number of lines and number of dropped lines."""
+
+    def key(line):
+        return lower(line.strip(" \t\n\x0b\x0c\r"))
+
+    def stays(doc_id, line):
+        holders = {other for other, text in rows if key(line) in map(key, text.split("\n"))}
+        return len(key(line)) < 20 or len(holders) < 3 or doc_id == max(holders)
+
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if stays(doc_id, line)]
+        yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
+
+
+def water_filled(sizes, weights, max_epochs):
+    """Raise one common level by bisection, until the capped targets hold the whole corpus."""
+    low, high = 0.0, 1e9
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], max_epochs * sizes[name]) for name in sizes}
+        low, high = (level, high) if sum(targets.values()) < sum(sizes.values()) else (low, level)
+    return targets

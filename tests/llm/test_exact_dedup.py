@@ -65,3 +65,9 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,)]
     assert_passed_through(kept, "digest", "run", "kept")
     assert find_exact_duplicates(frame(spark, [])).isEmpty()
+
+
+def test_very_long_texts_are_compared_to_their_last_character(spark):
+    long = "Word " * 600_000
+    docs = frame(spark, numbered([f"{long}a", f"{long.upper()}A", f"{long}b"]))
+    assert tuples(find_exact_duplicates(docs), "doc_id", "group_size") == [(0, 2), (1, 2), (2, 1)]

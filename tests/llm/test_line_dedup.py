@@ -1,6 +1,9 @@
-"""Line deduplication on hand-worked cases."""
+"""Line deduplication on hand-worked cases and against brute force."""
+
+import random
 
 from stationcast.llm.line_dedup import drop_shared_lines
+from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_passed_through,
@@ -54,3 +57,16 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     assert_passed_through(result, "positions", "line")
     assert tuples(result, "n_lines", "n_dropped") == [(1, 0), (1, 1), (1, 1)]
     assert drop_shared_lines(frame(spark, [])).isEmpty()
+
+
+def test_random_lines_equal_brute_force(spark):
+    draw = random.Random(0)
+
+    def line():
+        bare = draw.choice("aAéÉ") + "x" * draw.randint(17, 24)
+        return draw.choice(["", " ", "\t"]) + bare + draw.choice(["", "\r", "\xa0"])
+
+    rows = numbered("\n".join(line() for _ in range(draw.randint(0, 6))) for _ in range(40))
+    assert tuples(drop_shared_lines(frame(spark, rows))) == [
+        *brute_force.without_shared_lines(rows)
+    ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.mixing import Mix
 from stationcast.operators import joins
+from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, frame, numbered, with_clashing_columns
 from tests.support import tuples
 
@@ -62,3 +63,10 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     assert mixed.count() == 2
     assert_passed_through(mixed, *names)
     assert Mix(frame(spark, [], SCHEMA), [1]).documents().isEmpty()
+
+
+def test_targets_under_many_caps_equal_a_search_for_the_water_level(spark):
+    sizes = {f"s{i}": int(1.7**i) for i in range(14)}
+    weights = {name: 1 + size % 4 for name, size in sizes.items()}
+    mix = Mix(sized(spark, {name: [size] for name, size in sizes.items()}), weights)
+    assert targets(mix) == pytest.approx(brute_force.water_filled(sizes, weights, max_epochs=3))

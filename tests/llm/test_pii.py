@@ -123,3 +123,8 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
     assert tuples(result, "text") == [("call [EMAIL]",)]
     assert_passed_through(result, "terms")
     assert sanitise(frame(spark, [])).isEmpty()
+
+
+def test_a_very_long_text_is_scanned_to_its_end(spark):
+    found = find_personal_data(frame(spark, [(1, "é word " * 500_000 + "a@b.cd")]))
+    assert tuples(found, "spans") == [([("email", 3_500_000, 3_500_006, "[EMAIL]")],)]

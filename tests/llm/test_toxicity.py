@@ -106,3 +106,32 @@ def test_other_columns_pass_through_and_an_empty_table_teaches_nothing(spark):
     assert tuples(scored, "score") == [(0.5,)]
     assert_passed_through(scored)
     assert toxicity.score(frame(spark, []), untrained).isEmpty()
+
+
+def test_the_network_equals_a_plain_convolution_with_max_pooling():
+    rng, network = np.random.default_rng(0), TextNetwork(seed=1)
+    network.embeddings[1:50] = rng.normal(size=(49, 4))
+    network.weights = rng.normal(size=12) / 4
+    texts = [rng.integers(1, 50, size=2 * n_words) for n_words in (0, 1, 2, 40)]
+
+    def probability(text):
+        words = np.pad(network.embeddings[text].reshape(-1, 8), [(2, 2), (0, 0)])
+        pooled = [
+            max(words[i : i + width].ravel() @ kernel[: 8 * width] for i in range(len(words) - 2))
+            for width, kernel in zip(np.repeat([1, 2, 3], 4), network.filters)
+        ]
+        return 1 / (1 + np.exp(-np.maximum(pooled + network.biases, 0) @ network.weights))
+
+    assert network.predict(texts) == pytest.approx([*map(probability, texts)], abs=1e-6)
+
+
+def test_calibration_takes_repeated_rows_clashing_columns_and_empty_tables(spark):
+    rows = [(1, None, 0.875, "x", "x"), (1, None, 0.875, "x", "x"), (2, None, 0.75, "x", "x")]
+    schema = "doc_id long, lang string, score double, threshold string, language string"
+    scored, labels = frame(spark, rows, schema), frame(spark, [(1, 1), (1, 0), (2, 0)], LABELS)
+    flagged = toxicity.flag(scored, toxicity.calibrate(scored, labels, min_toxic=2))
+    assert tuples(flagged, "doc_id", "language", "flagged") == [
+        (doc_id, "x", doc_id == 1) for doc_id in (1, 1, 2)
+    ]
+    nothing = frame(spark, [], schema)
+    assert toxicity.flag(nothing, toxicity.calibrate(nothing, labels)).isEmpty()
