@@ -61,7 +61,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replace every row's text by ``token_ids`` and ``n_tokens``. A null text has no tokens.
+
+    Given columns of these two names are overwritten.
+    """
     return bpe.encode(docs, **SETTINGS["bpe_encoding"]).drop("text")
 
 
