@@ -32,6 +32,51 @@ def test_decode_yield(query):
     assert query("decode_yield", raw_reports=reports) == [("ABCD", "day", 7, 1, 2, 1, 3, 2)]
 
 
+def test_calendar_features(query):
+    # Saturday, 10 March 2012, at six: day 70, when the sun proxy is on the horizon.
+    (row,) = query("calendar_features", observations=[observation(1, 60)])
+    week, year, short_year = (-0.974928, -0.222521), (0.933542, 0.358468), (0.933837, 0.357698)
+    assert row[:5] == (1, 6, 5, 70, 3)
+    assert row[5:] == pytest.approx((1, 0, *week, *year, *short_year, 1, 0.5), abs=1e-5)
+
+
+def test_physical_features(query):
+    # At 0 degrees saturated air holds 6.105 hPa of vapour, and an east wind blows westwards.
+    measured = 1, "ABCD", half_hours(0), 450.0, 10.0, None, 0.0, -3.0, 50.0, None
+    (row,) = query("physical_features", observations=[measured])
+    assert row == pytest.approx((1, 3.0525, -2.992675, -10, 0, -10, 3), abs=1e-9)
+
+
+def test_best_model_by_station(query):
+    misses = [("a", "ONE", 1), ("b", "ONE", -1), ("a", "TWO", 4), ("b", "TWO", 1), ("b", "TWO", -3)]
+    forecasts = [(i, *key, i, 10.0, 10.0 + miss) for i, (*key, miss) in enumerate(misses)]
+    found = query("best_model_by_station", forecasts=forecasts)
+    assert [row[:5] for row in found] == [("ONE", "a", 1, 1, 1), ("TWO", "b", 2, 2, math.sqrt(5))]
+
+
+def test_horizon_step_metrics(query):
+    windows = [
+        (1, "ABCD", "temp", half_hours(0), [0.0, 5.0], [1.0, 3.0]),
+        (2, "WXYZ", "temp", half_hours(0), [20.0, None], [13.0, 1.0]),
+    ]
+    assert query("horizon_step_metrics", horizon_forecasts=windows) == [
+        ("temp", 1, 2, -3.0, 4.0, 5.0, 0.75),
+        ("temp", 2, 1, -2.0, 2.0, 2.0, None),
+    ]
+
+
+def test_top_features(spark, tmp_path):
+    weights = [*(("m", 36 * age, float(age)) for age in range(72)), ("n", 2, 1.0)]
+    forecasts = [(1, "m", "ABCD", 1, 0.0, 2.0), (2, "n", "ABCD", 1, 0.0, 1.0)]
+    for name, rows in {"feature_weights": weights, "forecasts": forecasts}.items():
+        table(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
+    top = QUERIES["top_features"](spark, str(tmp_path))
+    assert tuples(top, "model", "importance", "feature", "is_best") == [
+        *(("m", 71 - lag, f"temp_t-{lag}", False) for lag in range(14, -1, -1)),
+        ("n", 1, "pressure_t-71", True),
+    ]
+
+
 def test_skill_over_no_change(query):
     # It warms by a degree per row, so the temperature of twelve rows ago is 12 too low.
     observations = [observation(i, i, float(i)) for i in range(14)]
