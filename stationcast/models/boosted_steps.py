@@ -119,6 +119,7 @@ class BoostedForecaster:
         self,
         training: WindowSet,
         validation: WindowSet,
+        categories: Categories,
         target: str,
         loss: str,
         stopping: EarlyStopping,
@@ -127,7 +128,7 @@ class BoostedForecaster:
 
         Losses are root mean squared or mean absolute errors, in the target's own units.
         """
-        categories, names = Categories.of(training), input_names(training.roles, target)
+        names = input_names(training.roles, target)
         fitting = self._labelled(training, categories, target, self.unknown_share)
         checking = self._labelled(validation, categories, target, 0.0)
         # The absolute loss moves by fixed steps, which suit labels of about 1.
