@@ -67,13 +67,11 @@ def identify_turns(conversations: DataFrame) -> DataFrame:
     return turns.select("conv_id", position, "turn_id", "n_chars")
 
 
-def build_trie(
-    turns: DataFrame, members: DataFrame | None = None, capacity: int = CAPACITY
-) -> DataFrame:
+def build_trie(turns: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give one row per distinct sequence of first turns, from the root at ``depth`` 0.
 
-    ``turns`` are those of ``identify_turns``; positions may skip. ``members`` may list further
-    values of ``conv_id``, for conversations without a turn. No conversations give no root either.
+    ``turns`` are those of ``identify_turns``; positions may skip. A row with a null position adds
+    no turn, so it can stand for a conversation without any. No conversations give no root either.
 
     A node is named by its depth and ``conv_id``, the smallest of the ``n_convs`` that start with
     it, and its parent by ``parent_conv_id``. ``n_leaves`` and ``saved_tokens`` cover the node and
@@ -83,7 +81,7 @@ def build_trie(
     A conversation is one row of 28 bytes per turn. No task holds more than ``capacity`` of them.
     """
     with Scratch(turns.sparkSession, "burst") as scratch:
-        placed = _burst(scratch.store(_paths(turns, members)), capacity, scratch)
+        placed = _burst(scratch.store(_paths(turns)), capacity, scratch)
         goes_on = F.size("path") > F.col("head") + 1
         swept = store(_sweep_containers(placed.where(goes_on)), "trie-nodes")
         tops = swept.where(F.isnull("parent_conv_id"))
@@ -146,11 +144,8 @@ def sweep(members: Iterable[tuple[Sequence[dict], Sequence[dict], int]]) -> Iter
             stack[-1].ends.append(conv_id)
 
 
-def _paths(turns: DataFrame, members: DataFrame | None) -> DataFrame:
+def _paths(turns: DataFrame) -> DataFrame:
     """List each conversation's steps from the root. A ``node`` hashes all turns up to its own."""
-    if members is not None:
-        ids = members.select(F.col("conv_id").cast("long")).dropna()
-        turns = turns.unionByName(ids, allowMissingColumns=True)
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("position"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     halves = (

@@ -40,8 +40,8 @@ def nodes(trie):
 def test_a_worked_trie(spark):
     rows = [(c, 0, "system", "Be brief") for c in (9, 10, 11)] + [(11, 1, "user", "Hi")]
     turns, digest = identify_turns(frame(spark, rows, SCHEMA)), brute_force.digest
-    members = frame(spark, [(20,), (9,), (20,), (None,)], "conv_id int")
-    assert nodes(build_trie(turns, members)) == [
+    no_turns = frame(spark, [(20,), (9,), (20,)], "conv_id long")
+    assert nodes(build_trie(turns.unionByName(no_turns, allowMissingColumns=True))) == [
         (9, 0, None, 4, 1, 1, 16, digest("20")),
         (9, 1, 9, 3, 1, 1, 16, digest("9,10")),
         (11, 2, 9, 1, 0, 1, 0, digest("11")),
