@@ -1,12 +1,17 @@
 """An FM-index over sequences of integers, and their matching statistics by backward search.
 
 The index keeps neither the texts nor their suffix array. It holds their Burrows-Wheeler transform
-in a bit-packed wavelet tree, and what is needed to shorten a match and to find its first owner
-(Ohlebusch, Gog and Kügel, 2010). All queries advance together, one array operation per step.
+in a bit-packed wavelet tree, and two narrow arrays under trees of block minima: one to shorten a
+match (Ohlebusch, Gog and Kügel, 2010) and one to find its first owner. All queries advance
+together, one array operation per step.
 """
 
 import numpy as np
 
+# So many values share one minimum on the next level of a tree.
+BLOCK = 8
+
+_IN_BLOCK = np.arange(BLOCK)[:, None]
 _BELOW = np.array([2**bit - 1 for bit in range(32)])
 
 
@@ -35,25 +40,47 @@ class WaveletTree:
         return ends
 
 
-class RangeMinimum:
-    """The minimum of any range of an array, from two overlapping ranges of a power of two."""
+class MinimumTree:
+    """An array of natural numbers in its narrowest type, below the minima of its blocks."""
 
     def __init__(self, values: np.ndarray):
-        self._table = np.tile(values, (len(values).bit_length(), 1))
-        for level in range(1, len(self._table)):
-            half, below = 1 << level - 1, self._table[level - 1]
-            np.minimum(below[:-half], below[half:], out=self._table[level, :-half])
+        self.values = values.astype(np.min_scalar_type(values.max()))
+        if len(values) > BLOCK:
+            self._blocks = MinimumTree(np.minimum.reduceat(values, range(0, len(values), BLOCK)))
 
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Return the minimum of each range, none of which is empty."""
-        level = np.frexp(ends - starts)[1] - 1
-        return np.minimum(self._table[level, starts], self._table[level, ends - (1 << level)])
+        least = np.minimum(self.values[starts], self.values[ends - 1])
+        wide = np.flatnonzero(ends - starts > 2)
+        first, last = starts[wide], ends[wide] - 1
+        edges = np.minimum(first + _IN_BLOCK, last), np.maximum(last - _IN_BLOCK, first)
+        least[wide] = self.values.take(np.vstack(edges)).min(axis=0)
+        if (deep := np.flatnonzero(last - first >= 2 * BLOCK)).size:
+            inner = self._blocks.between(first[deep] // BLOCK + 1, last[deep] // BLOCK)
+            least[wide[deep]] = np.minimum(least[wide[deep]], inner)
+        return least
+
+    def nearest_below(self, starts: np.ndarray, bounds: np.ndarray, step: int) -> np.ndarray:
+        """Walk from each start by ``step``, 1 or -1, to a value below its bound. One must exist."""
+        found, is_found = self._scan(starts, bounds, step)
+        if (far := np.flatnonzero(~is_found)).size:
+            blocks = self._blocks.nearest_below(starts[far] // BLOCK + step, bounds[far], step)
+            entries = blocks * BLOCK + (BLOCK - 1) * (step < 0)
+            found[far], _ = self._scan(entries, bounds[far], step)
+        return found
+
+    def _scan(
+        self, starts: np.ndarray, bounds: np.ndarray, step: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        is_below = self.values.take(starts + step * _IN_BLOCK, mode="clip") < bounds
+        return starts + step * is_below.argmax(axis=0), is_below.any(axis=0)
 
 
 class FMIndex:
     """An index of texts that lie end to end in ``symbols``, which are positive.
 
-    Each text has a length and an integer owner. Memory is a few dozen bytes per symbol.
+    Each text has a length and an integer owner. The index takes about eight bytes per symbol, and
+    a few dozen while it is built.
     """
 
     def __init__(self, symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray):
@@ -61,11 +88,9 @@ class FMIndex:
         suffixes, shared = _sort_suffixes(text)
         self._size = len(text)
         self._transform = WaveletTree(text[suffixes - 1])
-        self._shared = np.append(shared, 0)
-        self._left, self._right = _previous_smaller(self._shared), _next_smaller(self._shared)
+        self._shared = MinimumTree(np.append(shared, 0))
         self._owners, ranks = np.unique(owners, return_inverse=True)
-        ranks = ranks.astype(np.min_scalar_type(len(owners)))
-        self._first_owner = RangeMinimum(np.repeat(ranks, lengths + 1)[suffixes])
+        self._first_owner = MinimumTree(np.repeat(ranks, lengths + 1)[suffixes])
 
     def matching_statistics(
         self, symbols: np.ndarray, lengths: np.ndarray, before: np.ndarray
@@ -85,12 +110,8 @@ class FMIndex:
             fits = (new_low < new_high) & (symbol >> self._transform.n_bits == 0)
             fits[fits] = self._first_owner.between(new_low[fits], new_high[fits]) < limit[fits]
 
-            # A match that cannot grow falls back to its longest prefix with more occurrences.
             stuck = np.flatnonzero(~fits & (matched > 0))
-            edges = low[stuck], high[stuck]
-            edge = np.where(self._shared[edges[0]] >= self._shared[edges[1]], *edges)
-            matched[stuck] = self._shared[edge]
-            low[stuck], high[stuck] = self._left[edge], self._right[edge]
+            matched[stuck], low[stuck], high[stuck] = self._shortened(low[stuck], high[stuck])
 
             low[fits], high[fits] = new_low[fits], new_high[fits]
             matched += fits
@@ -99,6 +120,15 @@ class FMIndex:
             at[stuck] += 1
         return statistics
 
+    def _shortened(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the length and range of each match's longest prefix with more occurrences."""
+        length = np.maximum(self._shared.values[low], self._shared.values[high])
+        wider_low, wider_high = np.zeros_like(low), np.full_like(high, self._size)
+        some = np.flatnonzero(length)
+        wider_low[some] = self._shared.nearest_below(low[some], length[some], -1)
+        wider_high[some] = self._shared.nearest_below(high[some], length[some], 1)
+        return length, wider_low, wider_high
+
 
 def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the suffix array, and how many symbols each suffix shares with the one before it.
@@ -118,16 +148,3 @@ def _sort_suffixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rank = ranks[level]
         shared[1:] += (rank[suffixes[1:] + shared[1:]] == rank[suffixes[:-1] + shared[1:]]) << level
     return suffixes, shared
-
-
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """Find the nearest smaller value to the left by pointer jumping. A 0 points to the start."""
-    nearest = np.where(values > 0, np.arange(len(values), dtype=np.int32) - 1, 0)
-    searching = np.flatnonzero(values)
-    while (searching := searching[values[nearest[searching]] >= values[searching]]).size:
-        nearest[searching] = nearest[nearest[searching]]
-    return nearest
-
-
-def _next_smaller(values: np.ndarray) -> np.ndarray:
-    return len(values) - 1 - _previous_smaller(values[::-1])[::-1]

@@ -1,12 +1,14 @@
 """Repeated passages and the FM-index, against brute force."""
 
+import pickle
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm import substring_dedup
-from stationcast.llm.fm_index import FMIndex
+from stationcast.llm.fm_index import FMIndex, MinimumTree
 from stationcast.llm.substring_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import (
@@ -46,6 +48,27 @@ def test_matching_statistics_equal_searching_every_substring(texts, queries):
     assert FMIndex(*as_arrays(texts)).matching_statistics(*as_arrays(queries)).tolist() == expected
 
 
+@pytest.mark.parametrize("size", [1, 8, 9, 64, 65, 3_000])
+def test_a_minimum_tree_equals_scanning_its_array(size):
+    draw = np.random.default_rng(size)
+    values = draw.integers(1, 1_000, size)
+    values[[0, -1]] = 0
+    tree, bounds = MinimumTree(values), draw.geometric(0.05, 500)
+    firsts, lasts = np.sort(draw.integers(size, size=(2, 500)), axis=0)
+    least = [values[first : last + 1].min() for first, last in zip(firsts, lasts)]
+    assert tree.between(firsts, lasts + 1).tolist() == least
+    for step in (1, -1):
+        nearest = [at + step * (values[at::step] < b).argmax() for at, b in zip(firsts, bounds)]
+        assert tree.nearest_below(firsts, bounds, step).tolist() == nearest
+
+
+def test_the_index_of_a_full_shard_takes_at_most_eight_bytes_per_word():
+    symbols = np.random.default_rng(0).integers(1, 60_000, substring_dedup.SHARD_WORDS)
+    lengths = np.full(len(symbols) // 80, 80)
+    index = FMIndex(symbols, lengths, np.arange(len(lengths)))
+    assert len(pickle.dumps(index)) <= 8 * len(symbols)
+
+
 def assert_equals_brute_force(spark, rows, window):
     kept = brute_force.without_earlier_windows(rows, window)
     expected = [
