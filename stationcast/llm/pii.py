@@ -2,8 +2,9 @@
 
 Each address or number found by its form is a protected entity. Following Sánchez and Batet (2016),
 a term discloses the share PMI(term, entity) / IC(entity) of an entity's information, estimated from
-the documents in which they stand near each other. That share is 1 if the term never occurs without
-the entity, as a rare surname may, and 0 if the two are independent.
+the documents in which they stand near each other. That share nears 1 if the term never occurs
+without the entity, as a rare surname may, and is 0 if the two are independent. The estimate is
+smoothed, so a single sighting counts, but for less than many do.
 """
 
 import string
@@ -44,17 +45,21 @@ _SCAN = pa.struct({"spans": pa.list_(_SPAN), "family": pa.int64(), "mentions": p
 class Thresholds:
     """When a term is taken to disclose an entity.
 
-    From a disclosure of ``generalise`` it is replaced by the kind of entity that it points to, and
-    from ``remove`` it goes without a trace. It must stand within ``context_words`` of the entity in
-    ``min_texts`` different texts. If these are merely near copies of each other, the term is
-    treated only in documents that hold personal data, since elsewhere it is likely to be a chance
-    word.
+    From a disclosure of ``generalise`` on, that value included, it is replaced by the kind of
+    entity that it points to, and from ``remove`` on it goes without a trace. Of kinds that tie, the
+    last in the alphabet is named.
+
+    A term is seen with an entity if it stands within ``context_words`` of it. It is also credited
+    with ``smoothing`` rows in which the entity is as likely as anywhere. A term is treated in all
+    documents once ``min_texts`` unlike texts show it with the entity. On less evidence that happens
+    only in those that hold personal data, since elsewhere it is likely to be a chance word.
     """
 
     generalise: float = 0.9
     remove: float = 0.99
     min_texts: int = 3
     context_words: int = 20
+    smoothing: float = 0.25
 
 
 def find_personal_data(docs: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -116,8 +121,10 @@ def _risky_terms(
         needed = pairs.select(key, salt("entity", "term")).groupBy(key).agg(salts_seen())
         counted = join_salted(counted, needed.join(shuffled(counts), key), [key])
 
-    information = F.log2(scans.count() / F.col("n_entity"))
-    mutual_information = information + F.log2(F.col("n_both") / F.col("n_term"))
+    prior, smoothing = F.col("n_entity") / max(1, scans.count()), thresholds.smoothing
+    given_term = (F.col("n_both") + smoothing * prior) / (F.col("n_term") + smoothing)
+    information = -F.log2(prior)
+    mutual_information = information + F.log2(given_term)
     disclosures = counted.withColumn("disclosure", F.try_divide(mutual_information, information))
     worst = (
         disclosures.where(F.col("disclosure") >= thresholds.generalise)
@@ -138,7 +145,7 @@ def _risky_terms(
 
 
 def _co_occurrences(scans: DataFrame, min_texts: int) -> DataFrame:
-    """Count the rows in which a term stands near an entity, if enough different texts show it."""
+    """Count the rows in which a term stands near an entity, and tell if enough unlike texts do."""
     families = (
         scans.select("family", "version", F.inline("mentions"))
         .select("*", F.explode("terms").alias("term"))
@@ -147,12 +154,10 @@ def _co_occurrences(scans: DataFrame, min_texts: int) -> DataFrame:
     )
     # Simpson's effective number of families: near 1 if most of the texts are alike.
     n_families = F.sum("n") ** 2 / F.sum(F.col("n") ** 2)
-    pairs = families.groupBy("kind", "entity", "term").agg(
+    return families.groupBy("kind", "entity", "term").agg(
         F.sum("n_rows").alias("n_both"),
-        F.sum("n").alias("n_texts"),
         (n_families >= min_texts).alias("independent"),
     )
-    return pairs.where(F.col("n_texts") >= min_texts)
 
 
 def _frequencies(texts: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Personal data. Every name, address and number here is made up for the test."""
 
 import math
+import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +77,8 @@ def test_disclosing_terms_are_removed_or_generalised(sanitised):
     disclosure = 1 + math.log2(8 / 10) / math.log2(400 / 8)
     assert Thresholds().generalise < disclosure < Thresholds().remove
     _, result = sanitised
-    assert result[0].endswith("t0x29 the , of [EMAIL-RELATED]: [EMAIL]")
+    # The letter's own words occur nowhere else, and 16 of them stand near enough to the address.
+    assert result[0].endswith(f"t0x13 {'[EMAIL-RELATED] ' * 16}the , of [EMAIL-RELATED]: [EMAIL]")
     assert result[8:10] == ["é the [EMAIL-RELATED] fair", "a train to [EMAIL-RELATED]"]
 
 
@@ -111,7 +115,7 @@ def test_null_and_repeated_rows_get_their_own_spans(spark):
         (None, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "rare a@b.cd"), (1, "nothing"), (2, None)
     ]
     found = find_personal_data(frame(spark, rows))
-    email = [("email", 5, 11, "[EMAIL]")]
+    email = [("email", 5, 11, "[EMAIL]"), ("generalised", 0, 4, "[EMAIL-RELATED]")]
     assert tuples(found, "doc_id", "spans") == [
         (None, email), (1, []), (1, email), (1, email), (2, [])
     ]
@@ -128,3 +132,80 @@ def test_other_columns_pass_through_and_an_empty_table_stays_empty(spark):
 def test_a_very_long_text_is_scanned_to_its_end(spark):
     found = find_personal_data(frame(spark, [(1, "é word " * 500_000 + "a@b.cd")]))
     assert tuples(found, "spans") == [([("email", 3_500_000, 3_500_006, "[EMAIL]")],)]
+
+
+def test_a_rare_name_seen_once_or_twice_is_treated_and_clean_texts_stay(spark):
+    clean = [f"Write to us at home today, {i} times" for i in range(200)]
+    texts = [
+        "Write to Zebulon Quillfeather at zq@example.org today",
+        "Quillfeather at home: zq@example.org",
+        *clean,
+    ]
+    result = sanitise(frame(spark, numbered(texts)))
+    assert [text for _, text in tuples(result, "doc_id", "text")] == [
+        "Write to [EMAIL-RELATED] [EMAIL-RELATED] at [EMAIL] today",
+        "[EMAIL-RELATED] at home: [EMAIL]",
+        *clean,
+    ]
+
+
+def disclosing_spans(texts, thresholds, everywhere):
+    """List the added spans of each text by plain counting."""
+    terms = [[(m[0].lower(), *m.span()) for m in re.finditer("[A-Za-z0-9]+", t)] for t in texts]
+    entities = [brute_force.pattern_spans(text) for text in texts]
+    n_term, n_entity, n_both, reach = Counter(), Counter(), Counter(), thresholds.context_words
+    for text, own, spans in zip(texts, terms, entities):
+        n_term.update({term for term, _, _ in own})
+        n_entity.update({(kind, text[start:end]) for kind, start, end in spans})
+        near = set()
+        for kind, start, end in spans:
+            before = [term for term, _, last in own if last <= start][-reach:]
+            after = [term for term, first, _ in own if first >= end][:reach]
+            near |= {(term, (kind, text[start:end])) for term in before + after}
+        n_both.update(near)
+
+    worst = dict.fromkeys(n_term, (0, ""))
+    for (term, entity), n in n_both.items():
+        prior = n_entity[entity] / len(texts)
+        given_term = (n + thresholds.smoothing * prior) / (n_term[term] + thresholds.smoothing)
+        worst[term] = max(worst[term], (math.log(given_term / prior, 1 / prior), entity[0]))
+
+    def added(own, spans):
+        for term, start, end in own if spans or everywhere else []:
+            disclosure, kind = worst[term]
+            if any(first < end and start < last for _, first, last in spans):
+                continue
+            if disclosure >= thresholds.remove:
+                yield "removed", start, end, ""
+            elif disclosure >= thresholds.generalise:
+                yield "generalised", start, end, f"[{kind.upper()}-RELATED]"
+
+    return [sorted(added(own, spans)) for own, spans in zip(terms, entities)]
+
+
+def added_spans(spark, texts, thresholds):
+    found = tuples(find_personal_data(frame(spark, numbered(texts)), thresholds), "doc_id", "spans")
+    return [[s for s in spans if s[0] in ("generalised", "removed")] for _, spans in found]
+
+
+@pytest.mark.parametrize("min_texts", [1, 1_000])
+def test_disclosure_equals_plain_counting(spark, min_texts):
+    draw = random.Random(0)
+    people = [f"Name{i} p{i}@example.org" for i in range(12)] + ["Host 10.0.0.1", "Name3 10.0.0.2"]
+    texts = [
+        f"{prose(i, 12, 900)} {draw.choice(people) if i % 4 == 0 else ''} {prose(i + 500, 12, 900)}"
+        for i in range(240)
+    ]
+    thresholds = Thresholds(0.7, 0.95, min_texts, context_words=6)
+    expected = disclosing_spans(texts, thresholds, everywhere=min_texts == 1)
+    assert {span[0] for spans in expected for span in spans} == {"generalised", "removed"}
+    assert any(expected[1::4]) == (min_texts == 1)
+    assert added_spans(spark, texts, thresholds) == expected
+
+
+def test_a_disclosure_on_the_threshold_counts_and_a_tie_names_the_last_kind(spark):
+    texts = ["half whole a@b.cd 10.0.0.1", "half", "", ""]
+    assert added_spans(spark, texts, Thresholds(0.5, 1.0, smoothing=0.0))[:2] == [
+        [("generalised", 0, 4, "[IP-RELATED]"), ("removed", 5, 10, "")],
+        [],
+    ]
