@@ -6,6 +6,8 @@
 3. A bucket that still spans several components is finished exactly. Members that have too many
    shingles to themselves to reach the threshold leave it, and those outside its largest component
    are compared with all the others, in tiles of bounded size.
+4. Where that would copy a text to many tiles, outlines go there in its place. Only the pairs that
+   these cannot rule out meet as texts, once each, however many buckets they share.
 
 A comparison checks the signatures and then the full sets. Links become components in Spark.
 """
@@ -25,6 +27,7 @@ from stationcast.llm.batches import Batches, map_texts, sliced
 from stationcast.llm.columns import KEY_TYPE, NO_ID, document_key, without
 from stationcast.llm.components import connected_components
 from stationcast.llm.minhash import SKETCH_TYPE, Key, Member, MinHash
+from stationcast.llm.outlines import outline, possible_pairs
 from stationcast.llm.salting import join_salted, salt, salts_seen
 from stationcast.llm.storage import Scratch, shuffled, store
 
@@ -34,6 +37,10 @@ TILE_SHINGLES = 100_000
 TILES_PER_PARTITION = 8
 # In an unfinished bucket with more members, it pays to count shingles before comparing.
 CROWDED = 32
+# A side of a tile of outlines stands for this many times the shingles of one of texts.
+OUTLINE_SCALE = 8
+# With more possible pairs than this for each of its members, a tile's texts are the smaller load.
+PAIRS_PER_SEAT = 4
 
 
 def find_near_duplicates(
@@ -98,8 +105,12 @@ def _components(sets: DataFrame, texts: DataFrame, family: MinHash, scratch: Scr
     if largest is None:
         return roots
     if largest > CROWDED:
-        members = _unfinished(scratch.store(_within_reach(members, bodies, family)))
-    links = _compare(_tiles(members), bodies, family)
+        members = scratch.store(_unfinished(scratch.store(_within_reach(members, bodies, family))))
+    if members.where(_spans_many_tiles()).isEmpty():
+        seats = _tiles(members)
+    else:
+        seats = _screened(members, bodies, family, scratch)
+    links = _compare(seats, bodies, family)
     return connected_components(roots.toDF("a", "b").union(links), scratch)
 
 
@@ -214,11 +225,70 @@ def _count_unshared(batches: Batches) -> Batches:
     yield pa.record_batch({"doc": doc, "n": counts.astype(np.int64)})
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _spans_many_tiles() -> Column:
+    return F.col("weight") - F.col("main.weight") > TILE_SHINGLES
+
+
+def _screened(
+    members: DataFrame, bodies: DataFrame, family: MinHash, scratch: Scratch
+) -> DataFrame:
+    """Lay out tiles of texts, in large buckets only for what the outlines cannot rule out.
+
+    A possible pair is a tile of its own. Where there are too many to list, their documents stay in
+    the bucket and are compared in full.
+    """
+
+    def draw(texts: pa.Array) -> pa.Array:
+        return pa.array(map(outline, family.shingle_sets(texts)), pa.binary())
+
+    large = members.where(_spans_many_tiles())
+    texts = bodies.join(shuffled(large.select("doc").distinct()), "doc")
+    outlines = texts.select("doc", map_texts(draw, "binary", "text").alias("outline"))
+    seated = _tiles(large, OUTLINE_SCALE, "bucket", "size").join(shuffled(outlines), "doc")
+    # Outlines are much work in few bytes, so their tasks must not be merged by size.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = seated.repartition(n_tasks, "tile").groupBy("tile")
+    schema = f"bucket long, doc {KEY_TYPE}, partner {KEY_TYPE}"
+    found = scratch.store(tiles.applyInArrow(lambda tile: _screen(tile, family.percent), schema))
+
+    ends = F.least("doc", "partner").alias("a"), F.greatest("doc", "partner").alias("b")
+    pairs = found.where(F.isnotnull("partner")).select(*ends).distinct()
+    paired = pairs.withColumn("doc", F.explode(F.array("a", "b"))).select(
+        F.xxhash64("a", "b").alias("tile"),
+        (F.col("doc") == F.col("a")).alias("is_left"),
+        "doc",
+        F.col("doc").alias("component"),
+    )
+    dense = large.join(shuffled(found.where(F.isnull("partner"))), ["bucket", "doc"], "left_semi")
+    rest = scratch.store(members.where(~_spans_many_tiles()).unionByName(dense))
+    return paired.unionByName(_tiles(_unfinished(rest)))
+
+
+def _screen(tile: pa.Table, percent: int) -> pa.Table:
+    """List a tile's possible pairs across components or, if they abound, only who is in one."""
+    sizes, is_left = tile["size"].to_numpy(), tile["is_left"].to_numpy()
+    components = np.stack([part.to_numpy() for part in tile["component"].flatten()], axis=1)
+    pairs, is_paired = [np.zeros((2, 0), int)], np.zeros(len(tile), bool)
+    room = PAIRS_PER_SEAT * len(tile)
+    for block in possible_pairs(tile["outline"].to_pylist(), sizes, is_left, percent):
+        block = block[:, (components[block[0]] != components[block[1]]).any(axis=1)]
+        is_paired[block] = True
+        room -= block.shape[1]
+        if room >= 0:
+            pairs.append(block)
+    seats = tile.select(["bucket", "doc"])
+    if room < 0:
+        staying = seats.filter(is_paired)
+        return staying.append_column("partner", pa.nulls(len(staying), tile["doc"].type))
+    left, right = np.hstack(pairs)
+    return seats.take(left).append_column("partner", tile["doc"].take(right))
+
+
+def _tiles(members: DataFrame, scale: int = 1, *more: str) -> DataFrame:
     """Lay out tiles with a bucket's outsiders on the left and all its members on the right."""
-    outside = F.col("weight") - F.col("main.weight")
+    outside = (F.col("weight") - F.col("main.weight")) / scale
     n_rows = F.ceil(outside / TILE_SHINGLES)
-    n_columns = F.ceil(F.col("weight") / _tile_width(outside))
+    n_columns = F.ceil(F.col("weight") / scale / _tile_width(outside))
     own_row, own_column = (F.pmod(F.xxhash64("doc"), n) for n in (n_rows, n_columns))
 
     def seat(row: Column, column: Column, is_left: bool) -> Column:
@@ -229,7 +299,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     right = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda i: seat(i, own_column, False))
     is_outsider = F.col("component") != F.col("main.component")
     seats = F.when(is_outsider, F.concat(left, right)).otherwise(right)
-    return members.select(F.inline(seats), "doc", "component")
+    return members.select(F.inline(seats), "doc", "component", *more)
 
 
 def _compare(seats: DataFrame, bodies: DataFrame, family: MinHash) -> DataFrame:

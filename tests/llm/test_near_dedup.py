@@ -12,6 +12,7 @@ from stationcast.llm import near_dedup
 from stationcast.llm.components import connected_components
 from stationcast.llm.minhash import MinHash
 from stationcast.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from stationcast.llm.outlines import outline, possible_pairs
 from stationcast.llm.salting import salt
 from stationcast.llm.storage import Scratch
 from tests.llm import brute_force
@@ -56,6 +57,50 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert tuples(find_near_duplicates(frame(spark, rows), 85).drop("doc")) == expected
 
 
+def filled_template(seed, n_slots):
+    draw = random.Random(seed)
+    slots = (f"{counted(14 * i, 14 * i + 14)} s{i}{draw.choice('ab')}" for i in range(n_slots))
+    return " ".join(slots)
+
+
+@pytest.mark.parametrize("pairs_per_seat", [0, near_dedup.PAIRS_PER_SEAT])
+def test_a_template_family_equals_comparing_all_pairs(spark, monkeypatch, pairs_per_seat):
+    screen, seats = near_dedup._screened, []
+
+    def recorded(*arguments):
+        laid_out = screen(*arguments)
+        seats.extend(laid_out.collect())
+        return laid_out
+
+    monkeypatch.setattr(near_dedup, "_screened", recorded)
+    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 2_000)
+    monkeypatch.setattr(near_dedup, "PAIRS_PER_SEAT", pairs_per_seat)
+    rows = numbered(filled_template(seed, 24) for seed in range(150))
+    groups = brute_force.near_duplicate_groups(rows, 85)
+    assert 20 < len(set(groups.values())) < 140
+    found = find_near_duplicates(frame(spark, rows), 85)
+    assert tuples(found, "doc_id", "component_id") == sorted(groups.items())
+    assert (0 < len(seats) < 20 * len(rows)) == bool(pairs_per_seat)
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_outlines_lose_no_similar_pair_and_rule_out_most_others(percent):
+    draw = np.random.default_rng(percent)
+    pool = draw.integers(0, 2**64, 700, np.uint64)
+    sets = [pool[draw.integers(n // 3 + 1) :][:n] for n in draw.integers(1, 500, 120)] * 2
+    sizes, is_left = np.array([*map(len, sets)]), np.arange(240) < 120
+    blocks = possible_pairs([*map(outline, sets)], sizes, is_left, percent)
+    possible = {pair for block in blocks for pair in zip(*block.tolist())}
+    plain = [set(each.tolist()) for each in sets]
+    similar = {
+        (i, j)
+        for i in range(120)
+        for j in range(120, 240)
+        if 100 * len(plain[i] & plain[j]) >= percent * len(plain[i] | plain[j])
+    }
+    assert similar <= possible and len(possible) < 2 * len(similar)
+
+
 @pytest.mark.parametrize("n_partitions", [2, 20])
 def test_a_huge_star_spreads_with_the_partitions_and_a_small_one_stays_whole(spark, n_partitions):
     session = spark.newSession()
