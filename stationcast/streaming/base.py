@@ -1,15 +1,25 @@
 """What all streaming jobs share.
 
-No row is ever too late for these jobs, so no watermark could expire their state. Only small running
-totals are therefore kept in Spark's state store. What grows with the rows is kept in tables, and
-each micro-batch is merged in with ordinary batch operators.
+No row is ever too late for these jobs, so no watermark could expire their state. It is kept in
+Spark's RocksDB state store, where a micro-batch reads and saves only the keys that it touches,
+however many there are in all.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# How state is kept, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that reaches tables below ``path`` exactly once, however often it is restarted.
@@ -22,11 +32,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.checkpoint = f"{path}/checkpoint"
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if given."""
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.path}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = self.writer(*streams).option("checkpointLocation", self.checkpoint)
+        with _defaulting_to(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -62,3 +74,20 @@ class MergingJob(StreamJob):
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store one micro-batch; doing so again must change nothing."""
+
+
+def replay(batch: DataFrame) -> None:
+    """Run a micro-batch whose output is already stored, or Spark would not save its state."""
+    batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

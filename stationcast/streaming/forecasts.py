@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.values import is_finite
 from stationcast.operators import scoring
-from stationcast.operators.joins import near_ids_of
-from stationcast.sources.versions import AppendTable, SnapshotTable
-from stationcast.streaming.base import MergingJob
+from stationcast.sources.versions import SnapshotTable
+from stationcast.streaming.base import MergingJob, replay
 
 
 class Leaderboard(MergingJob):
@@ -35,46 +34,34 @@ class Leaderboard(MergingJob):
 class HourlyErrors(MergingJob):
     """Matches forecasts with their observations and keeps each model's error by hour of day.
 
-    Either side may come first. All arrivals are logged, and a batch adds the pairs that it
-    completes: its forecasts with any observation, and its observations with earlier forecasts.
+    Either side may come first. Both wait in the state of a join of the two streams, and a batch
+    adds the pairs that it completes to the stored totals.
     """
 
     tables = ("forecasts", "observations")
-    ARRIVALS = "obs_id bigint, model string, y_pred double, hour int, temp double"
     TOTALS = "model string, hour int, n bigint, total_error double"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.arrivals = AppendTable(spark, f"{path}/arrivals", self.ARRIVALS)
         self.totals = SnapshotTable(spark, f"{path}/totals", self.TOTALS)
 
     def transform(self, forecasts: DataFrame, observations: DataFrame) -> DataFrame:
         predicted = forecasts.where(is_finite("y_pred") & F.isnotnull("obs_id"))
-        observed = observations.where(is_finite("temp")).withColumn("hour", F.hour("datetime"))
-        return predicted.select("obs_id", "model", "y_pred").unionByName(
-            observed.select("obs_id", "hour", "temp"), allowMissingColumns=True
+        observed = observations.where(is_finite("temp"))
+        pairs = predicted.select("obs_id", "model", "y_pred").join(
+            observed.select("obs_id", F.hour("datetime").alias("hour"), "temp"), "obs_id"
         )
+        error = F.abs(F.col("y_pred") - F.col("temp")).alias("total_error")
+        return pairs.select("model", "hour", F.lit(1).alias("n"), error)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        # The totals are written first, so the log never holds a batch that they still lack.
-        if not self.totals.holds(label):
-            earlier = self.arrivals.read()
-            if self.arrivals.finished():
-                earlier = near_ids_of(earlier, batch, "obs_id")
-            of_new_forecasts = _errors(batch, earlier.unionByName(batch))
-            completed = of_new_forecasts.unionByName(_errors(earlier, batch))
-            by_hour = self.totals.read().unionByName(completed).groupBy("model", "hour")
-            sums = [F.sum(name).alias(name) for name in ("n", "total_error")]
-            self.totals.replace(by_hour.agg(*sums), label)
-        self.arrivals.append(batch, label)
+        if self.totals.is_current(label):
+            replay(batch)
+            return
+        by_hour = batch.unionByName(self.totals.read()).groupBy("model", "hour")
+        sums = [F.sum(name).alias(name) for name in ("n", "total_error")]
+        self.totals.replace(by_hour.agg(*sums), label)
 
     def result(self) -> DataFrame:
         mae = (F.col("total_error") / F.col("n")).alias("mae")
         return self.totals.read().select("model", "hour", "n", mae)
-
-
-def _errors(with_forecasts: DataFrame, with_observations: DataFrame) -> DataFrame:
-    predicted = with_forecasts.where(F.isnotnull("y_pred")).select("obs_id", "model", "y_pred")
-    observed = with_observations.where(F.isnotnull("temp")).select("obs_id", "hour", "temp")
-    error = F.abs(F.col("y_pred") - F.col("temp")).alias("total_error")
-    return predicted.join(observed, "obs_id").select("model", "hour", F.lit(1).alias("n"), error)

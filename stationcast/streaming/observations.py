@@ -1,93 +1,124 @@
 """Streaming jobs over typed observations."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stationcast.functions.clock import add_steps, steps_between
 from stationcast.operators.features import TREE_INPUTS, tree_inputs
 from stationcast.operators.loads import latest_versions
 from stationcast.operators.samples import TREE_SPAN
-from stationcast.operators.series import last_rows
 from stationcast.operators.uploads import MEASUREMENTS
-from stationcast.sources.tables import typed_as
+from stationcast.sources.folders import glob
+from stationcast.sources.tables import small_table, typed_as
 from stationcast.sources.versions import (
     STATION_BUCKETS,
+    AppendTable,
     PartitionedTable,
     bucket_and_month,
-    station_bucket,
 )
-from stationcast.streaming.base import MergingJob
+from stationcast.streaming.base import MergingJob, StreamJob, replay
 
 
 class MergeObservations(MergingJob):
-    """Keeps the observation with the highest id per station and time, and counts the versions."""
+    """Keeps the observation with the highest id per station and time, and counts the versions.
+
+    A batch stores the new current row of each key that it touches, and nothing else. Of the stored
+    rows of a key, that with the most versions counts.
+    """
 
+    output_mode = "update"
+    KEYS = ("station", "datetime")
     tables = ("observations",)
     SCHEMA = (
         "station string, datetime timestamp_ntz, obs_id bigint, n_versions bigint,"
         f" {typed_as('double', MEASUREMENTS)}"
     )
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        partition = bucket_and_month("datetime", buckets)
-        self.current = PartitionedTable(spark, f"{path}/observations", self.SCHEMA, partition)
+        self.upserts = AppendTable(spark, f"{path}/observations", self.SCHEMA)
 
     def transform(self, observations: DataFrame) -> DataFrame:
-        return observations.withColumn("n_versions", F.lit(1).cast("long"))
+        rows = observations.select(*self.KEYS, "obs_id", *MEASUREMENTS)
+        return latest_versions(rows, self.KEYS, "obs_id", F.count("*").alias("n_versions"))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            versions = F.sum("n_versions").alias("n_versions")
-            both = stored.unionByName(arrived)
-            return latest_versions(both, ["station", "datetime"], "obs_id", versions)
-
-        self.current.merge(batch, combine, label)
+        if self.upserts.is_current(label):
+            replay(batch)
+        else:
+            self.upserts.append(batch, label)
 
     def result(self) -> DataFrame:
-        return self.current.read()
+        current = latest_versions(self.upserts.read(), self.KEYS, "n_versions")
+        return current.select(*self.upserts.schema.names)
 
 
-class LastWindow(MergingJob):
-    """Keeps each station's latest complete observations, ready to forecast from."""
+class LastWindow(StreamJob):
+    """Keeps each station's latest complete observations, ready to forecast from.
+
+    A station's window is its state, and the result is read from there. Rows are thinned to the
+    latest before they are shuffled, so a busy station sends few.
+    """
 
     tables = ("observations",)
-    SCHEMA = (
-        f"obs_id bigint, station string, datetime timestamp_ntz, {typed_as('double', TREE_INPUTS)}"
-    )
+    STATE = "micros array<bigint>, obs_id array<bigint>, " + typed_as("array<double>", TREE_INPUTS)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        size: int = TREE_SPAN.past,
-        buckets: int = STATION_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, size: int = TREE_SPAN.past):
         super().__init__(spark, path)
         self.size = size
-        partition = station_bucket(buckets)
-        self.latest = PartitionedTable(spark, f"{path}/latest", self.SCHEMA, partition)
 
-    def transform(self, observations: DataFrame) -> DataFrame:
-        return tree_inputs(observations)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return last_rows(stored.unionByName(arrived), self.size)
-
-        self.latest.merge(batch, combine, label)
+    def writer(self, observations: DataFrame) -> DataStreamWriter:
+        size, order = self.size, ["micros", "obs_id"]
+        kept = [*order, *TREE_INPUTS]
+
+        def thin(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part in parts:
+                yield part.sort_values(order).groupby("station", dropna=False).tail(size)
+
+        def slide(
+            _: tuple, parts: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            window = list(zip(*state.get)) if state.exists else []
+            for part in parts:
+                window = sorted([*window, *zip(*(part[name].tolist() for name in kept))])[-size:]
+            state.update(tuple(map(list, zip(*window))))
+            return iter(())
+
+        seconds = (F.col("datetime") - _epoch()).cast("decimal(18, 6)")
+        micros = (seconds * 1_000_000).cast("long")
+        rows = tree_inputs(observations).withColumn("micros", micros).select("station", *kept)
+        by_station = rows.mapInPandas(thin, rows.schema).groupBy("station")
+        slid = by_station.applyInPandasWithState(
+            slide, "station string", self.STATE, "update", GroupStateTimeout.NoTimeout
+        )
+        return slid.writeStream.outputMode("update").format("noop")
 
     def result(self) -> DataFrame:
-        entry = F.struct("datetime", "obs_id", F.array(*TREE_INPUTS).alias("values"))
-        by_station = self.latest.read().groupBy("station")
-        return by_station.agg(
-            F.count("*").cast("int").alias("n_rows"),
-            F.min("datetime").alias("first_time"),
-            F.max("datetime").alias("last_time"),
-            (F.count("*") == self.size).alias("is_ready"),
-            F.sort_array(F.collect_list(entry))["values"].alias("x"),
+        def time(micros: Column) -> Column:
+            return _epoch() + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+        return self._windows().select(
+            "station",
+            F.size("micros").alias("n_rows"),
+            time(F.array_min("micros")).alias("first_time"),
+            time(F.array_max("micros")).alias("last_time"),
+            (F.size("micros") == self.size).alias("is_ready"),
+            F.transform(
+                F.arrays_zip(*TREE_INPUTS), lambda row: F.array(*(row[n] for n in TREE_INPUTS))
+            ).alias("x"),
         )
 
+    def _windows(self) -> DataFrame:
+        if not glob(self.spark, f"{self.checkpoint}/commits/[0-9]*"):
+            return small_table(self.spark, [], f"station string, {self.STATE}")
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        return state.select("key.station", "value.groupState.*")
+
 
 class FindGaps(MergingJob):
     """Keeps the holes of more than half an hour in each station's reporting.
@@ -140,3 +171,7 @@ class FindGaps(MergingJob):
             .groupBy("station", "month", "stretch")
             .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
         )
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
