@@ -39,6 +39,22 @@ class FeatureTable:
         """Read the current features."""
         return self.table.read()
 
+    def rows_around(self, load: DataFrame) -> DataFrame:
+        """Read the stored rows that a load may change, and those that their features depend on.
+
+        These begin a month before the load. A bucket is read from its start only for a station that
+        has too few rows in that time, such as a new one.
+        """
+        recent = self.table.months_from(self.table.partitions_of(load), n_earlier=1)
+        firsts = _earliest_times(load)
+        n_before = F.count_if(F.col("datetime") < F.col("earliest"))
+        has_history = (n_before > HISTORY_ROWS + LOOKAHEAD_ROWS) | (F.min("idx") == 0)
+        by_station = firsts.attach(self.table.read(recent)).groupBy("station")
+        served = by_station.agg(has_history.alias("has_history")).where("has_history")
+        others = firsts.table.join(served, "station", "left_anti")
+        whole = self.table.partitions_of(others.withColumnRenamed("earliest", "datetime"))
+        return self.table.read(recent | self.table.months_from(whole))
+
     def apply(self, observations: DataFrame) -> None:
         """Bring the table up to date with a load, skipping the observations it already holds."""
         load = features.tree_inputs(observations)
@@ -46,7 +62,7 @@ class FeatureTable:
             self.table.replace_partitions(features.tree_features(load, self.series))
             return
 
-        stored = self.table.read_buckets_of(load)
+        stored = self.rows_around(load)
         new = materialize(load.join(near_ids_of(stored, load, "obs_id"), "obs_id", "left_anti"))
         tails = Lookup(_changed_tails(stored, new), ["station"])
         if not tails.n_rows:
@@ -66,14 +82,18 @@ class FeatureTable:
         self.table.replace_partitions(recomputed.unionByName(kept))
 
 
+def _earliest_times(rows: DataFrame) -> Lookup:
+    return Lookup(rows.groupBy("station").agg(F.min("datetime").alias("earliest")), ["station"])
+
+
 def _changed_tails(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Find, per station with new rows, the first ``idx`` that changes and the first to read."""
-    earliest = Lookup(new.groupBy("station").agg(F.min("datetime").alias("earliest")), ["station"])
-    is_before = (F.col("datetime") < F.col("earliest")).alias("is_before")
-    stored_rows = earliest.attach(stored.select("station", "datetime")).select("station", is_before)
-    every_station = earliest.table.select("station", F.lit(False).alias("is_before"))
+    earliest = _earliest_times(new)
+    before = earliest.attach(stored.select("station", "datetime", "idx"))
+    stored_rows = before.where(F.col("datetime") < F.col("earliest")).select("station", "idx")
+    every_station = earliest.table.select("station", F.lit(-1).alias("idx"))
 
-    first_touched = F.count_if("is_before") - LOOKAHEAD_ROWS
+    first_touched = F.max("idx") + 1 - LOOKAHEAD_ROWS
     # The warm-up rows borrow their values from the row that ends it, so they change with that row.
     changed_from = F.when(first_touched > HISTORY_ROWS, first_touched).otherwise(0)
     read_from = F.greatest(changed_from - HISTORY_ROWS, F.lit(0))

@@ -6,8 +6,10 @@ deleted. A folder takes one writer at a time.
 """
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -158,8 +160,17 @@ class PartitionedTable(_ParquetFolder):
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """Of a table by ``bucket_and_month``, read all months of the buckets that rows fall in."""
-        buckets = {key // _MONTHS for key in self.partitions_of(rows)}
-        return self.read([key for key in self._current() if key // _MONTHS in buckets])
+        return self.read(self.months_from(self.partitions_of(rows)))
+
+    def months_from(self, partitions: Collection[int], n_earlier: int = _MONTHS) -> set[int]:
+        """List the stored months of each given bucket, from ``n_earlier`` before its first on."""
+        firsts = {key // _MONTHS: key for key in sorted(partitions, reverse=True)}
+        found = set()
+        for bucket, keys in groupby(sorted(self._current()), lambda key: key // _MONTHS):
+            if bucket in firsts:
+                months = list(keys)
+                found.update(months[max(0, bisect_left(months, firsts[bucket]) - n_earlier) :])
+        return found
 
     def merge(
         self,

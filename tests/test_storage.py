@@ -126,3 +126,17 @@ def test_a_late_observation_reads_and_rewrites_only_its_bucket_of_features(spark
     features.apply(late)
     assert len(features.table.superseded()) == 1
     assert features.table.read_buckets_of(late).count() < 24 < features.read().count() == len(rows)
+
+
+def test_a_load_reads_recent_months_unless_a_station_needs_older_history(spark, tmp_path):
+    busy, paused = weather_rows("BUSY", 7_000), weather_rows("IDLE", 7_000, first_id=10_000)
+    features, so_far = FeatureTable(spark, str(tmp_path), buckets=1), busy[:-5] + paused[:100]
+    features.apply(table(spark, "observations", so_far))
+    for rows, months in ((busy[-5:], [7, 8]), (paused[-5:], [3, 4, 5, 6, 7, 8])):
+        load = table(spark, "observations", rows)
+        read = features.rows_around(load).select(F.month("datetime").alias("month")).distinct()
+        assert tuples(read) == list(zip(months))
+        features.apply(load)
+        so_far += rows
+    rebuilt = tree_features(table(spark, "observations", so_far)).drop("series_rows")
+    assert_same_rows(features.read(), rebuilt)
