@@ -21,11 +21,12 @@ from stationcast.llm import records
 from stationcast.llm.batches import Batches, run_starts, sliced
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.records import BLOCK_SCHEMA, Records, Route
-from stationcast.llm.storage import releasing_shuffles, store
-from stationcast.workspace import new_folder
+from stationcast.llm.storage import Scratch, releasing_shuffles
 
 # The amount of text that shares an excerpt.
 GROUP_BYTES = 16 << 20
+# Groups are served in this many waves, which divides the disk that questions and answers take.
+WAVES = 4
 
 # Gives the hashes that some texts of one group look up.
 Keys = Callable[[int, pa.Array], np.ndarray]
@@ -51,26 +52,34 @@ class TextGroups:
     n_groups: int
 
     @classmethod
-    def reading(cls, docs: DataFrame, *tables: HashArrays) -> Self:
+    def reading(cls, docs: DataFrame, scratch: Scratch, *tables: HashArrays) -> Self:
         """Deal documents out evenly, copies too, unless every worker has all of ``tables``."""
         rows = docs.select(F.struct("*").alias("row"))
         if all(table.is_shared for table in tables):
             return cls(rows.withColumn("group", F.lit(0)), 1)
         n_groups = math.ceil(text_bytes(docs) / GROUP_BYTES)
         dealt = rows.repartition(n_groups).withColumn("group", F.spark_partition_id())
-        return cls(store(dealt, "text-groups"), n_groups)
+        return cls(scratch.store(dealt), n_groups)
+
+    def waves(self) -> Iterator[Self]:
+        """Divide the groups into waves, in each of which they are numbered from 0."""
+        size, group = math.ceil(self.n_groups / WAVES), F.col("group")
+        for first in range(0, self.n_groups, size):
+            n_groups = min(size, self.n_groups - first)
+            rows = self.rows.where(group.between(first, first + n_groups - 1))
+            yield TextGroups(rows.withColumn("group", group - first), n_groups)
 
     @property
     def texts(self) -> DataFrame:
         """The columns ``text`` and ``group``."""
         return self.rows.select("row.text", "group")
 
-    def reach(self, table: HashArrays, keys: Keys) -> HashArrays | Excerpts:
+    def reach(self, table: HashArrays, keys: Keys, scratch: Scratch) -> HashArrays | Excerpts:
         """Return a shared table as it is, and store the excerpts of any other."""
         if table.is_shared:
             return table
         spark = self.rows.sparkSession
-        excerpts = Excerpts(f"{new_folder(spark, 'excerpts')}/group", table.n_columns)
+        excerpts = Excerpts(f"{scratch.new_path()}/group", table.n_columns)
         there, back = Route.to(table.n_shards), Route.to(self.n_groups)
         questions = self.texts.mapInArrow(partial(_ask, keys, there), BLOCK_SCHEMA)
         answers = there.deliver(questions).mapInArrow(partial(_answer, table, back), BLOCK_SCHEMA)

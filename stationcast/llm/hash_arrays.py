@@ -22,8 +22,9 @@ from stationcast.llm.batches import mix, run_starts
 from stationcast.llm.records import Records, narrow, shard_of, sort_order
 
 KEYS_PER_BUCKET = 16
-# Every worker may map a table of up to this size. With more files, a lookup is mostly overhead.
+# Every worker may map a table of this many files. With more, a lookup is mostly overhead.
 MOST_SHARED_FILES = 2048
+# The most that a worker maps, and an executor fetches, of all the tables of one model.
 MOST_SHARED_BYTES = 16 << 30
 
 
@@ -41,6 +42,7 @@ class HashArrays:
     is_numbered: bool = False
     is_shared: bool = False
     is_fetched: bool = False
+    shared_bytes: int = 0
     _mapped: dict[int, dict] = field(default_factory=dict, compare=False, repr=False)
 
     @property
@@ -79,8 +81,8 @@ class HashArrays:
                 writer.write_batch(batch)
         file_system.move(unfinished, path)
 
-    def published(self, context: SparkContext) -> Self:
-        """Share the written table with all workers, unless it is too large for that.
+    def published(self, context: SparkContext, *others: Self) -> Self:
+        """Share the written table with all workers, if it fits beside the shared ``others``.
 
         Files on a mounted file system are mapped where they lie. Those of any other store cannot be
         mapped, so Spark is told to fetch them to each executor, including any that it starts later.
@@ -89,13 +91,14 @@ class HashArrays:
             return self
         pattern = context._jvm.org.apache.hadoop.fs.Path(f"{self.prefix}-*.arrow")
         files = list(pattern.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(pattern))
-        if sum(file.getLen() for file in files) > MOST_SHARED_BYTES:
+        n_bytes = sum(file.getLen() for file in files)
+        if n_bytes + sum(other.shared_bytes for other in others) > MOST_SHARED_BYTES:
             return self
         if _is_mounted(self.prefix):
-            return replace(self, is_shared=True)
+            return replace(self, is_shared=True, shared_bytes=n_bytes)
         for file in files:
             context.addFile(file.getPath().toString())
-        return replace(self, is_shared=True, is_fetched=True)
+        return replace(self, is_shared=True, is_fetched=True, shared_bytes=n_bytes)
 
     def for_group(self, group: int) -> Self:
         """Serve every group of texts alike, where ``Excerpts`` has a table for each."""

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from stationcast.llm import records
 from stationcast.llm.batches import Batches, Words, map_texts, mix, sliced
+from stationcast.llm.columns import document_key, keyed
 from stationcast.llm.excerpts import Excerpts, TextGroups, by_group, slices_by_group, text_bytes
 from stationcast.llm.hash_arrays import HashArrays
 from stationcast.llm.records import BLOCK_SCHEMA, Records, Route
-from stationcast.llm.storage import releasing_shuffles
+from stationcast.llm.storage import Scratch, releasing_shuffles, shuffled, store
 from stationcast.workspace import new_folder
 
 # Added to every count of the unigram baseline.
@@ -84,6 +85,7 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     A null or empty text adds one end token, repeated rows count each time, and only ``text`` is
     read. An empty table gives a model that knows no word, under which every text has probability 1.
+    A very long text is counted whole, by a task whose memory grows with that one text.
     """
     if order < 1:
         raise ValueError("The order must be at least 1")
@@ -109,14 +111,15 @@ def train(docs: DataFrame, order: int = 3) -> LanguageModel:
         )
         for n in range(1, order + 1)
     ]
-    groups = TextGroups.reading(texts, vocabulary)
-    known, route = groups.reach(vocabulary, _word_keys), Route.to(tables[-1].n_shards)
-    blocks = groups.texts.mapInArrow(partial(_count_grams, known, order, route), BLOCK_SCHEMA)
-    for n in range(order, 0, -1):
-        blocks = _store_level(blocks, tables[n - 1], n, tables[n - 2] if n > 1 else None)
-    with releasing_shuffles(spark):
+    with Scratch(spark, "excerpts") as scratch, releasing_shuffles(spark):
+        groups = TextGroups.reading(texts, scratch, vocabulary)
+        known, route = groups.reach(vocabulary, _word_keys, scratch), Route.to(tables[-1].n_shards)
+        blocks = groups.texts.mapInArrow(partial(_count_grams, known, order, route), BLOCK_SCHEMA)
+        for n in range(order, 0, -1):
+            blocks = _store_level(blocks, tables[n - 1], n, tables[n - 2] if n > 1 else None)
         blocks.count()
-    tables = [table.published(spark.sparkContext) for table in tables]
+    for n in range(order):
+        tables[n] = tables[n].published(spark.sparkContext, vocabulary, *tables[:n])
 
     words, *levels = _counts_of_counts(spark, [vocabulary, *tables])
     total, ones, twos, *larger = levels[0]
@@ -136,13 +139,26 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, ``perplexity`` follows from it,
     and ``base_score`` is that of a smoothed unigram model. ``n_known`` of the ``n_tokens`` were
     seen in training. A null or empty text is one end token. Rows are scored one by one, so ids may
-    be null or repeated and an empty table stays empty. Other columns pass through.
+    be null or repeated and an empty table stays empty. Other columns pass through. A very long text
+    is scored whole. Of a model's excerpts and their copy of the texts, only the scores are kept.
     """
+    spark, tables = docs.sparkSession, (model.vocabulary, *model.grams)
+    with Scratch(spark, "text-groups") as scratch:
+        if all(table.is_shared for table in tables):
+            return _scored(TextGroups.reading(docs.drop(*SCORES), scratch), model, scratch)
+        texts, parts = docs.select(document_key().alias("doc"), "text"), []
+        for wave in TextGroups.reading(texts, scratch, *tables).waves():
+            with Scratch(spark, "excerpts") as excerpts:
+                parts.append(store(_scored(wave, model, excerpts).drop("text"), "scores"))
+    scores = reduce(DataFrame.union, parts).dropDuplicates(["doc"])
+    return keyed(docs, *SCORES).join(shuffled(scores), "doc").select("row.*", *SCORES)
+
+
+def _scored(groups: TextGroups, model: LanguageModel, scratch: Scratch) -> DataFrame:
     fields = "n_tokens long, n_known long, base_score double, score double, perplexity double"
-    groups = TextGroups.reading(docs.drop(*SCORES), model.vocabulary, *model.grams)
-    vocabulary = groups.reach(model.vocabulary, _word_keys)
+    vocabulary = groups.reach(model.vocabulary, _word_keys, scratch)
     grams = [
-        groups.reach(table, partial(_gram_keys, vocabulary, order))
+        groups.reach(table, partial(_gram_keys, vocabulary, order), scratch)
         for order, table in enumerate(model.grams, 1)
     ]
 

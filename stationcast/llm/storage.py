@@ -34,8 +34,12 @@ class Scratch:
 
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once into the folder, and return a scan of it."""
+        return _write_and_read(df, self.new_path())
+
+    def new_path(self) -> str:
+        """Return an unused path in the folder."""
         self._n_tables += 1
-        return _write_and_read(df, f"{self._folder}/{self._n_tables}")
+        return f"{self._folder}/{self._n_tables}"
 
     def __enter__(self) -> Self:
         return self

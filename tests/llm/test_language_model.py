@@ -9,6 +9,8 @@ import pytest
 
 from stationcast.llm import excerpts, hash_arrays, language_model, records
 from stationcast.llm.hash_arrays import HashArrays
+from stationcast.sources.folders import glob
+from stationcast.workspace import shared_folder
 from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -51,6 +53,14 @@ def test_tables_too_large_to_share_give_the_same_scores_through_relays(
     model = train_in_shards(3)
     assert [table.is_shared for table in (model.vocabulary, *model.grams)] == shared
     assert_equals_textbook(spark, model, 3)
+    assert not glob(spark, shared_folder(spark) + "/{excerpts,text-groups}-*")
+
+
+def test_a_very_long_text_is_counted_and_scored_to_its_end(spark):
+    docs = frame(spark, [(1, "é word " * 500_000 + "last")])
+    model = language_model.train(docs)
+    assert (model.n_tokens, model.n_types) == (1_000_002, 4)
+    assert tuples(language_model.score(docs, model), "n_known") == [(1_000_002,)]
 
 
 def assert_equals_textbook(spark, model, order):
@@ -131,3 +141,11 @@ def test_a_table_over_the_limit_is_not_fetched_and_holds_one_file_at_a_time(
     left = table.published(spark.sparkContext)
     assert not left.is_shared and not left.is_fetched
     assert (left.lookup(hashes)[:, :-1] == counts).all() and len(left._mapped) == 1
+
+
+def test_one_limit_bounds_all_shared_tables_together(spark, stored, monkeypatch):
+    table, context = stored[0], spark.sparkContext
+    first = table.published(context)
+    monkeypatch.setattr(hash_arrays, "MOST_SHARED_BYTES", 2 * first.shared_bytes)
+    assert table.published(context, first).is_shared
+    assert not table.published(context, first, first).is_shared
