@@ -6,12 +6,14 @@ bits. Trying another policy, or asking what each rule costs, therefore reads onl
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.columns import WORD, let, whole_text, words
+from stationcast.llm.columns import WORD, document_key, keyed, let, whole_text, words
 from stationcast.llm.storage import store
+from stationcast.operators.joins import Lookup
 
 REPEAT_WINDOW = 5
 
@@ -84,7 +86,23 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     exactly on a limit passes. Null and repeated ids get rows like any other, other columns are
     ignored, and an empty table gives an empty ledger. Time grows as n log n in a text's words.
     """
-    return store(docs.select("doc_id", F.inline(F.array(_entry(whole_text())))), "quality-ledger")
+    return store(docs.select("doc_id", _entry_columns()), "quality-ledger")
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """Return the rows of ``build_ledger`` for the caller to store, each with its key ``doc``."""
+    return docs.select(document_key().alias("doc"), "doc_id", _entry_columns())
+
+
+def admit(docs: DataFrame, ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """Return the rows that ``policy`` keeps, going by what ``measure`` found for them.
+
+    Rows that share only an id, null too, are judged apart, and kept repeats all stay. Texts are
+    shuffled only if the rejected keys are too many to broadcast.
+    """
+    rejected = ledger.where(policy.violations(F.col("failures")) != 0).select("doc.*").distinct()
+    keys = Lookup(rejected, rejected.columns, store=partial(store, purpose="rejected"))
+    return keys.attach(keyed(docs).select("doc.*", "row"), "left_anti").select("row.*")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -125,6 +143,10 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
+def _entry_columns() -> Column:
+    return F.inline(F.array(_entry(whole_text())))
+
+
 def _entry(text: Column) -> Column:
     """Measure a text and evaluate every rule, as one struct."""
 

@@ -3,6 +3,7 @@
 import pytest
 
 from stationcast.llm import quality
+from stationcast.llm.storage import store
 from tests.llm import brute_force
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -85,3 +86,14 @@ def test_filtering_keeps_all_columns_and_needs_neither_shuffle_nor_python(spark)
 def test_an_empty_table_has_an_empty_ledger_and_report(spark):
     ledger = quality.build_ledger(frame(spark, []))
     assert ledger.isEmpty() and quality.ablations(ledger).isEmpty()
+
+
+def test_a_stored_ledger_admits_what_filtering_keeps_under_any_policy(spark):
+    rows = [*numbered(CASES), (0, CLEAN), (0, "too short"), (None, CLEAN), (None, None)]
+    docs = with_clashing_columns(spark, rows, "id", "tag", "failures")
+    ledger = store(quality.measure(docs), "test")
+    for policy in (quality.BASE_POLICY, quality.CURRENT_POLICY):
+        admitted, passing = quality.admit(docs, ledger, policy), quality.keep_passing(docs, policy)
+        assert tuples(admitted, "doc_id", "text") == tuples(passing, "doc_id", "text")
+        assert "regexp" not in plan_of(admitted)
+    assert_passed_through(admitted, "id", "tag", "failures")
