@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast import __version__
 from stationcast.llm import bpe, quality
+from stationcast.llm.columns import WORD, whole_text
 from stationcast.llm.line_dedup import drop_shared_lines
 from stationcast.llm.mixing import Mix
 from stationcast.llm.near_dedup import drop_near_duplicates
@@ -33,9 +34,16 @@ SETTINGS = {
 }
 
 
-def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects, among them null and empty ones."""
-    return quality.keep_passing(docs, **SETTINGS["quality_rules"])
+def apply_quality_rules(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, ledger: DataFrame | None = None
+) -> DataFrame:
+    """Drop the documents that the current policy rejects, among them null and empty ones.
+
+    The policy is applied to a stored ledger, and texts are measured only if none is given.
+    """
+    if ledger is None:
+        ledger = store(quality.measure(docs), "quality-ledger")
+    return quality.admit(docs, ledger, **SETTINGS["quality_rules"])
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,26 +98,48 @@ def run_or_resume(spark: SparkSession, data_dir: str, output: str) -> dict[str,
 
     A stopped run goes on after its last finished stage. A stage is built anew, as are all after it,
     if the input files, its settings, its vocabulary or the library's version have changed.
+
+    ``quality_ledger`` outlasts a change of policy, so no text is measured again for one, and
+    ``quality_ablations`` tells what each rule costs under the current policy.
     """
     label = identity(__version__, identity_of_files(spark, table_path(data_dir, "documents")))
     also_reads = {"bpe_encoding": bpe.read_vocabulary(**SETTINGS["bpe_encoding"])}
     docs = read_as_found(spark, data_dir, "documents")
-    tables = {"documents": docs}
+    tables, ledger = {"documents": docs}, _keep_ledger(docs, output, label)
     for name, stage in STAGES:
+        if stage is apply_quality_rules:
+            stage = partial(stage, ledger=ledger)
         label = identity(label, name, SETTINGS[name], also_reads.get(name))
         table = SnapshotTable(spark, f"{output}/{name}")
         docs = tables[name] = store_once(table, partial(stage, spark, docs, data_dir), label)
     return tables
 
 
+def _keep_ledger(docs: DataFrame, output: str, label: str) -> DataFrame:
+    measured, report = (
+        SnapshotTable(docs.sparkSession, f"{output}/quality_{name}")
+        for name in ("ledger", "ablations")
+    )
+    label = identity(label, [(rule.bit, rule.name) for rule in quality.RULES])
+    ledger = store_once(measured, partial(quality.measure, docs), label)
+    settings = SETTINGS["quality_rules"]
+    store_once(report, partial(quality.ablations, ledger, **settings), identity(label, settings))
+    return ledger
+
+
 def funnel(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Tell what is left of each source at each step: its rows, and their characters or tokens."""
+    """Tell what is left of each source at each step: its rows, and their characters or tokens.
+
+    ``n_wordless`` counts the texts without a word, such as those that line dedup has emptied.
+    """
 
     def totals(step: int, name: str) -> DataFrame:
         docs = tables[name]
         is_text = "text" in docs.columns
         size = F.sum(F.length("text") if is_text else "n_tokens")
-        sizes = F.count("*").alias("n_docs"), size.alias("n_chars" if is_text else "n_tokens")
+        sizes = [F.count("*").alias("n_docs"), size.alias("n_chars" if is_text else "n_tokens")]
+        if is_text:
+            sizes.append(F.count_if(~whole_text().rlike(WORD)).alias("n_wordless"))
         place = F.lit(step).alias("step"), F.lit(name).alias("stage")
         return docs.groupBy("source").agg(*sizes).select(*place, "*")
 
@@ -126,7 +156,7 @@ def main() -> None:
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
     kept = funnel(run_or_resume(spark, args.data, args.output))
     kept = SnapshotTable(spark, f"{args.output}/funnel").replace(kept)
-    sums = (F.sum(name).alias(name) for name in ("n_docs", "n_chars", "n_tokens"))
+    sums = (F.sum(name).alias(name) for name in ("n_docs", "n_wordless", "n_chars", "n_tokens"))
     kept.groupBy("step", "stage").agg(*sums).orderBy("step").show()
 
 
