@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from stationcast.llm import quality
 from stationcast.llm.storage import store
 from stationcast.sources.tables import table_path
 from stationcast.sources.versions import SnapshotTable
@@ -84,6 +85,28 @@ def test_a_rerun_builds_only_what_is_unfinished_or_out_of_date(spark, tmp_path,
     assert rerun() == (names, 3)
 
 
+def test_a_new_policy_is_applied_without_measuring_again(spark, tmp_path, monkeypatch):
+    def rerun():
+        tables = corpus_pipeline.run_or_resume(spark, str(tmp_path), f"{tmp_path}/out")
+        report = SnapshotTable(spark, f"{tmp_path}/out/quality_ablations").read()
+        capitals = tuples(report.where("rule = 'mostly_capitals'"), "in_policy", "n_decided")
+        return tuples(tables["quality_rules"], "doc_id"), capitals
+
+    rows = [(1, clean(1)), (2, clean(2).upper()), (3, "too short")]
+    frame(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    assert rerun() == ([(1,)], [(True, 1)])
+    monkeypatch.setattr(quality, "measure", lambda docs: pytest.fail("measured again"))
+    monkeypatch.setitem(corpus_pipeline.SETTINGS["quality_rules"], "policy", quality.BASE_POLICY)
+    assert rerun() == ([(1,), (2,)], [(False, 1)])
+
+
+def test_the_funnel_reports_the_texts_that_line_dedup_empties(spark):
+    docs = frame(spark, [(i, FOOTER, "en", "a", None, 0, 0) for i in range(3)], SCHEMA)
+    tables = {"documents": docs, "line_dedup": corpus_pipeline.dedup_lines(spark, docs, "unused")}
+    assert tuples(corpus_pipeline.funnel(tables), "step", "n_wordless") == [(0, 0), (1, 2)]
+
+
 def test_the_command_line_reports_what_each_stage_kept(spark, tmp_path, monkeypatch):
     write_documents(spark, tmp_path, [0, 1, 1])
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), f"{tmp_path}/out"])
