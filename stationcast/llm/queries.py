@@ -79,9 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(2, of=4)
     docs = read_as_found(spark, data_dir, "documents").select("doc_id", "lang", "text")
     labels = read_as_found(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.score(docs, toxicity.fit_classifier(docs, labels))
-    scored = store(scored.drop("text"), "toxicity-scores")
-    thresholds = toxicity.calibrate(scored, labels, TOXIC_FROM)
+    network, thresholds = toxicity.fit_calibrated(docs, labels, TOXIC_FROM)
+    scored = toxicity.score(docs, network).drop("text")
     return toxicity.flag(scored, thresholds, TOXIC_FROM).select(
         "doc_id",
         held_out.alias("held_out"),

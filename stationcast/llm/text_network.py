@@ -32,7 +32,7 @@ Texts = Sequence[np.ndarray]
 
 
 class TextNetwork:
-    """The weights of the network. Their size is fixed: about 17 MB."""
+    """The weights of the network: about 17 MB, of which only the learned rows are pickled."""
 
     def __init__(self, seed: int):
         self._random = np.random.default_rng(seed)
@@ -48,6 +48,16 @@ class TextNetwork:
         self.weights = np.full(len(widths), 0.3)
         self.intercept = np.zeros(1)
 
+    def __getstate__(self) -> dict:
+        learned = np.flatnonzero(self.embeddings.any(axis=1)).astype(np.int32)
+        sparse = self.embeddings.shape, learned, self.embeddings[learned]
+        return vars(self) | {"embeddings": sparse}
+
+    def __setstate__(self, state: dict) -> None:
+        shape, learned, rows = state["embeddings"]
+        vars(self).update(state, embeddings=np.zeros(shape, rows.dtype))
+        self.embeddings[learned] = rows
+
     def fit(self, texts: Texts, labels: np.ndarray, steps: int = 400, batch: int = 64) -> Self:
         """Minimise the log loss with Adam, starting the embeddings from each word's evidence."""
         if not texts:

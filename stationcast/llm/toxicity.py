@@ -1,7 +1,8 @@
 """Toxicity scores from a convolutional network, with a threshold for each language.
 
 The network is fitted on a bounded sample of the labelled documents, then sent to the executors,
-which score every text whole. Thresholds are calibrated in Spark on all the labels they are given.
+which score every text whole. Thresholds are calibrated in Spark on all the labels they are given,
+which should be ones that the scoring network has not learned from: see ``fit_calibrated``.
 """
 
 import string
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import Words, as_lists, map_texts
 from stationcast.llm.columns import WHITESPACE, document_key, whole_text
-from stationcast.llm.storage import shuffled
+from stationcast.llm.storage import shuffled, store
 from stationcast.llm.text_network import BUCKETS, ROWS_PER_WORD, TextNetwork
 from stationcast.operators.joins import Lookup
 
@@ -22,13 +23,15 @@ from stationcast.operators.joins import Lookup
 THRESHOLD_STEPS = 200
 # Words that begin with the same bytes share part of their embedding, as inflected forms should.
 STEM_BYTES = 5
+# The bounds of the labelled sample that a network is fitted on.
+MAX_EXAMPLES, MAX_BYTES = 12_000, 32 << 20
 
 
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 12_000,
-    max_bytes: int = 32 << 20,
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_BYTES,
     seed: int = 42,
 ) -> TextNetwork:
     """Fit a network to the column ``toxic`` of ``labels``, with texts as its only input.
@@ -37,26 +40,41 @@ def fit_classifier(
     at most ``max_bytes`` of text. Null labels and null ids are skipped, conflicting labels of one
     id count as toxic, and repeated rows count once. Without any labels, every text scores 0.5.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id").alias("order")
-    drawn = _label_per_id(labels).orderBy(order).limit(max_examples)
-    n_bytes = F.octet_length(whole_text()).alias("n")
-    sized = docs.select("doc_id", document_key().alias("doc"), n_bytes)
-    sample = sized.join(F.broadcast(drawn), "doc_id").distinct().where(F.col("n") <= max_bytes)
-    sample = sample.orderBy(order, "doc").limit(max_examples).toArrow()
-    sample = sample.filter(sample["n"].to_numpy().cumsum() <= max_bytes)
+    return _fit(_in_order(_examples(docs, labels, max_examples, max_bytes, seed)), seed)
 
-    chosen = docs.sparkSession.createDataFrame(sample.select(["doc", "toxic"]))
-    examples = (
-        docs.select(document_key().alias("doc"), "text")
-        .join(F.broadcast(chosen), "doc")
-        .dropDuplicates(["doc"])
-        .select("doc", "toxic", map_texts(_buckets, "array<int>", "text").alias("buckets"))
-        .toArrow()
-        .flatten()
-        .sort_by([("doc.id", "ascending"), ("doc.tag", "ascending")])
-    )
-    texts = [cell.values.to_numpy() for cell in examples["buckets"]]
-    return TextNetwork(seed).fit(texts, examples["toxic"].to_numpy())
+
+def fit_calibrated(
+    docs: DataFrame,
+    labels: DataFrame,
+    default: float = 0.5,
+    folds: int = 4,
+    min_toxic: int = 20,
+    max_examples: int = MAX_EXAMPLES,
+    max_bytes: int = MAX_BYTES,
+    seed: int = 42,
+) -> tuple[TextNetwork, DataFrame]:
+    """Return the network of ``fit_classifier``, and thresholds chosen on texts that were unseen.
+
+    A network is surer of its training texts than of new ones, so their scores would mislead. One
+    of ``folds`` folds of the ids is therefore set aside. A second network learns from the rest of
+    the sample and scores that whole fold, and ``calibrate`` sees only these scores. Odd rows and
+    empty tables count as in those two functions.
+    """
+    if folds < 2:
+        raise ValueError("Calibration needs at least two folds")
+    is_aside = in_calibration_fold(folds, seed)
+    sample = _examples(docs, labels, max_examples, max_bytes, seed)
+    examples = _in_order(sample.withColumn("is_aside", is_aside))
+    stand_in = _fit(examples.filter(pc.invert(examples["is_aside"])), seed)
+    unseen = score(docs.select("doc_id", "lang", "text").where(is_aside), stand_in)
+    thresholds = calibrate(unseen, labels.where(is_aside), default, min_toxic)
+    return _fit(examples, seed), store(thresholds, "toxicity-thresholds")
+
+
+def in_calibration_fold(folds: int = 4, seed: int = 42) -> Column:
+    """Tell whether a ``doc_id`` is set aside, independently of its place in the sample's order."""
+    draw = F.xxhash64(F.lit("calibration"), F.lit(seed), F.col("doc_id").cast("long"))
+    return F.pmod(draw, F.lit(folds)) == 0
 
 
 def score(docs: DataFrame, network: TextNetwork) -> DataFrame:
@@ -120,6 +138,37 @@ def flag(scored: DataFrame, thresholds: DataFrame, default: float = 0.5) -> Data
     return by_language.attach(rows, "left").select("row.*", threshold.alias("threshold"), flagged)
 
 
+def _examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, seed: int
+) -> DataFrame:
+    """Draw the bounded sample, with each text as the ``buckets`` of its words."""
+    order = F.xxhash64(F.lit(seed), "doc_id").alias("order")
+    drawn = _label_per_id(labels).orderBy(order).limit(max_examples)
+    n_bytes = F.octet_length(whole_text()).alias("n")
+    sized = docs.select("doc_id", document_key().alias("doc"), n_bytes)
+    sample = sized.join(F.broadcast(drawn), "doc_id").distinct().where(F.col("n") <= max_bytes)
+    sample = sample.orderBy(order, "doc").limit(max_examples).toArrow()
+    sample = sample.filter(sample["n"].to_numpy().cumsum() <= max_bytes)
+
+    chosen = docs.sparkSession.createDataFrame(sample.select(["doc", "toxic"]))
+    buckets = map_texts(_buckets, "array<int>", "text").alias("buckets")
+    return (
+        docs.select(document_key().alias("doc"), "text")
+        .join(F.broadcast(chosen), "doc")
+        .dropDuplicates(["doc"])
+        .select(F.col("doc.id").alias("doc_id"), "doc.tag", "toxic", buckets)
+    )
+
+
+def _in_order(examples: DataFrame) -> pa.Table:
+    return examples.toArrow().sort_by([("doc_id", "ascending"), ("tag", "ascending")])
+
+
+def _fit(examples: pa.Table, seed: int) -> TextNetwork:
+    texts = [cell.values.to_numpy() for cell in examples["buckets"]]
+    return TextNetwork(seed).fit(texts, examples["toxic"].to_numpy())
+
+
 def _language_key() -> Column:
     return F.xxhash64("lang", F.isnull("lang")).alias("language")
 

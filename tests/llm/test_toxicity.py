@@ -1,7 +1,10 @@
 """The toxicity classifier. The "toxic" words here are nonsense made up for the test."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationcast.llm import toxicity
 from stationcast.llm.text_network import TextNetwork
@@ -135,3 +138,27 @@ def test_calibration_takes_repeated_rows_clashing_columns_and_empty_tables(spark
     ]
     nothing = frame(spark, [], schema)
     assert toxicity.flag(nothing, toxicity.calibrate(nothing, labels)).isEmpty()
+
+
+def test_thresholds_come_from_a_network_that_never_saw_their_texts(training, network):
+    docs, labels = training[0].withColumn("lang", F.lit("en")), training[1]
+    fitted, thresholds = toxicity.fit_calibrated(docs, labels, default=1.0, min_toxic=5)
+    assert np.array_equal(fitted.embeddings, network.embeddings)
+
+    is_aside = toxicity.in_calibration_fold()
+    blind = toxicity.fit_classifier(docs, labels.where(~is_aside))
+    expected = toxicity.calibrate(toxicity.score(docs, blind), labels.where(is_aside), 1.0, 5)
+    assert tuples(thresholds) == tuples(expected) != []
+
+
+def test_calibrating_without_documents_gives_no_thresholds(spark):
+    docs, labels = frame(spark, []).withColumn("lang", F.lit("en")), frame(spark, [], LABELS)
+    assert toxicity.fit_calibrated(docs, labels)[1].isEmpty()
+    with pytest.raises(ValueError, match="two folds"):
+        toxicity.fit_calibrated(docs, labels, folds=1)
+
+
+def test_a_network_travels_with_its_learned_rows_only(network):
+    sent = pickle.dumps(network)
+    assert len(sent) < network.embeddings.nbytes / 20
+    assert np.array_equal(pickle.loads(sent).embeddings, network.embeddings)
