@@ -8,14 +8,9 @@ from stationcast.operators.decoding import REPORT_SERIES
 from stationcast.operators.loads import latest_versions
 from stationcast.operators.series import sort_by_time
 from stationcast.sources import csv_files
+from stationcast.sources.station_months import STATION_BUCKETS, StationMonthTable
 from stationcast.sources.tables import SCHEMAS, typed_as
-from stationcast.sources.versions import (
-    STATION_BUCKETS,
-    PartitionedTable,
-    SnapshotTable,
-    VersionedFolder,
-    bucket_and_month,
-)
+from stationcast.sources.versions import SnapshotTable, VersionedFolder
 from stationcast.workspace import cached, spread
 
 _MEASUREMENT_TYPES = typed_as("int", decoding.MEASUREMENTS)
@@ -65,8 +60,7 @@ class ObservationTable:
     SCHEMA = f"station string, datetime timestamp_ntz, report_id bigint, {_MEASUREMENT_TYPES}"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
-        partition = bucket_and_month("datetime", buckets)
-        self.table = PartitionedTable(spark, path, self.SCHEMA, partition)
+        self.table = StationMonthTable(spark, path, self.SCHEMA, "datetime", buckets)
 
     def merge(self, reports: DataFrame) -> None:
         """Upsert a load of raw reports, rewriting only the buckets and months that it touches."""

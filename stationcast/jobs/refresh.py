@@ -7,8 +7,8 @@ from stationcast.operators import features
 from stationcast.operators.features import HISTORY_ROWS, LOOKAHEAD_ROWS, TREE_FEATURES
 from stationcast.operators.joins import Lookup, near_ids_of
 from stationcast.operators.series import Series
+from stationcast.sources.station_months import STATION_BUCKETS, StationMonthTable
 from stationcast.sources.tables import typed_as
-from stationcast.sources.versions import STATION_BUCKETS, PartitionedTable, bucket_and_month
 from stationcast.workspace import materialize
 
 
@@ -31,8 +31,7 @@ class FeatureTable:
         block_rows: int | None = None,
         buckets: int = STATION_BUCKETS,
     ):
-        partition = bucket_and_month("datetime", buckets)
-        self.table = PartitionedTable(spark, path, self.SCHEMA, partition)
+        self.table = StationMonthTable(spark, path, self.SCHEMA, "datetime", buckets)
         self.series = Series(block_rows=block_rows)
 
     def read(self) -> DataFrame:

@@ -6,16 +6,13 @@ deleted. A folder takes one writer at a time.
 """
 
 import hashlib
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationcast.functions.clock import month_number
 from stationcast.sources.folders import glob, locate
 from stationcast.workspace import cached, side_by_side
 
@@ -23,13 +20,8 @@ from stationcast.workspace import cached, side_by_side
 # files that it pays to shuffle the rows by partition first; Spark splits the large ones again.
 MOST_UNSHUFFLED_WRITERS = 32
 
-# An upsert rewrites only the stations that share a bucket with a changed one. A table keeps the
-# number that it was first written with.
-STATION_BUCKETS = 16
-
 _MARKER = "_SUCCESS"
 _PARTITION = "part"
-_MONTHS = 1_000_000
 
 
 class VersionedFolder:
@@ -146,7 +138,12 @@ class PartitionedTable(_ParquetFolder):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
         super().__init__(spark, path, schema)
-        self.partition = partition
+        self._partition = partition
+
+    @property
+    def partition(self) -> Column:
+        """The expression that gives a row's partition."""
+        return self._partition
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """Read the current rows of all partitions, or of the given ones."""
@@ -158,20 +155,6 @@ class PartitionedTable(_ParquetFolder):
         """Find the partitions that rows fall in."""
         return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """Of a table by ``bucket_and_month``, read all months of the buckets that rows fall in."""
-        return self.read(self.months_from(self.partitions_of(rows)))
-
-    def months_from(self, partitions: Collection[int], n_earlier: int = _MONTHS) -> set[int]:
-        """List the stored months of each given bucket, from ``n_earlier`` before its first on."""
-        firsts = {key // _MONTHS: key for key in sorted(partitions, reverse=True)}
-        found = set()
-        for bucket, keys in groupby(sorted(self._current()), lambda key: key // _MONTHS):
-            if bucket in firsts:
-                months = list(keys)
-                found.update(months[max(0, bisect_left(months, firsts[bucket]) - n_earlier) :])
-        return found
-
     def merge(
         self,
         changes: DataFrame,
@@ -193,15 +176,18 @@ class PartitionedTable(_ParquetFolder):
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows`` as the whole new content of the partitions that they fall in."""
-        rows = rows.select(*self.schema.names, self.partition.alias(_PARTITION))
-        if self.spark.sparkContext.defaultParallelism > MOST_UNSHUFFLED_WRITERS:
-            rows = rows.hint("rebalance", _PARTITION)
-        self.publish(rows.write.format("parquet").partitionBy(_PARTITION), label)
+        self._write(rows, self.partition, label)
 
     def superseded(self) -> list[str]:
         """List the partition folders that are no longer read, for the owner to clear away."""
         return sorted(set(self._partition_folders()) - set(self._current().values()))
 
+    def _write(self, rows: DataFrame, partition: Column, label: str | None) -> str:
+        rows = rows.select(*self.schema.names, partition.alias(_PARTITION))
+        if self.spark.sparkContext.defaultParallelism > MOST_UNSHUFFLED_WRITERS:
+            rows = rows.hint("rebalance", _PARTITION)
+        return self.publish(rows.write.format("parquet").partitionBy(_PARTITION), label)
+
     def _current(self) -> dict[int, str]:
         return {int(path.rsplit("=", 1)[1]): path for path in self._partition_folders()}
 
@@ -211,16 +197,6 @@ class PartitionedTable(_ParquetFolder):
         return [path for path in folders if path.rsplit("/", 1)[0] in finished]
 
 
-def station_bucket(buckets: int = STATION_BUCKETS) -> Column:
-    """Partition a table by a hash of ``station``."""
-    return F.pmod(F.xxhash64("station"), F.lit(buckets))
-
-
-def bucket_and_month(time: str, buckets: int = STATION_BUCKETS) -> Column:
-    """Partition a table by ``station_bucket``, followed by the six digits of the month."""
-    return station_bucket(buckets) * _MONTHS + month_number(F.col(time))
-
-
 def identity(*inputs_and_settings: object) -> str:
     """Make a label that changes whenever anything that a stage is built from does."""
     return hashlib.sha256(repr(inputs_and_settings).encode()).hexdigest()[:16]

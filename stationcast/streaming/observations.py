@@ -14,13 +14,9 @@ from stationcast.operators.loads import latest_versions
 from stationcast.operators.samples import TREE_SPAN
 from stationcast.operators.uploads import MEASUREMENTS
 from stationcast.sources.folders import glob
+from stationcast.sources.station_months import STATION_BUCKETS, StationMonthTable
 from stationcast.sources.tables import small_table, typed_as
-from stationcast.sources.versions import (
-    STATION_BUCKETS,
-    AppendTable,
-    PartitionedTable,
-    bucket_and_month,
-)
+from stationcast.sources.versions import AppendTable
 from stationcast.streaming.base import MergingJob, StreamJob, replay
 
 
@@ -133,8 +129,8 @@ class FindGaps(MergingJob):
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = STATION_BUCKETS):
         super().__init__(spark, path)
-        partition = bucket_and_month("first_time", buckets)
-        self.stretches = PartitionedTable(spark, f"{path}/stretches", self.SCHEMA, partition)
+        folder = f"{path}/stretches"
+        self.stretches = StationMonthTable(spark, folder, self.SCHEMA, "first_time", buckets)
 
     def transform(self, observations: DataFrame) -> DataFrame:
         return observations.select("station", "datetime")
