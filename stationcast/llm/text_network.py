@@ -27,6 +27,8 @@ CAUTION = 2.5
 
 # Responses are computed for this many positions at a time.
 BLOCK = 1 << 15
+# Products this small stay on one core. In training, more threads mostly wait for each other.
+TRAINING_BLOCK = 768
 
 Texts = Sequence[np.ndarray]
 
@@ -93,7 +95,7 @@ class TextNetwork:
 
         The words of the windows that won the pooling follow, and the gradient of each of them.
         """
-        windows = self._best_windows(texts)
+        windows = self._best_windows(texts, TRAINING_BLOCK)
         inputs, pooled, probabilities = self._forward(windows)
         by_logit = (probabilities - labels) / len(texts)
         by_response = by_logit[:, None] * self.weights * (pooled > 0)
@@ -112,15 +114,15 @@ class TextNetwork:
         logits = (pooled * self.weights).sum(axis=1) + self.intercept
         return inputs, pooled, np.exp(-np.logaddexp(0, -logits))
 
-    def _best_windows(self, texts: Texts) -> np.ndarray:
+    def _best_windows(self, texts: Texts, block: int = BLOCK) -> np.ndarray:
         """Return for each text and filter the words to which the filter responds most."""
         padding = np.zeros(ROWS_PER_WORD * (max(WIDTHS) - 1), np.int32)
         padded = np.concatenate([part for text in texts for part in (padding, text)] + [padding])
         windows = sliding_window_view(padded, ROWS_PER_WORD * max(WIDTHS))[::ROWS_PER_WORD]
         responses = np.empty((len(self.filters), len(windows)), np.float32)
-        for first in range(0, len(windows), BLOCK):
-            inputs = self.embeddings.take(windows[first : first + BLOCK], axis=0)
-            responses[:, first : first + BLOCK] = self.filters @ inputs.reshape(len(inputs), -1).T
+        for first in range(0, len(windows), block):
+            inputs = self.embeddings.take(windows[first : first + block], axis=0)
+            responses[:, first : first + block] = self.filters @ inputs.reshape(len(inputs), -1).T
         bounds = np.cumsum([0, *(len(text) + len(padding) for text in texts)]) // ROWS_PER_WORD
         best = [a + responses[:, a:b].argmax(axis=1) for a, b in zip(bounds, bounds[1:])]
         return windows[np.array(best)]
