@@ -10,8 +10,10 @@ from stationcast.functions import metar
 from stationcast.jobs.collect import newer_pages
 from stationcast.operators import backfill
 from stationcast.operators.backfill import CHUNK_DAYS
+from stationcast.sources.date_folders import append_by_date, read_dates
 from stationcast.sources.folders import glob
 from stationcast.sources.tables import small_table
+from stationcast.workspace import materialize
 
 
 class LineArchive:
@@ -42,8 +44,7 @@ class LineArchive:
             lines = F.transform(backfill.own_report_list(), _with_time).alias("lines")
             ids = "request_id", "station", "page_id", "fetched_at"
             chunks = winners.attach(pages.drop("station")).select(*ids, lines, "chunk_start")
-            by_date = chunks.hint("rebalance", "chunk_start").write.partitionBy("chunk_start")
-            by_date.parquet(self.path, mode="append")
+            append_by_date(chunks, "chunk_start", self.path)
         return winners.n_rows
 
     def dates(self) -> set[date]:
@@ -107,8 +108,7 @@ class LineArchive:
     def _scan(self, dates: Collection[date]) -> DataFrame:
         if not dates:
             return small_table(self.spark, [], self.SCHEMA)
-        folders = (f"{self.path}/chunk_start={day}" for day in sorted(dates))
-        return self.spark.read.schema(self.SCHEMA).option("basePath", self.path).parquet(*folders)
+        return read_dates(self.spark, self.path, self.SCHEMA, "chunk_start", dates)
 
 
 def _day(day: date) -> Column:
@@ -122,5 +122,7 @@ def _with_time(line: Column) -> Column:
 
 
 def _current_lines(chunks: DataFrame) -> DataFrame:
+    # Finding the outdated rows takes two scans, and these would each open every file.
+    outdated = backfill.outdated_pages(materialize(chunks.drop("station", "lines")))
     ids = "request_id", "chunk_start", "station", "page_id"
-    return backfill.newest_pages(chunks).select(*ids, F.inline("lines"))
+    return outdated.attach(chunks, "left_anti").select(*ids, F.inline("lines"))

@@ -1,10 +1,12 @@
 """The archive by date. All pages and reports here are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stationcast.jobs.archive import LineArchive
+from stationcast.workspace import defaulting_to
 from tests.support import half_hours, plan_of, table, tuples
 
 JANUARY, FEBRUARY, JUNE = date(2005, 1, 1), date(2005, 1, 31), date(2005, 6, 1)
@@ -80,3 +82,37 @@ def test_a_refetch_replaces_its_chunk_and_touches_no_other_file(spark, tmp_path)
     assert before < files()
     assert [path.parent.name for path, _ in files() - before] == ["chunk_start=2005-01-01"]
     assert tuples(archive.period(JANUARY, date.max), "page_id") == [(2,), (2,), (3,), (4,)]
+
+
+def test_many_dates_take_no_more_tasks_than_a_few(spark, tmp_path):
+    days = [JANUARY + timedelta(i) for i in range(60)]
+    pages = [
+        (i, i, "ABCD", day, half_hours(1), body(f"{day:%Y%m%d}0000")) for i, day in enumerate(days)
+    ]
+    archive, context = LineArchive(spark, tmp_path), spark.sparkContext
+    archive.save(table(spark, "report_pages", pages))
+    context.setJobGroup("many dates", "")
+    try:
+        assert archive.period(JANUARY, JUNE).count() == len(days)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("many dates"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+
+
+def test_a_mounted_folder_gets_one_whole_file_per_date_directly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "parquet", None)
+    archive = LineArchive(spark, tmp_path)
+    with defaulting_to(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        archive.save(table(spark, "report_pages", PAGES))
+
+    assert sorted((path.parent.name, path.suffix) for path in tmp_path.glob("*/*")) == [
+        (f"chunk_start={day}", ".parquet") for day in (JANUARY, FEBRUARY, JUNE)
+    ]
+    assert tuples(archive.chunk(1, JANUARY), "line_no") == [(0,), (1,), (2,)]
+    assert tuples(archive.chunk(2, JANUARY), "station", "raw_metar", "datetime") == [
+        ("WXYZ", "200501050000 METAR WXYZ NIL=", datetime(2005, 1, 5))
+    ]
