@@ -15,7 +15,7 @@ from stationcast.models.ensembles import TreeLearner
 from stationcast.models.histograms import BINS, MANY_SAMPLES, Shard, to_grain
 from stationcast.models.stages import EarlyStopping
 from stationcast.models.station_forests import predict_per_series
-from stationcast.models.trees import Tree, TreeSettings, grow
+from stationcast.models.trees import OpenLeaf, Tree, TreeSettings, grow
 from stationcast.operators.samples import Span
 from stationcast.operators.splits import TEST, TRAIN, VALIDATION
 from tests.support import assert_same_rows, table, weather_rows
@@ -196,3 +196,19 @@ def test_the_trunk_of_a_forest_does_not_depend_on_the_size_of_a_task(training):
     settings = TreeSettings(3, max_depth=3, trunk_samples=300)
     coarse, fine = (TreeLearner(settings, most).fit(training) for most in (10_000, 100))
     assert nodes(coarse.trees) == nodes(fine.trees)
+
+
+def test_the_rounds_of_a_wave_gather_a_common_leaf_about_once(shard, monkeypatch):
+    settings, everyone = replace(SETTINGS, sample_share=0.9), np.arange(len(shard.ids))
+    roots = [OpenLeaf((number,), "", (), len(everyone)) for number in range(8)]
+    expected = [shard.histogram(everyone, settings.sample_weights(n, shard.ids)) for n in range(8)]
+    histogram, gathered = Shard.histogram, []
+
+    def counting(own, chosen, *rest):
+        gathered.append(len(chosen))
+        return histogram(own, chosen, *rest)
+
+    monkeypatch.setattr(Shard, "histogram", counting)
+    sent = sharded.evidence(roots, sharded.Division(settings, 10, 1.0), [shard])
+    np.testing.assert_array_equal(list(map(sharded._histogram, sent)), expected)
+    assert sum(gathered) < 2 * len(everyone)
