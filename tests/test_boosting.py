@@ -212,3 +212,22 @@ def test_the_rounds_of_a_wave_gather_a_common_leaf_about_once(shard, monkeypatch
     sent = sharded.evidence(roots, sharded.Division(settings, 10, 1.0), [shard])
     np.testing.assert_array_equal(list(map(sharded._histogram, sent)), expected)
     assert sum(gathered) < 2 * len(everyone)
+
+
+@pytest.mark.parametrize("margin", [1.0, 1e9])
+def test_a_guess_at_the_weakest_split_saves_searches_and_changes_no_tree(
+    training, shard, margin, monkeypatch
+):
+    settings = replace(SETTINGS, max_leaves=6, sample_share=1.0)
+    expected = Tree.of(grow(shard, settings, 0), settings)
+    weakest = expected.nodes["gain"][expected.nodes["left"] > 0].min()
+    wanted_and_not, searched = sharded._wanted_and_not, set()
+
+    def noting(leaves, splits, settings):
+        searched.update(splits[0])
+        return wanted_and_not(leaves, splits, settings)
+
+    monkeypatch.setattr(sharded, "_wanted_and_not", noting)
+    grown = sharded.Shards.of(training, 400).grow([0], settings, margin * weakest)
+    assert nodes(grown) == nodes([expected])
+    assert len(searched) <= len(expected.nodes)
