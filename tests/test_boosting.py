@@ -231,3 +231,34 @@ def test_a_guess_at_the_weakest_split_saves_searches_and_changes_no_tree(
     grown = sharded.Shards.of(training, 400).grow([0], settings, margin * weakest)
     assert nodes(grown) == nodes([expected])
     assert len(searched) <= len(expected.nodes)
+
+
+@pytest.fixture
+def searched_leaves(monkeypatch):
+    """The leaves for which each level's pass reads the samples."""
+    levels, search = [], sharded.Shards._search
+
+    def noting(shards, leaves, *arguments):
+        levels.append(leaves)
+        return search(shards, leaves, *arguments)
+
+    monkeypatch.setattr(sharded.Shards, "_search", noting)
+    return levels
+
+
+@pytest.mark.parametrize("sample_share", [0.8, 1.0])
+def test_of_two_large_siblings_only_the_smaller_is_gathered(
+    training, shard, sample_share, searched_leaves
+):
+    settings = replace(SETTINGS, max_leaves=None, max_depth=3, sample_share=sample_share)
+    grown = sharded.Shards.of(training, 20).grow([0, 1], settings)
+    assert nodes(grown) == nodes(Tree.of(grow(shard, settings, n), settings) for n in (0, 1))
+    own = [[leaf.weight for leaf in level if 0 in leaf.numbers] for level in searched_leaves]
+    assert list(map(len, own)) == [1, 1, 2]
+    assert all(sum(level) <= training.count / 2 for level in own[1:])
+
+
+def test_leaves_whose_parents_were_not_kept_give_the_same_trees(training, shard, monkeypatch):
+    monkeypatch.setattr(sharded, "KEPT_HISTOGRAMS", 1)
+    grown = sharded.Shards.of(training, 90).grow([0, 1], SETTINGS)
+    assert nodes(grown) == nodes(Tree.of(grow(shard, SETTINGS, n), SETTINGS) for n in (0, 1))
