@@ -4,6 +4,7 @@ from dataclasses import replace
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,3 +263,27 @@ def test_leaves_whose_parents_were_not_kept_give_the_same_trees(training, shard,
     monkeypatch.setattr(sharded, "KEPT_HISTOGRAMS", 1)
     grown = sharded.Shards.of(training, 90).grow([0, 1], SETTINGS)
     assert nodes(grown) == nodes(Tree.of(grow(shard, SETTINGS, n), SETTINGS) for n in (0, 1))
+
+
+@pytest.mark.parametrize(("sample_share", "scale"), [(0.9, 2), (1.0, 2), (0.9, 50_000)])
+def test_the_subtrees_of_a_wave_read_mostly_the_samples_in_which_they_differ(
+    sample_share, scale, monkeypatch
+):
+    rng, everyone = np.random.default_rng(0), np.arange(8000)
+    bins = rng.integers(BINS, size=(8003, 3), dtype=np.uint8)
+    labels = (bins[:8000] > 12) @ [4, 2, 1] + rng.normal(size=8000)
+    shard = Shard(bins, everyone, everyone, to_grain(scale * labels), 4)
+    settings = TreeSettings(8, max_depth=3, learning_rate=0.1, sample_share=sample_share)
+    histogram, gathered = Shard.histogram, []
+
+    def counting(own, chosen, *rest):
+        gathered.append(len(chosen))
+        return histogram(own, chosen, *rest)
+
+    monkeypatch.setattr(Shard, "histogram", counting)
+    expected, one_by_one = [grow(shard, settings, n) for n in range(8)], sum(gathered)
+    gathered.clear()
+    root, rows = OpenLeaf(range(8), "", (), 8000), pa.table({"samples": [shard.to_bytes()]})
+    found = sharded._grow_subtrees(root, rows, settings, 0.0, ())
+    assert list(map(sharded.splits_of, found)) == expected
+    assert sum(gathered) < 0.4 * one_by_one
