@@ -287,3 +287,13 @@ def test_the_subtrees_of_a_wave_read_mostly_the_samples_in_which_they_differ(
     found = sharded._grow_subtrees(root, rows, settings, 0.0, ())
     assert list(map(sharded.splits_of, found)) == expected
     assert sum(gathered) < 0.4 * one_by_one
+
+
+def test_rounds_that_reach_a_leaf_by_the_same_tests_are_sent_its_samples_once(shard):
+    leaves = [OpenLeaf([n], "L", [15 if n else 16], 200 + n) for n in range(8)]
+    division = sharded.Division(SETTINGS, 300, 1000.0)
+    sent = pa.Table.from_batches(sharded.evidence(division.pieces(leaves), division, [shard]))
+    assert sent["numbers"].to_pylist() == [[1, 2, 3, 4, 5, 6, 7], [0]]
+    for limit, cell in zip((15, 16), sent["samples"].to_pylist()):
+        expected = shard.ids[shard.bins[shard.starts, 0] <= limit]
+        np.testing.assert_array_equal(Shard.from_bytes(cell).ids, expected)
