@@ -297,3 +297,12 @@ def test_rounds_that_reach_a_leaf_by_the_same_tests_are_sent_its_samples_once(sh
     for limit, cell in zip((15, 16), sent["samples"].to_pylist()):
         expected = shard.ids[shard.bins[shard.starts, 0] <= limit]
         np.testing.assert_array_equal(Shard.from_bytes(cell).ids, expected)
+
+
+def test_a_forest_grows_the_subtrees_of_all_levels_in_its_last_pass(training, searched_leaves):
+    settings = TreeSettings(3, max_depth=6, trunk_samples=120)
+    TreeLearner(settings).fit(training)
+    *trunk, last = searched_leaves
+    assert all(leaf.weight > 120 for level in trunk for leaf in level)
+    assert sum(leaf.weight for leaf in last) == training.count
+    assert len({len(leaf.path) for leaf in last}) > 1
