@@ -306,3 +306,21 @@ def test_a_forest_grows_the_subtrees_of_all_levels_in_its_last_pass(training, se
     assert all(leaf.weight > 120 for level in trunk for leaf in level)
     assert sum(leaf.weight for leaf in last) == training.count
     assert len({len(leaf.path) for leaf in last}) > 1
+
+
+def test_a_stage_takes_its_guess_at_the_weakest_split_from_the_stored_one_before(
+    training, shard, monkeypatch, tmp_path
+):
+    settings = replace(SETTINGS, n_trees=2, wave=1, max_leaves=3)
+    learner, guesses = TreeLearner(settings, 400).resuming_in(tmp_path), []
+    grow_wave = sharded.Shards.grow
+
+    def noting(shards, numbers, settings, likely_gain):
+        guesses.append(likely_gain)
+        return grow_wave(shards, numbers, settings, likely_gain)
+
+    monkeypatch.setattr(boosting, "WAVES_PER_STAGE", 1)
+    monkeypatch.setattr(sharded.Shards, "grow", noting)
+    first = next(learner.booster(training).rounds()).tree.nodes
+    assert nodes(learner.fit(training).trees) == nodes(boosted_by_hand(shard, settings))
+    assert guesses == [0, boosting.GAIN_MARGIN * first["gain"][first["left"] > 0].min()]
