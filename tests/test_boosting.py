@@ -324,3 +324,23 @@ def test_a_stage_takes_its_guess_at_the_weakest_split_from_the_stored_one_before
     first = next(learner.booster(training).rounds()).tree.nodes
     assert nodes(learner.fit(training).trees) == nodes(boosted_by_hand(shard, settings))
     assert guesses == [0, boosting.GAIN_MARGIN * first["gain"][first["left"] > 0].min()]
+
+
+@pytest.mark.parametrize("margin", [1.0, 3.0])
+def test_leaves_below_weak_splits_wait_until_the_strong_splits_are_known(
+    spark, margin, searched_leaves
+):
+    rng, everyone = np.random.default_rng(1), np.arange(2000)
+    bins = rng.integers(BINS, size=(2000, 2), dtype=np.uint8)
+    # The root splits off a small leaf of mere noise, long before the rest of the tree is known.
+    labels = np.where(bins[:, 0] < 4, -100.0, bins[:, 1]) + rng.normal(size=2000)
+    shard = Shard(bins, everyone, everyone, to_grain(labels), 1)
+    settings = TreeSettings(1, max_leaves=9, learning_rate=0.1)
+    needed = grow(shard, settings, 0)
+    expected = Tree.of(needed, settings)
+    weakest = expected.nodes["gain"][expected.nodes["left"] > 0].min()
+
+    rows = spark.createDataFrame(pa.table({"shard": [shard.to_bytes()]}))
+    grown = sharded.Shards(rows, 2000, 1, 600).grow([0], settings, margin * weakest)
+    assert nodes(grown) == nodes([expected])
+    assert {leaf.path for level in searched_leaves for leaf in level} <= set(needed)
